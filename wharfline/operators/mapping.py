@@ -45,52 +45,45 @@ def apply_mapping(records: DataFrame, mapping: Mapping, keep: Sequence[str] = ()
     Unlisted members are dropped. A value that is missing, of another form or too large for its
     type gives null; it never drops the row or fails the job. Columns in ``keep`` come first.
     """
-    return records.select(*keep, *(_mapped(MappedColumn(*entry)) for entry in mapping))
-
-
-def lenient_number(value: Column, data_type: str = "double") -> Column:
-    """A JSON number or a plain decimal string, converted without a detour through another type."""
-    quoted = F.regexp_like(json_values.string(value), F.lit(_PLAIN_DECIMAL))
-    number = _finite(json_values.cast(value, data_type), data_type)
-    return F.when((json_values.kind(value) == "number") | quoted, number)
-
-
-def _mapped(column: MappedColumn) -> Column:
-    value = json_values.member("json", column.source)
-    source, target = _family(column.source_type), _family(column.target_type)
-    if source in _NUMBER_TYPES and target in _NUMBER_TYPES:
-        mapped = lenient_number(value, column.target_type)
-    elif source in _NUMBER_TYPES:
-        mapped = lenient_number(value, column.source_type).try_cast(column.target_type)
-    elif source == "string":
-        mapped = _from_text(_as_written(value, column.source), column.target_type)
-    elif source == "date":
-        mapped = iso_day(json_values.string(value)).try_cast(column.target_type)
-    else:
-        mapped = json_values.cast(value, column.source_type).try_cast(column.target_type)
-    return mapped.alias(column.target)
-
-
-def _as_written(value: Column, name: str) -> Column:
-    # A variant keeps a number's value but not its spelling, so those rare lines are parsed again.
-    kind = json_values.kind(value)
-    spelling = json_values.cast(json_values.numbers_as_written("line"), "string", name)
-    return F.when(kind.isin("string", "boolean"), json_values.cast(value, "string")).when(
-        kind == "number", spelling
-    )
-
-
-def _from_text(text: Column, data_type: str) -> Column:
-    if _family(data_type) == "date":
-        return iso_day(text)
-    return _finite(text.try_cast(data_type), data_type)
+    columns = [MappedColumn(*entry) for entry in mapping]
+    # Taking a value out of a variant is costly, so it is done once, in a projection of its own.
+    extracted, mapped = {}, []
+    for place, column in enumerate(columns):
+        kind, text = f"_kind_{place}", f"_text_{place}"
+        extracted[kind] = json_values.kind("json", column.source)
+        extracted[text] = json_values.cast("json", "string", column.source)
+        mapped.append(_convert(column, F.col(kind), F.col(text)).alias(column.target))
+    return records.withColumns(extracted).select(*keep, *mapped)
+
+
+def number_digits(kind: Column, text: Column) -> Column:
+    """The text of a JSON value if it is a number or a plain decimal string; otherwise null."""
+    return F.when((kind == "number") | text.rlike(_PLAIN_DECIMAL), text)
 
 
-def _finite(value: Column, data_type: str) -> Column:
+def from_text(text: Column, data_type: str) -> Column:
+    """Convert text to a type, giving null rather than an error, a guessed day or an infinity."""
+    if _family(data_type) == "date":
+        return iso_day(text)
+    value = text.try_cast(data_type)
     if _family(data_type) in _FLOATING_TYPES:
         return F.when(F.abs(value) < float("inf"), value)
     return value
 
 
+def _convert(column: MappedColumn, kind: Column, text: Column) -> Column:
+    source = _family(column.source_type)
+    if source in _NUMBER_TYPES:
+        return from_text(number_digits(kind, text), column.target_type)
+    if source == "string":
+        # A variant keeps a number's value but not its spelling, so such lines are parsed again.
+        spelling = json_values.cast(json_values.numbers_as_written("line"), "string", column.source)
+        written = F.when(kind.isin("string", "boolean"), text).when(kind == "number", spelling)
+        return from_text(written, column.target_type)
+    if source == "date":
+        return iso_day(text).try_cast(column.target_type)
+    return json_values.cast("json", column.source_type, column.source).try_cast(column.target_type)
+
+
 def _family(data_type: str) -> str:
     return re.split(r"[(<]", data_type)[0].strip().lower()

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wharfline.operators import json_lines
 from wharfline.scratch import new_folder
 from wharfline.search.corpus import Corpus
+from wharfline.session import spread
 from wharfline.sources import snapshot
 from wharfline.sources.catalog import Database
 from wharfline.sources.deliveries import LineArchive
@@ -29,12 +30,12 @@ def orders_and_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of queue deliveries."""
-    return snapshot.load(spark, data_dir, "queue_messages")
+    return spread(snapshot.load(spark, data_dir, "queue_messages"))
 
 
 def writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of requests to store a document."""
-    return snapshot.load(spark, data_dir, "document_writes")
+    return spread(snapshot.load(spark, data_dir, "document_writes"))
 
 
 def corpus(spark: SparkSession, data_dir: str) -> Corpus:

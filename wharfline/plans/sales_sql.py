@@ -1,6 +1,6 @@
 """The results of the plans in ``sales``, stated in DuckDB's SQL."""
 
-from wharfline.plans.inputs_sql import JOINED, day
+from wharfline.plans.inputs_sql import DATED_ORDERS, JOINED
 
 ORDERS_BY_DATE = f"FROM {JOINED} ORDER BY order_date NULLS LAST"
 
@@ -55,11 +55,10 @@ AMOUNT_PERCENTILES_BY_COUNTRY = f"""
 
 MONTHLY_REVENUE_GROWTH = f"""
     WITH months AS (
-        SELECT country, date_trunc('month', {day("order_date")})::DATE AS month_start,
+        SELECT country, date_trunc('month', order_day)::DATE AS month_start,
                count(*) AS orders, sum(amount) AS revenue
-        FROM {JOINED}
-        GROUP BY ALL
-        HAVING month_start IS NOT NULL
+        FROM {DATED_ORDERS} JOIN warehouse_customers USING (customer_id)
+        GROUP BY country, month_start
     ),
     calendar AS (
         SELECT country,

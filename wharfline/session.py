@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # One customer may own a third of the orders. Adaptive execution splits such a key over many join
 # tasks, but by default gives up when an aggregation on the same key follows the join.
@@ -60,6 +60,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a file scan that has too few splits to keep the cores busy. Others stay as they are.
+
+    This pays where rows are costly to process, as JSON text is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 < cores else scan
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions side by side, wait for all, and raise the first failure."""
     with ThreadPoolExecutor(max_workers=8) as pool:

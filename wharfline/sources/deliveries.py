@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from wharfline.session import spread
 from wharfline.sources import files
 from wharfline.sources.inbox import BATCH_BYTES, bounded_stream
 
@@ -68,10 +69,13 @@ class LineArchive:
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """``file_name`` and ``line``, each file's lines in order."""
-        return self.numbered_lines(spark).orderBy("file_name", "line_no").drop("line_no")
+        return self._scan(spark).orderBy("file_name", "line_no").drop("line_no")
 
     def numbered_lines(self, spark: SparkSession) -> DataFrame:
         """``file_name``, ``line_no`` from 1, and ``line``."""
+        return spread(self._scan(spark))
+
+    def _scan(self, spark: SparkSession) -> DataFrame:
         name = F.col("file_name")
         archive = spark.read.schema(LINE_SCHEMA).parquet(self.path)
         return archive.where(name.endswith(SUFFIX) & ~name.contains("/"))

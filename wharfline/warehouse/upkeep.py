@@ -48,7 +48,7 @@ def merge_with_outcome(stored: DataFrame, updates: DataFrame, key: str) -> DataF
     """
     stored = stored.select(*updates.columns)
     kept = stored.withColumn("outcome", F.lit("kept"))
-    return upsert(kept, _with_outcome(stored, updates, key), key)
+    return upsert(kept, _compare(stored, updates, key).drop("changes_table"), key)
 
 
 def merge_customers(database: Database, spec: TableSpec) -> DataFrame:
@@ -72,7 +72,7 @@ def merge_orders(database: Database, spec: TableSpec) -> DataFrame:
     stored = database.table(spec.name)
     updates = _with_month(latest_records(database, spec, "order_id"))
     replaced = stored.join(updates, "order_id", "left_semi")
-    changes = _with_outcome(replaced, updates, "order_id").where("outcome <> 'confirmed'")
+    changes = _compare(replaced, updates, "order_id").where("changes_table")
     losing = stored.join(changes, "order_id", "left_semi")
     touched = losing.select(ORDER_MONTH).union(changes.select(ORDER_MONTH)).distinct()
     # The calendar bounds this list.
@@ -102,7 +102,7 @@ def refresh_customer_orders(
     )
     stored = database.table(CUSTOMERS).select(*updates.columns)
     customers = upsert(stored, updates, "customer_id")
-    changed = _with_outcome(stored, updates, "customer_id").where("outcome <> 'confirmed'")
+    changed = _compare(stored, updates, "customer_id").where("changes_table")
     affected = changed.select("customer_id").union(new_orders.select("customer_id"))
     delivered = new_orders
     if database.stores(DELIVERED_ORDERS):
@@ -131,16 +131,23 @@ def compact(database: Database, table: str) -> DataFrame:
     return database.republish(table, rows.groupBy(*values).agg(F.sum(copies).alias("copies")))
 
 
-def _with_outcome(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+def _compare(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """Each update with its ``outcome``. A confirmed one still ``changes_table`` if it has copies."""
     # All rows of a key equal the update exactly if their least and their greatest do.
     row = F.struct(*updates.columns)
-    extremes = stored.groupBy(key).agg(F.min(row).alias("_least"), F.max(row).alias("_greatest"))
+    extremes = stored.groupBy(key).agg(
+        F.count("*").alias("_rows"), F.min(row).alias("_least"), F.max(row).alias("_greatest")
+    )
     outcome = (
-        F.when(F.isnull("_least"), "inserted")
+        F.when(F.isnull("_rows"), "inserted")
         .when((F.col("_least") == row) & (F.col("_greatest") == row), "confirmed")
         .otherwise("updated")
     )
-    return updates.join(extremes, key, "left").select(*updates.columns, outcome.alias("outcome"))
+    return updates.join(extremes, key, "left").select(
+        *updates.columns,
+        outcome.alias("outcome"),
+        ((outcome != "confirmed") | (F.col("_rows") > 1)).alias("changes_table"),
+    )
 
 
 def _with_month(orders: DataFrame) -> DataFrame:
