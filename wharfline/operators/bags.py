@@ -35,3 +35,10 @@ def common_rows(larger: DataFrame, smaller: DataFrame) -> DataFrame:
         .groupBy(*larger.columns)
         .agg(F.least(F.count("*"), F.max("times")).alias("times"))
     )
+
+
+def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each distinct row that does not occur equally often in both tables."""
+    signed = left.withColumn("_sign", F.lit(1)).unionByName(right.withColumn("_sign", F.lit(-1)))
+    balances = signed.groupBy(*left.columns).agg(F.sum("_sign").alias("_balance"))
+    return balances.where("_balance <> 0").drop("_balance")

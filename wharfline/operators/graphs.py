@@ -3,11 +3,13 @@
 Each step is written to shared storage, so plans stay short and a lost executor costs one step.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wharfline.scratch import spool
 
+_JUMPS_PER_STEP = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges ``(a, b)`` with a member of its ``component``.
@@ -32,9 +34,10 @@ def chain_roots(links: DataFrame) -> DataFrame:
     """Add to each ``(node, parent)`` the ``root`` at which its chain ends, and its ``depth``.
 
     Each node has one row. A chain ends at an id that has no row or no parent. Root and depth are
-    null where it runs into a loop. Each step doubles the distance that every node has covered.
+    null where it runs into a loop. In each step a node jumps on along the stretches that others
+    have already covered, which multiplies the distance that it has come.
     """
-    walks = spool(
+    walks, under_way = _stored_walks(
         links.selectExpr(
             "node",
             "parent",
@@ -43,11 +46,13 @@ def chain_roots(links: DataFrame) -> DataFrame:
             "parent IS NULL AS ended",
         )
     )
-    under_way, before = walks.where("NOT ended").count(), None
+    before = None
     # The open walk nearest to a root always ends in the next step. If none does, all are loops.
     while under_way not in (0, before):
-        walks = spool(walks.where("ended").unionByName(_jump(walks)))
-        under_way, before = walks.where("NOT ended").count(), under_way
+        before, moving = under_way, walks.where("NOT ended")
+        for _ in range(_JUMPS_PER_STEP):
+            moving = _jump(moving, walks)
+        walks, under_way = _stored_walks(walks.where("ended").unionByName(moving))
     return walks.selectExpr(
         "node", "parent", "if(ended, reached, NULL) AS root", "if(ended, depth, NULL) AS depth"
     )
@@ -68,16 +73,19 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 
-def _jump(walks: DataFrame) -> DataFrame:
+def _stored_walks(walks: DataFrame) -> tuple[DataFrame, int]:
+    progress = Observation()
+    stored = spool(walks.observe(progress, F.expr("count_if(NOT ended) AS under_way")))
+    return stored, progress.get["under_way"]
+
+
+def _jump(moving: DataFrame, walks: DataFrame) -> DataFrame:
+    """Add to each walk the stretch of the node that it has reached. At a root, that is none."""
     onward = walks.selectExpr("node AS reached", "struct(reached, depth, ended) AS onward")
-    return (
-        walks.where("NOT ended")
-        .join(onward, "reached", "left")
-        .selectExpr(
-            "node",
-            "parent",
-            "coalesce(onward.reached, reached) AS reached",
-            "depth + coalesce(onward.depth, 0) AS depth",
-            "coalesce(onward.ended, true) AS ended",
-        )
+    return moving.join(onward, "reached", "left").selectExpr(
+        "node",
+        "parent",
+        "coalesce(onward.reached, reached) AS reached",
+        "depth + coalesce(onward.depth, 0) AS depth",
+        "coalesce(onward.ended, true) AS ended",
     )

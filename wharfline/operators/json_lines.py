@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wharfline.functions import json_values
-from wharfline.operators.mapping import Mapping, apply_mapping
+from wharfline.functions.evaluation import once
+from wharfline.operators.mapping import Mapping, apply_mapping, source_members
 from wharfline.scratch import checkpoint
 
 
@@ -19,32 +20,30 @@ def filled(lines: DataFrame) -> DataFrame:
     return lines.where(F.regexp_like("line", F.lit(r"[^ \t]")))
 
 
-def records(lines: DataFrame) -> DataFrame:
-    """The lines that are records, with the parsed object in ``json``."""
-    return json_values.with_json(lines, "line").where(json_values.is_object("json"))
+def readable(lines: DataFrame) -> DataFrame:
+    """The lines that are records, unchanged."""
+    parsed = json_values.with_members(lines, "line")
+    return parsed.where("members IS NOT NULL").select(*lines.columns)
 
 
 def mapped_records(lines: DataFrame, mapping: Mapping, keep: Sequence[str] = ()) -> DataFrame:
     """The records as typed rows, after those columns of the lines that are named in ``keep``."""
-    return apply_mapping(records(lines), mapping, keep)
-
+    parsed = json_values.with_members(lines, "line", source_members(mapping))
+    return apply_mapping(parsed.where("members IS NOT NULL"), mapping, keep)
 
-def rejects(lines: DataFrame) -> DataFrame:
-    """The unreadable lines, each with its ``reason``: ``malformed`` or ``not_object``."""
-    parsed = json_values.with_json(filled(lines), "line")
-    unreadable = parsed.where(~json_values.is_object("json"))
-    return unreadable.select(*lines.columns, json_values.why_not_object("json").alias("reason"))
 
+def rejects(lines: DataFrame, required: Mapping = ()) -> DataFrame:
+    """The unreadable lines, each with its ``reason``: ``malformed`` or ``not_object``.
 
-def checked_records(lines: DataFrame, mapping: Mapping, required: str) -> DataFrame:
-    """Each line that is not blank, with its mapped columns and the ``reason`` to reject it, if any.
-
-    A record is rejected too, as ``no_<column>``, if the ``required`` column comes out null.
+    A record is rejected too, as ``no_<column>``, if a ``required`` column comes out null.
     """
-    parsed = json_values.with_json(filled(lines), "line")
-    missing = F.when(F.isnull(required), f"no_{required}")
-    reason = F.coalesce(json_values.why_not_object("json"), missing)
-    return apply_mapping(parsed, mapping, parsed.columns).withColumn("reason", reason).drop("json")
+    parsed = json_values.with_members(filled(lines), "line", source_members(required))
+    missing = (F.when(F.isnull(target), f"no_{target}") for _, _, target, _ in required)
+    return (
+        apply_mapping(parsed, required, [*lines.columns, "reason"])
+        .select(*lines.columns, once(F.coalesce("reason", *missing)).alias("reason"))
+        .where("reason IS NOT NULL")
+    )
 
 
 def field_census(lines: DataFrame) -> DataFrame:
@@ -53,7 +52,7 @@ def field_census(lines: DataFrame) -> DataFrame:
     This is the way to look at a delivery that has no mapping yet. ``share`` is the fraction of
     all records, and ``mixed`` marks the fields that have several kinds other than null.
     """
-    members = records(lines).select(
+    members = _whole_records(lines).select(
         F.posexplode_outer(json_values.members("json")).alias("place", "field", "value")
     )
     # Every record has one first member or none, which yields the total in the same pass.
@@ -72,3 +71,37 @@ def field_census(lines: DataFrame) -> DataFrame:
         (F.col("records") / total).alias("share"),
         (kinds > 1).alias("mixed"),
     )
+
+
+def mapping_losses(lines: DataFrame, mapping: Mapping) -> DataFrame:
+    """What a mapping loses of each file: the ``records`` whose ``field`` suffers each ``loss``.
+
+    A field that the mapping does not list is ``dropped``, and one whose value it cannot convert is
+    ``nulled``. A load reports neither, so this is how a renamed field or a new way of writing
+    amounts comes to light. A JSON null is no loss.
+    """
+    listed = F.lit(source_members(mapping))
+    records = (
+        _whole_records(lines)
+        .withColumn("fields", json_values.members("json"))
+        .withColumn("members", F.transform(listed, lambda name: F.try_element_at("fields", name)))
+        .withColumn("_filled", F.expr("map_keys(map_filter(fields, (k, v) -> !is_variant_null(v)))"))
+    )
+    unconverted = F.array(*(F.when(F.isnull(target), source) for source, _, target, _ in mapping))
+    losses = F.create_map(
+        F.lit("dropped"),
+        F.array_except("_filled", listed),
+        F.lit("nulled"),
+        F.array_intersect("_filled", unconverted),
+    )
+    return (
+        apply_mapping(records, mapping, ["file_name", "_filled"])
+        .select("file_name", F.explode(losses).alias("loss", "fields"))
+        .withColumn("field", F.explode("fields"))
+        .groupBy("file_name", "field", "loss")
+        .agg(F.count("*").alias("records"))
+    )
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    return json_values.with_json(lines, "line").where(json_values.is_object("json"))

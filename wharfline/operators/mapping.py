@@ -39,50 +39,57 @@ def identity_mapping(**types: str) -> list[MappedColumn]:
     return [MappedColumn(name, data_type, name, data_type) for name, data_type in types.items()]
 
 
-def apply_mapping(records: DataFrame, mapping: Mapping, keep: Sequence[str] = ()) -> DataFrame:
-    """Turn records, given as text in ``line`` and parsed in ``json``, into the mapped columns.
+def source_members(mapping: Mapping) -> list[str]:
+    """The distinct members that a mapping reads, in order."""
+    return list(dict.fromkeys(source for source, *_ in mapping))
 
-    Unlisted members are dropped. A value that is missing, of another form or too large for its
-    type gives null; it never drops the row or fails the job. Columns in ``keep`` come first.
+
+def apply_mapping(parsed: DataFrame, mapping: Mapping, keep: Sequence[str] = ()) -> DataFrame:
+    """Turn records into the mapped columns, after the columns named in ``keep``.
+
+    ``parsed`` has each record's text in ``line`` and its ``source_members`` in ``members``. A value
+    that is missing, of another form or too large for its type gives null; it never drops the row
+    or fails the job.
     """
-    columns = [MappedColumn(*entry) for entry in mapping]
+    sources = source_members(mapping)
     # Taking a value out of a variant is costly, so it is done once, in a projection of its own.
-    extracted, mapped = {}, []
-    for place, column in enumerate(columns):
-        kind, text = f"_kind_{place}", f"_text_{place}"
-        extracted[kind] = json_values.kind("json", column.source)
-        extracted[text] = json_values.cast("json", "string", column.source)
-        mapped.append(_convert(column, F.col(kind), F.col(text)).alias(column.target))
-    return records.withColumns(extracted).select(*keep, *mapped)
+    taken, mapped = {}, []
+    for place, column in enumerate(MappedColumn(*entry) for entry in mapping):
+        name = f"_taken_{place}"
+        taken[name] = _take(F.col("members")[sources.index(column.source)], column)
+        mapped.append(convert(F.col(name), column.target_type).alias(column.target))
+    return parsed.withColumns(taken).select(*keep, *mapped)
 
 
-def number_digits(kind: Column, text: Column) -> Column:
+def number_digits(value: Column) -> Column:
     """The text of a JSON value if it is a number or a plain decimal string; otherwise null."""
-    return F.when((kind == "number") | text.rlike(_PLAIN_DECIMAL), text)
+    quoted = F.regexp_substr(json_values.string(value), F.lit(_PLAIN_DECIMAL))
+    is_number = json_values.kind(value) == "number"
+    return F.when(is_number, json_values.cast(value, "string")).otherwise(quoted)
 
 
-def from_text(text: Column, data_type: str) -> Column:
-    """Convert text to a type, giving null rather than an error, a guessed day or an infinity."""
+def convert(value: Column, data_type: str) -> Column:
+    """Convert to a type, giving null rather than an error, a guessed day or an infinity."""
     if _family(data_type) == "date":
-        return iso_day(text)
-    value = text.try_cast(data_type)
+        return iso_day(value.cast("string"))
+    converted = value.try_cast(data_type)
     if _family(data_type) in _FLOATING_TYPES:
-        return F.when(F.abs(value) < float("inf"), value)
-    return value
+        return F.when(F.abs(converted) < float("inf"), converted)
+    return converted
 
 
-def _convert(column: MappedColumn, kind: Column, text: Column) -> Column:
+def _take(value: Column, column: MappedColumn) -> Column:
     source = _family(column.source_type)
     if source in _NUMBER_TYPES:
-        return from_text(number_digits(kind, text), column.target_type)
+        return number_digits(value)
     if source == "string":
         # A variant keeps a number's value but not its spelling, so such lines are parsed again.
         spelling = json_values.cast(json_values.numbers_as_written("line"), "string", column.source)
-        written = F.when(kind.isin("string", "boolean"), text).when(kind == "number", spelling)
-        return from_text(written, column.target_type)
+        is_literal = json_values.kind(value).isin("number", "boolean")
+        return F.coalesce(json_values.string(value), F.when(is_literal, spelling))
     if source == "date":
-        return iso_day(text).try_cast(column.target_type)
-    return json_values.cast("json", column.source_type, column.source).try_cast(column.target_type)
+        return iso_day(json_values.string(value))
+    return json_values.cast(value, column.source_type)
 
 
 def _family(data_type: str) -> str:

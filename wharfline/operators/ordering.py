@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wharfline.operators.keys import join_null_safe
-from wharfline.scratch import checkpoint
+from wharfline.scratch import checkpoint, spool
 from wharfline.session import shuffle_partitions
 
 Order = Sequence[Column | str]
@@ -45,7 +45,8 @@ def with_places(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFra
             F.sum("rows").over(Window.partitionBy(*groups)).alias("group_size"),
         )
     )
-    return join_null_safe(sliced, summary, [*groups, _SLICE]).select(
+    # Knowing the summary's size, Spark broadcasts it where it can and spares a second shuffle.
+    return join_null_safe(sliced, spool(summary), [*groups, _SLICE]).select(
         *rows.columns, (F.col(_ROW) + F.col("_shift")).alias("place"), "group_size"
     )
 

@@ -1,6 +1,7 @@
 """A snapshot's tables in the forms in which the jobs take them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wharfline.operators import json_lines
 from wharfline.scratch import new_folder
@@ -33,6 +34,14 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(snapshot.load(spark, data_dir, "queue_messages"))
 
 
+def weekly_sends(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Each archived message once, ready to be sent again: the first week's, and then the rest."""
+    archive = snapshot.load(spark, data_dir, "queue_messages")
+    archive = archive.withColumnRenamed("message_id", "correlation_id")
+    in_first_week = F.expr("sent_at < TIMESTAMP '2024-12-25 00:00:00Z'")
+    return [archive.where(week).distinct() for week in (in_first_week, ~in_first_week)]
+
+
 def writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of requests to store a document."""
     return spread(snapshot.load(spark, data_dir, "document_writes"))

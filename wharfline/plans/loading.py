@@ -62,6 +62,17 @@ def delivered_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("table_name", {spec.name: found for spec, found in zip(specs, fields)})
 
 
+def mapping_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that the shop's mappings drop or null in each delivered file."""
+    losses = {
+        table: json_lines.mapping_losses(
+            inputs.delivery(data_dir, table).numbered_lines(spark), mapping
+        )
+        for table, mapping in shop.MAPPINGS.items()
+    }
+    return stack("table_name", losses)
+
+
 def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside each unreadable line with its place and reason, while the rest is stored."""
     deliveries = {table: inputs.delivery(data_dir, table) for table in shop.MAPPINGS}

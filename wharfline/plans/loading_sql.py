@@ -59,6 +59,32 @@ DELIVERED_FIELDS = f"""
     GROUP BY table_name, field, kind, total
 """
 
+_LISTED_FIELDS = """
+    SELECT 'customers' AS table_name, file_name, line_no,
+           unnest(['customer_id', 'name', 'email', 'country']) AS field,
+           unnest([customer_id, name, email, country]) IS NOT NULL AS converted
+    FROM customers
+    UNION ALL
+    SELECT 'orders', file_name, line_no,
+           unnest(['order_id', 'customer_id', 'product', 'amount', 'order_date']),
+           unnest([order_id, customer_id, product, amount::VARCHAR, order_date]) IS NOT NULL
+    FROM orders
+"""
+
+MAPPING_LOSSES = f"""
+    WITH customers AS (FROM {CUSTOMER_RECORDS}), orders AS (FROM {ORDER_RECORDS}),
+    members AS (
+        SELECT table_name, file_name, line_no, m.key AS field, {kind("m.value")} AS kind
+        FROM (FROM {ALL_LINES} WHERE json_type(doc) = 'OBJECT'), json_each(doc) AS m
+        QUALIFY m.id = max(m.id) OVER (PARTITION BY table_name, file_name, line_no, m.key)
+    )
+    SELECT table_name, file_name, field,
+           CASE WHEN converted IS NULL THEN 'dropped' ELSE 'nulled' END AS loss, count(*) AS records
+    FROM members LEFT JOIN ({_LISTED_FIELDS}) USING (table_name, file_name, line_no, field)
+    WHERE kind <> 'null' AND converted IS NOT TRUE
+    GROUP BY ALL
+"""
+
 QUARANTINED_LINES = f"""
     SELECT table_name, file_name, line_no, line,
            CASE WHEN doc IS NULL THEN 'malformed' ELSE 'not_object' END AS reason

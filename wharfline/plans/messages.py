@@ -15,11 +15,10 @@ EVENTS_INDEX = "events"
 def resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each archived message again, a week per send, and return what the queues then hold."""
     queues = Queues(spark, new_folder(spark, "queues"))
-    archive = inputs.messages(spark, data_dir).withColumnRenamed("message_id", "correlation_id")
-    in_first_week = F.expr("sent_at < TIMESTAMP '2024-12-25 00:00:00Z'")
-    for week in (in_first_week, ~in_first_week):
-        queues.send(archive.where(week).distinct())
-    return queues.peek().selectExpr("correlation_id AS replay_of", "queue_name", "body", "message_id")
+    for week in inputs.weekly_sends(spark, data_dir):
+        queues.send(week)
+    held = queues.peek().withColumnRenamed("correlation_id", "replay_of")
+    return held.select("replay_of", "queue_name", "body", "message_id")
 
 
 def parsed_bodies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,9 @@ from wharfline.plans.messages import EVENTS_INDEX
 from wharfline.scratch import new_folder
 from wharfline.search.fields import CONTENT, Field
 from wharfline.search.messages import message_store, opened_envelopes
+from wharfline.search.request import Search
 from wharfline.search.store import DocumentStore
+from wharfline.sources.queues import Queues
 from wharfline.streaming import file_ingest, indexing
 from wharfline.streaming.metrics import DailyRevenue, QueueRates
 from wharfline.streaming.payments import OrderPayments
@@ -19,6 +21,22 @@ from wharfline.streaming.sessions import CustomerSessions
 from wharfline.warehouse import shop
 
 
+def received_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole message flow: send to named queues, receive, index, and count what is searchable.
+
+    The consumer runs after each week's send, and each time takes only what it has not yet seen.
+    """
+    folder = new_folder(spark, "messages")
+    queues, store = Queues(spark, f"{folder}/queues"), message_store(spark, f"{folder}/index")
+    for week in inputs.weekly_sends(spark, data_dir):
+        queues.send(week)
+        indexing.index_deliveries(queues.stream(), store, EVENTS_INDEX).drain()
+    hits = Search(EVENTS_INDEX).hits(
+        store.corpus(), queue_name=F.col("queue_name"), event=Field("body", "event").string()
+    )
+    return hits.groupBy("queue_name", "event").agg(F.count("*").alias("documents"))
+
+
 def indexed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the messages into an index, one document per delivery, and list what it holds."""
     store = message_store(spark, new_folder(spark, "index"))

@@ -16,6 +16,8 @@ from wharfline.plans.inputs_sql import (
     utc_day,
 )
 
+RECEIVED_MESSAGES = f"SELECT queue_name, event, count(*) AS documents FROM {EVENTS} GROUP BY ALL"
+
 INDEXED_DELIVERIES = f"""
     SELECT message_id AS sqs_message_id, {string("doc", "event")} AS event,
            CASE WHEN doc IS NULL THEN body END AS raw_text

@@ -42,12 +42,12 @@ def customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tab_separated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the joined table, named with catalog and database, and read the text back in order."""
+    """Export the joined table, named with catalog and database, and read the text back."""
     database = _with_joined_table(spark, data_dir)
     table = f"{spark.catalog.currentCatalog()}.{database.sql_name(shop.CUSTOMER_ORDERS)}"
     query = sales.REPORTS["orders_by_date"].format(table=table)
     cells = sql.export(spark, query, f"{database.root}/export", separator=delimited.TSV)
-    return delimited.in_export_order(cells).withColumn("amount", F.col("amount").try_cast("double"))
+    return cells.withColumn("amount", F.col("amount").try_cast("double"))
 
 
 def customer_activity_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,9 @@
 """The shop's events, as they travel in queue messages, and reports on them."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,33 +22,37 @@ FIELDS = {
     "referred_by": json_values.string,
     "amount": json_values.number,
     "ok": json_values.boolean,
+    "items": json_values.elements,
+    "context": json_values.member,
 }
 
 
 def with_fields(messages: DataFrame, *names: str) -> DataFrame:
     """Each delivery's id, time, ``event`` and further fields; null where missing or mistyped."""
-    fields = (FIELDS[name]("json", name).alias(name) for name in ("event", *names))
-    return json_values.with_json(messages, "body").select("message_id", "sent_at", *fields)
+    names = ("event", *names)
+    fields = (FIELDS[name](F.get("members", place)).alias(name) for place, name in enumerate(names))
+    return json_values.with_members(messages, "body", names).select("message_id", "sent_at", *fields)
+
+
+def deliveries_of(messages: DataFrame, events: Sequence[str], *names: str) -> DataFrame:
+    """``with_fields`` for the deliveries that have one of these events."""
+    # A body that has neither the event's name nor an escape to spell it with need not be parsed.
+    may_match = reduce(or_, (F.contains("body", F.lit(text)) for text in (*events, "\\")))
+    return with_fields(messages.where(may_match), *names).where(F.col("event").isin(*events))
 
 
 def events_of(messages: DataFrame, event: str, *names: str) -> DataFrame:
     """One row for each message with this event, however often it was delivered."""
-    return with_fields(messages, *names).where(F.col("event") == event).drop("event").distinct()
+    return deliveries_of(messages, [event], *names).drop("event").distinct()
 
 
 def cart_items(messages: DataFrame) -> DataFrame:
     """One row for each element of the ``items`` of each cart update."""
-    carts = json_values.with_json(messages, "body").where(
-        json_values.string("json", "event") == "cart_updated"
-    )
-    items = carts.select(
-        "message_id",
-        json_values.string("json", "customer_id").alias("customer_id"),
-        json_values.string("json", "context", "channel").alias("channel"),
-        json_values.elements("json", "items").alias("items"),
-    ).withColumn("item_count", F.array_size("items"))
     return (
-        items.select("*", F.posexplode_outer("items").alias("offset", "item"))
+        deliveries_of(messages, ["cart_updated"], "customer_id", "context", "items")
+        .withColumn("channel", json_values.string("context", "channel"))
+        .withColumn("item_count", F.array_size("items"))
+        .select("*", F.posexplode_outer("items").alias("offset", "item"))
         .where("offset IS NOT NULL")
         .select(
             "message_id",
@@ -107,8 +115,8 @@ def funnel(messages: DataFrame) -> DataFrame:
     steps = {"viewed_at": "page_view", "carted_at": "cart_updated", "ordered_at": "order_placed"}
     # Only earliest times are taken, so redeliveries need not be removed.
     events = checkpoint(
-        with_fields(messages, "customer_id")
-        .where(F.isnotnull("customer_id") & F.col("event").isin(*steps.values()))
+        deliveries_of(messages, list(steps.values()), "customer_id")
+        .where("customer_id IS NOT NULL")
         .drop("message_id")
     )
     reached = first_in_sequence(events, "customer_id", steps)
@@ -170,8 +178,8 @@ def referral_chains(messages: DataFrame) -> DataFrame:
     A customer's earliest sign-up decides. A chain that runs into a loop has no root or depth.
     """
     links = (
-        with_fields(messages, "customer_id", "referred_by")
-        .where("event = 'signup' AND customer_id IS NOT NULL")
+        deliveries_of(messages, ["signup"], "customer_id", "referred_by")
+        .where("customer_id IS NOT NULL")
         .groupBy(F.col("customer_id").alias("node"))
         .agg(F.min_by("referred_by", F.struct("sent_at", "message_id")).alias("parent"))
     )

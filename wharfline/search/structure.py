@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wharfline.functions import json_values
 from wharfline.functions.dates import iso_day
-from wharfline.operators.mapping import from_text, number_digits
+from wharfline.operators.mapping import convert, number_digits
 from wharfline.search.corpus import Corpus
 
 # Spark's JSON parser accepts no deeper nesting than this.
@@ -14,13 +14,11 @@ _MAX_DEPTH = 1000
 
 def flat_documents(corpus: Corpus) -> DataFrame:
     """One typed row per document. A member that is missing or of another form gives null."""
-    rating = number_digits(
-        json_values.kind("json", "rating"), json_values.cast("json", "string", "rating")
-    )
+    rating = number_digits(json_values.member("json", "rating"))
     return corpus.current(
         json_values.string("json", "title").alias("title"),
         json_values.string("json", "category").alias("category"),
-        from_text(rating, "double").alias("rating"),
+        convert(rating, "double").alias("rating"),
         iso_day(json_values.string("json", "published")).alias("published"),
         json_values.string("json", "author", "name").alias("author_name"),
         json_values.string("json", "author", "country").alias("author_country"),

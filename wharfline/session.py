@@ -22,6 +22,9 @@ APPLICATION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LEAST_TASK_BYTES = 2**18
+_ROW_GROUP_BYTES = 2**25
+
 
 def build_session(
     name: str = "wharfline", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -61,12 +64,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a file scan that has too few splits to keep the cores busy. Others stay as they are.
+    """Deal out a scan that is too small to keep the cores busy. A large one stays as it is.
 
-    This pays where rows are costly to process, as JSON text is.
+    Spark cannot split a Parquet row group, so one task may get all of a small file. That hurts
+    where rows are costly to process, as JSON text is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 < cores else scan
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    return scan.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else scan
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

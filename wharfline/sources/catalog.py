@@ -189,11 +189,10 @@ class Database:
 
     def _point_at_partitions(self, table: str, folders: list[str]) -> None:
         name = self.sql_name(table)
-        for folder in folders:
-            column, value = _partition_of(folder)
-            partition = f"PARTITION ({identifier(column)} = {literal(value)})"
-            location = f"LOCATION {literal(folder)}"
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} {location}")
+        locations = {_partition_clause(folder): f"LOCATION {literal(folder)}" for folder in folders}
+        additions = " ".join(" ".join(pair) for pair in locations.items())
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {additions}")
+        for partition, location in locations.items():
             self.spark.sql(f"ALTER TABLE {name} {partition} SET {location}")
         self.spark.catalog.refreshTable(name)
 
@@ -233,3 +232,8 @@ def _partition_folder(parent: str, column: str, value: str) -> str:
 def _partition_of(folder: str) -> tuple[str, str]:
     column, _, value = files.base_name(folder).partition("=")
     return unquote(column), unquote(value)
+
+
+def _partition_clause(folder: str) -> str:
+    column, value = _partition_of(folder)
+    return f"PARTITION ({identifier(column)} = {literal(value)})"

@@ -102,18 +102,12 @@ class RawZone:
             .text(self.path)
         )
 
-    def land_new(self, lines: DataFrame) -> None:
-        """Copy in only the files that are not here yet, so that a stream sees none twice."""
-        files.make_folder(lines.sparkSession, self.path)
-        landed = self.lines(lines.sparkSession).select("file_name").distinct()
-        self.land(lines.join(landed, "file_name", "left_anti"))
-
     def lines(self, spark: SparkSession) -> DataFrame:
         """``file_name`` and ``line`` of all landed files."""
         return self._scan(spark.read)
 
     def stream(self, spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-        """The lines of each file as it lands."""
+        """The lines of each file as it lands. Landing a file again delivers it again."""
         files.make_folder(spark, self.path)
         return self._scan(bounded_stream(spark, batch_bytes))
 

@@ -37,6 +37,15 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, within one file system, to a name that is not taken."""
+    file_system, target_path = locate(spark, target)
+    if file_system.exists(target_path):
+        raise FileExistsError(target)
+    if not file_system.rename(locate(spark, source)[1], target_path):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def base_name(location: str) -> str:
     """The last part of a path."""
     return location.rpartition("/")[2]

@@ -27,12 +27,13 @@ def index_deliveries(
 def index_messages(
     messages: DataFrame, store: DocumentStore, index: str, consumer: str | None = None
 ) -> StreamJob:
-    """Store one document per message under a stable id, however late it is delivered again."""
+    """Store one document per message, however late or often it is delivered again.
+
+    The index itself recognises a redelivery, in any later batch or run: the document's id is the
+    hash of the message's, so it replaces its earlier self. The stream needs to remember no ids.
+    """
     documents = message_documents.to_documents(
-        messages.dropDuplicates(["message_id"]),
-        index,
-        message_documents.stable_id(),
-        F.current_timestamp(),
+        messages, index, message_documents.stable_id(), F.current_timestamp()
     )
     return StreamJob(documents, _progress(store, "messages", consumer or index), store.put)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wharfline.functions import json_values
 from wharfline.functions.dates import utc_day
-from wharfline.reports.events import with_fields
+from wharfline.reports.events import deliveries_of
 from wharfline.scratch import checkpoint
 from wharfline.sources.batch_table import KeyedTable
 from wharfline.streaming.job import StreamJob
@@ -57,12 +57,8 @@ class DailyRevenue:
 
     def follow(self, messages: DataFrame) -> StreamJob:
         """The job that keeps the table current, counting each message once."""
-        orders = (
-            with_fields(messages, "customer_id", "amount")
-            .where("event = 'order_placed'")
-            .dropDuplicates(["message_id"])
-        )
-        return StreamJob(orders, f"{self.path}/progress", self._store)
+        orders = deliveries_of(messages, ["order_placed"], "customer_id", "amount")
+        return StreamJob(orders.dropDuplicates(["message_id"]), f"{self.path}/progress", self._store)
 
     def _store(self, orders: DataFrame, label: str) -> None:
         # Adding up first lets the join see one row per customer and day, whoever orders most.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wharfline.functions.dates import HOUR, period_number
 from wharfline.operators.series import time_span
-from wharfline.reports.events import with_fields
+from wharfline.reports.events import deliveries_of
 from wharfline.sources.batch_table import DELETED, BatchTable, KeyedTable
 from wharfline.streaming.job import StreamJob
 
@@ -35,8 +35,8 @@ class OrderPayments:
     def follow(self, messages: DataFrame) -> StreamJob:
         """The job that keeps the table current, counting each message once."""
         events = (
-            with_fields(messages, "order_id", "ok")
-            .where("order_id IS NOT NULL AND (event = 'order_placed' OR event = 'payment' AND ok)")
+            deliveries_of(messages, ["order_placed", "payment"], "order_id", "ok")
+            .where("order_id IS NOT NULL AND (event = 'order_placed' OR ok)")
             .dropDuplicates(["message_id"])
         )
         return StreamJob(events, f"{self.path}/progress", self._store)

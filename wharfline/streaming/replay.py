@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.scratch import new_folder
+from wharfline.sources import files
 from wharfline.sources.inbox import Inbox
 from wharfline.streaming.job import StreamJob
 
@@ -16,10 +17,14 @@ def replay(archive: DataFrame, make_job: Callable[[DataFrame], StreamJob], runs:
     The job is stopped after each run, and the next one resumes from its saved progress.
     """
     spark = archive.sparkSession
-    inbox = Inbox(spark, new_folder(spark, "replay"), archive.schema)
+    folder = new_folder(spark, "replay")
     position = archive.metadataColumn("_metadata")["row_index"]
     longest = (archive.agg(F.max(position)).first()[0] or 0) + 1
+    portions = archive.withColumn("portion", F.floor(position * runs / longest))
+    portions.write.partitionBy("portion").parquet(f"{folder}/waiting")
+    inbox = Inbox(spark, f"{folder}/inbox", archive.schema)
+    job = make_job(inbox.stream())
     for run in range(runs):
-        first, end = longest * run // runs, longest * (run + 1) // runs
-        inbox.append(archive.where(position.between(first, end - 1)))
-        make_job(inbox.stream()).drain()
+        for portion in files.glob(spark, f"{folder}/waiting/portion={run}"):
+            inbox.take_in(portion)
+        job.drain()

@@ -78,7 +78,7 @@ def quarantine(database: Database, deliveries: dict[str, Delivery]) -> DataFrame
     )
     _, quarantined = run_together(
         database.spark,
-        lambda: database.publish("readable_lines", json_lines.records(lines).drop("json")),
+        lambda: database.publish("readable_lines", json_lines.readable(lines)),
         lambda: database.publish("quarantined_lines", json_lines.rejects(lines)),
     )
     return quarantined

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from wharfline.functions.dates import iso_month
 from wharfline.operators import json_lines
+from wharfline.operators.bags import differing_rows
 from wharfline.operators.keys import latest, upsert
+from wharfline.operators.mapping import MappedColumn
 from wharfline.reports.sales import customer_orders
 from wharfline.scratch import spool
 from wharfline.session import run_together
@@ -28,10 +30,10 @@ def latest_records(database: Database, spec: TableSpec, key: str) -> DataFrame:
     Unreadable lines and records without the key go to the spec's rejects.
     """
     lines = spec.source.numbered_lines(database.spark)
-    checked = json_lines.checked_records(lines, spec.mapping, required=key)
-    accepted = checked.where(F.isnull("reason")).drop("line", "reason")
-    rejected = checked.where(F.isnotnull("reason")).select(*lines.columns, "reason")
-    winners = latest(accepted, [key], F.struct("file_name", "line_no"))
+    records = json_lines.mapped_records(lines, spec.mapping, ["file_name", "line_no"])
+    winners = latest(records, [key], F.struct("file_name", "line_no")).where(F.isnotnull(key))
+    required = [entry for entry in spec.mapping if MappedColumn(*entry).target == key]
+    rejected = json_lines.rejects(lines, required)
     winners, _ = run_together(
         database.spark,
         lambda: spool(winners.drop("file_name", "line_no")),
@@ -47,8 +49,16 @@ def merge_with_outcome(stored: DataFrame, updates: DataFrame, key: str) -> DataF
     the update, ``updated`` if not, and ``kept`` for the stored rows that no update concerns.
     """
     stored = stored.select(*updates.columns)
-    kept = stored.withColumn("outcome", F.lit("kept"))
-    return upsert(kept, _compare(stored, updates, key).drop("changes_table"), key)
+    # All rows of a key equal the update exactly if their least and their greatest do.
+    row = F.struct(*updates.columns)
+    extremes = stored.groupBy(key).agg(F.min(row).alias("_least"), F.max(row).alias("_greatest"))
+    outcome = (
+        F.when(F.isnull("_least"), "inserted")
+        .when((F.col("_least") == row) & (F.col("_greatest") == row), "confirmed")
+        .otherwise("updated")
+    )
+    judged = updates.join(extremes, key, "left").select(*updates.columns, outcome.alias("outcome"))
+    return upsert(stored.withColumn("outcome", F.lit("kept")), judged, key)
 
 
 def merge_customers(database: Database, spec: TableSpec) -> DataFrame:
@@ -67,14 +77,12 @@ def merge_orders(database: Database, spec: TableSpec) -> DataFrame:
     """Merge new, late and corrected orders into a table made by ``publish_by_month``.
 
     An order replaces the stored rows with its id in whichever month they lie. Only the months
-    that gain or lose rows are rewritten; of the others, only the id column is read.
+    that gain or lose rows are rewritten, so a delivery that changes nothing writes nothing.
     """
     stored = database.table(spec.name)
     updates = _with_month(latest_records(database, spec, "order_id"))
     replaced = stored.join(updates, "order_id", "left_semi")
-    changes = _compare(replaced, updates, "order_id").where("changes_table")
-    losing = stored.join(changes, "order_id", "left_semi")
-    touched = losing.select(ORDER_MONTH).union(changes.select(ORDER_MONTH)).distinct()
+    touched = differing_rows(replaced, updates).select(ORDER_MONTH).distinct()
     # The calendar bounds this list.
     months = [row[ORDER_MONTH] for row in touched.collect()]
     if not months:
@@ -102,7 +110,7 @@ def refresh_customer_orders(
     )
     stored = database.table(CUSTOMERS).select(*updates.columns)
     customers = upsert(stored, updates, "customer_id")
-    changed = _compare(stored, updates, "customer_id").where("changes_table")
+    changed = differing_rows(stored.join(updates, "customer_id", "left_semi"), updates)
     affected = changed.select("customer_id").union(new_orders.select("customer_id"))
     delivered = new_orders
     if database.stores(DELIVERED_ORDERS):
@@ -131,25 +139,6 @@ def compact(database: Database, table: str) -> DataFrame:
     return database.republish(table, rows.groupBy(*values).agg(F.sum(copies).alias("copies")))
 
 
-def _compare(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """Each update with its ``outcome``. A confirmed one still ``changes_table`` if it has copies."""
-    # All rows of a key equal the update exactly if their least and their greatest do.
-    row = F.struct(*updates.columns)
-    extremes = stored.groupBy(key).agg(
-        F.count("*").alias("_rows"), F.min(row).alias("_least"), F.max(row).alias("_greatest")
-    )
-    outcome = (
-        F.when(F.isnull("_rows"), "inserted")
-        .when((F.col("_least") == row) & (F.col("_greatest") == row), "confirmed")
-        .otherwise("updated")
-    )
-    return updates.join(extremes, key, "left").select(
-        *updates.columns,
-        outcome.alias("outcome"),
-        ((outcome != "confirmed") | (F.col("_rows") > 1)).alias("changes_table"),
-    )
-
-
 def _with_month(orders: DataFrame) -> DataFrame:
     return orders.withColumn(ORDER_MONTH, F.coalesce(iso_month("order_date"), F.lit("unknown")))
 
