@@ -1,15 +1,43 @@
-"""Helpers for comparing results."""
+"""Helpers for building inputs and comparing results."""
 
+import json
 import math
 from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wharfline.sources import snapshot
 
+INVALID = object()
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of these rows. ``schema`` is SQL, or the name of one of the snapshot's tables."""
+    columns = StructType.fromDDL(snapshot.SCHEMAS.get(schema, schema))
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
+def write_lines(path: Path, *lines: str | dict) -> None:
+    """Write a text file. A dictionary stands for its JSON text."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    texts = (line if isinstance(line, str) else json.dumps(line) for line in lines)
+    path.write_text("".join(text + "\n" for text in texts), encoding="utf-8")
+
+
+def strict_json(text: str | None) -> object:
+    """The value that the text spells by RFC 8259, or ``INVALID``."""
+    try:
+        return json.loads(text, parse_constant=int)
+    except (TypeError, ValueError):
+        return INVALID
+
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows in their own order. Timestamps come with the UTC time zone."""

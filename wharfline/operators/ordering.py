@@ -109,6 +109,18 @@ def with_neighbours(
     )
 
 
+def in_file_order(stored: DataFrame) -> DataFrame:
+    """Sort the rows of a file scan as they were written: by file name, then place in the file."""
+    placed = stored.withColumns(
+        {
+            "_file": F.input_file_name(),
+            "_block": F.input_file_block_start(),
+            _ROW: F.monotonically_increasing_id(),
+        }
+    )
+    return placed.orderBy("_file", "_block", _ROW).drop("_file", "_block", _ROW)
+
+
 def _sorted_slices(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
     # Sorting last by the partition that a row came from spreads out even identical rows. The
     # checkpoint fixes the sampled slice boundaries, so that all readers see the same slices.

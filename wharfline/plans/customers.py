@@ -32,14 +32,14 @@ def daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def listed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each customer's products as a sorted list, and unnest the stored lists."""
     lists = customers.product_lists(inputs.orders(spark, data_dir))
-    stored = inputs.new_database(spark, "sales_reports").publish("customer_products", lists)
+    stored = inputs.new_reports_database(spark).publish("customer_products", lists)
     return customers.listed_products(stored)
 
 
 def month_map_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each customer's orders per month as a map, and summarise the stored maps."""
     maps = customers.month_maps(inputs.orders(spark, data_dir))
-    stored = inputs.new_database(spark, "sales_reports").publish("customer_months", maps)
+    stored = inputs.new_reports_database(spark).publish("customer_months", maps)
     return customers.month_map_summary(stored, year=2024)
 
 
@@ -66,5 +66,5 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one sketch per day, and estimate active customers from the stored sketches."""
     summaries = estimates.daily_summaries(inputs.orders(spark, data_dir))
-    stored = inputs.new_database(spark, "sales_reports").publish("daily_customers", summaries)
+    stored = inputs.new_reports_database(spark).publish("daily_customers", summaries)
     return estimates.active_customers(stored)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wharfline.lake import Lake
 from wharfline.operators import json_lines
 from wharfline.scratch import new_folder
 from wharfline.search.corpus import Corpus
@@ -70,8 +71,8 @@ def delivered(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def spec(spark: SparkSession, data_dir: str, table: str) -> TableSpec:
     """How to load a table's delivery, with its raw zone and rejects in a new scratch folder."""
-    lake = new_folder(spark, "lake")
-    return TableSpec.in_lake(lake, table, shop.MAPPINGS[table], delivery(data_dir, table))
+    lake = Lake(spark, new_folder(spark, "lake"))
+    return lake.spec(table, shop.MAPPINGS[table], delivery(data_dir, table))
 
 
 def specs(spark: SparkSession, data_dir: str) -> list[TableSpec]:
@@ -90,6 +91,11 @@ def new_database(spark: SparkSession, name: str = shop.DATABASE) -> Database:
     return Database(spark, name, new_folder(spark, name))
 
 
+def new_reports_database(spark: SparkSession) -> Database:
+    """A ``new_database`` for stored reports and summaries."""
+    return new_database(spark, shop.REPORTS_DATABASE)
+
+
 def stocked_database(spark: SparkSession, data_dir: str, name: str = shop.DATABASE) -> Database:
     """A ``new_database`` in which the snapshot's customers and orders are registered in place."""
     database = new_database(spark, name)

@@ -23,7 +23,7 @@ LEDGER_MAPPING = [
 
 def sales_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the sales job from the raw files on, and return its three stored reports as one."""
-    database, reports = inputs.new_database(spark), inputs.new_database(spark, "sales_reports")
+    database, reports = inputs.new_database(spark), inputs.new_reports_database(spark)
     stored = sales.run(inputs.specs(spark, data_dir), database, reports)
     return stack(
         "report",

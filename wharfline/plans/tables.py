@@ -79,7 +79,7 @@ def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the daily summary from the orders before 2024 in SQL, then insert the later ones."""
-    database, orders = inputs.new_database(spark, "sales_reports"), inputs.orders(spark, data_dir)
+    database, orders = inputs.new_reports_database(spark), inputs.orders(spark, data_dir)
     daily_sales.create(database, orders, before=date(2024, 1, 1))
     daily_sales.extend(database, orders, since=date(2024, 1, 1))
     return database.table(daily_sales.TABLE)

@@ -53,14 +53,6 @@ def read_export(
     return as_text(reader.csv(location)).toDF(*columns)
 
 
-def in_export_order(exported: DataFrame) -> DataFrame:
-    """Sort what ``read_export`` returned as it stands in the files."""
-    placed = exported.withColumns(
-        {"_file": F.input_file_name(), "_row": F.monotonically_increasing_id()}
-    )
-    return placed.orderBy("_file", "_row").drop("_file", "_row")
-
-
 def _distinct_names(names: Sequence[str]) -> list[str]:
     chosen: dict[str, str] = {}
     for name in names:

@@ -27,11 +27,6 @@ class TableSpec:
     raw_zone: RawZone
     rejects_path: str
 
-    @classmethod
-    def in_lake(cls, lake: str, name: str, mapping: Mapping, source: Delivery) -> "TableSpec":
-        """A spec with the usual layout: ``<lake>/raw/<name>`` and ``<lake>/rejects/<name>``."""
-        return cls(name, mapping, source, RawZone(f"{lake}/raw/{name}"), f"{lake}/rejects/{name}")
-
 
 @dataclass(frozen=True)
 class LoadCounts:

@@ -3,6 +3,7 @@
 from wharfline.operators.mapping import identity_mapping
 
 DATABASE = "sales_db"
+REPORTS_DATABASE = "sales_reports"
 
 CUSTOMERS = "customers"
 ORDERS = "orders"
