@@ -33,6 +33,7 @@ ORDERS = [
     ("P5", "X2", "￿", None, "2024-01-31T24:00:00"),
     ("P6", "X3", "", 50.0, "2024-03-01\n"),
     ("O" + "9" * 19, None, "big", 1e17, "2024/12/31"),
+    *[("P10", "X5", "big", amount, "someday") for amount in (1.0, 2.0, 4e15)],
     ("P7", "x1", "lamp", 0.001, "2024-11-20"),
     ("P8", "x1", "lamp", 7.0, "2024-11-19"),
     *[("P9", "X4", "copied", 12.5, "2024-12-20")] * 2000,

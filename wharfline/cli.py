@@ -1,14 +1,19 @@
 """Load JSON files into tables, query them with SQL, and index and search queue messages."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
+from functools import reduce
 from importlib import import_module
+from operator import and_
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharfline.lake import Lake
+from wharfline.operators.mapping import MappedColumn
 from wharfline.operators.ordering import in_file_order
 from wharfline.search.fields import Field
 from wharfline.search.request import Search
@@ -16,8 +21,8 @@ from wharfline.search.store import WRITE_SCHEMA
 from wharfline.session import build_session
 from wharfline.sources import catalog, delimited
 from wharfline.sources.deliveries import SourceFolder
-from wharfline.streaming import indexing
-from wharfline.warehouse import sales, shop, sql
+from wharfline.streaming import file_ingest, indexing
+from wharfline.warehouse import ingest, sales, shop, sql
 
 PREVIEW_ROWS = 20
 
@@ -57,6 +62,19 @@ def run_sales(spark: SparkSession, options: argparse.Namespace) -> None:
         in_file_order(report).show(PREVIEW_ROWS)
 
 
+def load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load any folder of JSON Lines files into a table, through a mapping."""
+    lake, source = Lake(spark, options.lake), SourceFolder(options.source)
+    database = lake.database(options.database)
+    spec = lake.spec(options.table, options.mapping, source)
+    if options.mode == "rebuild":
+        ingest.ingest_table(database, spec)
+    elif options.mode == "append":
+        ingest.append_delivery(database, spec)
+    else:
+        file_ingest.ingest_files(source.stream(spark), database, spec).drain()
+
+
 def list_tables(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """List a database's tables with their columns, format and row counts."""
     return catalog.inventory(spark, Lake(spark, options.lake).database(options.database).name)
@@ -97,10 +115,14 @@ def put(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Rank an index's documents against a text, or list them all if no text is given."""
+    """Find an index's documents by text and conditions, and list, rank or count them."""
     lake = Lake(spark, options.lake)
     corpus = (lake.documents() if options.documents else lake.messages()).corpus()
-    request = Search(options.index, options.text, field=Field(*options.field.split(".")))
+    field = Field.named(options.field)
+    request = Search(options.index, options.text, _conditions(options), options.all_terms, field)
+    if options.facet:
+        facets = {name: Field.named(name).by_value() for name in options.facet}
+        return request.aggregate(corpus, facets).orderBy("facet", F.desc("hits"), "facet_value")
     if options.text is None:
         return request.hits(corpus, source=F.col("source"))
     return request.top(corpus, options.size, source=F.col("source")).orderBy("place")
@@ -118,6 +140,31 @@ def run_plan(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return options.plan(spark, options.snapshot)
 
 
+def _conditions(options: argparse.Namespace) -> Column:
+    conditions = [
+        *(Field.named(name).equals(_value(value)) for name, value in options.equals),
+        *(Field.named(name).between(*map(_value, ends)) for name, *ends in options.between),
+        *(Field.named(name).exists() for name in options.exists),
+    ]
+    return reduce(and_, conditions, F.lit(True))
+
+
+def _value(text: str) -> str | float | bool:
+    """The number, boolean or quoted string that the text spells, or else the text itself."""
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return text
+    return value if isinstance(value, (str, int, float)) else text
+
+
+def _mapping(path: str) -> list[MappedColumn]:
+    try:
+        return [MappedColumn(*entry) for entry in json.loads(Path(path).read_bytes())]
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"cannot read a mapping from {path}: {error}") from error
+
+
 def _plan(name: str) -> Callable[[SparkSession, str], DataFrame]:
     module, _, function = name.partition(".")
     try:
@@ -145,6 +192,19 @@ def _parser() -> argparse.ArgumentParser:
     command = add("sales", run_sales, lake)
     command.add_argument("sources", help="a folder with the subfolders customers and orders")
 
+    command = add("load", load, lake, database)
+    command.add_argument("table")
+    command.add_argument("source", help="the folder of .json files")
+    command.add_argument(
+        "mapping", type=_mapping, help="a JSON file that lists [member, type, column, type]"
+    )
+    command.add_argument(
+        "--mode",
+        choices=["rebuild", "append", "new-files"],
+        default="rebuild",
+        help="rebuild from all files ever landed, add the folder's files, or add only its new ones",
+    )
+
     add("tables", list_tables, lake, database, result)
     add("sql", run_query, lake, database, result).add_argument("query")
 
@@ -164,6 +224,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("text", nargs="?")
     command.add_argument("--documents", action="store_true", help="search what was put, not sent")
     command.add_argument("--field", default="content", help="the text's field, such as body.text")
+    command.add_argument("--all-terms", action="store_true", help="a hit needs every word")
+    repeatable = {"action": "append", "default": []}
+    command.add_argument("--equals", nargs=2, metavar=("FIELD", "VALUE"), **repeatable)
+    command.add_argument("--between", nargs=3, metavar=("FIELD", "LOW", "HIGH"), **repeatable)
+    command.add_argument("--exists", metavar="FIELD", **repeatable)
+    command.add_argument("--facet", metavar="FIELD", help="count the hits by value", **repeatable)
     command.add_argument("--size", type=int, default=10, help="the number of ranked hits")
 
     add("compact", compact, lake)

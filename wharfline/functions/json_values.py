@@ -10,21 +10,11 @@ an array whose second element holds the text's own hash. The hash comes out in s
 if exactly one value stood before it.
 """
 
-import json
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
 from wharfline.functions.evaluation import once
 
-_STRICT_READER = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
-
 # JSON's kinds, by the first two letters of the type that Spark reports for a variant.
 _KINDS = """map('OB', 'object', 'AR', 'array', 'ST', 'string', 'BO', 'boolean', 'VO', 'null',
                 'BI', 'number', 'DE', 'number', 'DO', 'number')"""
@@ -36,8 +26,15 @@ _NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)'
 def with_json(rows: DataFrame, text: str) -> DataFrame:
     """Add ``json``, the variant that column ``text`` spells, or null unless that is one value."""
     _let_last_member_win(rows)
-    value = F.when(_is_intact("_sealed", text), F.try_variant_get("_sealed", "$[0]", "variant"))
-    return rows.withColumn("_sealed", _sealed(text)).withColumn("json", once(value)).drop("_sealed")
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    is_intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
+    value = F.when(is_intact, F.try_variant_get("_sealed", "$[0]", "variant"))
+    return (
+        rows.withColumn("_sealed", F.try_parse_json(sealed))
+        .withColumn("json", once(value))
+        .drop("_sealed")
+    )
 
 
 def with_valid_json(rows: DataFrame, text: str) -> DataFrame:
@@ -46,33 +43,6 @@ def with_valid_json(rows: DataFrame, text: str) -> DataFrame:
     return rows.withColumn("json", once(F.try_parse_json(text)))
 
 
-def with_members(rows: DataFrame, text: str, names: Sequence[str] = ()) -> DataFrame:
-    """Parse column ``text`` as one JSON object, of which only the members with these names matter.
-
-    Adds ``members``, an array with one variant per distinct name. For any other text it is null,
-    and ``reason`` is ``not_object`` or ``malformed``. Other members are checked but not built,
-    which makes this about twice as quick as ``with_json``.
-    """
-    _let_last_member_win(rows)
-    names = names or ["seal"]
-    # Spark cannot tell apart fields whose names differ only in case, so they are renamed.
-    places = [f"member_{place}" for place in range(len(names))]
-    seal = F.xxhash64(text)
-    opening, seal_opening = '{"objects":[', ",{" + json.dumps(names[0]) + ":"
-    sealed = F.concat(F.lit(opening), text, F.lit(seal_opening), seal.cast("string"), F.lit("}]}"))
-    parsed = F.from_json(sealed, _objects_with(names), _STRICT_READER).cast(_objects_with(places))
-    readable = F.expr("_sealed.corrupt IS NULL AND get(_sealed.objects, 0) IS NOT NULL")
-    intact = F.expr("try_cast(get(_sealed.objects, 1).member_0 AS bigint)") == seal
-    found = F.expr("array(" + ", ".join(f"_sealed.objects[0].{place}" for place in places) + ")")
-    reason = F.when(_is_intact(_sealed(text), text), "not_object").otherwise("malformed")
-    return (
-        rows.withColumn("_sealed", parsed)
-        .withColumn("members", once(F.when(readable & intact, found)))
-        .withColumn("reason", F.when(F.isnull("members"), reason))
-        .drop("_sealed")
-    )
-
-
 def numbers_as_written(valid_text: Column | str) -> Column:
     """Parse valid JSON text with every number as a string, so that ``1.50`` keeps its zero."""
     return F.try_parse_json(F.regexp_replace(valid_text, _NEXT_NUMBER, '$1"$2"'))
@@ -98,6 +68,11 @@ def is_object(value: Column | str) -> Column:
     return F.isnotnull(cast(value, "struct<>"))
 
 
+def object_fault(value: Column | str) -> Column:
+    """Why a parsed text is no object: ``malformed`` or ``not_object``. Null if it is one."""
+    return F.when(F.isnull(value), "malformed").when(~is_object(value), "not_object")
+
+
 def string(value: Column | str, *path: str) -> Column:
     """The decoded string at the path."""
     # Every kind of value converts to a string, but only a string converts to bytes.
@@ -129,20 +104,6 @@ def _let_last_member_win(rows: DataFrame) -> None:
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _sealed(text: str) -> Column:
-    seal = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-
-
-def _is_intact(sealed: Column | str, text: str) -> Column:
-    return F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
-
-
-def _objects_with(names: Sequence[str]) -> StructType:
-    each = StructType([StructField(name, VariantType()) for name in names])
-    return StructType().add("objects", ArrayType(each)).add("corrupt", "string")
-
-
 def _spark_type(value: Column | str, path: tuple[str, ...]) -> Column:
     return F.schema_of_variant(member(value, *path) if path else value)
 

@@ -7,11 +7,9 @@ copies of a row again.
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wharfline.operators.keys import join_null_safe
-
 
 def stack(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of all parts, each after its part's name. Columns that a part lacks are null."""
@@ -24,21 +22,18 @@ def all_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.unionByName(right).groupBy(*left.columns).agg(F.count("*").alias("occurrences"))
 
 
-def common_rows(larger: DataFrame, smaller: DataFrame) -> DataFrame:
-    """Each distinct row that both tables have, and the lesser of its two counts in ``times``.
-
-    The result is the same either way, but the work is least with the larger table first.
-    """
-    counted = smaller.groupBy(*smaller.columns).agg(F.count("*").alias("times"))
-    return (
-        join_null_safe(larger, counted, smaller.columns)
-        .groupBy(*larger.columns)
-        .agg(F.least(F.count("*"), F.max("times")).alias("times"))
-    )
+def common_rows(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each distinct row that both tables have, and the lesser of its two counts in ``times``."""
+    times = F.expr("least(count_if(_is_left), count_if(NOT _is_left)) AS times")
+    return _equal_rows(left, right).agg(times).where("times > 0")
 
 
 def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     """Each distinct row that does not occur equally often in both tables."""
-    signed = left.withColumn("_sign", F.lit(1)).unionByName(right.withColumn("_sign", F.lit(-1)))
-    balances = signed.groupBy(*left.columns).agg(F.sum("_sign").alias("_balance"))
-    return balances.where("_balance <> 0").drop("_balance")
+    balance = F.expr("sum(if(_is_left, 1, -1)) AS _balance")
+    return _equal_rows(left, right).agg(balance).where("_balance <> 0").drop("_balance")
+
+
+def _equal_rows(left: DataFrame, right: DataFrame) -> GroupedData:
+    marked = left.withColumn("_is_left", F.lit(True))
+    return marked.unionByName(right.withColumn("_is_left", F.lit(False))).groupBy(*left.columns)

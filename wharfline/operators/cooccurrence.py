@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.operators.ordering import with_places
-from wharfline.scratch import spool
+from wharfline.scratch import spool_and_count
 from wharfline.session import shuffle_partitions
 
 TILE_SIZE = 2048
@@ -37,8 +37,8 @@ def shared_baskets(contents: DataFrame, at_least: int, tile_size: int = TILE_SIZ
     frequent = contents.groupBy("item").agg(F.count("*").alias("baskets"))
     frequent = frequent.where(F.col("baskets") >= at_least)
     numbered = with_places(frequent, [], ["item"])
-    items = spool(numbered.selectExpr("place - 1 AS number", "item", "baskets"))
-    tiles = math.ceil(items.count() / tile_size)
+    items, count = spool_and_count(numbered.selectExpr("place - 1 AS number", "item", "baskets"))
+    tiles = math.ceil(count / tile_size)
     parts = (
         contents.join(items, "item")
         .groupBy("basket", F.expr(f"number DIV {tile_size} AS tile"))

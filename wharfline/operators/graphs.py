@@ -3,10 +3,11 @@
 Each step is written to shared storage, so plans stay short and a lost executor costs one step.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wharfline.scratch import spool
+from wharfline.operators.joins import lookup
+from wharfline.scratch import spool_and_count
 
 _JUMPS_PER_STEP = 3
 
@@ -19,11 +20,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     finished components drop out. Nodes that are linked only to themselves are left out.
     """
     merges: list[DataFrame] = []
-    edges = spool(_simple(edges))
-    while not edges.isEmpty():
+    edges, remaining = spool_and_count(_simple(edges))
+    while remaining:
         leaders = _leaders(edges, seed=len(merges))
         merges.append(leaders)
-        edges = spool(_simple(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
+        contracted = _relabel(_relabel(edges, "a", leaders), "b", leaders)
+        edges, remaining = spool_and_count(_simple(contracted))
     labels = edges.toDF("node", "leader")
     for leaders in reversed(merges):
         labels = _relabel(leaders, "leader", labels)
@@ -37,22 +39,22 @@ def chain_roots(links: DataFrame) -> DataFrame:
     null where it runs into a loop. In each step a node jumps on along the stretches that others
     have already covered, which multiplies the distance that it has come.
     """
-    walks, under_way = _stored_walks(
-        links.selectExpr(
-            "node",
-            "parent",
-            "coalesce(parent, node) AS reached",
-            "if(parent IS NULL, 0L, 1L) AS depth",
-            "parent IS NULL AS ended",
-        )
+    starts = links.selectExpr(
+        "node",
+        "parent",
+        "coalesce(parent, node) AS reached",
+        "if(parent IS NULL, 0L, 1L) AS depth",
+        "parent IS NULL AS ended",
     )
+    is_open = ~F.col("ended")
+    walks, under_way = spool_and_count(starts, is_open)
     before = None
     # The open walk nearest to a root always ends in the next step. If none does, all are loops.
     while under_way not in (0, before):
-        before, moving = under_way, walks.where("NOT ended")
+        before, moving = under_way, walks.where(is_open)
         for _ in range(_JUMPS_PER_STEP):
             moving = _jump(moving, walks)
-        walks, under_way = _stored_walks(walks.where("ended").unionByName(moving))
+        walks, under_way = spool_and_count(walks.where("ended").unionByName(moving), is_open)
     return walks.selectExpr(
         "node", "parent", "if(ended, reached, NULL) AS root", "if(ended, depth, NULL) AS depth"
     )
@@ -69,16 +71,10 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    joined = rows.join(leaders.select("node", "leader").toDF(column, "_new"), column, "left")
+    joined = lookup(rows, leaders.select("node", "leader").toDF(column, "_new"), [column], "left")
     return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 
-def _stored_walks(walks: DataFrame) -> tuple[DataFrame, int]:
-    progress = Observation()
-    stored = spool(walks.observe(progress, F.expr("count_if(NOT ended) AS under_way")))
-    return stored, progress.get["under_way"]
-
-
 def _jump(moving: DataFrame, walks: DataFrame) -> DataFrame:
     """Add to each walk the stretch of the node that it has reached. At a root, that is none."""
     onward = walks.selectExpr("node AS reached", "struct(reached, depth, ended) AS onward")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wharfline.functions import json_values
 from wharfline.functions.evaluation import once
-from wharfline.operators.mapping import Mapping, apply_mapping, source_members
+from wharfline.operators.mapping import Mapping, apply_mapping
 from wharfline.scratch import checkpoint
 
 
@@ -22,14 +22,12 @@ def filled(lines: DataFrame) -> DataFrame:
 
 def readable(lines: DataFrame) -> DataFrame:
     """The lines that are records, unchanged."""
-    parsed = json_values.with_members(lines, "line")
-    return parsed.where("members IS NOT NULL").select(*lines.columns)
+    return _records(lines).drop("json")
 
 
 def mapped_records(lines: DataFrame, mapping: Mapping, keep: Sequence[str] = ()) -> DataFrame:
     """The records as typed rows, after those columns of the lines that are named in ``keep``."""
-    parsed = json_values.with_members(lines, "line", source_members(mapping))
-    return apply_mapping(parsed.where("members IS NOT NULL"), mapping, keep)
+    return apply_mapping(_records(lines), mapping, keep)
 
 
 def rejects(lines: DataFrame, required: Mapping = ()) -> DataFrame:
@@ -37,8 +35,9 @@ def rejects(lines: DataFrame, required: Mapping = ()) -> DataFrame:
 
     A record is rejected too, as ``no_<column>``, if a ``required`` column comes out null.
     """
-    parsed = json_values.with_members(filled(lines), "line", source_members(required))
     missing = (F.when(F.isnull(target), f"no_{target}") for _, _, target, _ in required)
+    parsed = json_values.with_json(filled(lines), "line")
+    parsed = parsed.withColumn("reason", json_values.object_fault("json"))
     return (
         apply_mapping(parsed, required, [*lines.columns, "reason"])
         .select(*lines.columns, once(F.coalesce("reason", *missing)).alias("reason"))
@@ -52,7 +51,7 @@ def field_census(lines: DataFrame) -> DataFrame:
     This is the way to look at a delivery that has no mapping yet. ``share`` is the fraction of
     all records, and ``mixed`` marks the fields that have several kinds other than null.
     """
-    members = _whole_records(lines).select(
+    members = _records(lines).select(
         F.posexplode_outer(json_values.members("json")).alias("place", "field", "value")
     )
     # Every record has one first member or none, which yields the total in the same pass.
@@ -80,13 +79,9 @@ def mapping_losses(lines: DataFrame, mapping: Mapping) -> DataFrame:
     ``nulled``. A load reports neither, so this is how a renamed field or a new way of writing
     amounts comes to light. A JSON null is no loss.
     """
-    listed = F.lit(source_members(mapping))
-    records = (
-        _whole_records(lines)
-        .withColumn("fields", json_values.members("json"))
-        .withColumn("members", F.transform(listed, lambda name: F.try_element_at("fields", name)))
-        .withColumn("_filled", F.expr("map_keys(map_filter(fields, (k, v) -> !is_variant_null(v)))"))
-    )
+    listed = F.lit([source for source, *_ in mapping])
+    present = F.map_filter(json_values.members("json"), lambda _, value: ~F.is_variant_null(value))
+    records = _records(lines).withColumn("_filled", F.map_keys(present))
     unconverted = F.array(*(F.when(F.isnull(target), source) for source, _, target, _ in mapping))
     losses = F.create_map(
         F.lit("dropped"),
@@ -103,5 +98,5 @@ def mapping_losses(lines: DataFrame, mapping: Mapping) -> DataFrame:
     )
 
 
-def _whole_records(lines: DataFrame) -> DataFrame:
+def _records(lines: DataFrame) -> DataFrame:
     return json_values.with_json(lines, "line").where(json_values.is_object("json"))

@@ -1,10 +1,12 @@
-"""Choosing, joining and replacing rows by key."""
+"""Choosing and replacing rows by key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wharfline.operators.joins import lookup
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """The row with the greatest ``order`` for each key.
@@ -16,16 +18,7 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFra
     return rows.groupBy(*keys).agg(*others).select(*rows.columns)
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner or left join on columns of the same name, in which null matches null."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.equal_null(key, other) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
-
 def upsert(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """The updates, and the stored rows whose key is null or does not occur among them."""
-    kept = stored.join(updates.select(key), key, "left_anti")
+    kept = lookup(stored, updates.select(key), [key], "left_anti")
     return kept.unionByName(updates).select(*stored.columns)

@@ -39,24 +39,18 @@ def identity_mapping(**types: str) -> list[MappedColumn]:
     return [MappedColumn(name, data_type, name, data_type) for name, data_type in types.items()]
 
 
-def source_members(mapping: Mapping) -> list[str]:
-    """The distinct members that a mapping reads, in order."""
-    return list(dict.fromkeys(source for source, *_ in mapping))
-
-
 def apply_mapping(parsed: DataFrame, mapping: Mapping, keep: Sequence[str] = ()) -> DataFrame:
     """Turn records into the mapped columns, after the columns named in ``keep``.
 
-    ``parsed`` has each record's text in ``line`` and its ``source_members`` in ``members``. A value
-    that is missing, of another form or too large for its type gives null; it never drops the row
-    or fails the job.
+    ``parsed`` has each record's text in ``line`` and its object in ``json``. A value that is
+    missing, of another form or too large for its type gives null; it never drops the row or fails
+    the job.
     """
-    sources = source_members(mapping)
     # Taking a value out of a variant is costly, so it is done once, in a projection of its own.
     taken, mapped = {}, []
     for place, column in enumerate(MappedColumn(*entry) for entry in mapping):
         name = f"_taken_{place}"
-        taken[name] = _take(F.col("members")[sources.index(column.source)], column)
+        taken[name] = _take(column)
         mapped.append(convert(F.col(name), column.target_type).alias(column.target))
     return parsed.withColumns(taken).select(*keep, *mapped)
 
@@ -78,17 +72,19 @@ def convert(value: Column, data_type: str) -> Column:
     return converted
 
 
-def _take(value: Column, column: MappedColumn) -> Column:
-    source = _family(column.source_type)
-    if source in _NUMBER_TYPES:
+def _take(column: MappedColumn) -> Column:
+    family = _family(column.source_type)
+    value = json_values.member("json", column.source)
+    string = json_values.string("json", column.source)
+    if family in _NUMBER_TYPES:
         return number_digits(value)
-    if source == "string":
+    if family == "string":
         # A variant keeps a number's value but not its spelling, so such lines are parsed again.
         spelling = json_values.cast(json_values.numbers_as_written("line"), "string", column.source)
         is_literal = json_values.kind(value).isin("number", "boolean")
-        return F.coalesce(json_values.string(value), F.when(is_literal, spelling))
-    if source == "date":
-        return iso_day(json_values.string(value))
+        return F.coalesce(string, F.when(is_literal, spelling))
+    if family == "date":
+        return iso_day(string)
     return json_values.cast(value, column.source_type)
 
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wharfline.operators.keys import join_null_safe
+from wharfline.operators.joins import join_null_safe
 from wharfline.scratch import checkpoint, spool
 from wharfline.session import shuffle_partitions
 

@@ -95,17 +95,20 @@ LINKED_IDENTITIES = """
         SELECT DISTINCT customer_id, lower(trim(email, ' ')) AS address
         FROM warehouse_customers WHERE customer_id IS NOT NULL
     ),
-    links AS (
-        SELECT a.customer_id AS here, b.customer_id AS there
-        FROM addresses AS a JOIN addresses AS b USING (address)
-        WHERE address NOT IN ('', 'none@unknown.invalid')
+    spokes AS (
+        SELECT customer_id AS here, min(customer_id) OVER (PARTITION BY address) AS there
+        FROM addresses WHERE address NOT IN ('', 'none@unknown.invalid')
     ),
+    links AS (FROM spokes UNION SELECT there, here FROM spokes),
     reach AS (
-        SELECT customer_id, customer_id AS here FROM addresses
+        SELECT customer_id AS start, customer_id AS here FROM addresses
         UNION
-        SELECT customer_id, there FROM reach JOIN links USING (here)
+        SELECT start, there FROM reach JOIN links USING (here) WHERE start < there
     )
-    SELECT customer_id, min(here) AS identity_id, count(*) AS accounts FROM reach GROUP BY ALL
+    SELECT here AS customer_id, min(start) AS identity_id,
+           count(*) OVER (PARTITION BY identity_id) AS accounts
+    FROM reach
+    GROUP BY here
 """
 
 BUYING_HABITS = f"""

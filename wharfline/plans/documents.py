@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wharfline.operators.bags import stack
 from wharfline.plans import inputs
 from wharfline.scratch import new_folder
-from wharfline.search import matching, ranking, structure, term_index
+from wharfline.search import matching, ranking, spelling, structure, term_index
 from wharfline.search.corpus import DOCUMENT_KEY
 from wharfline.search.fields import Field
 from wharfline.search.request import Search
@@ -14,6 +14,7 @@ from wharfline.search.store import DocumentStore
 
 DATABASE = "documents_db"
 
+TITLE = Field("title")
 CATEGORY = Field("category")
 TAGS = Field("tags")
 RATING = Field("rating")
@@ -27,7 +28,7 @@ def upserted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     for half in (in_first_half, ~in_first_half):
         store.apply(inputs.writes(spark, data_dir).where(half))
     store.compact()
-    documents = store.corpus().current("written_at", Field("title").string().alias("title"), "source")
+    documents = store.corpus().current("written_at", TITLE.string().alias("title"), "source")
     return documents.join(store.versions(), DOCUMENT_KEY).select(
         *DOCUMENT_KEY, "seq", "written_at", "version", "title", "source"
     )
@@ -55,7 +56,8 @@ def composed_search(spark: SparkSession, data_dir: str, search: Search | None =
     The default looks for finished, poorly rated reviews that speak of a late refund.
     """
     corpus = inputs.corpus(spark, data_dir)
-    search = search or Search("reviews", "late refund", RATING.between(1, 3) & ~TAGS.equals("draft"))
+    if search is None:
+        search = Search("reviews", "late refund", RATING.between(1, 3) & ~TAGS.equals("draft"))
     facets = {
         "month": Field("published").by_month(),
         "stars": RATING.by_range(1),
@@ -64,7 +66,7 @@ def composed_search(spark: SparkSession, data_dir: str, search: Search | None =
     return stack(
         "section",
         {
-            "hit": search.top(corpus, title=Field("title").string()),
+            "hit": search.top(corpus, title=TITLE.string()),
             "bucket": search.aggregate(corpus, facets, rating=RATING.number()),
         },
     )
@@ -90,7 +92,14 @@ def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best documents for every saved search."""
-    return ranking.rank_saved(inputs.corpus(spark, data_dir), inputs.saved_searches(spark, data_dir))
+    corpus, searches = inputs.corpus(spark, data_dir), inputs.saved_searches(spark, data_dir)
+    return ranking.rank_saved(corpus, searches)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indexed terms that are one edit away from a word of a saved search."""
+    corpus, searches = inputs.corpus(spark, data_dir), inputs.saved_searches(spark, data_dir)
+    return spelling.spelling_variants(corpus, searches)
 
 
 def phrase_hits(spark: SparkSession, data_dir: str) -> DataFrame:

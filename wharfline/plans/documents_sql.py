@@ -94,11 +94,24 @@ SAVED_SEARCH_HITS = f"""
     QUALIFY place <= coalesce(max_hits, 10)
 """
 
+SPELLING_VARIANTS = f"""
+    SELECT search_id, term, variant, documents
+    FROM (SELECT *, unnest(list_distinct({terms("query_text")})) AS term FROM saved_searches)
+    JOIN (SELECT index_name, term AS variant, count(*) AS documents FROM {_ENTRIES} GROUP BY ALL)
+    USING (index_name)
+    WHERE variant <> term AND abs(len(variant) - len(term)) <= 1 AND list_bool_or([
+        term[:i] = variant[:i]
+        AND (term[i + 2:] IN (variant[i + 1:], variant[i + 2:]) OR term[i + 1:] = variant[i + 2:])
+        FOR i IN range(len(term) + 1)
+    ])
+"""
+
 PHRASE_HITS = f"""
     SELECT index_name, doc_id, len(starts)::INT AS occurrences, starts[1]::INT AS first_position,
            array_to_string(terms[greatest(starts[1] - 3, 1):starts[1] + 4], ' ') AS snippet
     FROM (
-        SELECT *, [i FOR i IN range(1, len(terms)) IF terms[i:i + 1] = ['late', 'delivery']] AS starts
+        SELECT *,
+               [i FOR i IN range(1, len(terms)) IF terms[i:i + 1] = ['late', 'delivery']] AS starts
         FROM {DOCUMENTS}
     )
     WHERE len(starts) > 0

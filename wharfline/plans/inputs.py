@@ -7,7 +7,6 @@ from wharfline.lake import Lake
 from wharfline.operators import json_lines
 from wharfline.scratch import new_folder
 from wharfline.search.corpus import Corpus
-from wharfline.session import spread
 from wharfline.sources import snapshot
 from wharfline.sources.catalog import Database
 from wharfline.sources.deliveries import LineArchive
@@ -32,7 +31,7 @@ def orders_and_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of queue deliveries."""
-    return spread(snapshot.load(spark, data_dir, "queue_messages"))
+    return snapshot.load_spread(spark, data_dir, "queue_messages")
 
 
 def weekly_sends(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -45,7 +44,7 @@ def weekly_sends(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of requests to store a document."""
-    return spread(snapshot.load(spark, data_dir, "document_writes"))
+    return snapshot.load_spread(spark, data_dir, "document_writes")
 
 
 def corpus(spark: SparkSession, data_dir: str) -> Corpus:

@@ -9,7 +9,7 @@ from wharfline.operators import json_lines
 from wharfline.operators.bags import all_rows, common_rows, stack
 from wharfline.plans import inputs
 from wharfline.session import run_together
-from wharfline.warehouse import ingest, sales, shop, upkeep
+from wharfline.warehouse import history, ingest, sales, shop, upkeep
 
 # The orders under the names and types in which the accounts department wants them.
 LEDGER_MAPPING = [
@@ -123,6 +123,12 @@ def merged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.merge_customers(database, inputs.spec(spark, data_dir, shop.CUSTOMERS))
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each delivered customer, with what changed and the files it held between."""
+    lines = inputs.delivery(data_dir, shop.CUSTOMERS).numbered_lines(spark)
+    return history.record_versions(lines, shop.CUSTOMER_MAPPING, "customer_id")
+
+
 def merged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the orders by month, then merge the delivery into the months that it touches."""
     database = inputs.new_database(spark, "sales_by_month")

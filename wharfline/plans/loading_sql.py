@@ -147,6 +147,24 @@ MERGED_CUSTOMERS = f"""
     GROUP BY ALL
 """
 
+CUSTOMER_HISTORY = f"""
+    WITH changes AS (
+        SELECT *, CASE WHEN row_number() OVER w > 1 THEN concat_ws(',',
+                      CASE WHEN name IS DISTINCT FROM lag(name) OVER w THEN 'name' END,
+                      CASE WHEN email IS DISTINCT FROM lag(email) OVER w THEN 'email' END,
+                      CASE WHEN country IS DISTINCT FROM lag(country) OVER w THEN 'country' END
+                  ) END AS changed
+        FROM {CUSTOMER_RECORDS}
+        WHERE customer_id IS NOT NULL
+        WINDOW w AS (PARTITION BY customer_id ORDER BY file_name, line_no)
+        QUALIFY changed IS DISTINCT FROM ''
+    )
+    SELECT customer_id, row_number() OVER w AS version, name, email, country, changed,
+           file_name AS from_file, lead(file_name) OVER w AS until_file
+    FROM changes
+    WINDOW w AS (PARTITION BY customer_id ORDER BY file_name, line_no)
+"""
+
 MERGED_ORDERS = f"""
     WITH updates AS (
         SELECT {ORDER_COLUMNS} FROM {ORDER_RECORDS}

@@ -35,6 +35,12 @@ def backfilled_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def event_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the shop's events as a table by day, which SQL users can join to the orders."""
+    rows = events.event_table(inputs.messages(spark, data_dir))
+    return inputs.new_database(spark, "events_db").publish("events", rows, "sent_day")
+
+
 def cart_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per item of each cart update."""
     return events.cart_items(inputs.messages(spark, data_dir))

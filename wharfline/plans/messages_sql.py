@@ -22,6 +22,13 @@ BACKFILLED_INDEX = f"""
     FROM {EVENTS}
 """
 
+EVENT_TABLE = f"""
+    SELECT message_id, sent_at, event, customer_id, order_id, amount,
+           {utc_day("sent_at")}::VARCHAR AS sent_day
+    FROM {EVENTS}
+    WHERE event IS NOT NULL
+"""
+
 CART_ITEMS = f"""
     WITH carts AS (
         SELECT *, {elements("doc", "items")} AS items FROM {EVENTS} WHERE event = 'cart_updated'

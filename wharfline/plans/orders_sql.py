@@ -62,7 +62,9 @@ AMOUNT_MAGNITUDES = """
         SELECT sign(amount)::INT AS direction, abs(amount) AS size
         FROM warehouse_orders WHERE amount <> 0
     ),
-    powers AS (SELECT k::INT AS magnitude, ('1e' || k)::DOUBLE AS power FROM range(-323, 309) AS t (k))
+    powers AS (
+        SELECT k::INT AS magnitude, ('1e' || k)::DOUBLE AS power FROM range(-323, 309) AS t (k)
+    )
     SELECT direction, magnitude, count(*) AS orders, floor(min(size)) AS low_whole,
            ceil(max(size)) AS high_whole, exp(avg(ln(size))) AS geometric_mean,
            sqrt(avg(size * size)) AS root_mean_square

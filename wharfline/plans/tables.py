@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from wharfline.operators.bags import stack
 from wharfline.operators.profiling import profile
 from wharfline.plans import inputs
+from wharfline.reports.customers import with_order_counts
 from wharfline.reports.events import events_of
+from wharfline.scratch import new_folder
 from wharfline.sources import catalog, delimited
 from wharfline.warehouse import daily_sales, quality, sales, shop, sql, upkeep
 
+# In SQL, a REBALANCE hint on the grouped side does what ``joins.lookup`` does for DataFrames.
 CUSTOMER_ACTIVITY = """
     SELECT customer_id, name, email, country, coalesce(orders, 0) AS orders, last_order_date
     FROM customers
     LEFT JOIN (
-        SELECT customer_id, count(*) AS orders, max(order_date) AS last_order_date
+        SELECT /*+ REBALANCE */ customer_id, count(*) AS orders, max(order_date) AS last_order_date
         FROM orders
         GROUP BY customer_id
     ) USING (customer_id)
@@ -26,7 +29,7 @@ CREDITS_BY_COUNTRY = """
     SELECT country, count(*) AS customers, sum(credits) AS credits, sum(credited) AS credited
     FROM customers
     JOIN (
-        SELECT customer_id, count(*) AS credits, -sum(amount) AS credited
+        SELECT /*+ REBALANCE */ customer_id, count(*) AS credits, -sum(amount) AS credited
         FROM orders
         WHERE amount < 0
         GROUP BY customer_id
@@ -46,14 +49,14 @@ def tab_separated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     database = _with_joined_table(spark, data_dir)
     table = f"{spark.catalog.currentCatalog()}.{database.sql_name(shop.CUSTOMER_ORDERS)}"
     query = sales.REPORTS["orders_by_date"].format(table=table)
-    cells = sql.export(spark, query, f"{database.root}/export", separator=delimited.TSV)
+    cells = sql.export(spark, query, _new_export(spark), separator=delimited.TSV)
     return cells.withColumn("amount", F.col("amount").try_cast("double"))
 
 
 def customer_activity_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run SQL with bare table names, store the result as CSV and return its cells as text."""
     database = inputs.stocked_database(spark, data_dir)
-    return sql.export(spark, CUSTOMER_ACTIVITY, f"{database.root}/export", database.name)
+    return sql.export(spark, CUSTOMER_ACTIVITY, _new_export(spark), database.name)
 
 
 def user_query(spark: SparkSession, data_dir: str, query: str = CREDITS_BY_COUNTRY) -> DataFrame:
@@ -65,10 +68,7 @@ def republished_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the customers, then replace that table with one of other columns, elsewhere."""
     database = inputs.new_database(spark)
     first = database.publish(shop.CUSTOMERS, inputs.customers(spark, data_dir))
-    counts = inputs.orders(spark, data_dir).groupBy("customer_id").count()
-    second = first.join(counts, "customer_id", "left").selectExpr(
-        "customer_id", "name AS customer_name", "country", "coalesce(count, 0) AS order_count"
-    )
+    second = with_order_counts(inputs.orders(spark, data_dir), first)
     return database.republish(shop.CUSTOMERS, second)
 
 
@@ -114,6 +114,10 @@ def reconciled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile(announced, inputs.orders(spark, data_dir))
 
 
+def _new_export(spark: SparkSession) -> str:
+    return new_folder(spark, "export") + "/result"
+
+
 def _with_joined_table(spark: SparkSession, data_dir: str) -> catalog.Database:
     database = inputs.stocked_database(spark, data_dir)
     sales.publish_customer_orders(database)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wharfline.functions import text
 from wharfline.functions.dates import iso_day, month_number, month_start
 from wharfline.operators.graphs import connected_components
-from wharfline.operators.keys import join_null_safe
+from wharfline.operators.joins import join_null_safe, lookup
 from wharfline.operators.ordering import tile, with_places
 from wharfline.operators.percentiles import quantile_scores
 from wharfline.reports.orders import dated_purchases
@@ -42,20 +42,17 @@ def tidy_contacts(customers: DataFrame) -> DataFrame:
 
 def lapsed_customers(orders: DataFrame, customers: DataFrame, since: date) -> DataFrame:
     """The customers who have ordered at some time, but not on or after a given day."""
-    return orders.sparkSession.sql(
-        """
-        WITH buyers AS (
-            SELECT customer_id, max(order_day) AS last_day FROM {orders} GROUP BY customer_id
-        )
-        SELECT * FROM {customers} AS c
-        WHERE EXISTS (
-            SELECT 1 FROM buyers AS b
-            WHERE b.customer_id = c.customer_id AND (b.last_day >= :since) IS NOT TRUE
-        )
-        """,
-        args={"since": since},
-        orders=orders.withColumn("order_day", iso_day("order_date")),
-        customers=customers,
+    last_day = F.max(iso_day("order_date")).alias("last_day")
+    buyers = orders.groupBy("customer_id").agg(last_day)
+    lapsed = buyers.where(F.isnull("last_day") | (F.col("last_day") < since))
+    return lookup(customers, lapsed, ["customer_id"], "left_semi")
+
+
+def with_order_counts(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each customer row with its number of orders, and without its email address."""
+    counts = orders.groupBy("customer_id").count()
+    return lookup(customers, counts, ["customer_id"], "left").selectExpr(
+        "customer_id", "name AS customer_name", "country", "coalesce(count, 0) AS order_count"
     )
 
 
@@ -143,6 +140,7 @@ def month_maps(orders: DataFrame) -> DataFrame:
 
 def month_map_summary(maps: DataFrame, year: int) -> DataFrame:
     """From ``month_maps``: the first and busiest month, and the orders of a year and its end."""
+    in_year = f"map_filter(orders_by_month, (month, n) -> month LIKE '{year:d}-%')"
     return maps.selectExpr(
         "*", "array_max(map_values(orders_by_month)) AS busiest_orders"
     ).selectExpr(
@@ -152,8 +150,7 @@ def month_map_summary(maps: DataFrame, year: int) -> DataFrame:
         """array_min(map_keys(map_filter(orders_by_month, (month, n) -> n = busiest_orders)))
            AS busiest_month""",
         "busiest_orders",
-        f"""aggregate(map_values(map_filter(orders_by_month, (month, n) -> month LIKE '{year:d}-%')),
-                      0L, (total, n) -> total + n) AS orders_{year:d}""",
+        f"aggregate(map_values({in_year}), 0L, (total, n) -> total + n) AS orders_{year:d}",
         f"try_element_at(orders_by_month, '{year:d}-12') AS december_orders",
     )
 
@@ -217,7 +214,7 @@ def linked_identities(customers: DataFrame) -> DataFrame:
     )
     # Linking every user of an address to its smallest one connects them with one edge each.
     hubs = addresses.groupBy("address").agg(F.min("a").alias("b"), F.max("a").alias("last"))
-    edges = addresses.join(hubs.where("b <> last"), "address").select("a", "b")
+    edges = lookup(addresses, hubs.where("b <> last"), ["address"]).select("a", "b")
     members = checkpoint(connected_components(edges).toDF("customer_id", "component"))
     identities = members.groupBy("component").agg(
         F.min("customer_id").alias("identity_id"), F.count("*").alias("accounts")
@@ -225,7 +222,7 @@ def linked_identities(customers: DataFrame) -> DataFrame:
     return (
         accounts.select("customer_id")
         .distinct()
-        .join(members.join(identities, "component"), "customer_id", "left")
+        .join(lookup(members, identities, ["component"]), "customer_id", "left")
         .selectExpr(
             "customer_id",
             "coalesce(identity_id, customer_id) AS identity_id",

@@ -1,6 +1,7 @@
 """The shop's events, as they travel in queue messages, and reports on them."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 from operator import or_
 
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from wharfline.functions import json_values
 from wharfline.functions.dates import HOUR, period_number, utc_day
 from wharfline.operators.graphs import chain_roots
+from wharfline.operators.joins import lookup
 from wharfline.operators.series import fill_gaps
-from wharfline.reports.orders import dated
+from wharfline.reports.orders import dated_between
 from wharfline.scratch import checkpoint, spool
 
 # The members of an event's body, each with the accessor for its type.
@@ -29,9 +31,8 @@ FIELDS = {
 
 def with_fields(messages: DataFrame, *names: str) -> DataFrame:
     """Each delivery's id, time, ``event`` and further fields; null where missing or mistyped."""
-    names = ("event", *names)
-    fields = (FIELDS[name](F.get("members", place)).alias(name) for place, name in enumerate(names))
-    return json_values.with_members(messages, "body", names).select("message_id", "sent_at", *fields)
+    fields = (FIELDS[name]("json", name).alias(name) for name in ("event", *names))
+    return json_values.with_json(messages, "body").select("message_id", "sent_at", *fields)
 
 
 def deliveries_of(messages: DataFrame, events: Sequence[str], *names: str) -> DataFrame:
@@ -46,6 +47,17 @@ def events_of(messages: DataFrame, event: str, *names: str) -> DataFrame:
     return deliveries_of(messages, [event], *names).drop("event").distinct()
 
 
+def event_table(messages: DataFrame) -> DataFrame:
+    """One typed row per message that has an event, ready to be stored by its ``sent_day``."""
+    return (
+        with_fields(messages, "customer_id", "order_id", "amount")
+        .where("event IS NOT NULL")
+        .distinct()
+        .withColumn("sent_day", utc_day("sent_at").cast("string"))
+        .hint("rebalance", "sent_day")
+    )
+
+
 def cart_items(messages: DataFrame) -> DataFrame:
     """One row for each element of the ``items`` of each cart update."""
     return (
@@ -70,16 +82,20 @@ def cart_items(messages: DataFrame) -> DataFrame:
 def orders_before_support(messages: DataFrame, orders: DataFrame, days: int = 30) -> DataFrame:
     """For each support request, what its customer ordered on that day and the days before it.
 
-    Both sides are reduced to one row per customer and day, and meet by blocks of days. A request
-    is so compared with at most two blocks, however long or busy its customer's history is.
+    Only the orders within reach of any request are read. Both sides are reduced to one row per
+    customer and day, and meet by blocks of days. A request is so compared with at most two blocks,
+    however long or busy its customer's history is.
     """
     requests = spool(
         events_of(messages, "support_request", "customer_id").select(
             "message_id", "customer_id", utc_day("sent_at").alias("request_day")
         )
     )
-    askers = requests.select("customer_id").distinct()
-    return orders.sparkSession.sql(
+    first_day, last_day = requests.agg(
+        F.expr(f"greatest(date_sub(min(request_day), {days:d}), DATE '{date.min}')"),
+        F.expr(f"least(max(request_day), DATE '{date.max}')"),
+    ).first()
+    totals = orders.sparkSession.sql(
         """
         WITH order_days AS (
             SELECT customer_id, order_day, floor(unix_date(order_day) / (:days + 1)) AS block,
@@ -91,22 +107,23 @@ def orders_before_support(messages: DataFrame, orders: DataFrame, days: int = 30
             SELECT *, explode(sequence(floor((unix_date(request_day) - :days) / (:days + 1)),
                                        floor(unix_date(request_day) / (:days + 1)))) AS block
             FROM (SELECT DISTINCT customer_id, request_day FROM {requests})
-        ),
-        totals AS (
-            SELECT s.customer_id, request_day,
-                   sum(orders) AS orders, sum(spent) AS spent, max(order_day) AS latest_day
-            FROM spans AS s
-            JOIN order_days AS o
-              ON o.customer_id = s.customer_id AND o.block = s.block
-             AND order_day BETWEEN date_sub(request_day, :days) AND request_day
-            GROUP BY s.customer_id, request_day
         )
-        SELECT message_id, customer_id, request_day, coalesce(orders, 0) AS orders, spent, latest_day
-        FROM {requests} LEFT JOIN totals USING (customer_id, request_day)
+        SELECT s.customer_id, request_day,
+               sum(orders) AS orders, sum(spent) AS spent, max(order_day) AS latest_day
+        FROM spans AS s
+        JOIN order_days AS o
+          ON o.customer_id = s.customer_id AND o.block = s.block
+         AND order_day BETWEEN date_sub(request_day, :days) AND request_day
+        GROUP BY s.customer_id, request_day
         """,
         args={"days": days},
         requests=requests,
-        orders=dated(orders.join(askers, "customer_id", "left_semi")),
+        orders=dated_between(orders, first_day, last_day),
+    )
+    return (
+        lookup(requests, totals, ["customer_id", "request_day"], "left")
+        .fillna(0, ["orders"])
+        .select(*requests.columns, "orders", "spent", "latest_day")
     )
 
 
@@ -140,8 +157,7 @@ def first_in_sequence(events: DataFrame, key: str, steps: dict[str, str]) -> Dat
     for name, event in later:
         in_turn = F.when(F.col("sent_at") >= F.col(previous), F.col("sent_at"))
         reached = (
-            events.where(F.col("event") == event)
-            .join(reached, key)
+            lookup(events.where(F.col("event") == event), reached, [key])
             .select(*reached.columns, in_turn.alias(name))
             .unionByName(reached, allowMissingColumns=True)
             .groupBy(*reached.columns)

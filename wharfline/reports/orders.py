@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 
 from wharfline.functions.dates import any_day, iso_day, iso_month
 from wharfline.functions.evaluation import once
+from wharfline.operators.joins import splittable
 from wharfline.operators.ordering import top_per_group, with_neighbours
 
 
 def dated(orders: DataFrame) -> DataFrame:
     """The orders whose date is a real day written ``yyyy-MM-dd``, with it in ``order_day``."""
-    return orders.withColumn("order_day", once(iso_day("order_date"))).where("order_day IS NOT NULL")
+    with_day = orders.withColumn("order_day", once(iso_day("order_date")))
+    return with_day.where("order_day IS NOT NULL")
+
+
+def dated_between(orders: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The dated orders of a span of days. The texts are compared, so the scan can skip files."""
+    in_span = F.col("order_date").between(first_day.isoformat(), last_day.isoformat())
+    return dated(orders.where(in_span))
 
 
 def dated_purchases(orders: DataFrame) -> DataFrame:
@@ -61,21 +69,20 @@ def unusually_large_orders(orders: DataFrame, margin: float = 1e-6) -> DataFrame
 
     The margin keeps an amount that equals a mean from passing by a floating-point error.
     """
+    means = orders.groupBy("customer_id").agg(F.avg("amount").alias("customer_mean"))
     return orders.sparkSession.sql(
         """
-        WITH customer_means AS (
-            SELECT customer_id, avg(amount) AS customer_mean FROM {orders} GROUP BY customer_id
-        ),
-        compared AS (
+        WITH compared AS (
             SELECT order_id, customer_id, amount, customer_mean,
                    (SELECT avg(amount) FROM {orders}) AS overall_mean
-            FROM {orders} JOIN customer_means USING (customer_id)
+            FROM {orders} JOIN {means} USING (customer_id)
         )
         SELECT * FROM compared
         WHERE amount - 2 * customer_mean > :margin AND amount - overall_mean > :margin
         """,
         args={"margin": margin},
         orders=orders,
+        means=splittable(means, "customer_id"),
     )
 
 

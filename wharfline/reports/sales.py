@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wharfline.operators.joins import lookup
 from wharfline.operators.percentiles import exact_percentiles
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -28,7 +29,7 @@ def joined_totals(orders: DataFrame, customers: DataFrame, by: Sequence[str] = (
     totals = orders.groupBy("customer_id", *by).agg(
         F.count("*").alias("orders"), F.sum("amount").alias("amount")
     )
-    return totals.join(customers.withColumnRenamed("name", "customer_name"), "customer_id")
+    return lookup(customers.withColumnRenamed("name", "customer_name"), totals, ["customer_id"])
 
 
 def orders_by_date(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -100,6 +101,7 @@ def matched_and_unmatched(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
     Spark cannot split a hot key in a full outer join, but it can in the two halves used here.
     """
+    buyers = orders.select("customer_id").distinct()
     return orders.sparkSession.sql(
         """
         SELECT if(c.customer_id IS NULL, 'order_only', 'both') AS side,
@@ -107,12 +109,11 @@ def matched_and_unmatched(orders: DataFrame, customers: DataFrame) -> DataFrame:
         FROM {orders} AS o
         LEFT JOIN {customers} AS c ON c.customer_id = o.customer_id
         UNION ALL
-        SELECT 'customer_only', customer_id, NULL, NULL, name, country
-        FROM {customers}
-        LEFT ANTI JOIN (SELECT DISTINCT customer_id FROM {orders}) USING (customer_id)
+        SELECT 'customer_only', customer_id, NULL, NULL, name, country FROM {without_orders}
         """,
         orders=orders,
         customers=customers,
+        without_orders=lookup(customers, buyers, ["customer_id"], "left_anti"),
     )
 
 

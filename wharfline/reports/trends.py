@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wharfline.functions.dates import month_number, month_start
 from wharfline.operators.series import fill_gaps
-from wharfline.reports.orders import dated
+from wharfline.reports.orders import dated, dated_between
 from wharfline.reports.sales import joined_totals
 
 # Revenue below half a cent is nothing to compare with.
@@ -54,7 +54,7 @@ def order_volume_forecast(
     history_days = (last_day - first_day).days + 1
     if history_days < 8 or days_ahead < 1:
         raise ValueError("a forecast needs more than a week of history and at least one day ahead")
-    history = dated(orders).where(F.col("order_day").between(first_day, last_day))
+    history = dated_between(orders, first_day, last_day)
     daily = (
         joined_totals(history, customers, ["order_day"])
         .groupBy("country", F.datediff("order_day", F.lit(first_day)).alias("day"))
@@ -78,7 +78,8 @@ def order_volume_forecast(
             WINDOW same_weekday AS (PARTITION BY country, weekday)
         ),
         sloped AS (
-            SELECT *, regr_slope(orders - level, day - mean_day) OVER (PARTITION BY country) AS slope
+            SELECT *,
+                   regr_slope(orders - level, day - mean_day) OVER (PARTITION BY country) AS slope
             FROM centred
         ),
         models AS (

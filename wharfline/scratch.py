@@ -3,8 +3,10 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from wharfline.session import is_local
 from wharfline.sources import files
 
 
@@ -14,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wharfline-"))
     return context.getCheckpointDir()
@@ -42,3 +44,11 @@ def spool(rows: DataFrame) -> DataFrame:
     folder = new_folder(rows.sparkSession, "spool")
     rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def spool_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """``spool`` the rows, and count on the way all of them or those that meet a condition."""
+    counter = Observation()
+    count = F.count("*") if condition is None else F.count_if(condition)
+    stored = spool(rows.observe(counter, count.alias("rows")))
+    return stored, counter.get["rows"]

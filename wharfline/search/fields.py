@@ -20,6 +20,11 @@ class Field:
     def __init__(self, *path: str) -> None:
         self.path = path
 
+    @classmethod
+    def named(cls, dotted: str) -> "Field":
+        """The field whose member names are joined by dots, such as ``author.country``."""
+        return cls(*dotted.split("."))
+
     def string(self) -> Column:
         """The field's value if it is a single string."""
         return json_values.string("json", *self.path)

@@ -37,8 +37,8 @@ class DocumentStore:
         A write is known by its ``seq``, so applying it again, or late, changes nothing.
         """
         label = label or uuid.uuid4().hex
-        checked = json_values.with_members(writes, "source").withColumn(
-            "accepted", F.isnotnull("members")
+        checked = json_values.with_json(writes, "source").withColumns(
+            {"accepted": json_values.is_object("json"), "reason": json_values.object_fault("json")}
         )
         winners = latest(checked.where("accepted").select(*writes.columns), DOCUMENT_KEY, "seq")
         entries = checked.withColumn("source", F.expr("if(accepted, NULL, source)"))

@@ -53,11 +53,12 @@ def _fields() -> Column:
         deeper = F.flatten(F.transform(walk["open"], _children))
         return F.struct(deeper.alias("open"), found(walk).alias("found"))
 
+    def is_value(node: Column) -> Column:
+        return node["path"].isNotNull() & ~node["kind"].isin("array", "null")
+
     def found(walk: Column) -> Column:
-        values = F.filter(
-            walk["open"], lambda node: node["path"].isNotNull() & ~node["kind"].isin("array", "null")
-        )
-        return F.array_union(walk["found"], F.transform(values, lambda node: node.dropFields("value")))
+        new = F.transform(F.filter(walk["open"], is_value), lambda node: node.dropFields("value"))
+        return F.array_union(walk["found"], new)
 
     return F.aggregate(levels, start, descend, found)
 

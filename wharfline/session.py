@@ -6,11 +6,15 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-# One customer may own a third of the orders. Adaptive execution splits such a key over many join
-# tasks, but by default gives up when an aggregation on the same key follows the join.
-SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+from pyspark.sql import SparkSession
+
+SESSION_SETTINGS = {
+    # One customer may own a third of the orders. Adaptive execution splits such a key over many
+    # join tasks, but by default gives up when an aggregation on the same key follows the join.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # This is also the least that a task reads. The default of 4 MB holds half a million orders.
+    "spark.sql.files.openCostInBytes": "512k",
+}
 
 APPLICATION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -18,13 +22,12 @@ APPLICATION_SETTINGS = {
     # The default timestamp encoding has no statistics, so time filters could skip no files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Beyond 2,000 partitions Spark keeps only the mean size of blocks, which hides a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_LEAST_TASK_BYTES = 2**18
-_ROW_GROUP_BYTES = 2**25
-
 
 def build_session(
     name: str = "wharfline", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -39,8 +42,8 @@ def build_session(
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Have the session split hot join keys, unless its owner has decided otherwise."""
-    for key, value in _unset(spark, SKEW_SETTINGS).items():
+    """Apply those of the ``SESSION_SETTINGS`` that the session's owner has not set."""
+    for key, value in _unset(spark, SESSION_SETTINGS).items():
         spark.conf.set(key, value)
     return spark
 
@@ -58,23 +61,16 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that is too small to keep the cores busy. A large one stays as it is.
-
-    Spark cannot split a Parquet row group, so one task may get all of a small file. That hurts
-    where rows are costly to process, as JSON text is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    tasks = min(cores, size // _LEAST_TASK_BYTES)
-    return scan.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else scan
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions side by side, wait for all, and raise the first failure."""
     with ThreadPoolExecutor(max_workers=8) as pool:

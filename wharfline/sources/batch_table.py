@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wharfline.operators.keys import join_null_safe, latest
+from wharfline.operators.joins import join_null_safe
+from wharfline.operators.keys import latest
 from wharfline.sources import files
 
 # A true value in this column of a keyed table's batch removes the row with that key.

@@ -132,18 +132,21 @@ class Database:
 
     def attach(self) -> None:
         """Register the stored tables that the catalog lacks, as in a session with no metastore."""
-        first = files.committed_folders(self.spark, f"{self.root}/*")
-        revised = files.committed_folders(self.spark, f"{self.root}/*{_REVISIONS}/*")
-        folders = first + [folder.rpartition(_REVISIONS)[0] for folder in revised]
-        for table in sorted(set(map(files.base_name, folders))):
+        stored = {
+            folder.removeprefix(f"{self.root}/").partition("/")[0].removesuffix(_REVISIONS)
+            for written in ("*", "*/*=*", f"*{_REVISIONS}/*")
+            for folder in files.committed_folders(self.spark, f"{self.root}/{written}")
+        }
+        for table in sorted(stored):
             if not self.has(table):
                 self._attach(table)
 
     def _attach(self, table: str) -> None:
-        whole, *partial = self._folders(table)
-        partitions = [path for folder in [whole, *partial] for path in self._partition_folders(folder)]
+        folders = self._folders(table)
+        whole, *partial = folders
+        partitions = [path for folder in folders for path in self._partition_folders(folder)]
         column = _partition_of(partitions[0])[0] if partitions else None
-        schema = self.spark.read.option("recursiveFileLookup", True).parquet(whole, *partial).schema
+        schema = self.spark.read.option("recursiveFileLookup", True).parquet(*folders).schema
         self.register(table, whole, schema.add(column, "string") if column else schema, column)
         for revision in partial:
             self._point_at_partitions(table, self._partition_folders(revision))

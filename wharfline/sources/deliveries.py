@@ -6,13 +6,13 @@ read from the folder itself or from a Parquet archive of the folder's lines.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from wharfline.session import spread
 from wharfline.sources import files
 from wharfline.sources.inbox import BATCH_BYTES, bounded_stream
+from wharfline.sources.parquet import read_spread
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 SUFFIX = ".json"
@@ -69,16 +69,12 @@ class LineArchive:
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """``file_name`` and ``line``, each file's lines in order."""
-        return self._scan(spark).orderBy("file_name", "line_no").drop("line_no")
+        archive = spark.read.schema(LINE_SCHEMA).parquet(self.path)
+        return archive.where(_is_delivered()).orderBy("file_name", "line_no").drop("line_no")
 
     def numbered_lines(self, spark: SparkSession) -> DataFrame:
         """``file_name``, ``line_no`` from 1, and ``line``."""
-        return spread(self._scan(spark))
-
-    def _scan(self, spark: SparkSession) -> DataFrame:
-        name = F.col("file_name")
-        archive = spark.read.schema(LINE_SCHEMA).parquet(self.path)
-        return archive.where(name.endswith(SUFFIX) & ~name.contains("/"))
+        return read_spread(spark, self.path, LINE_SCHEMA).where(_is_delivered())
 
 
 Delivery = SourceFolder | LineArchive
@@ -125,3 +121,7 @@ class RawZone:
     def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         text = reader.schema("line string, file_name string").text(self.path)
         return text.select("file_name", "line")
+
+
+def _is_delivered() -> Column:
+    return F.col("file_name").endswith(SUFFIX) & ~F.col("file_name").contains("/")

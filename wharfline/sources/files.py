@@ -31,6 +31,12 @@ def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
     return [mark.rpartition("/")[0] for mark in glob(spark, f"{pattern}/{SUCCESS_MARK}")]
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, path = locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents where they are absent."""
     file_system, path = locate(spark, location)

@@ -1,6 +1,5 @@
 """A growing Parquet folder that streams read in bounded batches."""
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,11 +28,6 @@ class Inbox:
         """Add rows and leave the earlier ones in place."""
         rows.write.mode("append").parquet(self.path)
 
-    def take_in(self, folder: str) -> None:
-        """Move in a folder of Parquet files that was written elsewhere, without copying it."""
-        files.make_folder(self.spark, self.path)
-        files.move(self.spark, folder, f"{self.path}/{uuid.uuid4().hex}")
-
     def stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """The rows as they arrive. An inbox that nobody has written to yet is empty."""
         files.make_folder(self.spark, self.path)

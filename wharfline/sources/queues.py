@@ -14,16 +14,17 @@ MESSAGE_SCHEMA = "message_id string, queue_name string, body string, sent_at tim
 
 _LOG_SCHEMA = (
     "message_id string, body string, sent_at timestamp, correlation_id string, "
-    "queue_name string, send_id string"
+    "send_id string, queue_name string"
 )
 
 
 @dataclass(frozen=True)
 class Queues:
-    """All queues below one folder, laid out as ``queue_name=<name>/send_id=<id>/``.
+    """All queues below one folder, laid out as ``send_id=<id>/queue_name=<name>/``.
 
-    Messages have the columns of ``MESSAGE_SCHEMA`` and a ``correlation_id``. Nothing is deleted
-    on receipt: a consumer acknowledges messages by recording them in its checkpoint.
+    Each send has a folder of its own, so any number of senders can work at once. Messages have
+    the columns of ``MESSAGE_SCHEMA`` and a ``correlation_id``. Nothing is deleted on receipt: a
+    consumer acknowledges messages by recording them in its checkpoint.
     """
 
     spark: SparkSession
@@ -35,7 +36,6 @@ class Queues:
         Returns the messages as stored, with their new ids. A sender that wants to recognise them
         adds a ``correlation_id`` column.
         """
-        send_id = uuid.uuid4().hex
         if "correlation_id" not in messages.columns:
             messages = messages.withColumn("correlation_id", F.lit(None))
         entries = messages.select(
@@ -44,10 +44,10 @@ class Queues:
             F.current_timestamp().alias("sent_at"),
             F.col("correlation_id").cast("string"),
             "queue_name",
-            F.lit(send_id).alias("send_id"),
         )
-        entries.write.mode("append").partitionBy("queue_name", "send_id").parquet(self.path)
-        return _messages(self._log(self.spark.read).where(F.col("send_id") == send_id))
+        folder = f"{self.path}/send_id={uuid.uuid4().hex}"
+        entries.write.partitionBy("queue_name").parquet(folder)
+        return _messages(self.spark.read.schema(_LOG_SCHEMA).parquet(folder))
 
     def peek(self) -> DataFrame:
         """Everything that the queues hold, without acknowledging it."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wharfline.session import configure
 from wharfline.sources.deliveries import LINE_SCHEMA
+from wharfline.sources.parquet import read_spread
 from wharfline.sources.queues import MESSAGE_SCHEMA
 
 SCHEMAS = {
@@ -29,3 +30,8 @@ def location(data_dir: str, table: str) -> str:
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table under its declared schema."""
     return configure(spark).read.schema(SCHEMAS[table]).parquet(location(data_dir, table))
+
+
+def load_spread(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Like ``load``, but dealt out over the cores, for a table whose text is to be parsed."""
+    return read_spread(configure(spark), location(data_dir, table), SCHEMAS[table])

@@ -46,12 +46,12 @@ def apply_writes(writes: DataFrame, store: DocumentStore, consumer: str = "defau
 class SearchAlerts:
     """A table with one alert for each write that has all the terms of a saved search."""
 
+    SCHEMA = "search_id bigint, seq bigint, index_name string, doc_id string"
+
     def __init__(self, spark: SparkSession, path: str, searches: DataFrame) -> None:
         self.path = path
         self.searches = searches
-        self.table = BatchTable(
-            spark, f"{path}/alerts", "search_id bigint, seq bigint, index_name string, doc_id string"
-        )
+        self.table = BatchTable(spark, f"{path}/alerts", self.SCHEMA)
 
     def follow(self, writes: DataFrame) -> StreamJob:
         """The job that tests a stream of writes."""

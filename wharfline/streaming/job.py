@@ -3,10 +3,10 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wharfline.session import default_settings
+from wharfline.session import default_settings, is_local, shuffle_partitions
 
 # No row is dropped for being late, so state has no watermark and must not have to fit the heap.
 STATE_SETTINGS = {
@@ -40,8 +40,7 @@ class StreamJob:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         spark = self.rows.sparkSession
-        # Every state partition costs a commit per batch, so have no more of them than cores.
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        partitions = {"spark.sql.shuffle.partitions": str(_state_partitions(spark))}
         with default_settings(spark, STATE_SETTINGS | partitions):
             return writer.foreachBatch(self._store_batch).start(
                 outputMode=self.output_mode, checkpointLocation=self.checkpoint
@@ -51,3 +50,9 @@ class StreamJob:
         # Every checkpoint counts its batches from 0, but has an id of its own.
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         self.store(batch, f"{stream_id}-{batch_id}")
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    # Each costs a commit per batch, but their number is fixed for good and a cluster may yet grow.
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, shuffle_partitions(spark))

@@ -57,8 +57,9 @@ class DailyRevenue:
 
     def follow(self, messages: DataFrame) -> StreamJob:
         """The job that keeps the table current, counting each message once."""
-        orders = deliveries_of(messages, ["order_placed"], "customer_id", "amount")
-        return StreamJob(orders.dropDuplicates(["message_id"]), f"{self.path}/progress", self._store)
+        deliveries = deliveries_of(messages, ["order_placed"], "customer_id", "amount")
+        orders = deliveries.dropDuplicates(["message_id"])
+        return StreamJob(orders, f"{self.path}/progress", self._store)
 
     def _store(self, orders: DataFrame, label: str) -> None:
         # Adding up first lets the join see one row per customer and day, whoever orders most.

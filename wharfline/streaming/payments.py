@@ -53,8 +53,8 @@ class OrderPayments:
             .groupBy("order_message_id", "order_id", "ordered_at")
             .agg((F.count("payment_message_id") > 0).alias(DELETED))
         )
-        changes = paid.withColumn(DELETED, F.lit(False)).unionByName(unpaid, allowMissingColumns=True)
-        self.table.write(changes, label)
+        matches = paid.withColumn(DELETED, F.lit(False))
+        self.table.write(matches.unionByName(unpaid, allowMissingColumns=True), label)
 
     def _matches(self, order_events: DataFrame, payment_events: DataFrame) -> DataFrame:
         """Join by id and period, so that a much used id meets only the payments near in time."""

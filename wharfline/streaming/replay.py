@@ -1,4 +1,4 @@
-"""Feeding an archive through a streaming job, to fill its table or to try it before it goes live."""
+"""Feeding an archive through a streaming job, to fill its table or to try the job out."""
 
 from collections.abc import Callable
 
@@ -26,5 +26,5 @@ def replay(archive: DataFrame, make_job: Callable[[DataFrame], StreamJob], runs:
     job = make_job(inbox.stream())
     for run in range(runs):
         for portion in files.glob(spark, f"{folder}/waiting/portion={run}"):
-            inbox.take_in(portion)
+            files.move(spark, portion, f"{inbox.path}/{run}")
         job.drain()

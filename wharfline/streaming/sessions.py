@@ -43,8 +43,9 @@ class CustomerSessions:
     def _store(self, events: DataFrame, label: str) -> None:
         # Events within one period of the gap's length always share a session. Reducing them to
         # one piece leaves even the busiest customer with a few rows per hour.
+        period = period_number("sent_at", self.gap_seconds).alias("period")
         new = checkpoint(
-            events.groupBy("customer_id", period_number("sent_at", self.gap_seconds).alias("period"))
+            events.groupBy("customer_id", period)
             .agg(
                 F.min("sent_at").alias("session_start"),
                 F.max("sent_at").alias("session_end"),
@@ -79,8 +80,9 @@ class CustomerSessions:
                 F.expr("collect_list(session_start) FILTER (WHERE stored) AS stored_starts"),
             )
         )
+        starts = F.array_union("stored_starts", F.array("start"))
         return (
             sessions.where("NOT unchanged")
-            .withColumn("session_start", F.explode(F.array_union("stored_starts", F.array("start"))))
+            .withColumn("session_start", F.explode(starts))
             .withColumn(DELETED, F.expr("session_start <> start"))
         )

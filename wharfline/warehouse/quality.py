@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.functions.dates import iso_day
+from wharfline.operators.joins import lookup, splittable
 from wharfline.scratch import spool
 from wharfline.sources import files
 from wharfline.sources.catalog import Database
@@ -39,7 +40,7 @@ def check_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     problems = (F.when(F.expr(condition), name) for name, condition in ORDER_RULES.items())
     return (
         orders.join(spool(repeated), "order_id", "left")
-        .join(known, "customer_id", "left")
+        .join(splittable(known, "customer_id"), "customer_id", "left")
         .withColumn("order_day", iso_day("order_date"))
         .select(*orders.columns, F.concat_ws(",", *problems).alias("problems"))
     )
@@ -105,9 +106,13 @@ def reconcile(announced: DataFrame, orders: DataFrame, tolerance: float = 0.005)
     cell = F.rint(F.col("amount") / width)
     announced = spool(announced)
     cells = spool(
-        orders.join(announced.select("order_id").distinct(), "order_id", "left_semi")
+        lookup(orders, announced.select("order_id").distinct(), ["order_id"], "left_semi")
         .groupBy("order_id", cell.alias("cell"))
-        .agg(F.count("*").alias("rows"), F.min("amount").alias("low"), F.max("amount").alias("high"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.min("amount").alias("low"),
+            F.max("amount").alias("high"),
+        )
     )
     sizes = cells.groupBy("order_id").agg(F.sum("rows").alias("rows"))
     probes = announced.select(
@@ -125,7 +130,7 @@ def reconcile(announced: DataFrame, orders: DataFrame, tolerance: float = 0.005)
     )
     return (
         announced.join(matched, "message_id", "left")
-        .join(sizes, "order_id", "left")
+        .join(splittable(sizes, "order_id"), "order_id", "left")
         .selectExpr(
             "message_id",
             "order_id",

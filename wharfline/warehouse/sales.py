@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.operators import json_lines
+from wharfline.operators.joins import lookup
 from wharfline.reports.sales import customer_orders
 from wharfline.session import run_together
 from wharfline.sources.catalog import Database
@@ -80,7 +81,7 @@ def stage_counts(specs: Sequence[TableSpec], database: Database) -> DataFrame:
         stages[f"{spec.name}_rejected"] = spark.read.parquet(spec.rejects_path)
     known = database.table(CUSTOMERS).select("customer_id").distinct()
     stages["joined"] = database.table(CUSTOMER_ORDERS)
-    stages["orders_unmatched"] = database.table(ORDERS).join(known, "customer_id", "left_anti")
+    stages["orders_unmatched"] = lookup(database.table(ORDERS), known, ["customer_id"], "left_anti")
     counts = (
         rows.agg(F.lit(stage).alias("stage"), F.count("*").alias("row_count"))
         for stage, rows in stages.items()

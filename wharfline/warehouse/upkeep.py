@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wharfline.functions.dates import iso_month
 from wharfline.operators import json_lines
 from wharfline.operators.bags import differing_rows
+from wharfline.operators.joins import lookup, splittable
 from wharfline.operators.keys import latest, upsert
 from wharfline.operators.mapping import MappedColumn
 from wharfline.reports.sales import customer_orders
@@ -115,12 +116,13 @@ def refresh_customer_orders(
     delivered = new_orders
     if database.stores(DELIVERED_ORDERS):
         earlier, names = database.table(DELIVERED_ORDERS), lines.select("file_name").distinct()
-        affected = affected.union(earlier.join(names, "file_name").select("customer_id"))
-        delivered = delivered.unionByName(earlier.join(names, "file_name", "left_anti"))
+        affected = affected.union(lookup(earlier, names, ["file_name"]).select("customer_id"))
+        delivered = delivered.unionByName(lookup(earlier, names, ["file_name"], "left_anti"))
     affected = spool(affected.distinct())
 
     orders = database.table(ORDERS).unionByName(delivered, allowMissingColumns=True)
-    rejoined = customer_orders(orders, customers.join(affected, "customer_id", "left_semi"))
+    details = customers.join(affected, "customer_id", "left_semi")
+    rejoined = customer_orders(orders, splittable(details, "customer_id"))
     unaffected = database.table(CUSTOMER_ORDERS).join(affected, "customer_id", "left_anti")
     refreshed = database.republish(CUSTOMER_ORDERS, rejoined.unionByName(unaffected))
     run_together(
