@@ -3,7 +3,8 @@
 import json
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -24,6 +25,27 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same columns, but any attempt to compute the rows fails."""
+    return rows.where("assert_true(spark_partition_id() < 0, 'stopped on purpose') IS NULL")
+
+
 def write_lines(path: Path, *lines: str | dict) -> None:
     """Write a text file. A dictionary stands for its JSON text."""
     path.parent.mkdir(parents=True, exist_ok=True)

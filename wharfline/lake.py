@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from wharfline.operators.mapping import Mapping
 from wharfline.search.messages import message_store
 from wharfline.search.store import DocumentStore
-from wharfline.sources.catalog import Database
+from wharfline.sources.catalog import Database, checked_name
 from wharfline.sources.deliveries import Delivery, RawZone
 from wharfline.sources.queues import Queues
 from wharfline.warehouse.ingest import TableSpec
@@ -30,7 +30,7 @@ class Lake:
 
     def spec(self, table: str, mapping: Mapping, source: Delivery) -> TableSpec:
         """How to load a table from a source, by way of this lake's raw zone."""
-        raw_zone = RawZone(f"{self.path}/raw/{table}")
+        raw_zone = RawZone(f"{self.path}/raw/{checked_name(table)}")
         return TableSpec(table, mapping, source, raw_zone, f"{self.path}/rejects/{table}")
 
     def database(self, name: str) -> Database:

@@ -61,9 +61,13 @@ class BatchTable:
 
     def compact(self) -> None:
         """Fold all batches into one, after which readers no longer open the earlier folders."""
-        if len(self._live_batches(None)) > 1:
+        if not self.is_compacted():
             self.write(self.read(), _COMPACTED + uuid.uuid4().hex)
 
+    def is_compacted(self) -> bool:
+        """Whether nothing has been written since the last compaction."""
+        return all(batch.label.startswith(_COMPACTED) for batch in self._live_batches(None))
+
     def _file_schema(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
@@ -130,10 +134,6 @@ class KeyedTable(BatchTable):
         """Every version that compaction has not yet removed, for readers that choose themselves."""
         return super().read().drop(DELETED)
 
-    def is_compacted(self) -> bool:
-        """Whether each key has only one stored version."""
-        return all(batch.label.startswith(_COMPACTED) for batch in self._live_batches(None))
-
     def _apply(self, compacted: DataFrame, changes: DataFrame) -> DataFrame:
         """Compare versions only for the changed keys, and pass the other rows straight through."""
         changed = changes.select(*self.keys).distinct()

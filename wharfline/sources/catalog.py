@@ -11,6 +11,7 @@ job can read the table that it rewrites, and a stop loses nothing. Superseded fo
 readers that still use them. Each table may have one writer at a time.
 """
 
+import re
 from collections.abc import Iterable
 from functools import reduce
 from urllib.parse import quote, unquote
@@ -41,6 +42,13 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def checked_name(name: str) -> str:
+    """The name, if it is safe both in the catalog, which ignores case, and as a folder's name."""
+    if not re.fullmatch(r"[a-z0-9_]+", name):
+        raise ValueError(f"a database or table name may hold only a-z, 0-9 and '_': {name!r}")
+    return name
+
+
 class Database:
     """A catalog database, created if absent, and the folder that holds its tables.
 
@@ -49,7 +57,7 @@ class Database:
 
     def __init__(self, spark: SparkSession, name: str, root: str) -> None:
         self.spark = configure(spark)
-        self.name = name
+        self.name = checked_name(name)
         self.root = files.qualified(spark, root)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} LOCATION {literal(self.root)}")
 
@@ -81,7 +89,8 @@ class Database:
     ) -> DataFrame:
         """Define an external table over Parquet files, or update its definition, and read it."""
         name, location = self.sql_name(table), files.qualified(self.spark, location)
-        if partition_by is None and self._is_external(table) and self._is_flat_with(table, schema):
+        self._refuse_managed(table)
+        if partition_by is None and self.has(table) and self._is_flat_with(table, schema):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(location)}")
             self.spark.catalog.refreshTable(name)
             return self.table(table)
@@ -97,8 +106,8 @@ class Database:
 
     def forget(self, table: str) -> None:
         """Take an external table out of the catalog. Its files stay."""
-        if self._is_external(table):
-            self.spark.sql(f"DROP TABLE {self.sql_name(table)}")
+        self._refuse_managed(table)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(table)}")
 
     def publish(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Overwrite the table's folder and register it with the rows' own schema."""
@@ -154,17 +163,16 @@ class Database:
     def _store(
         self, table: str, rows: DataFrame, folder: str, mode: str, partition_by: str | None
     ) -> DataFrame:
+        self._refuse_managed(table)
         writer = rows.write.option("partitionOverwriteMode", "static")
         writer.parquet(folder, mode=mode, partitionBy=partition_by)
         return self.register(table, folder, rows.schema, partition_by)
 
-    def _is_external(self, table: str) -> bool:
-        """False for an unknown table. Any other kind is refused, since Spark owns its files."""
-        if not self.has(table):
-            return False
-        if self.spark.catalog.getTable(self.sql_name(table)).tableType != "EXTERNAL":
+    def _refuse_managed(self, table: str) -> None:
+        """Spark owns the files of a table that is not external, and deletes them when it goes."""
+        name = self.sql_name(table)
+        if self.has(table) and self.spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{table} is not an external table; redefining it could lose data")
-        return True
 
     def _is_flat_with(self, table: str, schema: StructType) -> bool:
         columns = [(field.name, field.dataType.simpleString()) for field in schema]
@@ -172,17 +180,20 @@ class Database:
         described = self.spark.sql(f"DESCRIBE TABLE {self.sql_name(table)}").collect()
         return [(line.col_name, line.data_type) for line in described] == columns
 
+    def _first_folder(self, table: str) -> str:
+        return f"{self.root}/{checked_name(table)}"
+
     def _revisions(self, table: str) -> list[str]:
-        return files.committed_folders(self.spark, f"{self.root}/{table}{_REVISIONS}/*")
+        return files.committed_folders(self.spark, f"{self._first_folder(table)}{_REVISIONS}/*")
 
     def _next_revision(self, table: str) -> str:
         names = map(files.base_name, self._revisions(table))
         latest = max((int(name.removesuffix(_PARTIAL)) for name in names), default=0)
-        return f"{self.root}/{table}{_REVISIONS}/{latest + 1:06d}"
+        return f"{self._first_folder(table)}{_REVISIONS}/{latest + 1:06d}"
 
     def _folders(self, table: str) -> list[str]:
         """The latest folder with the whole table, then the partial rewrites made since."""
-        current = [f"{self.root}/{table}"]
+        current = [self._first_folder(table)]
         for revision in self._revisions(table):
             current = [*current, revision] if revision.endswith(_PARTIAL) else [revision]
         return current

@@ -100,6 +100,8 @@ class RawZone:
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """``file_name`` and ``line`` of all landed files."""
+        if not files.any_match(spark, f"{self.path}/file_name=*"):
+            return spark.range(0).selectExpr("'' AS file_name", "'' AS line")
         return self._scan(spark.read)
 
     def stream(self, spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataFrame:

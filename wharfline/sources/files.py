@@ -26,6 +26,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a pattern."""
+    file_system, path = locate(spark, pattern)
+    return bool(file_system.globStatus(path))
+
+
 def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The folders that match a pattern and hold a finished write, sorted."""
     return [mark.rpartition("/")[0] for mark in glob(spark, f"{pattern}/{SUCCESS_MARK}")]

@@ -13,7 +13,7 @@ from wharfline.reports.sales import customer_orders
 from wharfline.session import run_together
 from wharfline.sources.catalog import Database
 from wharfline.warehouse.ingest import TableSpec, ingest
-from wharfline.warehouse.shop import CUSTOMER_ORDERS, CUSTOMERS, ORDERS
+from wharfline.warehouse.shop import CUSTOMER_ORDERS, CUSTOMERS, DELIVERED_ORDERS, ORDERS
 
 log = logging.getLogger(__name__)
 
@@ -51,11 +51,13 @@ def run(specs: Sequence[TableSpec], database: Database, reports: Database) -> di
 
 def publish_customer_orders(database: Database) -> dict[str, int]:
     """Rebuild the joined table, and return the row counts of its inputs and of itself."""
-    joined = customer_orders(database.table(ORDERS), database.table(CUSTOMERS))
-    database.publish(CUSTOMER_ORDERS, joined)
+    orders, customers = database.table(ORDERS), database.table(CUSTOMERS)
+    if database.stores(DELIVERED_ORDERS):
+        orders = orders.unionByName(database.table(DELIVERED_ORDERS), allowMissingColumns=True)
+    joined = database.publish(CUSTOMER_ORDERS, customer_orders(orders, customers))
     # Counting a Parquet table reads only its files' footers.
-    tables = (CUSTOMERS, ORDERS, CUSTOMER_ORDERS)
-    sizes = run_together(database.spark, *(database.table(table).count for table in tables))
+    tables = {CUSTOMERS: customers, ORDERS: orders, CUSTOMER_ORDERS: joined}
+    sizes = run_together(database.spark, *(rows.count for rows in tables.values()))
     counts = dict(zip(tables, sizes))
     log.info("rows per table: %s", counts)
     return counts

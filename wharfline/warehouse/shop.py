@@ -9,6 +9,9 @@ CUSTOMERS = "customers"
 ORDERS = "orders"
 CUSTOMER_ORDERS = "customer_orders"
 
+# The orders that refreshes have added since ``ORDERS`` was loaded, each with its file's name.
+DELIVERED_ORDERS = "delivered_orders"
+
 CUSTOMER_MAPPING = identity_mapping(
     customer_id="string", name="string", email="string", country="string"
 )

@@ -22,33 +22,24 @@ class StatementFailed(Exception):
         super().__init__(self.reason)
 
 
-def execute(
+def select(
     spark: SparkSession,
-    statement: str,
+    query: str,
     database: str | None = None,
     parameters: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Run any Spark SQL statement, with values for its ``:name`` parameters.
+    """Run a Spark SQL query, with values for its ``:name`` parameters. Nothing else is run.
 
-    Bare table names resolve in ``database``. The statement gets a session of its own, with the
+    Bare table names resolve in ``database``. The query gets a session of its own, with the
     caller's catalog and settings, so the caller's current database stays as it is and none of the
     caller's temporary views can shadow a table. As in standard SQL, "x" names a column.
     """
+    # Spark's grammar allows only a query between parentheses.
+    enclosed = f"({query.strip().rstrip(';')}\n)"
     try:
-        return _own_session(spark, database).sql(statement, args=dict(parameters or {}))
+        return _own_session(spark, database).sql(enclosed, args=dict(parameters or {}))
     except (PySparkException, Py4JJavaError) as error:
-        raise StatementFailed(statement, error) from error
-
-
-def select(
-    spark: SparkSession,
-    query: str,
-    database: str | None = None,
-    parameters: Mapping[str, Any] | None = None,
-) -> DataFrame:
-    """Like ``execute``, but refuse any statement that is not a query before it can take effect."""
-    # Spark's grammar allows only a query between parentheses.
-    return execute(spark, f"({query.strip().rstrip(';')}\n)", database, parameters)
+        raise StatementFailed(query, error) from error
 
 
 def export(

@@ -17,13 +17,10 @@ from wharfline.scratch import spool
 from wharfline.session import run_together
 from wharfline.sources.catalog import Database
 from wharfline.warehouse.ingest import TableSpec
-from wharfline.warehouse.shop import CUSTOMER_ORDERS, CUSTOMERS, ORDERS
+from wharfline.warehouse.shop import CUSTOMER_ORDERS, CUSTOMERS, DELIVERED_ORDERS, ORDERS
 
 ORDER_MONTH = "order_month"
 
-# Orders that ``refresh_customer_orders`` has added, each with the name of its file.
-DELIVERED_ORDERS = "delivered_orders"
-
 
 def latest_records(database: Database, spec: TableSpec, key: str) -> DataFrame:
     """The delivery's last record for each key, by file name and line number.
