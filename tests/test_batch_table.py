@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import bag, failing, frame, tuples
+from wharfline.session import changed_settings
 from wharfline.sources.batch_table import BatchTable, KeyedTable
 
 SCHEMA = "id string, n int"
@@ -49,6 +50,28 @@ def test_a_label_is_still_known_after_compaction(spark, table):
     assert all("compacted" in path for path in table.read().inputFiles())
 
 
+def test_batches_are_found_under_any_write_settings(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), SCHEMA, partition_by="id")
+    unmarked = {
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    }
+
+    with changed_settings(spark, unmarked):
+        table.write(frame(spark, SCHEMA, [("a", 1)]), "first")
+
+    assert tuples(table.read()) == [("a", 1)]
+
+
+def test_a_folder_that_spark_could_not_read_back_is_refused(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path / "odd [1]"), "id bigint")
+
+    with pytest.raises(ValueError, match="pattern"):
+        table.write(spark.range(1), "first")
+
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_label_cannot_reach_other_folders(spark, table):
     with pytest.raises(ValueError, match="label"):
         table.write(spark.range(1), "../x")

@@ -30,6 +30,22 @@ def test_from_files_to_reports_and_an_export(run, tmp_path):
     assert part.read_text() == "customer_name\temail\tspent\nIna\t\t4.5\n"
 
 
+def test_refreshed_orders_are_checked_and_survive_a_rebuild_once(run, lake, tmp_path):
+    for week, amount in (("first", 1), ("second", None)):
+        order = {"order_id": week, "customer_id": week, "amount": amount}
+        write_lines(tmp_path / week / f"customers/{week}.json", {"customer_id": week})
+        write_lines(tmp_path / week / f"orders/{week}.json", order)
+
+    run("sales", tmp_path / "first")
+    run("refresh", tmp_path / "second")
+    assert "no_amount" in run("validate")
+    run("sales", tmp_path / "first")
+
+    joined = lake.database("sales_db").table("customer_orders")
+    assert sorted(tuples(joined.select("order_id"))) == [("first",), ("second",)]
+    assert "|amount|2|1|1|" in run("profile", "orders").replace(" ", "")
+
+
 @pytest.mark.parametrize(("mode", "rows"), [("rebuild", 1), ("append", 2), ("new-files", 1)])
 def test_loading_any_table_twice(run, database, tmp_path, mode, rows):
     mapping = tmp_path / "mapping.json"

@@ -5,10 +5,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, settings
+from tests.support import final_plan
 from wharfline.operators import keys
 from wharfline.operators.joins import lookup
 from wharfline.reports import customers, events, orders, sales
+from wharfline.session import changed_settings
 from wharfline.warehouse import quality
 
 # The proportions of a large cluster, at the size of these tables.
@@ -35,7 +36,7 @@ JOBS = {
 
 @pytest.fixture(autouse=True)
 def like_a_cluster(spark):
-    with settings(spark, SCALED_DOWN):
+    with changed_settings(spark, SCALED_DOWN):
         yield
 
 

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, settings, tuples
+from tests.support import bag, frame, tuples
 from wharfline.operators import ordering, percentiles
+from wharfline.session import changed_settings
 
 
 def by_value():
@@ -22,7 +23,7 @@ def whole_group():
 @pytest.fixture(autouse=True)
 def many_slices(spark):
     uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, {"spark.sql.shuffle.partitions": "7", **uncoalesced}):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "7", **uncoalesced}):
         yield
 
 

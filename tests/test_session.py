@@ -4,22 +4,22 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import settings
 from wharfline import scratch, session
 
 SKEW_JOIN = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 def test_the_owners_settings_are_kept(spark):
-    with settings(spark, {SKEW_JOIN: "false"}):
+    with session.changed_settings(spark, {SKEW_JOIN: "false"}):
         assert session.configure(spark).conf.get(SKEW_JOIN) == "false"
     assert session.configure(spark.newSession()).conf.get(SKEW_JOIN) == "true"
 
 
-def test_default_settings_last_for_their_block_only(spark):
-    with session.default_settings(spark, {"wharfline.example": "on", SKEW_JOIN: "false"}):
+def test_changed_settings_last_for_their_block_only(spark):
+    with session.changed_settings(spark, {"wharfline.example": "on", SKEW_JOIN: "false"}):
         assert spark.conf.get("wharfline.example") == "on"
-        assert spark.conf.get(SKEW_JOIN) == "true"
+        assert spark.conf.get(SKEW_JOIN) == "false"
+    assert spark.conf.get(SKEW_JOIN) == "true"
     assert spark.conf.get("wharfline.example", None) is None
 
 

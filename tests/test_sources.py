@@ -7,8 +7,8 @@ from functools import partial
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import bag, frame, settings, tuples, write_lines
-from wharfline.session import run_together
+from tests.support import bag, frame, tuples, write_lines
+from wharfline.session import changed_settings, run_together
 from wharfline.sources import delimited
 from wharfline.sources.deliveries import RawZone, SourceFolder
 
@@ -29,7 +29,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     for name in ("a.json", "b.json"):
         write_lines(tmp_path / name, *map(str, range(1, 1001)))
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         lines = tuples(SourceFolder(str(tmp_path)).numbered_lines(spark))
 
     assert len(lines) == 2000

@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.support import settings, tuples
+from tests.support import tuples
+from wharfline.session import changed_settings
 from wharfline.warehouse import sql
 
 
@@ -61,7 +62,7 @@ def test_a_failed_statement_gives_its_reason(spark, tmp_path, query, reason):
 
 
 def test_an_export_keeps_the_statements_order_across_its_files(spark, numbers, tmp_path):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         sql.export(spark, "FROM numbers ORDER BY id DESC", str(tmp_path / "result"), numbers)
 
     parts = [path.read_text().split() for path in sorted(tmp_path.glob("result/part-*"))]

@@ -96,7 +96,7 @@ def test_a_crash_neither_loses_nor_repeats_a_delivery(lake, inbox):
 
     assert len({document.doc_id for document in documents}) == 4
     assert Counter((document.body, document.raw_text) for document in documents) == {
-        ('{"customer_id":"c","event":"ping"}', None): 2,
+        ('{"event": "ping", "customer_id": "c"}', None): 2,
         ('{"raw":"no json"}', "no json"): 2,
     }
     for document in documents:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wharfline.lake import Lake
 from wharfline.operators.mapping import MappedColumn
 from wharfline.operators.ordering import in_file_order
+from wharfline.operators.profiling import profile
 from wharfline.search.fields import Field
 from wharfline.search.request import Search
 from wharfline.search.store import WRITE_SCHEMA
@@ -22,7 +23,7 @@ from wharfline.session import build_session
 from wharfline.sources import catalog, delimited
 from wharfline.sources.deliveries import SourceFolder
 from wharfline.streaming import file_ingest, indexing
-from wharfline.warehouse import ingest, sales, shop, sql
+from wharfline.warehouse import ingest, quality, sales, shop, sql, upkeep
 
 PREVIEW_ROWS = 20
 
@@ -52,16 +53,29 @@ def main(argv: Sequence[str] | None = None) -> None:
 def run_sales(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the delivered customers and orders, join them, and store the sales reports."""
     lake = Lake(spark, options.lake)
-    specs = [
-        lake.spec(table, mapping, SourceFolder(f"{options.sources}/{table}"))
-        for table, mapping in shop.MAPPINGS.items()
-    ]
+    specs = _shop_specs(lake, options.sources)
     reports = sales.run(specs, lake.database(shop.DATABASE), lake.database(shop.REPORTS_DATABASE))
     for name, report in reports.items():
         print(name)
         in_file_order(report).show(PREVIEW_ROWS)
 
 
+def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply one more delivery to the joined table. A customer's latest record wins."""
+    lake = Lake(spark, options.lake)
+    specs = _shop_specs(lake, options.sources)
+    for spec in specs:
+        spec.raw_zone.land(spec.source.lines(spark))
+    upkeep.refresh_customer_orders(lake.database(shop.DATABASE), *specs)
+
+
+def validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Check the stored orders, and give those that break a rule with their problems."""
+    database = Lake(spark, options.lake).database(shop.DATABASE)
+    quality.validate_orders(database, sales.all_orders(database), database.table(shop.CUSTOMERS))
+    return database.table(quality.QUARANTINED_ORDERS)
+
+
 def load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load any folder of JSON Lines files into a table, through a mapping."""
     lake, source = Lake(spark, options.lake), SourceFolder(options.source)
@@ -80,6 +94,11 @@ def list_tables(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return catalog.inventory(spark, Lake(spark, options.lake).database(options.database).name)
 
 
+def profile_table(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Count the nulls and different values of each column of a table, and find its extremes."""
+    return profile(Lake(spark, options.lake).database(options.database).table(options.table))
+
+
 def run_query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer a SELECT statement. Bare table names resolve in the given database."""
     database = Lake(spark, options.lake).database(options.database)
@@ -140,6 +159,13 @@ def run_plan(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return options.plan(spark, options.snapshot)
 
 
+def _shop_specs(lake: Lake, sources: str) -> list[ingest.TableSpec]:
+    return [
+        lake.spec(table, mapping, SourceFolder(f"{sources}/{table}"))
+        for table, mapping in shop.MAPPINGS.items()
+    ]
+
+
 def _conditions(options: argparse.Namespace) -> Column:
     conditions = [
         *(Field.named(name).equals(_value(value)) for name, value in options.equals),
@@ -189,8 +215,9 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--output", help="a new folder for the whole result; otherwise, a preview")
     result.add_argument("--format", choices=["csv", "tsv", "parquet"], default="csv")
 
-    command = add("sales", run_sales, lake)
-    command.add_argument("sources", help="a folder with the subfolders customers and orders")
+    for command in (add("sales", run_sales, lake), add("refresh", refresh, lake)):
+        command.add_argument("sources", help="a folder with the subfolders customers and orders")
+    add("validate", validate, lake, result)
 
     command = add("load", load, lake, database)
     command.add_argument("table")
@@ -206,6 +233,7 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     add("tables", list_tables, lake, database, result)
+    add("profile", profile_table, lake, database, result).add_argument("table")
     add("sql", run_query, lake, database, result).add_argument("query")
 
     command = add("send", send, lake, result)

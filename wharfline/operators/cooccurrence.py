@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from wharfline.operators.ordering import with_places
 from wharfline.scratch import spool_and_count
-from wharfline.session import shuffle_partitions
 
 TILE_SIZE = 2048
 _BASKETS_AT_A_TIME = 512
@@ -38,14 +37,15 @@ def shared_baskets(contents: DataFrame, at_least: int, tile_size: int = TILE_SIZ
     frequent = frequent.where(F.col("baskets") >= at_least)
     numbered = with_places(frequent, [], ["item"])
     items, count = spool_and_count(numbered.selectExpr("place - 1 AS number", "item", "baskets"))
-    tiles = math.ceil(count / tile_size)
+    tiles = max(math.ceil(count / tile_size), 1)
     parts = (
         contents.join(items, "item")
         .groupBy("basket", F.expr(f"number DIV {tile_size} AS tile"))
         .agg(F.collect_list(F.expr(f"int(number % {tile_size})")).alias("slots"))
     )
-    shards = math.ceil(shuffle_partitions(contents.sparkSession) / max(tiles, 1))
-    shard = F.pmod(F.xxhash64("basket"), F.lit(shards)).alias("shard")
+    # Every shard sends on counts of its own, so there are only as many as keep the cores busy.
+    shards = math.ceil(contents.sparkSession.sparkContext.defaultParallelism / tiles)
+    shard = F.expr(f"int(tile_a * {shards} + pmod(xxhash64(basket), {shards})) AS shard")
 
     def count_tile(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
@@ -55,6 +55,7 @@ def shared_baskets(contents: DataFrame, at_least: int, tile_size: int = TILE_SIZ
     shared = (
         _tile_pairs(parts, tiles)
         .select("tile_a", "tile_b", "slots_a", "slots_b", shard)
+        .repartitionById(tiles * shards, F.col("shard"))
         .groupBy("tile_a", "tile_b", "shard")
         .applyInArrow(count_tile, "number_a long, number_b long, shared long")
         .groupBy("number_a", "number_b")
@@ -71,7 +72,7 @@ def shared_baskets(contents: DataFrame, at_least: int, tile_size: int = TILE_SIZ
 def _tile_pairs(parts: DataFrame, tiles: int) -> DataFrame:
     """Send each basket to the blocks on or above the diagonal to which it contributes."""
     rows = parts.toDF("basket", "tile_a", "slots_a")
-    if tiles <= 1:
+    if tiles == 1:
         return rows.selectExpr("*", "tile_a AS tile_b", "slots_a AS slots_b")
     return rows.join(parts.toDF("basket", "tile_b", "slots_b"), "basket").where("tile_a <= tile_b")
 

@@ -29,15 +29,19 @@ def orders_and_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return orders(spark, data_dir), customers(spark, data_dir)
 
 
+def message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of queue deliveries as stored, for jobs that begin with a shuffle."""
+    return snapshot.load(spark, data_dir, "queue_messages")
+
+
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive of queue deliveries."""
+    """The archive of queue deliveries, for jobs that begin by parsing them."""
     return snapshot.load_spread(spark, data_dir, "queue_messages")
 
 
 def weekly_sends(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """Each archived message once, ready to be sent again: the first week's, and then the rest."""
-    archive = snapshot.load(spark, data_dir, "queue_messages")
-    archive = archive.withColumnRenamed("message_id", "correlation_id")
+    archive = message_archive(spark, data_dir).withColumnRenamed("message_id", "correlation_id")
     in_first_week = F.expr("sent_at < TIMESTAMP '2024-12-25 00:00:00Z'")
     return [archive.where(week).distinct() for week in (in_first_week, ~in_first_week)]
 

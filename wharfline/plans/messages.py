@@ -23,13 +23,14 @@ def resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's body as JSON, with invalid text kept under ``raw``."""
-    return messages.describe_bodies(inputs.messages(spark, data_dir))
+    return messages.describe_bodies(inputs.message_archive(spark, data_dir))
 
 
 def backfilled_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the archive in one batch, stamping each envelope with its message's sending time."""
     store = messages.message_store(spark, new_folder(spark, "index"))
-    messages.backfill(store, EVENTS_INDEX, inputs.messages(spark, data_dir), F.col("sent_at"))
+    archive = inputs.message_archive(spark, data_dir)
+    messages.backfill(store, EVENTS_INDEX, archive, clock=F.col("sent_at"))
     return messages.opened_envelopes(store, EVENTS_INDEX).selectExpr(
         "sqs_message_id", "indexed_at", "parsed", "source AS document"
     )

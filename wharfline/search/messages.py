@@ -18,6 +18,7 @@ _ENVELOPE_FORMAT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
     "ignoreNullFields": "false",
 }
+_MEMBER_NAME = r'"(?=([^"]*+)"\s*+:)'
 _BODY_IN_ENVELOPE = r'(?s)\A\{"body":(.*),"sqs_message_id":'
 
 
@@ -37,15 +38,25 @@ def fresh_id() -> Column:
 
 
 def parse_bodies(messages: DataFrame) -> DataFrame:
-    """Add ``json`` (null unless ``parsed``) and ``body_json``, which is always valid JSON text."""
-    parsed = json_values.with_json(messages, "body").withColumn("respelled", F.to_json("json"))
-    # A number beyond a double's range would be respelled as a string, so such text stays as it is.
+    """Add ``json`` (null unless ``parsed``) and ``body_json``, which is always valid JSON text.
+
+    A valid body keeps its spelling, unless it may repeat a member. Other readers might then take
+    the wrong one, so it is spelled anew from its parsed value.
+    """
+    names = F.regexp_extract_all("body", F.lit(_MEMBER_NAME))
+    may_repeat = F.expr(r"size(array_distinct(_names)) < size(_names) OR contains(body, r'\')")
+    # A number beyond a double's range would come out as a string, so such text stays as it is.
     body_json = F.expr(
         """CASE WHEN json IS NULL THEN to_json(named_struct('raw', body))
-                WHEN contains(respelled, 'Infinity"') THEN body ELSE respelled END"""
+                WHEN NOT contains(_respelled, 'Infinity"') THEN _respelled ELSE body END"""
+    )
+    return (
+        json_values.with_json(messages, "body")
+        .withColumn("_names", names)
+        .withColumn("_respelled", F.when(may_repeat, F.to_json("json")))
+        .withColumns({"parsed": F.isnotnull("json"), "body_json": body_json})
+        .drop("_names", "_respelled")
     )
-    added = {"parsed": F.isnotnull("json"), "body_json": body_json}
-    return parsed.withColumns(added).drop("respelled")
 
 
 def describe_bodies(messages: DataFrame) -> DataFrame:

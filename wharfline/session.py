@@ -43,22 +43,30 @@ def build_session(
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply those of the ``SESSION_SETTINGS`` that the session's owner has not set."""
-    for key, value in _unset(spark, SESSION_SETTINGS).items():
+    for key, value in not_yet_set(spark, SESSION_SETTINGS).items():
         spark.conf.set(key, value)
     return spark
 
 
+def not_yet_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings for which the session has no value of its own."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those settings for which the session has no value."""
-    applied = _unset(spark, settings)
-    for key, value in applied.items():
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -76,7 +84,3 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=8) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in started]
-
-
-def _unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
-    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from wharfline.operators.joins import join_null_safe
 from wharfline.operators.keys import latest
-from wharfline.sources import files
+from wharfline.sources import files, parquet
 
 # A true value in this column of a keyed table's batch removes the row with that key.
 DELETED = "deleted"
@@ -50,9 +50,8 @@ class BatchTable:
             rows.write.format("noop").mode("append").save()
         else:
             batch = _Batch(stored[-1].number + 1 if stored else 1, label)
-            rows.select(*self._file_schema().names).write.parquet(
-                self._folder(batch), mode="overwrite", partitionBy=self.partition_by
-            )
+            declared = rows.select(*self._file_schema().names)
+            parquet.write(declared, self._folder(batch), partition_by=self.partition_by)
         return self._scan([batch]).drop("batch")
 
     def read(self, before: str | None = None) -> DataFrame:
@@ -75,7 +74,7 @@ class BatchTable:
         return f"{self.path}/batch={batch.number}/label={batch.label}"
 
     def _batches(self) -> list[_Batch]:
-        folders = files.committed_folders(self.spark, f"{self.path}/batch=*/label=*")
+        folders = files.committed_folders(self.spark, self.path, "batch=*/label=*")
         names = (re.search(r"batch=(\d+)/label=([^/]+)$", folder) for folder in folders)
         return sorted(_Batch(int(name[1]), name[2]) for name in names)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wharfline.session import configure
-from wharfline.sources import files
+from wharfline.sources import files, parquet
 
 _REVISIONS = ".revisions"
 _PARTIAL = "-partial"
@@ -71,7 +71,7 @@ class Database:
 
     def stores(self, table: str) -> bool:
         """Whether a finished write of the table lies below this database's root."""
-        return bool(files.committed_folders(self.spark, self._folders(table)[0]))
+        return files.any_match(self.spark, self._folders(table)[0], files.SUCCESS_MARK)
 
     def table(self, table: str) -> DataFrame:
         """Read a table by name."""
@@ -124,7 +124,7 @@ class Database:
     def add_partition(self, table: str, rows: DataFrame, column: str, value: str) -> None:
         """Store rows as one partition of a registered table. Doing so again replaces them."""
         folder = _partition_folder(self.folder(table), column, value)
-        rows.write.mode("overwrite").parquet(folder)
+        parquet.write(rows, folder)
         self._point_at_partitions(table, [folder])
 
     def replace_partitions(
@@ -132,7 +132,7 @@ class Database:
     ) -> DataFrame:
         """Make the rows the new content of these partitions. One without rows ends up empty."""
         revision = self._next_revision(table) + _PARTIAL
-        rows.write.mode("overwrite").partitionBy(column).parquet(revision)
+        parquet.write(rows, revision, partition_by=column)
         filled = {_partition_of(folder)[1] for folder in self._partition_folders(revision)}
         for value in set(values) - filled:
             files.make_folder(self.spark, _partition_folder(revision, column, value))
@@ -144,7 +144,7 @@ class Database:
         stored = {
             folder.removeprefix(f"{self.root}/").partition("/")[0].removesuffix(_REVISIONS)
             for written in ("*", "*/*=*", f"*{_REVISIONS}/*")
-            for folder in files.committed_folders(self.spark, f"{self.root}/{written}")
+            for folder in files.committed_folders(self.spark, self.root, written)
         }
         for table in sorted(stored):
             if not self.has(table):
@@ -164,8 +164,7 @@ class Database:
         self, table: str, rows: DataFrame, folder: str, mode: str, partition_by: str | None
     ) -> DataFrame:
         self._refuse_managed(table)
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(folder, mode=mode, partitionBy=partition_by)
+        parquet.write(rows, folder, mode, partition_by)
         return self.register(table, folder, rows.schema, partition_by)
 
     def _refuse_managed(self, table: str) -> None:
@@ -184,7 +183,7 @@ class Database:
         return f"{self.root}/{checked_name(table)}"
 
     def _revisions(self, table: str) -> list[str]:
-        return files.committed_folders(self.spark, f"{self._first_folder(table)}{_REVISIONS}/*")
+        return files.committed_folders(self.spark, self._first_folder(table) + _REVISIONS, "*")
 
     def _next_revision(self, table: str) -> str:
         names = map(files.base_name, self._revisions(table))
@@ -199,7 +198,7 @@ class Database:
         return current
 
     def _partition_folders(self, folder: str) -> list[str]:
-        return files.glob(self.spark, f"{folder}/*=*")
+        return files.glob(self.spark, folder, "*=*")
 
     def _point_at_partitions(self, table: str, folders: list[str]) -> None:
         name = self.sql_name(table)

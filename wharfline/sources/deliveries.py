@@ -6,10 +6,11 @@ read from the folder itself or from a Parquet archive of the folder's lines.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from wharfline.operators.ordering import with_places
 from wharfline.sources import files
 from wharfline.sources.inbox import BATCH_BYTES, bounded_stream
 from wharfline.sources.parquet import read_spread
@@ -33,21 +34,10 @@ class SourceFolder:
         return self._scan(spark, bounded_stream(spark, batch_bytes)).drop("block")
 
     def numbered_lines(self, spark: SparkSession) -> DataFrame:
-        """``file_name``, ``line_no`` from 1, and ``line``.
-
-        A large file is read in blocks by many tasks. A first pass counts each block's lines, so
-        that the second can number them without bringing the file together.
-        """
+        """``file_name``, ``line_no`` from 1, and ``line``. No file is brought into one task."""
         lines = self._scan(spark, spark.read).withColumn("row", F.monotonically_increasing_id())
-        so_far = Window.partitionBy("file_name").orderBy("block")
-        shifts = (
-            lines.groupBy("file_name", "block")
-            .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
-            .withColumn("shift", F.sum("lines").over(so_far) - F.col("last_row"))
-        )
-        return lines.join(shifts, ["file_name", "block"]).selectExpr(
-            "file_name", "row + shift AS line_no", "line"
-        )
+        placed = with_places(lines, ["file_name"], ["block", "row"])
+        return placed.selectExpr("file_name", "place AS line_no", "line")
 
     def _scan(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         # A recursive lookup keeps Spark from taking a subfolder named like a=b for a partition.
@@ -100,7 +90,7 @@ class RawZone:
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """``file_name`` and ``line`` of all landed files."""
-        if not files.any_match(spark, f"{self.path}/file_name=*"):
+        if not files.any_match(spark, self.path, "file_name=*"):
             return spark.range(0).selectExpr("'' AS file_name", "'' AS line")
         return self._scan(spark.read)
 

@@ -1,5 +1,6 @@
 """The few folder operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -20,21 +21,19 @@ def qualified(spark: SparkSession, location: str) -> str:
     return locate(spark, location)[1].toString()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, sorted."""
-    file_system, path = locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a pattern, sorted."""
+    return sorted(status.getPath().toString() for status in _matches(spark, folder, pattern))
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches a pattern."""
-    file_system, path = locate(spark, pattern)
-    return bool(file_system.globStatus(path))
+def any_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether any path below a folder matches a pattern."""
+    return len(_matches(spark, folder, pattern)) > 0
 
 
-def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """The folders that match a pattern and hold a finished write, sorted."""
-    return [mark.rpartition("/")[0] for mark in glob(spark, f"{pattern}/{SUCCESS_MARK}")]
+def committed_folders(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The folders below a folder that match a pattern and hold a finished write, sorted."""
+    return [mark.rpartition("/")[0] for mark in glob(spark, folder, f"{pattern}/{SUCCESS_MARK}")]
 
 
 def size(spark: SparkSession, location: str) -> int:
@@ -61,3 +60,10 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def base_name(location: str) -> str:
     """The last part of a path."""
     return location.rpartition("/")[2]
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Any:
+    if re.search(r"[][{}*?\\]", folder):
+        raise ValueError(f"Spark would take this folder's name for a pattern: {folder}")
+    file_system, path = locate(spark, f"{folder}/{pattern}")
+    return file_system.globStatus(path) or ()

@@ -1,4 +1,4 @@
-"""Reading Parquet tables whose rows are costly to process, as JSON text is."""
+"""Reading and writing Parquet folders."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +8,20 @@ _LEAST_TASK_BYTES = 2**18
 _ROW_GROUP_BYTES = 2**25
 
 
+def write(
+    rows: DataFrame, folder: str, mode: str = "overwrite", partition_by: str | None = None
+) -> None:
+    """Write a folder and mark it finished, even where the cluster's default is to leave no mark.
+
+    An overwrite replaces the whole folder, not just the partitions that have rows.
+    """
+    options = {
+        "partitionOverwriteMode": "static",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    }
+    rows.write.options(**options).parquet(folder, mode=mode, partitionBy=partition_by)
+
+
 def read_spread(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """Read a table, and deal out its rows if it is too small to keep the cores busy.
 

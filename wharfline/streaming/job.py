@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wharfline.session import default_settings, is_local, shuffle_partitions
+from wharfline.session import changed_settings, is_local, not_yet_set, shuffle_partitions
 
 # No row is dropped for being late, so state has no watermark and must not have to fit the heap.
 STATE_SETTINGS = {
@@ -41,7 +41,7 @@ class StreamJob:
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         spark = self.rows.sparkSession
         partitions = {"spark.sql.shuffle.partitions": str(_state_partitions(spark))}
-        with default_settings(spark, STATE_SETTINGS | partitions):
+        with changed_settings(spark, not_yet_set(spark, STATE_SETTINGS) | partitions):
             return writer.foreachBatch(self._store_batch).start(
                 outputMode=self.output_mode, checkpointLocation=self.checkpoint
             )
@@ -54,5 +54,5 @@ class StreamJob:
 
 def _state_partitions(spark: SparkSession) -> int:
     # Each costs a commit per batch, but their number is fixed for good and a cluster may yet grow.
-    cores = spark.sparkContext.defaultParallelism
-    return cores if is_local(spark) else max(cores, shuffle_partitions(spark))
+    choose = min if is_local(spark) else max
+    return choose(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))

@@ -9,6 +9,7 @@ from wharfline.reports.events import deliveries_of
 from wharfline.scratch import checkpoint
 from wharfline.sources.batch_table import KeyedTable
 from wharfline.streaming.job import StreamJob
+from wharfline.streaming.redeliveries import once_per_message
 
 
 class QueueRates:
@@ -57,9 +58,8 @@ class DailyRevenue:
 
     def follow(self, messages: DataFrame) -> StreamJob:
         """The job that keeps the table current, counting each message once."""
-        deliveries = deliveries_of(messages, ["order_placed"], "customer_id", "amount")
-        orders = deliveries.dropDuplicates(["message_id"])
-        return StreamJob(orders, f"{self.path}/progress", self._store)
+        orders = deliveries_of(messages, ["order_placed"], "customer_id", "amount")
+        return once_per_message(orders, f"{self.path}/progress", self._store)
 
     def _store(self, orders: DataFrame, label: str) -> None:
         # Adding up first lets the join see one row per customer and day, whoever orders most.

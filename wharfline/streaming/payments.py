@@ -13,6 +13,7 @@ from wharfline.operators.series import time_span
 from wharfline.reports.events import deliveries_of
 from wharfline.sources.batch_table import DELETED, BatchTable, KeyedTable
 from wharfline.streaming.job import StreamJob
+from wharfline.streaming.redeliveries import once_per_message
 
 
 class OrderPayments:
@@ -34,12 +35,9 @@ class OrderPayments:
 
     def follow(self, messages: DataFrame) -> StreamJob:
         """The job that keeps the table current, counting each message once."""
-        events = (
-            deliveries_of(messages, ["order_placed", "payment"], "order_id", "ok")
-            .where("order_id IS NOT NULL AND (event = 'order_placed' OR ok)")
-            .dropDuplicates(["message_id"])
-        )
-        return StreamJob(events, f"{self.path}/progress", self._store)
+        events = deliveries_of(messages, ["order_placed", "payment"], "order_id", "ok")
+        events = events.where("order_id IS NOT NULL AND (event = 'order_placed' OR ok)").drop("ok")
+        return once_per_message(events, f"{self.path}/progress", self._store)
 
     def _store(self, events: DataFrame, label: str) -> None:
         new = self._events.write(events, label)

@@ -25,6 +25,6 @@ def replay(archive: DataFrame, make_job: Callable[[DataFrame], StreamJob], runs:
     inbox = Inbox(spark, f"{folder}/inbox", archive.schema)
     job = make_job(inbox.stream())
     for run in range(runs):
-        for portion in files.glob(spark, f"{folder}/waiting/portion={run}"):
+        for portion in files.glob(spark, f"{folder}/waiting", f"portion={run}"):
             files.move(spark, portion, f"{inbox.path}/{run}")
         job.drain()

@@ -14,6 +14,7 @@ from wharfline.reports.events import with_fields
 from wharfline.scratch import checkpoint
 from wharfline.sources.batch_table import DELETED, KeyedTable
 from wharfline.streaming.job import StreamJob
+from wharfline.streaming.redeliveries import once_per_message
 
 
 class CustomerSessions:
@@ -33,12 +34,8 @@ class CustomerSessions:
 
     def follow(self, messages: DataFrame) -> StreamJob:
         """The job that keeps the table current. A late message may join two sessions into one."""
-        events = (
-            with_fields(messages, "customer_id")
-            .where("customer_id IS NOT NULL")
-            .dropDuplicates(["message_id"])
-        )
-        return StreamJob(events, f"{self.path}/progress", self._store)
+        events = with_fields(messages, "customer_id").where("customer_id IS NOT NULL")
+        return once_per_message(events, f"{self.path}/progress", self._store)
 
     def _store(self, events: DataFrame, label: str) -> None:
         # Events within one period of the gap's length always share a session. Reducing them to

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wharfline.functions.dates import iso_day
 from wharfline.operators.joins import lookup, splittable
 from wharfline.scratch import spool
-from wharfline.sources import files
+from wharfline.sources import files, parquet
 from wharfline.sources.catalog import Database
 
 log = logging.getLogger(__name__)
@@ -54,9 +54,7 @@ def validate_orders(database: Database, orders: DataFrame, customers: DataFrame)
     checked = check_orders(orders, customers)
     folder = f"{database.root}/order_checks"
     verdict = F.when(F.col("problems") == "", CLEAN_ORDERS).otherwise(QUARANTINED_ORDERS)
-    checked.withColumn("verdict", verdict).write.option("partitionOverwriteMode", "static").parquet(
-        folder, mode="overwrite", partitionBy="verdict"
-    )
+    parquet.write(checked.withColumn("verdict", verdict), folder, partition_by="verdict")
     schemas = {CLEAN_ORDERS: orders.schema, QUARANTINED_ORDERS: checked.schema}
     for table, schema in schemas.items():
         files.make_folder(database.spark, f"{folder}/verdict={table}")

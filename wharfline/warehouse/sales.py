@@ -42,18 +42,28 @@ REPORTS = {
 def run(specs: Sequence[TableSpec], database: Database, reports: Database) -> dict[str, DataFrame]:
     """Ingest, join and report, in that order, and return the reports as stored in ``reports``.
 
-    A stage that fails stops the job. Every stage replaces its output, so just run it again.
+    A stage that fails stops the job. Every stage replaces its output, so just run it again. The
+    tables end up with exactly what the raw zones hold, whatever refreshes have added before.
     """
     ingest(database, specs)
+    if database.stores(DELIVERED_ORDERS):
+        database.republish(DELIVERED_ORDERS, database.table(DELIVERED_ORDERS).limit(0))
     publish_customer_orders(database)
     return publish_reports(database, reports)
 
 
+def all_orders(database: Database) -> DataFrame:
+    """The loaded orders, and those that refreshes have added since."""
+    orders = database.table(ORDERS)
+    if not database.stores(DELIVERED_ORDERS):
+        return orders
+    delivered = database.table(DELIVERED_ORDERS).drop("file_name")
+    return orders.unionByName(delivered, allowMissingColumns=True)
+
+
 def publish_customer_orders(database: Database) -> dict[str, int]:
     """Rebuild the joined table, and return the row counts of its inputs and of itself."""
-    orders, customers = database.table(ORDERS), database.table(CUSTOMERS)
-    if database.stores(DELIVERED_ORDERS):
-        orders = orders.unionByName(database.table(DELIVERED_ORDERS), allowMissingColumns=True)
+    orders, customers = all_orders(database), database.table(CUSTOMERS)
     joined = database.publish(CUSTOMER_ORDERS, customer_orders(orders, customers))
     # Counting a Parquet table reads only its files' footers.
     tables = {CUSTOMERS: customers, ORDERS: orders, CUSTOMER_ORDERS: joined}
