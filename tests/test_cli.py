@@ -7,15 +7,20 @@ import pytest
 
 from tests.support import frame, tuples, write_lines
 from wharfline.cli import main
+from wharfline.warehouse import shop
 
 
 @pytest.fixture
-def run(lake, capsys):
+def run(spark, lake, capsys):
     def output_of(*arguments):
         main([*map(str, arguments), "--lake", lake.path])
         return capsys.readouterr().out
 
-    return output_of
+    yield output_of
+    # Each real command has a catalog of its own, whereas all tests share one.
+    database = lake.database(shop.DATABASE)
+    for table in spark.catalog.listTables(database.name):
+        database.forget(table.name)
 
 
 def test_from_files_to_reports_and_an_export(run, tmp_path):
@@ -41,7 +46,7 @@ def test_refreshed_orders_are_checked_and_survive_a_rebuild_once(run, lake, tmp_
     assert "no_amount" in run("validate")
     run("sales", tmp_path / "first")
 
-    joined = lake.database("sales_db").table("customer_orders")
+    joined = lake.database(shop.DATABASE).table(shop.CUSTOMER_ORDERS)
     assert sorted(tuples(joined.select("order_id"))) == [("first",), ("second",)]
     assert "|amount|2|1|1|" in run("profile", "orders").replace(" ", "")
 

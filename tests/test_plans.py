@@ -49,7 +49,8 @@ def plans_with_sql():
 
 @pytest.mark.parametrize(("plan", "statement"), list(plans_with_sql()))
 def test_plan_agrees_with_its_sql(spark, data_dir, plan, statement):
-    result = plan(spark, data_dir)
+    # In a session of its own, a plan cannot lean on settings that an earlier one has made.
+    result = plan(spark.newSession(), data_dir)
     rows = result.toArrow().drop_columns(UNSTATED_COLUMNS.get(plan.__name__, []))
 
     assert rows.num_rows > 0

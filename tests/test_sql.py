@@ -1,6 +1,7 @@
 """Users' SQL on the registered tables."""
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.support import tuples
 from wharfline.session import changed_settings
@@ -28,6 +29,30 @@ def test_qualified_names_need_no_database(spark, numbers):
     assert tuples(sql.select(spark, query)) == [(300,)]
 
 
+def test_another_name_for_the_catalog_is_replaced_only_in_table_names():
+    untouched = "SELECT 'hub.a.b', hub.id, my_hub.a.b, t.hub.a.b -- it's hub.a.b\n"
+
+    adapted = sql.with_session_catalog(untouched + 'FROM HUB.a.b JOIN "hub"."a".`c d`', "hub")
+
+    assert adapted == untouched + 'FROM spark_catalog.a.b JOIN spark_catalog."a".`c d`'
+
+
+def test_a_query_leaves_the_callers_session_as_the_active_one(spark):
+    sql.select(spark, "SELECT 1").collect()
+
+    assert SparkSession.active().conf.get("spark.sql.ansi.doubleQuotedIdentifiers") == "false"
+    assert SparkSession.builder.getOrCreate() is SparkSession.active()
+
+
+def test_an_export_that_takes_too_long_is_cancelled(spark, tmp_path):
+    endless = "SELECT max(xxhash64(id)) FROM range(1000000000000000)"
+
+    with pytest.raises(sql.StatementFailed, match="cancelled after"):
+        sql.export(spark, endless, str(tmp_path / "result"), timeout_seconds=0.1)
+
+    assert spark.range(3).count() == 3
+
+
 def test_a_statement_that_would_change_a_table_is_refused(spark, numbers):
     insert = "INSERT INTO numbers VALUES (-1)"
     for statement in ("DROP TABLE numbers", insert, f"WITH t AS (SELECT 1) {insert}"):

@@ -102,7 +102,8 @@ def profile_table(spark: SparkSession, options: argparse.Namespace) -> DataFrame
 def run_query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer a SELECT statement. Bare table names resolve in the given database."""
     database = Lake(spark, options.lake).database(options.database)
-    return sql.select(spark, options.query, database.name)
+    query = sql.with_session_catalog(options.query, options.catalog)
+    return sql.select(spark, query, database.name)
 
 
 def send(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -234,7 +235,12 @@ def _parser() -> argparse.ArgumentParser:
 
     add("tables", list_tables, lake, database, result)
     add("profile", profile_table, lake, database, result).add_argument("table")
-    add("sql", run_query, lake, database, result).add_argument("query")
+
+    command = add("sql", run_query, lake, database, result)
+    command.add_argument("query")
+    command.add_argument(
+        "--catalog", default=sql.SESSION_CATALOG, help="what the query calls the catalog"
+    )
 
     command = add("send", send, lake, result)
     command.add_argument("queue")

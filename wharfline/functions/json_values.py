@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.functions.evaluation import once
+from wharfline.session import configure
 
 # JSON's kinds, by the first two letters of the type that Spark reports for a variant.
 _KINDS = """map('OB', 'object', 'AR', 'array', 'ST', 'string', 'BO', 'boolean', 'VO', 'null',
@@ -25,7 +26,7 @@ _NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)'
 
 def with_json(rows: DataFrame, text: str) -> DataFrame:
     """Add ``json``, the variant that column ``text`` spells, or null unless that is one value."""
-    _let_last_member_win(rows)
+    configure(rows.sparkSession)
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     is_intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
@@ -39,7 +40,7 @@ def with_json(rows: DataFrame, text: str) -> DataFrame:
 
 def with_valid_json(rows: DataFrame, text: str) -> DataFrame:
     """Like ``with_json``, but quicker, for text that is known to be valid."""
-    _let_last_member_win(rows)
+    configure(rows.sparkSession)
     return rows.withColumn("json", once(F.try_parse_json(text)))
 
 
@@ -99,11 +100,6 @@ def members(value: Column | str, *path: str) -> Column:
     return cast(value, "map<string,variant>", *path)
 
 
-def _let_last_member_win(rows: DataFrame) -> None:
-    # Spark has no option for this but the session's, without which a repeated member is an error.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def _spark_type(value: Column | str, path: tuple[str, ...]) -> Column:
     return F.schema_of_variant(member(value, *path) if path else value)
 

@@ -1,6 +1,9 @@
 """Every job and report, wired to a snapshot folder: ``plan(spark, data_dir) -> DataFrame``.
 
 A snapshot holds the shop's data as Parquet tables (see ``wharfline.sources.snapshot``). Plans
-never change it: what they store goes to a new scratch folder. Beside each module, a ``_sql``
-module states the same results independently in DuckDB's SQL, and the tests compare the two.
+never change it: what they store goes to a new scratch folder. They do register their tables in
+the session's catalog, so run them in a session that is not working on a lake.
+
+Beside each module, a ``_sql`` module states the same results independently in DuckDB's SQL, and
+the tests compare the two.
 """

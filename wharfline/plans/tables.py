@@ -47,7 +47,7 @@ def customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def tab_separated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the joined table, named with catalog and database, and read the text back."""
     database = _with_joined_table(spark, data_dir)
-    table = f"{spark.catalog.currentCatalog()}.{database.sql_name(shop.CUSTOMER_ORDERS)}"
+    table = f"{sql.SESSION_CATALOG}.{database.sql_name(shop.CUSTOMER_ORDERS)}"
     query = sales.REPORTS["orders_by_date"].format(table=table)
     cells = sql.export(spark, query, _new_export(spark), separator=delimited.TSV)
     return cells.withColumn("amount", F.col("amount").try_cast("double"))

@@ -152,16 +152,14 @@ def first_in_sequence(events: DataFrame, key: str, steps: dict[str, str]) -> Dat
     Every step is a join and an aggregation, so no key's events are gathered in one place.
     """
     (previous, event), *later = steps.items()
-    reached = events.where(F.col("event") == event).groupBy(key)
-    reached = reached.agg(F.min("sent_at").alias(previous))
+    starts = events.where(F.col("event") == event)
+    reached = starts.groupBy(key).agg(F.min("sent_at").alias(previous))
     for name, event in later:
-        in_turn = F.when(F.col("sent_at") >= F.col(previous), F.col("sent_at"))
+        in_turn = (F.col("event") == event) & (F.col("sent_at") >= F.col(previous))
         reached = (
-            lookup(events.where(F.col("event") == event), reached, [key])
-            .select(*reached.columns, in_turn.alias(name))
-            .unionByName(reached, allowMissingColumns=True)
+            lookup(events, reached, [key])
             .groupBy(*reached.columns)
-            .agg(F.min(name).alias(name))
+            .agg(F.min(F.when(in_turn, F.col("sent_at"))).alias(name))
         )
         previous = name
     return reached

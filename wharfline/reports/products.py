@@ -1,10 +1,12 @@
 """Reports on products."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.operators.cooccurrence import shared_baskets
-from wharfline.reports.orders import dated
+from wharfline.reports.orders import dated_between
 from wharfline.scratch import checkpoint
 
 
@@ -38,7 +40,6 @@ def declining_purchases(orders: DataFrame, earlier: int, later: int) -> DataFram
                    count_if(year(order_day) = :earlier) AS before,
                    count_if(year(order_day) = :later) AS after
             FROM {orders}
-            WHERE year(order_day) IN (:earlier, :later)
             GROUP BY customer_id, product
         )
         SELECT customer_id, product, before - after AS surplus, after = 0 AS dropped
@@ -46,7 +47,7 @@ def declining_purchases(orders: DataFrame, earlier: int, later: int) -> DataFram
         WHERE before > after
         """,
         args={"earlier": earlier, "later": later},
-        orders=dated(orders),
+        orders=dated_between(orders, date(earlier, 1, 1), date(later, 12, 31)),
     )
 
 

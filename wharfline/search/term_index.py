@@ -57,16 +57,15 @@ class TermIndex:
 
     def rank(self, text: str, size: int = ranking.DEFAULT_HITS) -> DataFrame:
         """The result of ``ranking.rank``, from the entries of the text's terms alone."""
-        statistics = (
-            self.database.table(_DICTIONARY)
-            .groupBy("index_name")
-            .agg(
-                F.expr("sum(documents_begun) AS documents"),
-                F.expr("sum(occurrences) / sum(documents_begun) AS mean_length"),
-            )
+        dictionary = self.database.table(_DICTIONARY)
+        statistics = dictionary.groupBy("index_name").agg(
+            F.expr("sum(documents_begun) AS documents"),
+            F.expr("sum(occurrences) / sum(documents_begun) AS mean_length"),
         )
-        wanted = F.col("term").isin(ranking.query_terms(self.database.spark, text))
-        entries = self.entries().where(wanted).join(statistics, "index_name")
+        is_wanted = F.col("term").isin(ranking.query_terms(self.database.spark, text))
+        wanted = dictionary.where(is_wanted).join(statistics, "index_name")
+        postings = self.database.table(_POSTINGS).where(is_wanted)
+        entries = postings.join(wanted, ["index_name", "term"])
         return ranking.best_per_index(entries.withColumn("score", ranking.bm25()), size)
 
 

@@ -9,6 +9,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
+    # Of repeated JSON members the last one counts. Without this, their text would not parse.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # One customer may own a third of the orders. Adaptive execution splits such a key over many
     # join tasks, but by default gives up when an aggregation on the same key follows the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

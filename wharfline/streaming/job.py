@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wharfline.session import changed_settings, is_local, not_yet_set, shuffle_partitions
+from wharfline.session import changed_settings, configure, is_local, not_yet_set, shuffle_partitions
 
 # No row is dropped for being late, so state has no watermark and must not have to fit the heap.
 STATE_SETTINGS = {
@@ -39,7 +39,7 @@ class StreamJob:
         return self._start(self.rows.writeStream.trigger(processingTime=every))
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        spark = self.rows.sparkSession
+        spark = configure(self.rows.sparkSession)
         partitions = {"spark.sql.shuffle.partitions": str(_state_partitions(spark))}
         with changed_settings(spark, not_yet_set(spark, STATE_SETTINGS) | partitions):
             return writer.foreachBatch(self._store_batch).start(

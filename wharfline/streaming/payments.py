@@ -43,37 +43,32 @@ class OrderPayments:
         new = self._events.write(events, label)
         in_reach = F.col("sent_at").between(*time_span(new, ["sent_at"], self.wait_seconds))
         earlier = self._events.read(before=label).where(in_reach)
-        paid = self._matches(new, earlier.unionByName(new)).unionByName(self._matches(earlier, new))
-        # Each new order and each newly paid one has its unpaid row either stored or withdrawn.
-        unpaid = (
-            _orders(new)
-            .unionByName(paid, allowMissingColumns=True)
-            .groupBy("order_message_id", "order_id", "ordered_at")
-            .agg((F.count("payment_message_id") > 0).alias(DELETED))
+        of_new_orders = self._matches(new, earlier.unionByName(new), "left")
+        # A payment for an earlier order adds its match and withdraws that order's unpaid row.
+        of_earlier_orders = (
+            self._matches(earlier, new, "inner")
+            .withColumn(DELETED, F.explode(F.lit([False, True])))
+            .withColumn("payment_message_id", F.when(~F.col(DELETED), F.col("payment_message_id")))
         )
-        matches = paid.withColumn(DELETED, F.lit(False))
-        self.table.write(matches.unionByName(unpaid, allowMissingColumns=True), label)
+        changes = of_new_orders.withColumn(DELETED, F.lit(False)).unionByName(of_earlier_orders)
+        self.table.write(changes, label)
 
-    def _matches(self, order_events: DataFrame, payment_events: DataFrame) -> DataFrame:
+    def _matches(self, order_events: DataFrame, payment_events: DataFrame, how: str) -> DataFrame:
         """Join by id and period, so that a much used id meets only the payments near in time."""
+        orders = order_events.where("event = 'order_placed'").selectExpr(
+            "message_id AS order_message_id", "order_id", "sent_at AS ordered_at"
+        )
         paid_in = period_number("sent_at", self.wait_seconds)
         payments = payment_events.where("event = 'payment'").select(
-            "order_id",
+            F.col("order_id").alias("paid_order_id"),
             F.col("message_id").alias("payment_message_id"),
             F.col("sent_at").alias("paid_at"),
-            F.explode(F.array(paid_in - 1, paid_in)).alias("period"),
+            F.explode(F.array(paid_in - 1, paid_in)).alias("order_period"),
         )
         delay = F.unix_micros("paid_at") - F.unix_micros("ordered_at")
-        return (
-            _orders(order_events)
-            .withColumn("period", period_number("ordered_at", self.wait_seconds))
-            .join(payments, ["order_id", "period"])
-            .where(delay.between(0, self.wait_seconds * 1_000_000))
-            .drop("period")
-        )
-
-
-def _orders(events: DataFrame) -> DataFrame:
-    return events.where("event = 'order_placed'").selectExpr(
-        "message_id AS order_message_id", "order_id", "sent_at AS ordered_at"
-    )
+        conditions = [
+            F.col("order_id") == F.col("paid_order_id"),
+            period_number("ordered_at", self.wait_seconds) == F.col("order_period"),
+            delay.between(0, self.wait_seconds * 1_000_000),
+        ]
+        return orders.join(payments, conditions, how).drop("paid_order_id", "order_period")

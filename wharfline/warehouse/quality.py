@@ -49,7 +49,8 @@ def check_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def validate_orders(database: Database, orders: DataFrame, customers: DataFrame) -> dict[str, int]:
     """Split the orders into a clean and a quarantine table, and count the rows per problem.
 
-    The two tables are the two partitions of a single write, so the checks run only once.
+    The two tables are the two partitions of a single write, so the checks run only once. A session
+    that attaches the database later finds both in the table ``order_checks``.
     """
     checked = check_orders(orders, customers)
     folder = f"{database.root}/order_checks"

@@ -1,18 +1,29 @@
 """Running users' SQL against the registered tables."""
 
-from collections.abc import Mapping
-from typing import Any
+import re
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor, wait
+from functools import partial
+from typing import Any, TypeVar
 
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from wharfline.sources import delimited
 from wharfline.sources.catalog import identifier
 
+SESSION_CATALOG = "spark_catalog"
+
+_STRING_OR_COMMENT = r"'(?:[^'\\]|\\.)*'|--[^\n]*|/\*.*?\*/"
+_NAME = r'(?:\w+|"[^"]+"|`[^`]+`)'
+
+Result = TypeVar("Result")
+
 
 class StatementFailed(Exception):
-    """A statement could not be parsed, resolved or run. ``reason`` says why."""
+    """A statement could not be parsed, resolved or run in time. ``reason`` says why."""
 
     def __init__(self, statement: str, cause: Exception) -> None:
         self.statement = statement
@@ -48,16 +59,29 @@ def export(
     location: str,
     database: str | None = None,
     separator: str = delimited.CSV,
+    timeout_seconds: float | None = None,
 ) -> DataFrame:
-    """Store a query's whole result as delimited text, and return the stored cells as strings."""
+    """Store a query's whole result as delimited text, and return the stored cells as strings.
+
+    A query that outlasts the timeout is cancelled, so it does not go on holding the cluster.
+    """
     rows = select(spark, query, database)
+    write = partial(delimited.write_export, rows, location, separator)
     try:
-        columns = delimited.write_export(rows, location, separator)
-    except (PySparkException, Py4JJavaError) as error:
+        columns = _within(timeout_seconds, rows.sparkSession, write)
+    except (PySparkException, Py4JJavaError, TimeoutError) as error:
         raise StatementFailed(query, error) from error
     return delimited.read_export(spark, location, columns, separator)
 
 
+def with_session_catalog(query: str, alias: str) -> str:
+    """Adapt a query whose ``catalog.database.table`` names call the catalog something else."""
+    name = re.escape(alias)
+    prefix = rf'(?<![\w.])(?:{name}|"{name}"|`{name}`)(?=\.{_NAME}\.{_NAME})'
+    pattern = re.compile(f"({_STRING_OR_COMMENT})|{prefix}", re.IGNORECASE | re.DOTALL)
+    return pattern.sub(lambda found: found[1] or SESSION_CATALOG, query)
+
+
 def _own_session(spark: SparkSession, database: str | None) -> SparkSession:
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "true")
@@ -66,3 +90,14 @@ def _own_session(spark: SparkSession, database: str | None) -> SparkSession:
             session.conf.set(key, value)
     session.catalog.setCurrentDatabase(identifier(database or spark.catalog.currentDatabase()))
     return session
+
+
+def _within(seconds: float | None, session: SparkSession, action: Callable[[], Result]) -> Result:
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(inheritable_thread_target(session)(action))
+        if wait([running], seconds).done:
+            return running.result()
+        # An interrupt stops only the jobs that are running just then, so it is repeated.
+        while not wait([running], 0.2).done:
+            session.interruptAll()
+    raise TimeoutError(f"cancelled after {seconds} seconds")
