@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import bag, failing, frame, tuples
+from tests.support import bag, failing, final_plan, frame, tuples
 from wharfline.session import changed_settings
 from wharfline.sources.batch_table import BatchTable, KeyedTable
 
@@ -88,13 +88,25 @@ def test_later_batches_replace_and_delete_rows_before_and_after_compaction(spark
     assert bag(table.read()) == Counter([("a", 2), ("c", 1), (None, 1)])
 
     table.compact()
-    assert table.is_compacted()
+    assert table.has_only_current_versions()
 
     write("3", ("a", 3, True), ("b", 3, False), (None, 3, False))
-    assert not table.is_compacted()
+    assert not table.has_only_current_versions()
     assert bag(table.read()) == Counter([("b", 3), ("c", 1), (None, 3)])
 
 
+def test_inserted_rows_are_read_with_no_shuffle_and_can_still_be_replaced(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, keys=["id"])
+    for key in ("a", "b", "b"):
+        table.insert(frame(spark, SCHEMA, [(key, 1)]), label=key)
+    assert sorted(tuples(table.read())) == [("a", 1), ("b", 1)]
+    assert "Exchange" not in final_plan(table.read())
+
+    table.write(frame(spark, SCHEMA, [("a", 2)]), "change")
+
+    assert sorted(tuples(table.read())) == [("a", 2), ("b", 1)]
+
+
 def test_a_version_column_decides_whichever_batch_comes_first(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, keys=["id"], version="n")
     table.write(frame(spark, SCHEMA, [("a", 9), ("b", 1)]), "1")
@@ -109,5 +121,5 @@ def test_a_single_batch_with_repeated_keys_is_compacted_too(spark, tmp_path):
 
     table.compact()
 
-    assert table.is_compacted()
+    assert table.has_only_current_versions()
     assert tuples(table.stored_versions()) == [("a", 2)]

@@ -32,6 +32,16 @@ def test_appending_keeps_files_that_the_catalog_does_not_know(spark, database):
     assert earlier_files < set(table.inputFiles())
 
 
+def test_rows_that_do_not_fit_a_table_are_not_appended(spark, database):
+    database.publish("flat", spark.range(1))
+    database.publish("monthly", by_month(spark, (1, "01")), "month")
+
+    for table, complaint in (("flat", "has the columns"), ("monthly", "is partitioned")):
+        with pytest.raises(ValueError, match=complaint):
+            database.append(table, by_month(spark, (2, "02")))
+        assert database.table(table).count() == 1
+
+
 def test_a_republished_table_can_be_made_from_itself_and_old_readers_go_on(spark, database):
     first = database.publish("t", spark.range(2))
 
@@ -79,6 +89,15 @@ def test_a_new_catalog_finds_every_table_in_its_latest_state(spark, lake, databa
     assert {name: bag(found.table(name)) for name in expected} == expected
 
 
+def test_a_table_without_files_does_not_keep_the_others_from_being_found(spark, lake, database):
+    database.publish("empty", by_month(spark), "month")
+    database.publish("filled", spark.range(1))
+    for table in ("empty", "filled"):
+        database.forget(table)
+
+    assert lake.database(database.name).has("filled")
+
+
 def test_a_table_whose_files_spark_owns_is_never_overwritten(spark, database):
     spark.range(2).write.saveAsTable(database.sql_name("managed"))
 

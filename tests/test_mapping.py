@@ -85,7 +85,7 @@ def test_a_number_keeps_its_spelling_beside_a_very_long_member(spark):
 def test_every_line_is_blank_a_record_or_a_reject(spark):
     lines = numbered(spark, ['{"id": 1}', "", " \t", "{}", "[{}]", '{"id": 1} x', " "])
 
-    assert tuples(json_lines.readable(lines).select("line_no")) == [(1,), (4,)]
+    assert tuples(json_lines.mapped_records(lines, [], keep=["line_no"])) == [(1,), (4,)]
     assert tuples(json_lines.rejects(lines).select("line_no", "reason")) == [
         (5, "not_object"),
         (6, "malformed"),

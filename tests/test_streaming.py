@@ -145,6 +145,15 @@ def test_each_arriving_file_is_loaded_once(spark, lake, database, tmp_path):
     assert spark.read.parquet(spec.rejects_path).count() == 2
 
 
+def test_a_stream_does_not_take_over_a_table_that_was_loaded_whole(spark, lake, database, tmp_path):
+    source = SourceFolder(str(tmp_path))
+    spec = lake.spec(shop.ORDERS, shop.ORDER_MAPPING, source)
+    database.publish(shop.ORDERS, spark.range(1))
+
+    with pytest.raises(ValueError, match="table of its own"):
+        file_ingest.ingest_files(source.stream(spark), database, spec)
+
+
 def test_a_late_delivery_counts_in_its_own_windows(spark, inbox, folder):
     rates = QueueRates(spark, folder, length="10 minutes")
     deliver(inbox, ("1", "shop", "{}", at(4)), ("2", "shop", "{}", at(100_000)))

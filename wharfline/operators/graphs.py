@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     edges, remaining = spool_and_count(_simple(edges))
     while remaining:
-        leaders = _leaders(edges, seed=len(merges))
+        leaders = _leaders(edges, step=len(merges))
         merges.append(leaders)
         contracted = _relabel(_relabel(edges, "a", leaders), "b", leaders)
         edges, remaining = spool_and_count(_simple(contracted))
@@ -64,10 +64,18 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("a", "b")]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
+def _leaders(edges: DataFrame, step: int) -> DataFrame:
+    hashed = [F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("id")) for end in ("a", "b")]
+    ends = edges.select(
+        F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"),
+        F.least(*hashed).alias("smaller"),
+    )
+    leader = F.min("smaller")["id"]
+    # A huge star collapses at once if every leaf follows its only neighbour. The two ends of a
+    # lone edge would just swap places, so that is done in every other step.
+    if step % 2 == 0:
+        leader = F.when(F.count("*") == 1, F.min("neighbour")).otherwise(leader)
+    return ends.groupBy("node").agg(leader.alias("leader"))
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

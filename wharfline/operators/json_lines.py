@@ -20,29 +20,27 @@ def filled(lines: DataFrame) -> DataFrame:
     return lines.where(F.regexp_like("line", F.lit(r"[^ \t]")))
 
 
-def readable(lines: DataFrame) -> DataFrame:
-    """The lines that are records, unchanged."""
-    return _records(lines).drop("json")
-
-
 def mapped_records(lines: DataFrame, mapping: Mapping, keep: Sequence[str] = ()) -> DataFrame:
     """The records as typed rows, after those columns of the lines that are named in ``keep``."""
     return apply_mapping(_records(lines), mapping, keep)
 
 
-def rejects(lines: DataFrame, required: Mapping = ()) -> DataFrame:
-    """The unreadable lines, each with its ``reason``: ``malformed`` or ``not_object``.
+def with_reasons(lines: DataFrame, required: Mapping = ()) -> DataFrame:
+    """The filled lines, each with the ``reason`` to reject it, or null if there is none.
 
-    A record is rejected too, as ``no_<column>``, if a ``required`` column comes out null.
+    A line is ``malformed`` or ``not_object``, and a record has ``no_<column>`` if a ``required``
+    column comes out null.
     """
     missing = (F.when(F.isnull(target), f"no_{target}") for _, _, target, _ in required)
     parsed = json_values.with_json(filled(lines), "line")
     parsed = parsed.withColumn("reason", json_values.object_fault("json"))
-    return (
-        apply_mapping(parsed, required, [*lines.columns, "reason"])
-        .select(*lines.columns, once(F.coalesce("reason", *missing)).alias("reason"))
-        .where("reason IS NOT NULL")
-    )
+    mapped = apply_mapping(parsed, required, [*lines.columns, "reason"])
+    return mapped.select(*lines.columns, once(F.coalesce("reason", *missing)).alias("reason"))
+
+
+def rejects(lines: DataFrame, required: Mapping = ()) -> DataFrame:
+    """Those of the lines of ``with_reasons`` that have one."""
+    return with_reasons(lines, required).where("reason IS NOT NULL")
 
 
 def field_census(lines: DataFrame) -> DataFrame:

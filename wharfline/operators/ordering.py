@@ -187,7 +187,7 @@ def _sliced_neighbours(
         .select(*groups, _SLICE, F.struct(*outside).alias("_outside"))
     )
     within = _window_neighbours(sliced, [*groups, _SLICE], [_ROW], columns)
-    joined = join_null_safe(within, summary, [*groups, _SLICE])
+    joined = join_null_safe(within, spool(summary), [*groups, _SLICE])
     return joined.withColumns(corrected).drop(_SLICE, _ROW, "_outside")
 
 

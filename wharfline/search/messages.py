@@ -75,7 +75,7 @@ def describe_bodies(messages: DataFrame) -> DataFrame:
 
 
 def to_documents(messages: DataFrame, index: str, doc_id: Column, clock: Column) -> DataFrame:
-    """Wrap each message in its envelope, ready for ``DocumentStore.put``. Streams work too."""
+    """Wrap each message in its envelope, ready for a ``DocumentStore``. Streams work too."""
     stamped = parse_bodies(messages).withColumn("written_at", clock)
     header = F.to_json(
         F.expr("struct(message_id AS sqs_message_id, written_at AS indexed_at)"), _ENVELOPE_FORMAT
@@ -94,7 +94,7 @@ def backfill(store: DocumentStore, index: str, messages: DataFrame, clock: Colum
     """Index archived messages in one batch, once each, skipping those that the index holds."""
     stored = store.documents().where(F.col("index_name") == index).select("doc_id")
     new = messages.distinct().join(stored, stable_id() == F.col("doc_id"), "left_anti")
-    store.put(to_documents(new, index, stable_id(), clock))
+    store.insert(to_documents(new, index, stable_id(), clock))
 
 
 def opened_envelopes(store: DocumentStore, index: str) -> DataFrame:

@@ -52,6 +52,10 @@ class DocumentStore:
         """Store documents that are known to be valid. They are searchable when this returns."""
         self._documents.write(documents, label or uuid.uuid4().hex)
 
+    def insert(self, documents: DataFrame, label: str | None = None) -> None:
+        """``put`` documents whose ids are distinct and new, which spares searches a shuffle."""
+        self._documents.insert(documents, label or uuid.uuid4().hex)
+
     def compact(self) -> None:
         """Merge the recent writes into the stored documents, dropping the replaced versions."""
         self._documents.compact()
@@ -63,7 +67,7 @@ class DocumentStore:
     def corpus(self) -> Corpus:
         """The documents, ready to be searched."""
         versions = json_values.with_valid_json(_named(self._documents.stored_versions()), "source")
-        return Corpus(versions, only_current=self._documents.is_compacted())
+        return Corpus(versions, only_current=self._documents.has_only_current_versions())
 
     def versions(self) -> DataFrame:
         """Each document's ``version``: the number of writes to it that ``apply`` has accepted."""

@@ -12,7 +12,11 @@ SESSION_SETTINGS = {
     # Of repeated JSON members the last one counts. Without this, their text would not parse.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # One customer may own a third of the orders. Adaptive execution splits such a key over many
-    # join tasks, but by default gives up when an aggregation on the same key follows the join.
+    # join tasks, but by default not before 256 MB, which is over ten million compressed orders,
+    # and not at all when an aggregation on the same key follows the join.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # This is also the least that a task reads. The default of 4 MB holds half a million orders.
     "spark.sql.files.openCostInBytes": "512k",

@@ -23,12 +23,18 @@ from wharfline.sources import files, parquet
 DELETED = "deleted"
 
 _COMPACTED = "compacted-"
+_INSERTED = "inserted-"
 
 
 class _Batch(NamedTuple):
     number: int
     label: str
 
+    @property
+    def may_replace(self) -> bool:
+        """Whether the batch may repeat a key, be it its own or an earlier batch's."""
+        return not self.label.startswith((_COMPACTED, _INSERTED))
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -60,13 +66,9 @@ class BatchTable:
 
     def compact(self) -> None:
         """Fold all batches into one, after which readers no longer open the earlier folders."""
-        if not self.is_compacted():
+        if not all(batch.label.startswith(_COMPACTED) for batch in self._live_batches(None)):
             self.write(self.read(), _COMPACTED + uuid.uuid4().hex)
 
-    def is_compacted(self) -> bool:
-        """Whether nothing has been written since the last compaction."""
-        return all(batch.label.startswith(_COMPACTED) for batch in self._live_batches(None))
-
     def _file_schema(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
@@ -113,6 +115,10 @@ class KeyedTable(BatchTable):
             rows = rows.withColumn(DELETED, F.lit(False))
         return super().write(rows, label)
 
+    def insert(self, rows: DataFrame, label: str) -> DataFrame:
+        """Store rows whose keys are known to be distinct and new, so readers need not check."""
+        return self.write(rows, _INSERTED + label)
+
     def read(self, before: str | None = None, among: Column | None = None) -> DataFrame:
         """The current row of each key.
 
@@ -121,23 +127,29 @@ class KeyedTable(BatchTable):
         """
         batches = self._live_batches(before)
         among = F.lit(True) if among is None else among
-        if batches and batches[0].label.startswith(_COMPACTED):
-            current = self._scan(batches[:1]).where(among)
-            if batches[1:]:
-                current = self._apply(current, self._scan(batches[1:]).where(among))
+        settled = [batch for batch in batches if not batch.may_replace]
+        changes = [batch for batch in batches if batch.may_replace]
+        if not changes:
+            current = self._scan(settled).where(among)
+        elif not settled:
+            current = latest(self._scan(changes).where(among), self.keys, self.version)
         else:
-            current = latest(self._scan(batches).where(among), self.keys, self.version)
+            current = self._apply(*(self._scan(part).where(among) for part in (settled, changes)))
         return current.where(~F.col(DELETED)).drop(DELETED, "batch")
 
     def stored_versions(self) -> DataFrame:
         """Every version that compaction has not yet removed, for readers that choose themselves."""
         return super().read().drop(DELETED)
 
-    def _apply(self, compacted: DataFrame, changes: DataFrame) -> DataFrame:
+    def has_only_current_versions(self) -> bool:
+        """Whether each key is known to be stored only once."""
+        return not any(batch.may_replace for batch in self._live_batches(None))
+
+    def _apply(self, settled: DataFrame, changes: DataFrame) -> DataFrame:
         """Compare versions only for the changed keys, and pass the other rows straight through."""
         changed = changes.select(*self.keys).distinct()
-        contested = join_null_safe(compacted, changed, self.keys, "left_semi").unionByName(changes)
-        untouched = join_null_safe(compacted, changed, self.keys, "left_anti")
+        contested = join_null_safe(settled, changed, self.keys, "left_semi").unionByName(changes)
+        untouched = join_null_safe(settled, changed, self.keys, "left_anti")
         return untouched.unionByName(latest(contested, self.keys, self.version))
 
     def _file_schema(self) -> StructType:

@@ -12,7 +12,7 @@ readers that still use them. Each table may have one writer at a time.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from urllib.parse import quote, unquote
 
@@ -113,8 +113,27 @@ class Database:
         """Overwrite the table's folder and register it with the rows' own schema."""
         return self._store(table, rows, self.folder(table), "overwrite", partition_by)
 
+    def publish_split(self, table: str, rows: DataFrame, parts: Mapping[str, StructType]) -> None:
+        """Fill several tables in one pass. Each row names its table, one of ``parts``, in ``part``.
+
+        They are the partitions of one folder, which ``attach`` later registers as ``table``.
+        """
+        folder = self.folder(table)
+        self.forget(table)
+        parquet.write(rows, folder, partition_by="part")
+        for part, schema in parts.items():
+            location = _partition_folder(folder, "part", part)
+            files.make_folder(self.spark, location)
+            self.register(part, location, schema)
+
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add files to the table's folder and register all of it, known to the catalog or not."""
+        if self._partition_folders(self.folder(table)):
+            raise ValueError(f"{table} is partitioned; add a partition instead")
+        if self.stores(table):
+            columns = self.spark.read.parquet(self.folder(table)).dtypes
+            if columns != rows.dtypes:
+                raise ValueError(f"{table} has the columns {columns}, not {rows.dtypes}")
         return self._store(table, rows, self.folder(table), "append", None)
 
     def republish(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -147,9 +166,14 @@ class Database:
             for folder in files.committed_folders(self.spark, self.root, written)
         }
         for table in sorted(stored):
-            if not self.has(table):
+            if not self.has(table) and self._has_files(table):
                 self._attach(table)
 
+    def _has_files(self, table: str) -> bool:
+        """A partitioned table without rows has no file from which to learn its columns."""
+        folders = self._folders(table)
+        return any(files.any_match(self.spark, folder, "{*,*/*}.parquet") for folder in folders)
+
     def _attach(self, table: str) -> None:
         folders = self._folders(table)
         whole, *partial = folders

@@ -19,6 +19,8 @@ def ingest_files(lines: DataFrame, database: Database, spec: TableSpec) -> Strea
     ``lines`` is the ``stream`` of a source folder or of a raw zone.
     """
     spark = database.spark
+    if database.stores(spec.name):
+        raise ValueError(f"{spec.name} was loaded as a whole; a stream needs a table of its own")
 
     def records(batch: DataFrame) -> DataFrame:
         return json_lines.mapped_records(batch, spec.mapping, ["file_name"])

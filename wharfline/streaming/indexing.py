@@ -21,7 +21,7 @@ def index_deliveries(
     documents = message_documents.to_documents(
         messages, index, message_documents.fresh_id(), F.current_timestamp()
     )
-    return StreamJob(documents, _progress(store, "deliveries", consumer or index), store.put)
+    return StreamJob(documents, _progress(store, "deliveries", consumer or index), store.insert)
 
 
 def index_messages(

@@ -3,12 +3,13 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wharfline.operators import json_lines
+from wharfline.operators.bags import stack
 from wharfline.operators.mapping import Mapping
 from wharfline.session import run_together
 from wharfline.sources.catalog import Database
@@ -16,6 +17,9 @@ from wharfline.sources.deliveries import Delivery, RawZone
 
 log = logging.getLogger(__name__)
 
+READABLE_LINES = "readable_lines"
+QUARANTINED_LINES = "quarantined_lines"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -64,19 +68,12 @@ def quarantine(database: Database, deliveries: dict[str, Delivery]) -> DataFrame
     Both tables keep each line's file and number, so that a supplier can be told exactly what to
     mend. Returns the quarantine.
     """
-    lines = reduce(
-        DataFrame.union,
-        (
-            delivery.numbered_lines(database.spark).select(F.lit(table).alias("table_name"), "*")
-            for table, delivery in deliveries.items()
-        ),
-    )
-    _, quarantined = run_together(
-        database.spark,
-        lambda: database.publish("readable_lines", json_lines.readable(lines)),
-        lambda: database.publish("quarantined_lines", json_lines.rejects(lines)),
-    )
-    return quarantined
+    lines = {table: source.numbered_lines(database.spark) for table, source in deliveries.items()}
+    checked = json_lines.with_reasons(stack("table_name", lines))
+    part = F.when(F.isnull("reason"), READABLE_LINES).otherwise(QUARANTINED_LINES)
+    schemas = {READABLE_LINES: checked.drop("reason").schema, QUARANTINED_LINES: checked.schema}
+    database.publish_split("checked_lines", checked.withColumn("part", part), schemas)
+    return database.table(QUARANTINED_LINES)
 
 
 def _load(database: Database, spec: TableSpec, lines: DataFrame, append: bool) -> LoadCounts:

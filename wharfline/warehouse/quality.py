@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from wharfline.functions.dates import iso_day
 from wharfline.operators.joins import lookup, splittable
 from wharfline.scratch import spool
-from wharfline.sources import files, parquet
 from wharfline.sources.catalog import Database
 
 log = logging.getLogger(__name__)
@@ -47,19 +46,11 @@ def check_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def validate_orders(database: Database, orders: DataFrame, customers: DataFrame) -> dict[str, int]:
-    """Split the orders into a clean and a quarantine table, and count the rows per problem.
-
-    The two tables are the two partitions of a single write, so the checks run only once. A session
-    that attaches the database later finds both in the table ``order_checks``.
-    """
+    """Split the orders into a clean and a quarantine table, and count the rows per problem."""
     checked = check_orders(orders, customers)
-    folder = f"{database.root}/order_checks"
-    verdict = F.when(F.col("problems") == "", CLEAN_ORDERS).otherwise(QUARANTINED_ORDERS)
-    parquet.write(checked.withColumn("verdict", verdict), folder, partition_by="verdict")
+    part = F.when(F.col("problems") == "", CLEAN_ORDERS).otherwise(QUARANTINED_ORDERS)
     schemas = {CLEAN_ORDERS: orders.schema, QUARANTINED_ORDERS: checked.schema}
-    for table, schema in schemas.items():
-        files.make_folder(database.spark, f"{folder}/verdict={table}")
-        database.register(table, f"{folder}/verdict={table}", schema)
+    database.publish_split("checked_orders", checked.withColumn("part", part), schemas)
 
     problems = database.table(QUARANTINED_ORDERS).select(F.explode(F.split("problems", ",")))
     found = dict(problems.groupBy(*problems.columns).count().collect())
