@@ -1,6 +1,7 @@
 """The command line, as a user would go through it. All records and messages are made up."""
 
 import json
+import re
 from datetime import UTC, datetime
 
 import pytest
@@ -102,3 +103,10 @@ def test_a_plan_runs_by_name(spark, data_dir, capsys):
     with pytest.raises(SystemExit):
         main(["plan", "sales.absent", data_dir])
     assert "no plan named sales.absent" in capsys.readouterr().err
+
+
+def test_the_help_says_what_each_plan_does(capsys):
+    with pytest.raises(SystemExit):
+        main(["plan", "--help"])
+
+    assert re.search(r"sales\.revenue_by_country +Revenue per country", capsys.readouterr().out)

@@ -1,13 +1,11 @@
 """Every plan whose result SQL can state gives what DuckDB gives, odd rows included."""
 
-import inspect
 from importlib import import_module
 
 import pytest
 
 from tests.support import assert_same_rows, duckdb_rows
-
-MODULES = ["sales", "orders", "customers", "tables", "loading", "messages", "documents", "streams"]
+from wharfline.plans import all_plans
 
 # A plan's SQL has the plan's name in capitals, except for these.
 SQL_NAMES = {"user_query": "CREDITS_BY_COUNTRY", "best_documents_by_index": "BEST_DOCUMENTS"}
@@ -38,13 +36,12 @@ UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 
 def plans_with_sql():
-    for module_name in MODULES:
-        module = import_module(f"wharfline.plans.{module_name}")
-        statements = import_module(f"wharfline.plans.{module_name}_sql")
-        for name, plan in inspect.getmembers(module, inspect.isfunction):
-            if plan.__module__ == module.__name__ and name[0] != "_" and name not in WITHOUT_SQL:
-                statement = getattr(statements, SQL_NAMES.get(name, name.upper()))
-                yield pytest.param(plan, statement, id=f"{module_name}.{name}")
+    for full_name, plan in all_plans().items():
+        name = plan.__name__
+        if name not in WITHOUT_SQL:
+            statements = import_module(f"{plan.__module__}_sql")
+            statement = getattr(statements, SQL_NAMES.get(name, name.upper()))
+            yield pytest.param(plan, statement, id=full_name)
 
 
 @pytest.mark.parametrize(("plan", "statement"), list(plans_with_sql()))

@@ -19,6 +19,7 @@ from wharfline.streaming import file_ingest, indexing
 from wharfline.streaming.job import StreamJob
 from wharfline.streaming.metrics import DailyRevenue, QueueRates
 from wharfline.streaming.payments import OrderPayments
+from wharfline.streaming.redeliveries import once_per_message
 from wharfline.streaming.replay import replay
 from wharfline.streaming.sessions import CustomerSessions
 from wharfline.warehouse import shop
@@ -85,6 +86,20 @@ def test_a_replay_delivers_every_row_once_and_in_order(spark, folder):
     assert batches == [[0, 1, 2, 3], [4, 5, 6], [7, 8, 9]]
 
 
+def test_a_callers_watermark_lets_old_messages_be_forgotten(inbox, folder):
+    seen = []
+    bounded = inbox.stream().withWatermark("sent_at", "1 hour").select("message_id", "sent_at")
+    job = once_per_message(bounded, folder, lambda rows, _: seen.extend(tuples(rows)))
+    running = job.start("0 seconds")
+    for minute in (0, 500, 500):
+        deliver(inbox, *[message(str(minute), minute, "ping")] * 2)
+        running.processAllAvailable()
+    running.stop()
+
+    assert seen == [("0", at(0)), ("500", at(500))]
+    assert running.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
 def test_a_crash_neither_loses_nor_repeats_a_delivery(lake, inbox):
     store, started = lake.messages(), datetime.now(UTC)
     job = indexing.index_deliveries(inbox.stream(), store, "events")

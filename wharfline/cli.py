@@ -5,7 +5,6 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from functools import reduce
-from importlib import import_module
 from operator import and_
 from pathlib import Path
 
@@ -16,6 +15,7 @@ from wharfline.lake import Lake
 from wharfline.operators.mapping import MappedColumn
 from wharfline.operators.ordering import in_file_order
 from wharfline.operators.profiling import profile
+from wharfline.plans import Plan, all_plans
 from wharfline.search.fields import Field
 from wharfline.search.request import Search
 from wharfline.search.store import WRITE_SCHEMA
@@ -156,7 +156,7 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def run_plan(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run one of the plans in wharfline.plans on a snapshot of the shop's data."""
+    """Run any of the jobs and reports on a snapshot of the shop's data."""
     return options.plan(spark, options.snapshot)
 
 
@@ -192,12 +192,16 @@ def _mapping(path: str) -> list[MappedColumn]:
         raise argparse.ArgumentTypeError(f"cannot read a mapping from {path}: {error}") from error
 
 
-def _plan(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    module, _, function = name.partition(".")
-    try:
-        return getattr(import_module(f"wharfline.plans.{module}"), function)
-    except (ModuleNotFoundError, AttributeError) as error:
-        raise argparse.ArgumentTypeError(f"there is no plan named {name}") from error
+def _plan(name: str) -> Plan:
+    plans = all_plans()
+    if name not in plans:
+        raise argparse.ArgumentTypeError(f"there is no plan named {name}")
+    return plans[name]
+
+
+def _list_of_plans() -> str:
+    lines = (f"  {name:38}{plan.__doc__.splitlines()[0]}" for name, plan in all_plans().items())
+    return "\n".join(["plans:", *lines])
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -269,6 +273,7 @@ def _parser() -> argparse.ArgumentParser:
     add("compact", compact, lake)
 
     command = add("plan", run_plan, result)
-    command.add_argument("plan", type=_plan, help="such as sales.revenue_by_country")
+    command.epilog, command.formatter_class = _list_of_plans(), argparse.RawDescriptionHelpFormatter
+    command.add_argument("plan", type=_plan, help="one of those listed below")
     command.add_argument("snapshot", help="a folder of Parquet tables")
     return parser

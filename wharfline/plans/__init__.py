@@ -7,3 +7,24 @@ the session's catalog, so run them in a session that is not working on a lake.
 Beside each module, a ``_sql`` module states the same results independently in DuckDB's SQL, and
 the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+_TOPICS = ("loading", "tables", "sales", "orders", "customers", "messages", "documents", "streams")
+
+
+def all_plans() -> dict[str, Plan]:
+    """Every plan by its name, such as ``sales.revenue_by_country``."""
+    modules = {topic: import_module(f"{__name__}.{topic}") for topic in _TOPICS}
+    return {
+        f"{topic}.{name}": function
+        for topic, module in modules.items()
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

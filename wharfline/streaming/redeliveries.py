@@ -16,6 +16,8 @@ def once_per_message(
     ``dropDuplicates`` would shuffle every copy of a row to the same task, whereas an aggregation
     merges the copies where they are read. A row is new while all its sightings have the time of
     one batch, which Spark saves with its progress and so keeps when it repeats the batch.
+
+    Rows are remembered for good, unless the caller has put a watermark on the stream.
     """
     new = (
         deliveries.withColumn("_batch_time", F.current_timestamp())
