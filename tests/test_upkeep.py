@@ -1,10 +1,12 @@
 """Merging deliveries into stored tables, again and after stops. The customers are made up."""
 
 from collections import Counter
+from unittest import mock
 
 import pytest
 
 from tests.support import bag, frame, tuples, write_lines
+from wharfline.sources import files
 from wharfline.sources.catalog import Database
 from wharfline.sources.deliveries import SourceFolder
 from wharfline.warehouse import history, sales, shop, upkeep
@@ -66,6 +68,19 @@ def test_merging_orders_rewrites_only_the_months_that_change(spark, database, de
     assert set(upkeep.merge_orders(database, spec).inputFiles()) == after
 
 
+def test_a_merge_that_stops_before_emptying_a_month_heals(spark, lake, database, deliver):
+    upkeep.publish_by_month(database, shop.ORDERS, orders(spark, ("moved", None, "2024-02-05")))
+    spec = deliver(shop.ORDERS, "a.json", {"order_id": "moved", "order_date": "2024-03-05"})
+    stopping = mock.patch.object(files, "make_folder", side_effect=InterruptedError)
+    with stopping, pytest.raises(InterruptedError):
+        upkeep.merge_orders(database, spec)
+    database.forget(shop.ORDERS)
+
+    merged = upkeep.merge_orders(lake.database(database.name), spec)
+
+    assert tuples(merged.select("order_id", "order_month")) == [("moved", "2024-03")]
+
+
 @pytest.mark.parametrize("stop_at", [upkeep.DELIVERED_ORDERS, shop.CUSTOMERS])
 def test_a_refresh_can_be_repeated_after_a_stop(spark, database, deliver, monkeypatch, stop_at):
     database.publish(shop.CUSTOMERS, customers(spark, ("1", "Old"), ("2", "Steady")))
