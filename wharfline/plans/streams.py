@@ -75,12 +75,13 @@ def search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrived_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the order files as they land: those up to mid-February, and after a restart the rest."""
+    """Load the order files as they land: all but the newest, and that one after a restart."""
     database = inputs.new_database(spark, "sales_arrivals")
     spec = inputs.spec(spark, data_dir, shop.ORDERS)
-    early = F.col("file_name") < "orders_2025-02-15"
+    lines = spec.source.lines(spark)
+    early = F.col("file_name") < lines.agg(F.max("file_name")).first()[0]
     for arrived in (early, ~early):
-        spec.raw_zone.land(spec.source.lines(spark).where(arrived))
+        spec.raw_zone.land(lines.where(arrived))
         file_ingest.ingest_files(spec.raw_zone.stream(spark), database, spec).drain()
     return database.table(spec.name).drop(file_ingest.LOAD)
 
