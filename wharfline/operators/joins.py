@@ -18,9 +18,19 @@ def splittable(grouped: DataFrame, key: str) -> DataFrame:
     return grouped.withColumn(key, once(F.col(key)))
 
 
-def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows among which a key may be hot to facts that were computed per key."""
-    return rows.join(splittable(facts, keys[0]), list(keys), how)
+def lookup(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    strategy: str | None = None,
+) -> DataFrame:
+    """Join rows among which a key may be hot to facts that were computed per key.
+
+    ``strategy`` is a join hint for the facts. With ``shuffle_hash`` the rows need no sorting.
+    """
+    facts = splittable(facts, keys[0])
+    return rows.join(facts.hint(strategy) if strategy else facts, list(keys), how)
 
 
 def join_null_safe(
