@@ -110,6 +110,11 @@ def struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def null_like(source: pa.Array, results: pa.Array) -> pa.Array:
+    """The results, but null in the rows in which their source is."""
+    return pc.if_else(source.is_valid(), results, None) if source.null_count else results
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of a column of text. A null text is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

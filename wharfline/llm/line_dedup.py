@@ -65,10 +65,17 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_size: int = 8)
     into one. A null id ranks as 0, and different texts with one id rank by their digests. Lines
     of any length are compared whole, and an empty table gives an empty result.
     """
-    with Workspace(docs.sparkSession) as workspace:
-        kept = _first_lines(docs, _Similarity(threshold, shingle_size), workspace)
-        kept = store(kept.groupBy(*KEY).agg(F.collect_list("line_number").alias("kept")))
-    return _rewrite(with_findings(docs, kept, merge_repeats=True))
+    rewritten = _rewritten(docs, _Similarity(threshold, shingle_size))
+    return unpack(rewritten, {name: F.col(name) for name in ("text", "n_lines", "n_removed")})
+
+
+def drop_repeated_lines(
+    docs: DataFrame, threshold: float = 0.8, shingle_size: int = 8
+) -> DataFrame:
+    """Like ``dedup_lines``, but add no columns, and drop the documents that lose every line."""
+    rewritten = _rewritten(docs, _Similarity(threshold, shingle_size))
+    emptied = F.isnull("kept") & F.coalesce(F.col("row.text").rlike(_NOT_BLANK), F.lit(False))
+    return unpack(rewritten.where(~emptied), {"text": F.col("text")})
 
 
 def _first_lines(docs: DataFrame, similarity: _Similarity, workspace: Workspace) -> DataFrame:
@@ -187,17 +194,19 @@ def _profiles(texts: DataFrame, similarity: _Similarity) -> DataFrame:
     )
 
 
-def _rewrite(found: DataFrame) -> DataFrame:
-    lines = F.col("lines")
+def _rewritten(docs: DataFrame, similarity: _Similarity) -> DataFrame:
+    """Each ``row``, the numbers of its ``kept`` lines, its new ``text`` and the two counts."""
+    with Workspace(docs.sparkSession) as workspace:
+        kept = _first_lines(docs, similarity, workspace)
+        kept = store(kept.groupBy(*KEY).agg(F.collect_list("line_number").alias("kept")))
+    lines, numbers = F.col("lines"), F.coalesce("kept", F.array())
     blank = F.transform(lines, lambda line, at: F.when(~line.rlike(_NOT_BLANK), at))
-    staying = F.transform(F.sort_array(F.concat("kept", "blank")), lambda at: lines[at])
-    n_lines = F.coalesce(F.array_size(lines) - F.array_size("blank"), F.lit(0)).cast("long")
-    results = {
-        "text": F.array_join(staying, "\n"),
-        "n_lines": n_lines,
-        "n_removed": n_lines - F.array_size("kept"),
-    }
-    split = found.select(
-        "row", F.coalesce("kept", F.array()).alias("kept"), F.split("row.text", "\n").alias("lines")
+    staying = F.transform(F.sort_array(F.concat(numbers, "blank")), lambda at: lines[at])
+    return (
+        with_findings(docs, kept, merge_repeats=True)
+        .withColumn("lines", F.split("row.text", "\n"))
+        .withColumn("blank", F.array_compact(blank))
+        .withColumn("text", F.array_join(staying, "\n"))
+        .withColumn("n_lines", F.expr("long(zeroifnull(array_size(lines) - array_size(blank)))"))
+        .withColumn("n_removed", F.col("n_lines") - F.array_size(numbers))
     )
-    return unpack(split.withColumn("blank", F.array_compact(blank)), results)

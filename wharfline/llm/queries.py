@@ -1,9 +1,41 @@
 """Every operator with its production parameters, as ``query(spark, data_dir) -> DataFrame``."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from wharfline.llm import line_dedup, near_dedup
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wharfline.llm import (
+    chat,
+    decontamination,
+    line_dedup,
+    near_dedup,
+    scoring,
+    sentence_pieces,
+    substring_dedup,
+    top_k,
+)
+from wharfline.llm.html_extraction import Extractor
+from wharfline.llm.piece_table import PieceTable
+from wharfline.llm.ppm import PpmModel
 from wharfline.llm.tables import load
+from wharfline.llm.toxicity import ToxicityModel
+
+TOXIC_FROM = 0.7
+PIECE_MODEL = "piece_bpe_32k.model"
+CHAT_VOCABULARY = "byte_bpe_50k.tiktoken"
+
+
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """Where a vocabulary file is. The folder defaults to the variable ``TOKENIZER_DIR``."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest quantised inner product."""
+    vector = top_k.quantised(F.col("embedding"), scale=256).alias("vector")
+    items = load(spark, data_dir, "embeddings").select("vec_id", vector)
+    return top_k.search(items.where("vec_id % 50 = 0"), items, k=5, exclude_own=True)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,4 +46,79 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that occur earlier in the corpus, exactly or nearly."""
-    return line_dedup.dedup_lines(load(spark, data_dir, "documents").select("doc_id", "text"))
+    return line_dedup.dedup_lines(_texts(spark, data_dir))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, and its number of characters."""
+    pages = load(spark, data_dir, "pages")
+    text = Extractor.train_without_labels(pages).main_text(F.col("html"))
+    extracted = pages.select("page_id", "url", text.alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to repeats of 35 words or more, and a digest of the words left."""
+    cut = substring_dedup.remove_repeats(_texts(spark, data_dir), window=35)
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s\s+|[\t-\r]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and toxic passages, learned without the labels of a third."""
+    docs, held_out = _texts(spark, data_dir), _is_held_out(folds=3)
+    model = ToxicityModel.train(docs, load(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out, "score", predicted, "passages")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability by PPM and by word counts, both learned without a fifth."""
+    docs, held_out = _texts(spark, data_dir), _is_held_out(folds=5)
+    words = scoring.UnigramModel.train(docs.where(~held_out))
+    ppm = PpmModel.train(docs.where(~held_out), lower_case=True)
+    return scoring.score(docs, {"words": words, "ppm": ppm}).select(
+        "doc_id",
+        held_out,
+        F.col("words.events").alias("n_tokens"),
+        F.col("words.known").alias("n_known"),
+        F.lit(words.tokens).cast("long").alias("train_tokens"),
+        F.col("words.log10").alias("base_score"),
+        F.col("ppm.log10").alias("score"),
+        F.expr("-ppm.log10 / log10(2) / ppm.events AS bits_per_byte"),
+    )
+
+
+def encoded_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    table = PieceTable.read(tokenizer_path(PIECE_MODEL, tokenizer_dir))
+    encoded = sentence_pieces.encode(_texts(spark, data_dir), table)
+    decoded = sentence_pieces.decode(F.col("token_ids"), table)
+    round_trip = F.equal_null(decoded, "text").alias("round_trip")
+    return encoded.select("doc_id", "n_tokens", "token_ids", round_trip)
+
+
+def chat_examples(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each conversation from the view of each participant, as text and tokens with their masks."""
+    views = chat.rotate(load(spark, data_dir, "conversations"))
+    vocabulary = tokenizer_path(CHAT_VOCABULARY, tokenizer_dir)
+    return chat.with_token_masks(views, vocabulary).drop("messages")
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, and which ones."""
+    benchmark = load(spark, data_dir, "benchmark")
+    return decontamination.mark_contaminated(_texts(spark, data_dir), benchmark).drop("text")
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "documents").select("doc_id", "text")
+
+
+def _is_held_out(folds: int) -> Column:
+    fold = F.crc32(F.col("doc_id").cast("string")) % folds
+    return F.equal_null(fold, F.lit(1)).alias("held_out")
