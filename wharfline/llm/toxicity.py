@@ -27,12 +27,12 @@ from wharfline.llm.frequent import is_frequent
 from wharfline.llm.words import Words
 from wharfline.llm.workspace import Workspace
 
-# The Dirichlet prior of a word, worth this many documents, is the estimate for its stem, and that
-# of a stem is the corpus's. So rare forms of an insult count, and one-off words do not.
-_PRIOR_WEIGHT = 10.0
+# The Dirichlet prior of a stem is the estimate for the corpus, and that of a word is its stem's.
+# They are worth this many documents. So rare forms of an insult count, and one-off words do not.
+_PRIOR_WEIGHTS = (3.0, 10.0)
 _STEM_BYTES = 4
 # Taken from every word's log-odds, so that ordinary text runs downhill.
-_DRIFT = 1.0
+_DRIFT = 1.5
 # A passage is significant if a clean text of that length has one as strong less often than this.
 _SIGNIFICANCE = 0.05
 
@@ -177,11 +177,11 @@ class _Lexicon:
 
     def _log_odds(self, words: Words, own_labels: np.ndarray) -> np.ndarray:
         share = self._share
-        for terms in _terms(words):
+        for terms, prior_weight in zip(_terms(words), _PRIOR_WEIGHTS):
             found = self._terms.get_indexer(terms)
             counts = np.maximum(self._counts[found] - (own_labels >= 0), 0)
             toxic = np.maximum(self._toxic[found] - (own_labels == 1), 0)
-            share = (toxic + _PRIOR_WEIGHT * share) / (counts + _PRIOR_WEIGHT)
+            share = (toxic + prior_weight * share) / (counts + prior_weight)
         return np.log(share / (1 - share)) - math.log(self._share / (1 - self._share))
 
 
