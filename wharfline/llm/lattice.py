@@ -8,7 +8,6 @@ result is the only path on which no merge could have joined two neighbours acros
 (Berglund and van der Merwe, 2023). The fold allows only such steps, so it reproduces BPE exactly.
 """
 
-import codecs
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -26,41 +25,39 @@ _FALLBACK_SCORE = -1e6
 def segment(words: DataFrame, table: PieceTable, workspace: Workspace) -> DataFrame:
     """The piece ``ids`` for each row of ``word_id``, which is unique, and a non-empty ``word``."""
     pieces, reach = workspace.keep(table.frame(words.sparkSession)), table.longest()
+    viterbi = _only_possible_choices if table.by_merges else _likeliest_choices
     # A word makes dozens of edges, so the words are spread wider than their size would suggest.
     spread = words.repartition(shuffle_partitions(words.sparkSession), "word_id")
     return (
-        _edges(spread, pieces, reach, table.byte_ids())
+        _edges(spread.sortWithinPartitions("word_id"), pieces, reach)
         .groupBy("word_id")
         .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
         .withColumn("firsts", _first_edges(F.col("edges")))
         .select("word_id", _by_end(F.col("edges"), F.col("firsts")).alias("lattice"))
-        .select("word_id", F.reverse(_best_steps(F.col("lattice"), reach)).alias("backwards"))
-        .select("word_id", _trace(F.col("backwards")).alias("ids"))
+        .withColumn("choices", viterbi(F.col("lattice"), reach))
+        .withColumn("last_edges", F.zip_with("lattice", "choices", lambda edges, at: edges[at]))
+        .withColumn("backwards", F.reverse("last_edges"))
+        .withColumn("countdown", _countdown(F.col("backwards")))
+        .select("word_id", _path(F.col("backwards"), F.col("countdown")).alias("path"))
+        .select("word_id", _with_bytes(F.col("path"), table.byte_ids()).alias("ids"))
     )
 
 
-def _edges(words: DataFrame, pieces: DataFrame, reach: int, byte_ids: list[int]) -> DataFrame:
-    """Each substring that is a piece, and each other single character, spelled by its bytes."""
+def _edges(words: DataFrame, pieces: DataFrame, reach: int) -> DataFrame:
+    """Each substring that is a piece, and each other character, as the complement of its code."""
     # Four bytes for each character let a substring be cut out without scanning up to it.
     substrings = (
         words.select("word_id", F.encode("word", "UTF-32").alias("characters"))
         .withColumn("end", F.expr("explode(sequence(1, int(length(characters) / 4)))"))
         .withColumn("length", F.expr(f"explode(sequence(1, least(`end`, {reach:d})))"))
         .withColumn("piece", F.expr("substring(characters, 4 * (`end` - length) + 1, 4 * length)"))
-        .drop("characters")
-    )
-    utf8 = F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), "piece"), "UTF-32").cast("binary")
-    as_bytes = F.transform(
-        F.regexp_extract_all(F.hex(utf8), F.lit("(..)")),
-        lambda digits: F.get(F.lit(byte_ids), F.conv(digits, 16, 10).cast("int")),
     )
     edge = F.struct(
         "end",
         "length",
-        "rank",
+        F.expr("coalesce(id, ~int(conv(hex(piece), 16, 10))) AS id"),
         F.coalesce("score", F.lit(_FALLBACK_SCORE)).alias("score"),
-        F.when(F.isnull("id"), as_bytes).otherwise(F.array("id")).alias("ids"),
-        *(F.coalesce(name, F.array()).alias(name) for name in ("prefixes", "suffixes")),
+        *("rank", "tail", "prefix_until", "suffix_until"),
     )
     # The model's vocabulary bounds this broadcast.
     known = F.broadcast(pieces.withColumn("piece", F.encode("piece", "UTF-32")))
@@ -70,72 +67,94 @@ def _edges(words: DataFrame, pieces: DataFrame, reach: int, byte_ids: list[int])
 
 def _first_edges(edges: Column) -> Column:
     """Where each position's edges begin, which is at its single character, and where all end."""
-    places = F.transform(edges, lambda edge, place: F.when(edge["length"] == 1, place))
-    return F.array_append(F.array_compact(places), F.size(edges))
+    count = F.size(edges)
+    places = F.sequence(F.lit(0), count)
+    return F.filter(places, lambda place: (place == count) | (edges[place]["length"] == 1))
 
 
 def _by_end(edges: Column, firsts: Column) -> Column:
-    """For each character of the word, the edges that end with it."""
+    """For each character of the word, the edges that end with it, the shortest first."""
     return F.transform(
-        F.sequence(F.lit(1), F.size(firsts) - 1),
-        lambda end: F.slice(edges, firsts[end - 1] + 1, firsts[end] - firsts[end - 1]),
+        F.slice(firsts, 2, F.size(firsts)),
+        lambda after, place: F.slice(edges, firsts[place] + 1, after - firsts[place]),
     )
 
 
-def _best_steps(lattice: Column, reach: int) -> Column:
-    """The Viterbi recursion: for each character, the last edge of the best path that ends there."""
+def _likeliest_choices(lattice: Column, reach: int) -> Column:
+    """For each character, which of its edges ends the best path. In a tie the longer one does."""
+
+    def step(total: Column, choice: Column) -> Column:
+        return F.struct(total.alias("total"), choice.alias("choice"))
+
+    def choose(steps: Column, edges: Column) -> Column:
+        def extend(edge: Column, choice: Column) -> Column:
+            return step(F.element_at(steps, -edge["length"])["total"] + edge["score"], choice)
 
-    def best(steps: Column, edges: Column) -> Column:
-        def before(edge: Column) -> Column:
-            return F.element_at(steps, -edge["length"])
+        return F.array_max(F.transform(edges, extend))
 
-        def extend(edge: Column) -> Column:
-            return _step(before(edge)["total"] + edge["score"], edge, edge["suffixes"])
+    return _scan(lattice, step(F.lit(0.0), F.lit(0)), reach, choose)["choice"]
 
-        allowed = F.filter(edges, lambda edge: ~_would_merge(before(edge), edge, lattice))
-        return F.array_max(F.transform(allowed, extend))
 
-    any_edge = lattice[0][0]
-    start = _step(F.lit(0.0), any_edge, F.slice(any_edge["suffixes"], 1, 0))
-    return _scan(lattice, start, reach, best)
+def _only_possible_choices(lattice: Column, reach: int) -> Column:
+    """For each character, which of its edges can follow the path before it. Exactly one can.
+
+    The longest is the likeliest and is tried first. The single character needs no test.
+    """
+
+    def choose(choices: Column, edges: Column) -> Column:
+        def try_edge(chosen: Column, choice: Column) -> Column:
+            edge = edges[choice]
+            border = edge["end"] - edge["length"]
+            previous = lattice[border - 1][F.element_at(choices, -edge["length"])]
+            fits = (border == 0) | ~_would_merge(previous, edge, lattice)
+            return F.when((choice > chosen) & fits, choice).otherwise(chosen)
 
+        return F.aggregate(F.sequence(F.size(edges) - 1, F.lit(0)), F.lit(0), try_edge)
 
-def _step(total: Column, edge: Column, suffixes: Column) -> Column:
-    """Steps compare by their total, and in a tie the longer edge wins."""
-    fields = {"total": total, "length": edge["length"], "ids": edge["ids"], "suffixes": suffixes}
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+    return _scan(lattice, F.lit(0), reach, choose)
 
 
 def _would_merge(previous: Column, edge: Column, lattice: Column) -> Column:
-    """Whether BPE would join the parts on both sides of this border while both stand there."""
-    border = edge["end"] - edge["length"]
+    """Whether BPE would join an end of each of two neighbours before both ends are used up."""
 
-    def joined(left: Column, right: Column) -> Column:
+    def joins_prefix(until: Column, last: Column) -> Column:
         def in_time(across: Column) -> Column:
-            fits = across["length"] == left["length"] + right["length"]
-            return fits & (across["rank"] < left["dies"]) & (across["rank"] <= right["dies"])
+            suffix_until = F.get(previous["suffix_until"], across["length"] - across["tail"] - 1)
+            rank = across["rank"]
+            return (across["tail"] == last + 1) & (rank <= until) & (rank < suffix_until)
+
+        return (until >= 0) & F.exists(lattice[edge["end"] - edge["length"] + last], in_time)
+
+    return F.size(F.filter(edge["prefix_until"], joins_prefix)) > 0
+
+
+def _countdown(backwards: Column) -> Column:
+    """Going back from the word's end: how many characters of the current piece are still ahead."""
+
+    def visit(visited: Column, edge: Column) -> Column:
+        ahead = F.element_at(visited, -1)
+        return F.when(ahead > 0, ahead).otherwise(edge["length"]) - 1
+
+    return _scan(backwards, F.lit(0), 1, visit)
 
-        meet = (left["born"] <= right["dies"]) & (right["born"] < left["dies"])
-        return meet & F.exists(lattice[border + right["length"] - 1], in_time)
 
-    lefts, rights = previous["suffixes"], edge["prefixes"]
-    return F.exists(lefts, lambda left: F.exists(rights, lambda right: joined(left, right)))
+def _path(backwards: Column, countdown: Column) -> Column:
+    on_path = F.filter(backwards, lambda _, place: (place == 0) | (countdown[place - 1] == 0))
+    return F.reverse(on_path["id"])
 
 
-def _trace(backwards: Column) -> Column:
-    """Follow the best steps from the word's end to its start, and list their ids in order."""
+def _with_bytes(path: Column, byte_ids: list[int]) -> Column:
+    """Replace each character that has no piece by the pieces of its UTF-8 bytes."""
 
-    def visit(visited: Column, step: Column) -> Column:
-        inside = F.element_at(visited, -1)["inside"]
-        return F.when(inside > 0, state(inside - 1, no_ids)).otherwise(
-            state(step["length"] - 1, step["ids"])
-        )
+    def spell(code: Column) -> Column:
+        with_mark = F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0"))
+        digits = F.regexp_extract_all(F.hex(F.decode(F.unhex(with_mark), "UTF-32")), F.lit("(..)"))
+        return F.transform(digits, lambda pair: F.lit(byte_ids)[F.conv(pair, 16, 10).cast("int")])
 
-    def state(inside: Column, ids: Column) -> Column:
-        return F.struct(inside.alias("inside"), ids.alias("ids"))
+    def pieces(number: Column) -> Column:
+        return F.when(number < 0, spell(F.bitwise_not(number))).otherwise(F.array(number))
 
-    no_ids = F.array().cast("array<int>")
-    return F.flatten(F.reverse(_scan(backwards, state(F.lit(0), no_ids), 1, visit)["ids"]))
+    return F.when(F.array_min(path) < 0, F.flatten(F.transform(path, pieces))).otherwise(path)
 
 
 def _scan(
@@ -143,8 +162,8 @@ def _scan(
 ) -> Column:
     """One result per item, each made by ``step`` from the item and the last ``reach`` results.
 
-    Appending copies an array, so the items are folded block by block, lest a long word take
-    quadratic time.
+    Spark copies a fold's state at every step. So results should be small, and the items are folded
+    block by block, lest a long word take quadratic time.
     """
 
     def advance(recent: Column, item: Column) -> Column:

@@ -20,8 +20,10 @@ _UNIGRAM, _BPE = 1, 2
 
 _UNKNOWN_TEXT = " ⁇ "
 _NEVER = 2**31 - 1
-_SPINE = "array<struct<length: int, born: int, dies: int>>"
-_SCHEMA = f"piece string, id int, score double, rank int, prefixes {_SPINE}, suffixes {_SPINE}"
+_SCHEMA = (
+    "piece string, id int, score double, "
+    "rank int, tail int, prefix_until array<int>, suffix_until array<int>"
+)
 
 
 class Piece(NamedTuple):
@@ -72,15 +74,16 @@ class PieceTable:
     def frame(self, spark: SparkSession) -> DataFrame:
         """One row per piece that text can match: ``piece``, ``id``, ``score`` and its merges.
 
-        ``rank`` is the time at which BPE forms the piece. ``prefixes`` and ``suffixes`` list the
-        parts that stand at its two ends on the way there, with the times from and until which.
+        ``rank`` is the time at which BPE forms the piece, by adding its last ``tail`` characters to
+        the others. ``prefix_until`` and ``suffix_until`` give for each length from 1 the time until
+        which that end of the piece is a part of its own on the way there, or -1 if it never is.
         """
         scores = sorted({piece.score for piece in self._normal().values()}, reverse=True)
         times = {score: rank for rank, score in enumerate(scores)}
         ranks = {piece.text: times[piece.score] for piece in self._normal().values()}
         rows = [
             {"piece": piece.text, "id": number, "score": piece.score, "rank": ranks[piece.text]}
-            | (_spines(piece.text, ranks) if self.by_merges else {"prefixes": [], "suffixes": []})
+            | (_merge_history(piece.text, ranks) if self.by_merges else {})
             for number, piece in self._normal().items()
         ]
         schema = StructType.fromDDL(_SCHEMA)
@@ -116,21 +119,18 @@ class PieceTable:
         return {number: piece for number, piece in enumerate(self.pieces) if piece.kind == NORMAL}
 
 
-def _spines(text: str, ranks: dict[str, int]) -> dict[str, list[tuple[int, int, int]]]:
-    """Merge a piece from its characters, and note each part that comes to stand at either end."""
-    parts, now = list(text), -1
-    born = {"prefixes": {1: now}, "suffixes": {1: now}}
+def _merge_history(text: str, ranks: dict[str, int]) -> dict[str, int | list[int]]:
+    """Merge a piece from its characters, and note when the parts at its two ends are used up."""
+    parts, now, tail = list(text), -1, 0
+    prefix_until = [-1] * (len(text) - 1) + [_NEVER]
+    suffix_until = prefix_until.copy()
     while len(parts) > 1:
         time, at = min((ranks.get(a + b, _NEVER), at) for at, (a, b) in enumerate(pairwise(parts)))
         if not now <= time < _NEVER:
             raise ValueError(f"the piece {text!r} does not come from merges in their order")
-        now, parts[at : at + 2] = time, [parts[at] + parts[at + 1]]
-        born["prefixes"].setdefault(len(parts[0]), now)
-        born["suffixes"].setdefault(len(parts[-1]), now)
-    return {
-        end: list(zip(times, times.values(), [*list(times.values())[1:], _NEVER]))
-        for end, times in born.items()
-    }
+        now = prefix_until[len(parts[0]) - 1] = suffix_until[len(parts[-1]) - 1] = time
+        tail, parts[at : at + 2] = len(parts[-1]), [parts[at] + parts[at + 1]]
+    return {"tail": tail, "prefix_until": prefix_until, "suffix_until": suffix_until}
 
 
 def _settings(message: bytes) -> dict[int, int | bytes]:
