@@ -16,6 +16,8 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 # Working arrays are many times larger than their text. At this size they stay in the CPU's cache.
 SLICE_BYTES = 2**20
+# A row counts as this much text at least, since some working arrays grow with the rows.
+_LEAST_ROW_BYTES = 256
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -137,7 +139,8 @@ def eight_byte_view(data: np.ndarray) -> np.ndarray:
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     """Cut a column into runs of whole texts of about ``size`` bytes."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
+    lengths = pc.binary_length(texts).fill_null(0).to_numpy()
+    ends = np.cumsum(np.maximum(lengths, _LEAST_ROW_BYTES), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // size)) + 1
     return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)])]
 
