@@ -22,6 +22,7 @@ from wharfline.llm.dom_features import CLUTTER, node_features
 from wharfline.llm.layouts import labelled_page
 
 _LABELLED_SCHEMA = "html string, text string"
+_INVENTED_PAGES = 1200
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,8 @@ class Extractor:
     def train_without_labels(cls, pages: DataFrame, max_pages: int = 200) -> Self:
         """Learn from invented layouts, and from the tidy ones of ``max_pages`` drawn by hash."""
         sample = pages.select("html").orderBy(F.xxhash64("html")).limit(max_pages)
-        return cls.train(invented_pages(pages.sparkSession, 0, 800).union(self_labelled(sample)))
+        invented = invented_pages(pages.sparkSession, first_seed=0, count=_INVENTED_PAGES)
+        return cls.train(invented.union(self_labelled(sample)))
 
     def main_text(self, html: Column) -> Column:
         """The article of a page, one block to a line, with references decoded and spaces merged.

@@ -2,7 +2,8 @@
 
 A crawl has no labels, and the pages that label themselves by their markup are the tidiest ones.
 These pages add the others: parts marked only by class names, or by nothing at all, adverts and
-comments inside the article, and wrappers whose names mislead. The words are random letters.
+comments inside the article, wrappers whose names mislead, and pages with nothing but an article or
+without one. The words are random letters.
 """
 
 import random
@@ -32,6 +33,11 @@ class _Page:
         self._main_text: list[str] = []
 
     def build(self) -> tuple[str, str]:
+        if self._markup != "none" and self._chance(0.1):
+            return self._document(self._some(*_PARTS, chance=0.25)), ""
+        if self._chance(0.15):
+            bare = self._article() if self._chance(0.5) else self._block("p", 5)
+            return self._document(bare), "\n".join(self._main_text)
         centre = self._some("menu", "advert") + self._article() + self._some("comments", "form")
         if self._chance(0.5):
             centre = self._marked("main", "main main-content page", centre)
@@ -41,7 +47,10 @@ class _Page:
             centre = _element(opening, centre)
         top = self._some("notice", "masthead", "menu", "advert", chance=0.6)
         bottom = self._some("footer", chance=0.8) + self._some("notice")
-        return _element("html", _element("body", top + centre + bottom)), "\n".join(self._main_text)
+        return self._document(top + centre + bottom), "\n".join(self._main_text)
+
+    def _document(self, body: str) -> str:
+        return _element("html", _element("body", body)) if self._chance(0.7) else body
 
     def _article(self) -> str:
         title = ""
@@ -90,7 +99,8 @@ class _Page:
         if name == "form":
             return _element("form", self._blurb() + "<input>")
         if name == "comments":
-            comments = self._heading() + "".join(self._comment() for _ in self._few())
+            thread = range(self._random.choice([1, 2, 3, 4, 12]))
+            comments = self._heading() + "".join(self._comment() for _ in thread)
             return self._marked(*_PARTS[name], comments, always_named=True)
         logo = _element(self._random.choice(["h1", "div", "div", "p"]), self._words(2))
         links, blurb = self._links(), self._blurb()
@@ -112,7 +122,11 @@ class _Page:
 
     def _comment(self) -> str:
         author = _element("div", _element(self._random.choice("ab"), self._words(2)))
-        return self._marked("article", "comment item", author + _element("p", self._words(35)))
+        count, words = self._random.choice([1, 1, 1, 2, 6]), self._random.choice([10, 30, 90])
+        remarks = "".join(_element("p", self._words(words)) for _ in range(count))
+        if self._markup != "none" and self._chance(0.4):
+            return remarks if self._chance(0.5) else self._marked("article", "item", remarks)
+        return self._marked("article", "comment item", author + remarks)
 
     def _byline(self) -> str:
         return _element('p class="byline"', self._words(4)) if self._chance(0.5) else ""
@@ -121,7 +135,7 @@ class _Page:
         return _element("h3", self._words(2)) if self._chance(0.6) else ""
 
     def _blurb(self) -> str:
-        text = self._words(self._random.choice([6, 12, 40]))
+        text = self._words(self._random.choice([6, 12, 12, 40, 120]))
         return _element("p", text) if self._chance(0.5) else text
 
     def _links(self) -> str:
