@@ -38,8 +38,10 @@ def with_findings(docs: DataFrame, findings: DataFrame, merge_repeats: bool = Fa
 
 def unpack(found: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """The columns within ``row`` and the results, which replace columns of the same name."""
+    # The results get a projection of their own, in which none of the caller's names is in scope.
+    computed = found.select("row", *(result.alias(name) for name, result in results.items()))
     columns = {
-        name.lower(): F.col("row")[name].alias(name) for name in found.schema["row"].dataType.names
+        name.lower(): computed["row"][name].alias(name)
+        for name in found.schema["row"].dataType.names
     }
-    columns.update({name: result.alias(name) for name, result in results.items()})
-    return found.select(*columns.values())
+    return computed.select(*(columns | {name: computed[name] for name in results}).values())
