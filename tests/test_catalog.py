@@ -1,12 +1,14 @@
 """Publishing, rewriting and finding the tables of a database."""
 
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import bag, failing, frame, tuples
 from wharfline.sources import catalog
+from wharfline.warehouse import daily_sales
 
 
 def by_month(spark, *rows):
@@ -52,14 +54,15 @@ def test_a_republished_table_can_be_made_from_itself_and_old_readers_go_on(spark
     assert sorted(tuples(first)) == [(0,), (1,)]
 
 
-def test_a_rewrite_that_stops_leaves_the_table_as_it_was(spark, database):
+@pytest.mark.parametrize("rewrite", [catalog.Database.publish, catalog.Database.republish])
+def test_a_rewrite_that_stops_leaves_the_table_as_it_was(spark, database, rewrite):
     database.publish("t", spark.range(2))
 
     with pytest.raises(PySparkException, match="stopped on purpose"):
-        database.republish("t", failing(spark.range(5)))
+        rewrite(database, "t", failing(spark.range(5)))
 
     assert database.table("t").count() == 2
-    assert database.republish("t", spark.range(5)).count() == 5
+    assert rewrite(database, "t", spark.range(5)).count() == 5
 
 
 def test_replacing_partitions_leaves_the_others_files_alone(spark, database):
@@ -124,3 +127,31 @@ def test_the_inventory_lists_only_the_databases_own_tables(spark, database):
         ("empty", "total", 2, "decimal(18,2)", "parquet", 0),
         ("filled", "id", 1, "bigint", "parquet", 3),
     ]
+
+
+def test_the_daily_summary_can_be_created_again(spark, database):
+    orders = frame(spark, "warehouse_orders", [("o", "c", "lamp", 2.0, "2023-05-01")])
+
+    for _ in range(2):
+        daily_sales.create(database, orders, before=date(2024, 1, 1))
+
+    assert tuples(database.table(daily_sales.TABLE)) == [(date(2023, 5, 1), "lamp", 1, 2.0)]
+
+
+def test_rows_with_one_label_are_appended_once(spark, database):
+    database.publish("t", spark.range(1))
+
+    for label in ("first", "second", "first"):
+        table = database.append_once("t", spark.range(2), label)
+
+    assert table.count() == 5
+
+
+def test_a_lake_finds_its_databases_by_itself(spark, lake, database):
+    database.publish("t", spark.range(2))
+    empty = lake.database(f"{database.name}_empty")
+    for stored in (database, empty):
+        stored.detach()
+    assert not spark.catalog.databaseExists(database.name)
+
+    assert tuples(lake.contents()) == [(database.name, "t", 2), (empty.name, None, None)]

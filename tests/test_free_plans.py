@@ -1,6 +1,7 @@
 """Orders of rows, estimates, models and JSON texts, which a comparison with SQL cannot check."""
 
 import json
+import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -9,9 +10,9 @@ import numpy as np
 import pytest
 
 from tests.support import INVALID, assert_same_rows, bag, duckdb_rows, strict_json, tuples
-from wharfline.plans import customers, documents, messages, orders, sales
+from wharfline.plans import customers, documents, loading, messages, orders, sales
 from wharfline.plans.customers_sql import BUYING_HABITS
-from wharfline.plans.inputs_sql import DOCUMENTS, JOINED, PURCHASES
+from wharfline.plans.inputs_sql import DOCUMENTS, JOINED, PURCHASES, day, string
 
 
 def grouped(data_dir, query):
@@ -156,21 +157,87 @@ def test_the_field_mapping_equals_a_walk_through_every_document(spark, data_dir)
 
 
 def test_the_composed_search_finds_what_reading_every_review_finds(spark, data_dir):
-    query = f"""SELECT doc_id, source FROM {DOCUMENTS}
-                WHERE index_name = 'reviews' AND list_has_any(terms, ['late', 'refund'])"""
-    stars = {}
-    for doc_id, source in tuples(duckdb_rows(data_dir, query)):
+    query = f"""SELECT doc_id, source, terms, strftime({day(string("doc", "published"))}, '%Y-%m')
+                FROM {DOCUMENTS} WHERE index_name = 'reviews'"""
+    reviews = tuples(duckdb_rows(data_dir, query))
+    texts = [terms for _, _, terms, _ in reviews if terms]
+
+    def bm25(term, terms):
+        spread, frequency = sum(term in text for text in texts), terms.count(term)
+        rarity = math.log(1 + (len(texts) - spread + 0.5) / (spread + 0.5))
+        length = len(terms) / np.mean([len(text) for text in texts])
+        return rarity * 2.2 * frequency / (frequency + 1.2 * (0.25 + 0.75 * length))
+
+    scores, ratings = {}, defaultdict(list)
+    for doc_id, source, terms, month in reviews:
         rating, tags = map(json.loads(source).get, ("rating", "tags"))
-        is_draft = "draft" in (tags if isinstance(tags, list) else [tags])
-        if type(rating) in (int, float) and 1 <= rating <= 3 and not is_draft:
-            stars[doc_id] = str(int(rating))
+        tags = {tag for tag in (tags if isinstance(tags, list) else [tags]) if isinstance(tag, str)}
+        is_poor = type(rating) in (int, float) and 1 <= rating <= 3
+        if is_poor and "draft" not in tags and {"late", "refund"} & set(terms):
+            scores[doc_id] = bm25("late", terms) + bm25("refund", terms)
+            buckets = [("stars", str(int(rating))), ("month", month), *(("tag", t) for t in tags)]
+            for facet, value in buckets:
+                ratings[facet, value].append(rating)
 
     rows = documents.composed_search(spark, data_dir).collect()
 
-    hits = {row.doc_id for row in rows if row.section == "hit"}
-    assert hits <= set(stars) and len(hits) == min(10, len(stars)) > 0
-    buckets = {row.facet_value: row.hits for row in rows if row.facet == "stars"}
-    assert buckets == Counter(stars.values())
+    best = sorted(scores, key=lambda doc_id: (-round(scores[doc_id], 6), doc_id))[:10]
+    hits = sorted((row.place, row.doc_id, row.score) for row in rows if row.section == "hit")
+    assert hits == [(place, key, pytest.approx(scores[key])) for place, key in enumerate(best, 1)]
+    assert len(hits) > 1
+    found = {(row.facet, row.facet_value): (row.hits, row.sum_rating) for row in rows if row.facet}
+    assert found == {
+        bucket: (len(values), pytest.approx(sum(values)))
+        for bucket, values in ratings.items()
+        if bucket[1] is not None
+    }
+
+
+def typed(value):
+    """A value in the column of its kind: text, number, flag."""
+    kinds = ((str,), (int, float), (bool,))
+    return tuple(value if type(value) in types else None for types in kinds)
+
+
+def test_linked_tables_hold_every_value_of_every_document(spark, data_dir):
+    def cells(value, table="", positions=(), column=""):
+        if isinstance(value, dict):
+            for name, member in value.items():
+                step = name.replace("~", "~0").replace("/", "~1")
+                yield from cells(member, table, positions, f"{column}/{step}")
+        elif isinstance(value, list):
+            for place, element in enumerate(value):
+                yield from cells(element, f"{table}{column}/*", (*positions, str(place)))
+        elif value is not None:
+            yield table, ".".join(positions), column, *typed(value)
+
+    stored = tuples(duckdb_rows(data_dir, f"SELECT index_name, doc_id, source FROM {DOCUMENTS}"))
+
+    assert bag(documents.linked_cells(spark, data_dir)) == Counter(
+        (*key, *cell) for *key, source in stored for cell in cells(json.loads(source))
+    )
+
+
+def test_an_unmapped_load_keeps_every_value_in_its_own_kind(spark, data_dir):
+    names = {str: "string", bool: "boolean", list: "array", dict: "object", float: "number"}
+    expected, kinds = {}, defaultdict(set)
+    for table in ("customers", "orders"):
+        delivered = f"FROM raw_{table} WHERE file_name ~ '^(archive/)?[^/]*[.]json$'"
+        for file_name, line_no, line in tuples(duckdb_rows(data_dir, delivered)):
+            is_record = isinstance(strict_json(line), dict)
+            for field, value in json.loads(line, parse_int=float).items() if is_record else ():
+                if value is not None:
+                    expected[table, file_name, line_no, field] = value
+                    kinds[table, field].add(names[type(value)])
+
+    rows = tuples(loading.unmapped_cells(spark, data_dir))
+
+    assert Counter(row[:4] for row in rows) == Counter(expected.keys())
+    for table, file_name, line_no, field, kind, *scalars, nested in rows:
+        value, seen = expected[table, file_name, line_no, field], kinds[table, field]
+        assert {kind} == (seen if len(seen) == 1 else {"mixed"})
+        assert tuple(scalars) == typed(value)
+        assert (nested and json.loads(nested)) == (value if type(value) in (list, dict) else None)
 
 
 def test_every_body_comes_back_as_its_value_or_as_its_raw_text(spark, data_dir):

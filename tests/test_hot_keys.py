@@ -1,14 +1,18 @@
 """Where a join cannot be a broadcast, Spark must split the key that has a third of the rows."""
 
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import final_plan
-from wharfline.operators import keys
+from wharfline.operators import cooccurrence, keys
 from wharfline.operators.joins import lookup
 from wharfline.reports import customers, events, orders, sales
+from wharfline.search import matching, ranking
+from wharfline.search.corpus import Corpus
+from wharfline.search.term_index import TermIndex
 from wharfline.session import changed_settings
 from wharfline.warehouse import quality
 
@@ -84,3 +88,54 @@ def test_the_steps_of_a_funnel_are_split(spark):
 
     (join,) = joins_on_customer(reached)
     assert "skew=true" in join
+
+
+@pytest.mark.parametrize("job", ["saved searches", "term index", "alerts"])
+def test_joins_on_a_term_of_every_document_are_split(spark, database, job):
+    content = "to_json(named_struct('content', concat('common w', id))) AS source"
+    writes = spark.range(24_000, numPartitions=6).selectExpr(
+        "id AS seq", "'news' AS index_name", "md5(string(id)) AS doc_id", content
+    )
+    corpus = Corpus.from_writes(writes)
+    searches = spark.range(1).selectExpr(
+        "id AS search_id", "max('news') OVER () AS index_name", "'common' query_text", "3 max_hits"
+    )
+    if job == "term index":
+        TermIndex(database).build(corpus)
+        rows = TermIndex(database).entries()
+    else:
+        find = ranking.rank_saved if job == "saved searches" else matching.satisfied_searches
+        rows = find(corpus, searches)
+
+    joins = [line for line in final_plan(rows).splitlines() if "SortMergeJoin" in line]
+
+    on_terms = [join for join in joins if "term#" in join]
+    assert on_terms and all("skew=true" in join for join in on_terms)
+
+
+@pytest.mark.parametrize("unmatched", [0, 2000])
+def test_a_preview_needs_no_join_of_the_whole_tables(tables, unmatched):
+    order_rows, customer_rows = tables
+    buyer = F.expr(f"if(amount < {unmatched}, 'unknown', customer_id)")
+
+    rows = sales.preview(order_rows.withColumn("customer_id", buyer), customer_rows)
+
+    assert rows.count() == 5 and "Join" not in final_plan(rows)
+
+
+def test_a_preview_finds_pairs_that_only_the_last_orders_have(tables, monkeypatch):
+    order_rows, customer_rows = tables
+    monkeypatch.setattr(sales, "_PROBE_SIZES", (10, 100))
+
+    rows = sales.preview(order_rows, customer_rows.where("try_cast(customer_id AS int) > 23990"))
+
+    assert rows.count() == 5
+
+
+def test_more_baskets_go_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "ROWS_PER_SHARD", 100)
+    contents = spark.range(1100).selectExpr("id DIV 2 AS basket", "id % 2 AS item")
+
+    plan = final_plan(cooccurrence.shared_baskets(contents, at_least=1, tile_size=8))
+
+    assert re.search(r"shufflepartitionidpassthrough\(.*, 11\)", plan)

@@ -8,8 +8,8 @@ from pyspark.errors import AnalysisException
 
 from tests.support import bag, tuples, write_lines
 from wharfline.operators.ordering import in_file_order
-from wharfline.sources.deliveries import SourceFolder
-from wharfline.warehouse import ingest, sales, shop
+from wharfline.sources.deliveries import RawZone, SourceFolder
+from wharfline.warehouse import ingest, sales, shop, unmapped
 
 
 def order(order_id, customer_id, amount, day):
@@ -106,3 +106,51 @@ def test_the_quarantine_gives_each_bad_lines_place(database, specs):
         ("orders", "week1.json", 3, '{"order_id": "cut off', "malformed")
     ]
     assert database.table("readable_lines").count() == 7
+
+
+def test_every_loader_rejects_a_line_behind_a_byte_order_mark(lake, database, tmp_path):
+    write_lines(tmp_path / "_a.json", '\ufeff{"order_id": "a"}', {"order_id": "b"})
+    spec = lake.spec(shop.ORDERS, shop.ORDER_MAPPING, SourceFolder(str(tmp_path)))
+
+    assert ingest.ingest_table(database, spec) == ingest.LoadCounts(loaded=1, rejected=1)
+    assert ingest.append_delivery(database, spec) == ingest.LoadCounts(loaded=1, rejected=1)
+    assert ingest.quarantine(database, {spec.name: spec.source}).count() == 1
+
+
+def test_a_load_reads_each_landed_line_once(spark, database, specs, monkeypatch):
+    read, landed_lines = spark.sparkContext.accumulator(0), RawZone.lines
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def counted_lines(zone, session):
+        return landed_lines(zone, session).mapInArrow(count, "file_name string, line string")
+
+    monkeypatch.setattr(RawZone, "lines", counted_lines)
+
+    assert ingest.ingest_table(database, specs[1]) == ingest.LoadCounts(loaded=4, rejected=1)
+    assert read.value == 6
+
+
+def test_without_a_mapping_the_records_give_the_columns(spark, lake, database, tmp_path):
+    write_lines(tmp_path / "new/a.json", {"sku": "x", "Price": 1, "price": 2, "tags": ["a"]}, "{")
+    write_lines(tmp_path / "old/b.json", {"sku": None, "price": "2,5", "line_no": True, "it's": {}})
+    folders = [SourceFolder(str(tmp_path / name)) for name in ("new", "old")]
+
+    for _ in range(2):
+        table = unmapped.load(database, "stock", folders, lake.rejects_path("stock"))
+
+    assert table.dtypes[2:] == [
+        ("price_2", "double"),
+        ("it_s", "map<string,variant>"),
+        ("line_no_2", "boolean"),
+        ("price", "variant"),
+        ("sku", "string"),
+        ("tags", "array<variant>"),
+    ]
+    assert bag(unmapped.cells(table).select("column_name")) == Counter(
+        zip(["sku", "Price", "price", "tags", "price", "line_no", "it's"])
+    )
+    assert spark.read.parquet(lake.rejects_path("stock")).count() == 1

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import INVALID, final_plan, frame, strict_json, tuples
-from wharfline.functions import json_values
+from wharfline.functions import json_fallback, json_values
 
 VALID = [
     '{"a": {"b": [1, 2.5, null]}}',
@@ -115,3 +115,37 @@ def test_a_text_is_parsed_once_however_many_filters_read_it(spark):
         rows = rows.where(json_values.string("json", name).isNull())
 
     assert final_plan(rows.select("text")).count("parseJson") == 1
+
+
+def test_texts_beyond_the_limits_of_sparks_parser_are_still_valid(spark):
+    name, deep = "n" * 50_001, "[" * 30_000 + "]" * 30_000
+    texts = [f'{{"{name}": "found"}}', deep, "1" + "0" * 1000, deep[1:], f"{deep},", f'"{name}']
+
+    rows = parse(spark, texts).select(json_values.kind("json"), json_values.string("json", name))
+
+    kinds = [("object", "found"), ("array", None), ("number", None)]
+    assert tuples(rows) == kinds + [(None, None)] * 3
+
+
+def test_the_second_reading_gives_what_the_first_would(spark):
+    numbers = f"[0, -0.0, 1.50, -{2**63}, {2**63}, {10**38}, 0.{'0' * 40}1, 1E2, 1e400]"
+    wide = json.dumps({f"{mark}{n}": n for mark in "a\uff21\U0001f4e6" for n in range(20)})
+    texts = [*VALID, *NOT_JSON, numbers, wide, '"\\ud83d"', *damaged_copies(VALID, 300)]
+
+    def read(other):
+        rows = parse(spark, [f'{{"other": {other}, "value": {text}}}' for text in texts])
+        value = json_values.member("json", "value")
+        return tuples(rows.select(F.to_json(value), json_values.number(value, "\uff217")))
+
+    assert read(other="9" * 1001) == read(other="9")
+
+
+def test_a_text_keeps_its_spelling_and_loses_only_repeated_members(spark):
+    exact = f'{{"t": "a\\nb\\ud83d", "n": {"1234567890" * 4}1, "list": [{{"n": 1}}, {{"n": 2}}]}}'
+    repeated = '{"a": 0, "b": [{"c": 1, "\\u0063": 1.50}], "a": "\\ud83d"}'
+    rows = frame(spark, "text string", [(exact,), (repeated,), ("{",)])
+
+    texts = tuples(json_values.with_json_and_text(rows, "text").select("json_text"))
+
+    assert texts == [(exact,), ('{"a":"\\ud83d","b":[{"\\u0063":1.50}]}',), (None,)]
+    assert all(json_fallback.without_repeats(text) is None for text in NOT_JSON)

@@ -86,19 +86,29 @@ def test_every_line_is_blank_a_record_or_a_reject(spark):
     lines = numbered(spark, ['{"id": 1}', "", " \t", "{}", "[{}]", '{"id": 1} x', " "])
 
     assert tuples(json_lines.mapped_records(lines, [], keep=["line_no"])) == [(1,), (4,)]
-    assert tuples(json_lines.rejects(lines).select("line_no", "reason")) == [
-        (5, "not_object"),
-        (6, "malformed"),
-        (7, "malformed"),
-    ]
+    with json_lines.sorted_out(lines, [], keep=["line_no"]) as (records, rejects):
+        assert tuples(records) == [(1,), (4,)]
+        assert tuples(rejects.select("line_no", "reason")) == [
+            (5, "not_object"),
+            (6, "malformed"),
+            (7, "malformed"),
+        ]
 
 
 def test_a_record_without_a_required_column_is_rejected(spark):
     lines = numbered(spark, ['{"id": ""}', '{"id": null}', '{"id": []}', "3"])
 
-    rejected = json_lines.rejects(lines, required=identity_mapping(id="string"))
+    with json_lines.sorted_out(lines, identity_mapping(id="string"), required=["id"]) as (_, bad):
+        assert [row[-1] for row in tuples(bad)] == ["no_id", "no_id", "not_object"]
+
+
+def test_an_oversized_member_does_not_change_how_the_others_are_mapped(spark):
+    extras = ['"x": 1', f'"{"n" * 50_001}": 1', f'"x": {"[" * 1000}{"]" * 1000}']
+    lines = numbered(spark, [f'{{"id": 1.50, {extra}, "amount": -2.25}}' for extra in extras])
+
+    records = json_lines.mapped_records(lines, identity_mapping(id="string", amount="double"))
 
-    assert [row[-1] for row in tuples(rejected)] == ["no_id", "no_id", "not_object"]
+    assert tuples(records) == [("1.50", -2.25)] * 3
 
 
 def test_the_census_counts_kinds_among_all_records(spark):

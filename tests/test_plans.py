@@ -17,6 +17,7 @@ UNSTATED_COLUMNS = {
     "backfilled_index": ["document"],
     "indexed_deliveries": ["doc_id", "body", "indexed_at"],
     "indexed_messages": ["body"],
+    "indexed_customers": ["document"],
 }
 
 # Estimates, models and free results, which are compared with brute force in test_free_plans.
@@ -30,6 +31,8 @@ WITHOUT_SQL = {
     "field_mapping",
     "composed_search",
     "frequent_terms",
+    "unmapped_cells",
+    "linked_cells",
 }
 
 UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]

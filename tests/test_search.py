@@ -4,18 +4,21 @@ import json
 import math
 from collections import Counter
 from datetime import UTC, datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, final_plan, frame, tuples
-from wharfline.search import matching, messages, ranking, spelling
+from wharfline.search import customer_documents, matching, messages, ranking, request, spelling
 from wharfline.search.corpus import Corpus
 from wharfline.search.fields import Field
 from wharfline.search.request import Search
 from wharfline.search.term_index import TermIndex
+from wharfline.session import changed_settings
 
 MIDNIGHT = datetime(2024, 1, 1, tzinfo=UTC)
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 REVIEWS = [
     ("a", {"content": "late late late refund", "rating": 1, "tags": "old"}),
@@ -126,16 +129,37 @@ def test_swapped_letters_are_two_edits(spark, corpus):
     ]
 
 
-def test_saved_searches_with_too_many_terms_for_the_scan_rank_alike(spark, corpus, monkeypatch):
+def test_saved_searches_rank_alike_however_full_their_filter_is(spark, corpus, monkeypatch):
     saved = [(1, "reviews", "late refund", None), (2, "reviews", "fine late", 1)]
     searches = frame(spark, "saved_searches", saved)
     expected = Counter([(1, 1, "b"), (1, 2, "c"), (2, 1, "a")])
 
-    for limit in (ranking.MAX_SCAN_TERMS, 1):
-        monkeypatch.setattr(ranking, "MAX_SCAN_TERMS", limit)
+    for size in (2**17, 1):
+        monkeypatch.setattr(ranking, "_FILTER_BYTES", size)
         assert bag(ranking.rank_saved(corpus, searches).drop("score")) == expected
 
 
+def test_one_deep_search_does_not_make_the_others_sort_all_their_hits(spark, corpus):
+    saved = [(1, "reviews", "late", 1), (2, "reviews", "late refund", 5000)]
+
+    with changed_settings(spark, NO_BROADCASTS):
+        hits = ranking.rank_saved(corpus, frame(spark, "saved_searches", saved))
+        assert "WindowGroupLimit" in final_plan(hits)
+
+    assert bag(hits.drop("score")) == Counter([(1, 1, "c"), (2, 1, "b"), (2, 2, "c")])
+
+
+def test_pages_are_numbered_without_their_texts(spark, corpus, monkeypatch):
+    numbered = Mock(wraps=request.with_places)
+    monkeypatch.setattr(request, "with_places", numbered)
+
+    with changed_settings(spark, NO_BROADCASTS):
+        plan = final_plan(Search().pages(corpus))
+
+    assert numbered.call_args.args[0].columns == ["index_name", "doc_id", "seq"]
+    assert "Aggregate" not in plan and "parseJson" not in plan
+
+
 def test_a_rebuilt_term_index_keeps_nothing_and_pushes_lookups_to_the_scan(spark, corpus, database):
     index = TermIndex(database)
     index.build(corpus)
@@ -188,3 +212,26 @@ def test_a_backfill_stamps_the_callers_clock_and_adds_nothing_when_repeated(spar
     opened = messages.opened_envelopes(store, "events")
     assert dict(tuples(opened.select("sqs_message_id", "body"))) == bodies | {"twice": '{"a":2}'}
     assert tuples(opened.select("indexed_at")) == [("2024-01-01T00:00:00.000000+00:00",)] * 3
+
+
+def test_rebuilding_the_customers_index_forgets_vanished_customers(spark, lake, database):
+    store, known = lake.documents(), [("1", "Ina", None, "NO"), ("1", "", None, "NO")]
+    store.apply(writes(spark, (1, "a", "{}")))
+    bought = [("o", "1", product, None, None) for product in (None, "lamp", "mug", "mug")]
+    database.publish("orders", frame(spark, "warehouse_orders", bought))
+    for rows in ([*known, ("2", "Ravi", None, None)], known):
+        database.publish("customers", frame(spark, "warehouse_customers", rows))
+        customer_documents.rebuild_index(database, store)
+
+    sources = dict(tuples(store.corpus().current("source").select("doc_id", "source")))
+
+    assert sources.keys() == {"a", "1"}
+    assert json.loads(sources["1"]) == {
+        "names": ["", "Ina"],
+        "emails": [],
+        "countries": ["NO"],
+        "purchases": [
+            {"product": product, "orders": orders, "spent": None}
+            for product, orders in (("mug", 2), ("lamp", 1), (None, 1))
+        ],
+    }

@@ -10,19 +10,19 @@ from pyspark.errors import AnalysisException
 from tests.support import bag, frame, tuples, write_lines
 from wharfline.session import changed_settings, run_together
 from wharfline.sources import delimited
-from wharfline.sources.deliveries import RawZone, SourceFolder
+from wharfline.sources.deliveries import LineArchive, RawZone, SourceFolder
 
 AWKWARD_CELLS = ["", " x ", "a,b", "a\tb", 'say "x"', '"', "\\", "a\nb", "a\r\nb\r", "NULL", "#x"]
 
 
 def test_a_delivery_is_the_json_files_directly_in_the_folder(spark, tmp_path):
-    delivered = ["a.json", "re sent 100%+=.json", "é.json"]
+    delivered = ["a.json", "re sent 100%+=.json", "é.json", "_b.json", ".c.json", "[1]*.json"]
     for name in [*delivered, "a.JSON", "a.json.tmp", "a.txt", "old/a.json", "day=1/a.json"]:
         write_lines(tmp_path / name, "{}")
 
     lines = SourceFolder(str(tmp_path)).lines(spark)
 
-    assert sorted(tuples(lines)) == [(name, "{}") for name in delivered]
+    assert sorted(tuples(lines)) == [(name, "{}") for name in sorted(delivered)]
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
@@ -50,6 +50,31 @@ def test_landing_a_file_again_replaces_only_that_file(spark, tmp_path):
     assert copy.read_bytes() == (tmp_path / "monday/c.json").read_bytes()
 
 
+def test_landing_is_exact_for_marks_long_names_and_emptied_files(spark, tmp_path):
+    zone, source = RawZone(str(tmp_path / "raw")), SourceFolder(str(tmp_path / "in"))
+    long_name, marked = "%" * 245 + ".json", ["\ufeff\ufeff{}", "{}", "\ufeff", "\ufdd0"]
+    write_lines(tmp_path / "in" / long_name, *marked)
+    for lines in (["old"], []):
+        write_lines(tmp_path / "in/a.json", *lines)
+        zone.land(source.lines(spark), source.empty_files(spark))
+
+    assert bag(zone.lines(spark)) == Counter((long_name, line) for line in marked)
+    assert sorted(tuples(zone.manifest(spark))) == [(long_name, 4, 16), ("a.json", 0, 0)]
+    assert zone.file_names(spark) == {long_name, "a.json"}
+
+
+def test_the_parts_of_an_archived_file_land_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wharfline.sources.deliveries._LINES_PER_TASK", 10)
+    lines = spark.range(35, 0, -1).selectExpr("'a.json' file_name", "id line_no", "string(id) line")
+    lines.write.parquet(str(tmp_path / "archive"))
+
+    RawZone(str(tmp_path / "raw")).land(LineArchive(str(tmp_path / "archive")).lines(spark))
+
+    parts = sorted((tmp_path / "raw/file_name=a.json").glob("part-*"))
+    assert len(parts) == 4
+    assert [int(line) for part in parts for line in part.open()] == list(range(1, 36))
+
+
 def test_senders_work_at_once_and_get_the_ids_that_are_stored(spark, lake):
     queues = lake.queues()
     messages = [("a", "same"), ("a", "same"), ("007", "x\ny"), ("b/c", ""), ("", "nameless")]

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import tuples
+from wharfline.plans import tables
 from wharfline.session import changed_settings
-from wharfline.warehouse import sql
+from wharfline.warehouse import shop, sql
 
 
 @pytest.fixture
@@ -24,7 +25,7 @@ def test_bare_names_resolve_in_the_database_whatever_the_caller_has_defined(spar
 
 
 def test_qualified_names_need_no_database(spark, numbers):
-    query = f"WITH n AS (FROM spark_catalog.{numbers}.numbers) SELECT count(*) FROM n -- all"
+    query = f"WITH n AS (FROM spark_catalog.{numbers}.numbers) SELECT count(*) FROM n; -- all"
 
     assert tuples(sql.select(spark, query)) == [(300,)]
 
@@ -55,7 +56,8 @@ def test_an_export_that_takes_too_long_is_cancelled(spark, tmp_path):
 
 def test_a_statement_that_would_change_a_table_is_refused(spark, numbers):
     insert = "INSERT INTO numbers VALUES (-1)"
-    for statement in ("DROP TABLE numbers", insert, f"WITH t AS (SELECT 1) {insert}"):
+    hidden = [f"WITH t AS (SELECT 1) {insert}", f"SELECT 1; {insert}", f"BEGIN {insert}; END"]
+    for statement in ("DROP TABLE numbers", insert, *hidden):
         with pytest.raises(sql.StatementFailed):
             sql.select(spark, statement, numbers)
 
@@ -94,3 +96,34 @@ def test_an_export_keeps_the_statements_order_across_its_files(spark, numbers, t
     assert len(parts) > 1
     assert {header for header, *_ in parts} == {"id"}
     assert [int(cell) for _, *cells in parts for cell in cells] == list(reversed(range(300)))
+
+
+def test_each_statement_of_a_script_sees_only_the_earlier_ones(spark, numbers):
+    count, insert = "SELECT count(*) FROM numbers", "INSERT INTO numbers VALUES (-1)"
+    script = [count, insert, count, "SHOW TABLES", "DESCRIBE numbers", f"EXPLAIN {insert}"]
+
+    before, _, after, listed, described, plan = map(tuples, sql.run_script(spark, script, numbers))
+
+    assert (before, after) == ([(300,)], [(301,)])
+    assert (listed, described) == ([(numbers, "numbers", False)], [("id", "bigint", None)])
+    assert "Physical Plan" in plan[0][0]
+    assert spark.table(f"{numbers}.numbers").count() == 301
+
+
+def test_a_script_stops_at_its_first_failure(spark, numbers):
+    script = ["SELECT 1", "SELECT 1 / id FROM numbers", "DROP TABLE numbers"]
+
+    with pytest.raises(sql.StatementFailed, match="DIVIDE_BY_ZERO") as failure:
+        sql.run_script(spark, script, numbers)
+
+    assert (failure.value.number, failure.value.statement) == (2, script[1])
+    assert spark.catalog.tableExists(f"{numbers}.numbers")
+
+
+def test_a_users_query_never_sees_the_joined_table_of_other_data(spark, lake, data_dir):
+    lake.database(shop.DATABASE).publish(shop.CUSTOMER_ORDERS, spark.range(1))
+    joined = "SELECT count(*) FROM orders JOIN customers USING (customer_id)"
+
+    query = f"SELECT count(*) = ({joined}) FROM sales_db.customer_orders"
+
+    assert tuples(tables.user_query(spark, data_dir, query)) == [(True,)]

@@ -5,13 +5,17 @@ import re
 from collections import Counter
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from tests.support import bag, frame, tuples, write_lines
 from wharfline.search.messages import opened_envelopes
 from wharfline.search.store import WRITE_SCHEMA
+from wharfline.sources import daily_table, files
 from wharfline.sources.deliveries import SourceFolder
 from wharfline.sources.inbox import Inbox
 from wharfline.sources.queues import MESSAGE_SCHEMA
@@ -19,7 +23,6 @@ from wharfline.streaming import file_ingest, indexing
 from wharfline.streaming.job import StreamJob
 from wharfline.streaming.metrics import DailyRevenue, QueueRates
 from wharfline.streaming.payments import OrderPayments
-from wharfline.streaming.redeliveries import once_per_message
 from wharfline.streaming.replay import replay
 from wharfline.streaming.sessions import CustomerSessions
 from wharfline.warehouse import shop
@@ -86,18 +89,59 @@ def test_a_replay_delivers_every_row_once_and_in_order(spark, folder):
     assert batches == [[0, 1, 2, 3], [4, 5, 6], [7, 8, 9]]
 
 
-def test_a_callers_watermark_lets_old_messages_be_forgotten(inbox, folder):
-    seen = []
-    bounded = inbox.stream().withWatermark("sent_at", "1 hour").select("message_id", "sent_at")
-    job = once_per_message(bounded, folder, lambda rows, _: seen.extend(tuples(rows)))
-    running = job.start("0 seconds")
-    for minute in (0, 500, 500):
-        deliver(inbox, *[message(str(minute), minute, "ping")] * 2)
-        running.processAllAvailable()
-    running.stop()
+def test_fifty_batches_cost_alike_and_a_very_late_copy_counts_once(lake, inbox, monkeypatch):
+    touched, store = [], lake.messages()
+    list_folder, read_folders = files.glob, DataFrameReader.parquet
+
+    def counted_listing(*arguments):
+        paths = list_folder(*arguments)
+        touched[-1] += len(paths)
+        return paths
+
+    def counted_read(reader, *paths):
+        touched[-1] += len(paths)
+        return read_folders(reader, *paths)
+
+    monkeypatch.setattr(files, "glob", counted_listing)
+    monkeypatch.setattr(DataFrameReader, "parquet", counted_read)
+    job = indexing.index_messages(inbox.stream(), store, "events")
+    for number in range(50):
+        touched.append(0)
+        rows = [message(str(sent), sent * 8 * 60, "ping") for sent in (number, number, 0)]
+        job.store(frame(lake.spark, MESSAGE_SCHEMA, rows).coalesce(1), f"stream-{number}")
+
+    assert max(touched[40:]) <= max(touched[5:15]) + 5
+    assert store.corpus().versions.count() == 50
+
+
+@pytest.mark.parametrize("kind", [CustomerSessions, OrderPayments, DailyRevenue])
+def test_a_batch_leaves_the_days_out_of_its_reach_unopened(spark, inbox, folder, monkeypatch, kind):
+    customers = frame(spark, "customer_id string, country string", [("c", "NO")])
+    tracker = kind(spark, folder, customers) if kind is DailyRevenue else kind(spark, folder)
+    deliver(inbox, message("1", 0, "order_placed", order_id="a"))
+    tracker.follow(inbox.stream()).drain()
+    listing = Mock(wraps=files.glob)
+    monkeypatch.setattr(files, "glob", listing)
+
+    deliver(inbox, message("2", 5 * 24 * 60, "order_placed", order_id="b"))
+    tracker.follow(inbox.stream()).drain()
 
-    assert seen == [("0", at(0)), ("500", at(500))]
-    assert running.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert not [call for call in listing.call_args_list if f"day={at(0).date()}" in call.args[1]]
+    assert tracker.table.read().count() == 2
+
+
+def test_a_busy_day_is_compacted_on_the_way(spark, folder, monkeypatch):
+    monkeypatch.setattr(daily_table, "MAX_OPEN_FOLDERS", 2)
+    day = at(0).date()
+    table = daily_table.DailyTable(spark, folder, "id string, n int", F.lit(day), keys=["id"])
+    changes = [("a", 1, False), ("b", 1, False), ("a", 2, False), ("b", 2, True), (None, 3, False)]
+    for number in (0, 1, 2, 2, 3, 4, 4):
+        rows = frame(spark, "id string, n int, deleted boolean", [changes[number]])
+        table.write(rows, [day], f"stream-{number}")
+
+    assert bag(table.read()) == Counter([("a", 2), (None, 3)])
+    assert len(table.read().inputFiles()) == 1
+    assert tuples(table.read(before="stream-4")) == [("a", 2)]
 
 
 def test_a_crash_neither_loses_nor_repeats_a_delivery(lake, inbox):
@@ -151,7 +195,8 @@ def test_each_arriving_file_is_loaded_once(spark, lake, database, tmp_path):
     spec = lake.spec(shop.ORDERS, shop.ORDER_MAPPING, source)
     for name in ("a.json", "b c.json"):
         write_lines(tmp_path / name, {"order_id": "same"}, "broken")
-        drain_across_a_crash(file_ingest.ingest_files(source.stream(spark), database, spec))
+        spec.land(spark)
+        drain_across_a_crash(file_ingest.ingest_files(database, spec))
     database.forget(shop.ORDERS)
 
     loaded = lake.database(database.name).table(shop.ORDERS).select("file_name", "order_id")
@@ -160,13 +205,23 @@ def test_each_arriving_file_is_loaded_once(spark, lake, database, tmp_path):
     assert spark.read.parquet(spec.rejects_path).count() == 2
 
 
+def test_a_file_whose_parts_fall_into_several_batches_is_loaded_whole(spark, lake, database):
+    spec = lake.spec(shop.ORDERS, shop.ORDER_MAPPING, SourceFolder(lake.path))
+    lines = spark.range(4, numPartitions=2).selectExpr("'a.json' AS file_name", "'{}' AS line")
+    spec.raw_zone.land(lines)
+
+    file_ingest.ingest_files(database, spec, batch_bytes=1).drain()
+
+    assert sorted(bag(database.table(shop.ORDERS).select(file_ingest.LOAD)).values()) == [2, 2]
+
+
 def test_a_stream_does_not_take_over_a_table_that_was_loaded_whole(spark, lake, database, tmp_path):
     source = SourceFolder(str(tmp_path))
     spec = lake.spec(shop.ORDERS, shop.ORDER_MAPPING, source)
     database.publish(shop.ORDERS, spark.range(1))
 
     with pytest.raises(ValueError, match="table of its own"):
-        file_ingest.ingest_files(source.stream(spark), database, spec)
+        file_ingest.ingest_files(database, spec)
 
 
 def test_a_late_delivery_counts_in_its_own_windows(spark, inbox, folder):
@@ -198,13 +253,13 @@ def test_revenue_counts_a_redelivered_order_once(spark, inbox, folder):
     assert bag(revenue.table.read()) == Counter([("NO", day, 2, 10.5), (None, day, 2, 10.5)])
 
 
-def test_a_late_message_joins_two_sessions(spark, inbox, folder):
+def test_a_late_message_joins_two_sessions(spark, inbox, folder, monkeypatch):
+    monkeypatch.setattr(daily_table, "MAX_OPEN_FOLDERS", 2)
     sessions = CustomerSessions(spark, folder)
     early = [message(str(minute), minute, "page_view") for minute in (0, 60, 90.001)]
     deliver(inbox, *early)
     sessions.follow(inbox.stream()).drain()
     assert sessions.table.read().count() == 3
-    sessions.table.compact()
 
     deliver(inbox, early[0], message("late", 30, "order_placed"), message("start", -1, "signup"))
     drain_across_a_crash(sessions.follow(inbox.stream()))

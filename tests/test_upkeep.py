@@ -3,6 +3,8 @@
 from collections import Counter
 from unittest import mock
 
+from functools import partial
+
 import pytest
 
 from tests.support import bag, frame, tuples, write_lines
@@ -96,13 +98,14 @@ def test_a_refresh_can_be_repeated_after_a_stop(spark, database, deliver, monkey
     )
     upkeep.refresh_customer_orders(database, *first)
 
-    def republish_or_stop(table, rows):
+    def write_or_stop(write, table, *rest):
         if table == stop_at:
             raise InterruptedError
-        return Database.republish(database, table, rows)
+        return write(database, table, *rest)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(database, "republish", republish_or_stop)
+        patch.setattr(database, "republish", partial(write_or_stop, Database.republish))
+        patch.setattr(database, "append_once", partial(write_or_stop, Database.append_once))
         upkeep.refresh_customer_orders(database, *second)
     refreshed = upkeep.refresh_customer_orders(database, *second)
 
@@ -113,6 +116,24 @@ def test_a_refresh_can_be_repeated_after_a_stop(spark, database, deliver, monkey
     assert sorted(tuples(rebuilt.select("order_id", "customer_name"))) == expected
 
 
+def test_new_orders_leave_the_joined_tables_files_alone(spark, database, deliver):
+    database.publish(shop.CUSTOMERS, customers(spark, ("1", "Ina")))
+    database.publish(shop.ORDERS, orders(spark, ("old", "1", None)))
+    earlier = set(sales.publish_customer_orders(database).inputFiles())
+
+    def refresh(order_id):
+        newcomer = deliver(shop.CUSTOMERS, "1.json", {"customer_id": "2", "name": "Ravi"})
+        bought = deliver(shop.ORDERS, "1.json", {"order_id": order_id, "customer_id": "1"})
+        table = upkeep.refresh_customer_orders(database, newcomer, bought)
+        return set(table.inputFiles()), sorted(tuples(table.select("order_id")))
+
+    files, rows = refresh("new")
+
+    assert earlier < files and rows == [("new",), ("old",)]
+    assert refresh("new") == (files, rows)
+    assert refresh("corrected")[1] == [("corrected",), ("old",)]
+
+
 def test_compacting_again_keeps_the_numbers_of_copies(spark, database):
     database.publish("t", frame(spark, "id string", [("a",), ("a",), (None,), (None,), ("b",)]))
 

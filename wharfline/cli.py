@@ -23,7 +23,7 @@ from wharfline.session import build_session
 from wharfline.sources import catalog, delimited
 from wharfline.sources.deliveries import SourceFolder
 from wharfline.streaming import file_ingest, indexing
-from wharfline.warehouse import ingest, quality, sales, shop, sql, upkeep
+from wharfline.warehouse import ingest, quality, sales, shop, sql, unmapped, upkeep
 
 PREVIEW_ROWS = 20
 
@@ -65,7 +65,7 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     lake = Lake(spark, options.lake)
     specs = _shop_specs(lake, options.sources)
     for spec in specs:
-        spec.raw_zone.land(spec.source.lines(spark))
+        spec.land(spark)
     upkeep.refresh_customer_orders(lake.database(shop.DATABASE), *specs)
 
 
@@ -86,7 +86,20 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
     elif options.mode == "append":
         ingest.append_delivery(database, spec)
     else:
-        file_ingest.ingest_files(source.stream(spark), database, spec).drain()
+        file_ingest.land_new_files(database, spec)
+        file_ingest.ingest_files(database, spec).drain()
+
+
+def discover(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load folders of JSON Lines files into a table whose columns come from the records."""
+    lake, folders = Lake(spark, options.lake), [SourceFolder(path) for path in options.sources]
+    rejects_path = lake.rejects_path(options.table)
+    return unmapped.load(lake.database(options.database), options.table, folders, rejects_path)
+
+
+def list_databases(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the lake's databases with their tables and row counts."""
+    return Lake(spark, options.lake).contents()
 
 
 def list_tables(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -101,9 +114,14 @@ def profile_table(spark: SparkSession, options: argparse.Namespace) -> DataFrame
 
 def run_query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer a SELECT statement. Bare table names resolve in the given database."""
-    database = Lake(spark, options.lake).database(options.database)
     query = sql.with_session_catalog(options.query, options.catalog)
-    return sql.select(spark, query, database.name)
+    return sql.select(spark, query, _open_lake(spark, options))
+
+
+def run_statements(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run SQL statements of any kind in order, and give the result of the last."""
+    statements = [sql.with_session_catalog(text, options.catalog) for text in options.statements]
+    return sql.run_script(spark, statements, _open_lake(spark, options))[-1]
 
 
 def send(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -160,6 +178,13 @@ def run_plan(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return options.plan(spark, options.snapshot)
 
 
+def _open_lake(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Register all of the lake's databases, and return the name of the default one."""
+    lake = Lake(spark, options.lake)
+    lake.databases()
+    return lake.database(options.database).name
+
+
 def _shop_specs(lake: Lake, sources: str) -> list[ingest.TableSpec]:
     return [
         lake.spec(table, mapping, SourceFolder(f"{sources}/{table}"))
@@ -237,14 +262,22 @@ def _parser() -> argparse.ArgumentParser:
         help="rebuild from all files ever landed, add the folder's files, or add only its new ones",
     )
 
+    command = add("discover", discover, lake, database, result)
+    command.add_argument("table")
+    command.add_argument("sources", nargs="+", help="folders of .json files")
+
+    add("databases", list_databases, lake, result)
     add("tables", list_tables, lake, database, result)
     add("profile", profile_table, lake, database, result).add_argument("table")
 
-    command = add("sql", run_query, lake, database, result)
-    command.add_argument("query")
-    command.add_argument(
-        "--catalog", default=sql.SESSION_CATALOG, help="what the query calls the catalog"
-    )
+    query = add("sql", run_query, lake, database, result)
+    query.add_argument("query")
+    script = add("script", run_statements, lake, database, result)
+    script.add_argument("statements", nargs="+")
+    for command in (query, script):
+        command.add_argument(
+            "--catalog", default=sql.SESSION_CATALOG, help="what the SQL calls the catalog"
+        )
 
     command = add("send", send, lake, result)
     command.add_argument("queue")

@@ -1,5 +1,9 @@
 """Days from untrusted text, and UTC periods that do not depend on the session's time zone."""
 
+import math
+from collections.abc import Iterable
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,3 +58,9 @@ def period_number(instant: Column | str, seconds: int) -> Column:
 def utc_day(instant: Column | str) -> Column:
     """The day on which the instant falls in UTC."""
     return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
+
+
+def days_around(days: Iterable[date], seconds: int) -> set[date]:
+    """The days that have an instant within this many seconds of one of the given days."""
+    reach = math.ceil(seconds / DAY)
+    return {day + timedelta(shift) for day in days for shift in range(-reach, reach + 1)}

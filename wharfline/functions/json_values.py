@@ -8,11 +8,19 @@ is missing or of another type.
 To notice trailing text in a single parse, a text is sealed: it is parsed as the first element of
 an array whose second element holds the text's own hash. The hash comes out in second place only
 if exactly one value stood before it.
+
+A text that fails, and is long enough to have met one of that parser's limits, gets a second
+reading in ``json_fallback``. No other text leaves the JVM.
 """
 
+from collections.abc import Callable
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wharfline.functions import json_fallback
 from wharfline.functions.evaluation import once
 from wharfline.session import configure
 
@@ -22,31 +30,67 @@ _KINDS = """map('OB', 'object', 'AR', 'array', 'ST', 'string', 'BO', 'boolean',
 
 # In valid JSON text: everything up to the next number outside a string, then that number.
 _NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)'
+# In valid JSON text: everything but the colons between names and values.
+_ALL_BUT_COLONS = r'"(?:[^"\\]++|\\.)*+"|[^":]++'
+_MEMBER_NAME = r'"(?=([^"]*+)"\s*+:)'
+
+# No text of up to this many bytes can meet a limit of Spark's parser.
+_ALWAYS_WITHIN_LIMITS = 1000
+
+_VARIANT_PARTS = pa.struct(
+    [
+        pa.field("value", pa.binary(), nullable=False),
+        pa.field("metadata", pa.binary(), nullable=False, metadata={"variant": "true"}),
+    ]
+)
 
 
 def with_json(rows: DataFrame, text: str) -> DataFrame:
     """Add ``json``, the variant that column ``text`` spells, or null unless that is one value."""
-    configure(rows.sparkSession)
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    is_intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    value = F.when(is_intact, F.try_variant_get("_sealed", "$[0]", "variant"))
-    return (
-        rows.withColumn("_sealed", F.try_parse_json(sealed))
-        .withColumn("json", once(value))
-        .drop("_sealed")
-    )
+    return _completed(_first_reading(rows, text), text)
 
 
 def with_valid_json(rows: DataFrame, text: str) -> DataFrame:
     """Like ``with_json``, but quicker, for text that is known to be valid."""
     configure(rows.sparkSession)
-    return rows.withColumn("json", once(F.try_parse_json(text)))
+    return _completed(rows.withColumn("json", once(F.try_parse_json(text))), text)
+
+
+def with_json_and_spelling(rows: DataFrame, text: str) -> DataFrame:
+    """Like ``with_json``, with a working column that lets ``numbers_as_written`` read any text."""
+    parsed = _first_reading(rows, text)
+    spelled = _second_reading(text, numbers_as_strings=True)
+    return _completed(parsed.withColumn("_spelled", spelled), text)
+
+
+def with_json_and_text(rows: DataFrame, text: str) -> DataFrame:
+    """Like ``with_json``, and add ``json_text``, which is null unless the text is valid.
+
+    It is the text itself, less any member that a later one repeats, since other readers might
+    take the wrong one. Numbers and escapes stay as they were written.
+    """
+
+    def count_members(valid_text: Column | str) -> Column:
+        return F.length(F.regexp_replace(valid_text, _ALL_BUT_COLONS, ""))
+
+    has_equal_names = F.size(F.array_distinct("_names")) < F.size("_names")
+    may_repeat = has_equal_names | F.col(text).contains("\\")
+    repeats = may_repeat & (count_members(F.to_json("json")) < count_members(text))
+    rewritten = _in_python(json_fallback.without_repeats, "string", pa.string())
+    parsed = (
+        _first_reading(rows, text)
+        .withColumn("_names", F.regexp_extract_all(text, F.lit(_MEMBER_NAME)))
+        .withColumn("_unclear", once(F.when(repeats | _may_be_too_large(text), F.col(text))))
+        .withColumn("json_text", F.coalesce(rewritten("_unclear"), text))
+    )
+    completed = _completed(parsed.drop("_names", "_unclear"), text)
+    return completed.withColumn("json_text", F.when(F.isnotnull("json"), F.col("json_text")))
 
 
-def numbers_as_written(valid_text: Column | str) -> Column:
+def numbers_as_written(parsed: DataFrame, valid_text: str) -> Column:
     """Parse valid JSON text with every number as a string, so that ``1.50`` keeps its zero."""
-    return F.try_parse_json(F.regexp_replace(valid_text, _NEXT_NUMBER, '$1"$2"'))
+    quoted = F.try_parse_json(F.regexp_replace(valid_text, _NEXT_NUMBER, '$1"$2"'))
+    return F.coalesce("_spelled", quoted) if "_spelled" in parsed.columns else quoted
 
 
 def cast(value: Column | str, data_type: str, *path: str) -> Column:
@@ -100,6 +144,46 @@ def members(value: Column | str, *path: str) -> Column:
     return cast(value, "map<string,variant>", *path)
 
 
+def _first_reading(rows: DataFrame, text: str) -> DataFrame:
+    configure(rows.sparkSession)
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    is_intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
+    value = F.when(is_intact, F.try_variant_get("_sealed", "$[0]", "variant"))
+    return (
+        rows.withColumn("_sealed", F.try_parse_json(sealed))
+        .withColumn("json", once(value))
+        .drop("_sealed")
+    )
+
+
+def _completed(parsed: DataFrame, text: str) -> DataFrame:
+    return parsed.withColumn("json", once(F.coalesce("json", _second_reading(text))))
+
+
+def _may_be_too_large(text: str) -> Column:
+    return F.isnull("json") & (F.octet_length(text) > _ALWAYS_WITHIN_LIMITS)
+
+
+def _second_reading(text: str, numbers_as_strings: bool = False) -> Column:
+    read = partial(json_fallback.variant, numbers_as_strings=numbers_as_strings)
+    return _in_python(read, "variant", _VARIANT_PARTS)(F.when(_may_be_too_large(text), F.col(text)))
+
+
+def _in_python(
+    function: Callable[[str], object], result_type: str, arrow_type: pa.DataType
+) -> Callable[[Column | str], Column]:
+    """Apply a function to a column in which nearly all texts are null."""
+
+    @F.arrow_udf(result_type)
+    def apply(texts: pa.Array) -> pa.Array:
+        if texts.null_count == len(texts):
+            return pa.nulls(len(texts), arrow_type)
+        return pa.array([text and function(text) for text in texts.to_pylist()], arrow_type)
+
+    return apply
+
+
 def _spark_type(value: Column | str, path: tuple[str, ...]) -> Column:
     return F.schema_of_variant(member(value, *path) if path else value)
 

@@ -1,17 +1,22 @@
 """The folder in which one installation keeps everything."""
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wharfline.operators.mapping import Mapping
 from wharfline.search.messages import message_store
 from wharfline.search.store import DocumentStore
-from wharfline.sources.catalog import Database, checked_name
+from wharfline.sources import files
+from wharfline.sources.catalog import Database, checked_name, is_name
 from wharfline.sources.deliveries import Delivery, RawZone
 from wharfline.sources.queues import Queues
 from wharfline.warehouse.ingest import TableSpec
 
+_CONTENTS_SCHEMA = "database_name string, table_name string, row_count bigint"
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -31,7 +36,11 @@ class Lake:
     def spec(self, table: str, mapping: Mapping, source: Delivery) -> TableSpec:
         """How to load a table from a source, by way of this lake's raw zone."""
         raw_zone = RawZone(f"{self.path}/raw/{checked_name(table)}")
-        return TableSpec(table, mapping, source, raw_zone, f"{self.path}/rejects/{table}")
+        return TableSpec(table, mapping, source, raw_zone, self.rejects_path(table))
+
+    def rejects_path(self, table: str) -> str:
+        """Where the unreadable lines of a table's deliveries are kept."""
+        return f"{self.path}/rejects/{checked_name(table)}"
 
     def database(self, name: str) -> Database:
         """A database with all of its stored tables registered, even without a metastore."""
@@ -39,6 +48,21 @@ class Lake:
         database.attach()
         return database
 
+    def databases(self) -> list[Database]:
+        """Find and register all databases, so that SQL can join any of their tables."""
+        names = map(files.base_name, files.glob(self.spark, f"{self.path}/warehouse", "*"))
+        return [self.database(name) for name in names if is_name(name)]
+
+    def contents(self) -> DataFrame:
+        """The ``row_count`` of every table. A database without tables has one row of nulls."""
+        counts = [self.spark.createDataFrame([], _CONTENTS_SCHEMA)]
+        for database in self.databases():
+            counts += [
+                database.table(table).agg(F.lit(database.name), F.lit(table), F.count("*"))
+                for table in database.table_names()
+            ] or [self.spark.range(1).select(F.lit(database.name), F.lit(None), F.lit(None))]
+        return reduce(DataFrame.union, counts)
+
     def queues(self) -> Queues:
         """The message queues."""
         return Queues(self.spark, f"{self.path}/queues")

@@ -20,10 +20,10 @@ from wharfline.operators.ordering import with_places
 from wharfline.scratch import spool_and_count
 
 TILE_SIZE = 2048
+ROWS_PER_SHARD = 4_000_000
 _BASKETS_AT_A_TIME = 512
 
-# This is the only code that runs in Python workers. Sending it along with the tasks spares
-# installing the package on every executor.
+# Sending this code along with the tasks spares installing the package on every executor.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -43,8 +43,10 @@ def shared_baskets(contents: DataFrame, at_least: int, tile_size: int = TILE_SIZ
         .groupBy("basket", F.expr(f"number DIV {tile_size} AS tile"))
         .agg(F.collect_list(F.expr(f"int(number % {tile_size})")).alias("slots"))
     )
-    # Every shard sends on counts of its own, so there are only as many as keep the cores busy.
-    shards = math.ceil(contents.sparkSession.sparkContext.defaultParallelism / tiles)
+    # Every shard sends on counts of its own, so there are no more than the rows or the cores need.
+    rows = items.agg(F.zeroifnull(F.sum("baskets"))).first()[0]
+    for_all_cores = contents.sparkSession.sparkContext.defaultParallelism / tiles
+    shards = math.ceil(max(rows / ROWS_PER_SHARD, for_all_cores))
     shard = F.expr(f"int(tile_a * {shards} + pmod(xxhash64(basket), {shards})) AS shard")
 
     def count_tile(

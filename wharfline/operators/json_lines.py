@@ -4,7 +4,8 @@ A record is a line that holds exactly one JSON object. Blank lines are skipped,
 line is a reject, so no line can stop a load or vanish from it unnoticed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from wharfline.functions import json_values
 from wharfline.functions.evaluation import once
 from wharfline.operators.mapping import Mapping, apply_mapping
-from wharfline.scratch import checkpoint
+from wharfline.scratch import checkpoint, on_executors
 
 
 def filled(lines: DataFrame) -> DataFrame:
@@ -22,25 +23,40 @@ def filled(lines: DataFrame) -> DataFrame:
 
 def mapped_records(lines: DataFrame, mapping: Mapping, keep: Sequence[str] = ()) -> DataFrame:
     """The records as typed rows, after those columns of the lines that are named in ``keep``."""
-    return apply_mapping(_records(lines), mapping, keep)
+    parsed = json_values.with_json_and_spelling(lines, "line")
+    return apply_mapping(parsed.where(json_values.is_object("json")), mapping, keep)
 
 
-def with_reasons(lines: DataFrame, required: Mapping = ()) -> DataFrame:
-    """The filled lines, each with the ``reason`` to reject it, or null if there is none.
-
-    A line is ``malformed`` or ``not_object``, and a record has ``no_<column>`` if a ``required``
-    column comes out null.
-    """
-    missing = (F.when(F.isnull(target), f"no_{target}") for _, _, target, _ in required)
+def with_reasons(lines: DataFrame) -> DataFrame:
+    """The filled lines, each with its ``reason``: ``malformed``, ``not_object``, or null."""
     parsed = json_values.with_json(filled(lines), "line")
-    parsed = parsed.withColumn("reason", json_values.object_fault("json"))
-    mapped = apply_mapping(parsed, required, [*lines.columns, "reason"])
-    return mapped.select(*lines.columns, once(F.coalesce("reason", *missing)).alias("reason"))
+    return parsed.select(*lines.columns, once(json_values.object_fault("json")).alias("reason"))
 
 
-def rejects(lines: DataFrame, required: Mapping = ()) -> DataFrame:
-    """Those of the lines of ``with_reasons`` that have one."""
-    return with_reasons(lines, required).where("reason IS NOT NULL")
+@contextmanager
+def sorted_out(
+    lines: DataFrame, mapping: Mapping, keep: Sequence[str] = (), required: Sequence[str] = ()
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Both the ``mapped_records`` and the rejects, from a single reading of the lines.
+
+    A reject is a line with its ``reason``, which is ``no_<column>`` for a record in which a
+    ``required`` column comes out null. Within the block, executors keep the typed rows and the
+    rejected lines on their disks. What is lost with an executor is parsed again.
+    """
+    parsed = json_values.with_json_and_spelling(filled(lines), "line").withColumns(
+        {"_fault": json_values.object_fault("json"), "_line": F.struct(*lines.columns)}
+    )
+    reason = F.coalesce("_fault", *(F.when(F.isnull(name), f"no_{name}") for name in required))
+    both = (
+        apply_mapping(parsed, mapping, [*keep, "_line", "_fault"])
+        .withColumn("_fault", reason)
+        .withColumn("_line", F.when(F.isnotnull("_fault"), F.col("_line")))
+    )
+    with on_executors(both):
+        yield (
+            both.where("_fault IS NULL").drop("_line", "_fault"),
+            both.where("_fault IS NOT NULL").selectExpr("_line.*", "_fault AS reason"),
+        )
 
 
 def field_census(lines: DataFrame) -> DataFrame:
@@ -79,7 +95,8 @@ def mapping_losses(lines: DataFrame, mapping: Mapping) -> DataFrame:
     """
     listed = F.lit([source for source, *_ in mapping])
     present = F.map_filter(json_values.members("json"), lambda _, value: ~F.is_variant_null(value))
-    records = _records(lines).withColumn("_filled", F.map_keys(present))
+    parsed = json_values.with_json_and_spelling(lines, "line")
+    records = parsed.where(json_values.is_object("json")).withColumn("_filled", F.map_keys(present))
     unconverted = F.array(*(F.when(F.isnull(target), source) for source, _, target, _ in mapping))
     losses = F.create_map(
         F.lit("dropped"),

@@ -50,7 +50,7 @@ def apply_mapping(parsed: DataFrame, mapping: Mapping, keep: Sequence[str] = ())
     taken, mapped = {}, []
     for place, column in enumerate(MappedColumn(*entry) for entry in mapping):
         name = f"_taken_{place}"
-        taken[name] = _take(column)
+        taken[name] = _take(parsed, column)
         mapped.append(convert(F.col(name), column.target_type).alias(column.target))
     return parsed.withColumns(taken).select(*keep, *mapped)
 
@@ -72,7 +72,7 @@ def convert(value: Column, data_type: str) -> Column:
     return converted
 
 
-def _take(column: MappedColumn) -> Column:
+def _take(parsed: DataFrame, column: MappedColumn) -> Column:
     family = _family(column.source_type)
     value = json_values.member("json", column.source)
     string = json_values.string("json", column.source)
@@ -80,7 +80,8 @@ def _take(column: MappedColumn) -> Column:
         return number_digits(value)
     if family == "string":
         # A variant keeps a number's value but not its spelling, so such lines are parsed again.
-        spelling = json_values.cast(json_values.numbers_as_written("line"), "string", column.source)
+        as_written = json_values.numbers_as_written(parsed, "line")
+        spelling = json_values.cast(as_written, "string", column.source)
         is_literal = json_values.kind(value).isin("number", "boolean")
         return F.coalesce(string, F.when(is_literal, spelling))
     if family == "date":

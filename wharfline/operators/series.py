@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wharfline.operators.joins import splittable
+
 
 def fill_gaps(series: DataFrame, groups: Sequence[str], period: str) -> DataFrame:
     """Add a row of nulls for each period that a group lacks between its first and its last.
@@ -25,16 +27,13 @@ def fill_gaps(series: DataFrame, groups: Sequence[str], period: str) -> DataFram
     )
 
 
-def time_span(
-    rows: DataFrame, instants: Sequence[str], margin_seconds: int
-) -> tuple[Column, Column]:
-    """The first and last of the instants, widened by a margin. Both are null without rows.
+def as_of(rows: DataFrame, versions: DataFrame, key: str, time: str, since: str) -> DataFrame:
+    """Join each row to its key's version with the latest ``since`` at or before the row's ``time``.
 
-    They come back as literals, which Spark can compare with the statistics of Parquet files.
+    There is one version per key and ``since``. A row without a version gets nulls. Only versions
+    are sorted, so the rows of a hot key can be split over many tasks.
     """
-    margin = margin_seconds * 1_000_000
-    first, last = rows.agg(
-        F.unix_micros(F.min(F.array_min(F.array(*instants)))) - margin,
-        F.unix_micros(F.max(F.array_max(F.array(*instants)))) + margin,
-    ).first()
-    return F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
+    following = F.lead(since).over(Window.partitionBy(key).orderBy(since))
+    spans = splittable(versions.withColumn("_until", following), key).withColumnRenamed(key, "_key")
+    holds = (F.col(since) <= F.col(time)) & (F.isnull("_until") | (F.col(time) < F.col("_until")))
+    return rows.join(spans, (F.col(key) == F.col("_key")) & holds, "left").drop("_key", "_until")

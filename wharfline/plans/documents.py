@@ -3,10 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wharfline.functions import json_values
 from wharfline.operators.bags import stack
 from wharfline.plans import inputs
 from wharfline.scratch import new_folder
-from wharfline.search import matching, ranking, spelling, structure, term_index
+from wharfline.search import (
+    customer_documents,
+    linked_tables,
+    matching,
+    ranking,
+    spelling,
+    structure,
+    term_index,
+)
 from wharfline.search.corpus import DOCUMENT_KEY
 from wharfline.search.fields import Field
 from wharfline.search.request import Search
@@ -45,6 +54,28 @@ def flat_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.new_database(spark, DATABASE).publish("documents", flat)
 
 
+def linked_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the documents into a table per array, and list the cells of all those tables."""
+    database = inputs.new_database(spark, "documents_linked")
+    tables = linked_tables.publish(inputs.corpus(spark, data_dir), database, "documents")
+    return linked_tables.cells(list(tables.values()))
+
+
+def indexed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index each customer as a document of contacts and purchases, and read the index back."""
+    store = DocumentStore(spark, new_folder(spark, "documents"))
+    customer_documents.rebuild_index(inputs.stocked_database(spark, data_dir), store)
+    bought = json_values.cast("json", "array<struct<product: string, orders: long>>", "purchases")
+    documents = store.corpus().index(customer_documents.INDEX).derive("purchases", bought)
+    return documents.current(
+        F.array_size(json_values.elements("json", "emails")).alias("email_count"),
+        F.array_size("purchases").alias("product_count"),
+        F.expr("aggregate(purchases.orders, 0L, (total, orders) -> total + orders) AS order_count"),
+        F.get("purchases", 0)["product"].alias("top_product"),
+        F.col("source").alias("document"),
+    ).drop("index_name", "seq")
+
+
 def field_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field path of each index, with its kinds and their conflicts."""
     return structure.field_mapping(inputs.corpus(spark, data_dir))

@@ -147,3 +147,19 @@ REFUND_FACETS = f"""
 """
 
 TERM_ENTRIES = f"SELECT * EXCLUDE (length) FROM {_ENTRIES}"
+
+INDEXED_CUSTOMERS = """
+    WITH contacts AS (
+        SELECT customer_id, count(DISTINCT email)::INT AS email_count
+        FROM warehouse_customers
+        WHERE customer_id IS NOT NULL
+        GROUP BY ALL
+    ), purchases AS (
+        SELECT customer_id, product, count(*) AS orders FROM warehouse_orders GROUP BY ALL
+    )
+    SELECT customer_id AS doc_id, email_count, count(orders)::INT AS product_count,
+           coalesce(sum(orders), 0)::BIGINT AS order_count,
+           first(product ORDER BY orders DESC, product NULLS LAST) AS top_product
+    FROM contacts LEFT JOIN purchases USING (customer_id)
+    GROUP BY customer_id, email_count
+"""

@@ -84,13 +84,7 @@ def specs(spark: SparkSession, data_dir: str) -> list[TableSpec]:
 
 
 def new_database(spark: SparkSession, name: str = shop.DATABASE) -> Database:
-    """A database that stores its tables in a new scratch folder.
-
-    Where a metastore is shared with others, the name gets a prefix, so that no table they rely on
-    is ever pointed at scratch files.
-    """
-    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
-        name = f"scratch_{name}"
+    """A database that stores its tables in a new scratch folder."""
     return Database(spark, name, new_folder(spark, name))
 
 

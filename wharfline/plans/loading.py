@@ -9,7 +9,7 @@ from wharfline.operators import json_lines
 from wharfline.operators.bags import all_rows, common_rows, stack
 from wharfline.plans import inputs
 from wharfline.session import run_together
-from wharfline.warehouse import history, ingest, sales, shop, upkeep
+from wharfline.warehouse import history, ingest, sales, shop, unmapped, upkeep
 
 # The orders under the names and types in which the accounts department wants them.
 LEDGER_MAPPING = [
@@ -42,11 +42,24 @@ def ingested_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("table_name", {table: database.table(table) for table in loaded})
 
 
+def unmapped_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both deliveries and their archive folders with no mapping, and list the stored cells."""
+    database = inputs.new_database(spark, "sales_unmapped")
+
+    def load(spec: ingest.TableSpec) -> DataFrame:
+        folders = [spec.source, replace(spec.source, subfolder="archive/")]
+        return unmapped.cells(unmapped.load(database, spec.name, folders, spec.rejects_path))
+
+    specs = inputs.specs(spark, data_dir)
+    cells = run_together(spark, *(partial(load, spec) for spec in specs))
+    return stack("table_name", {spec.name: found for spec, found in zip(specs, cells)})
+
+
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land both deliveries twice, as a retry would, and measure each file in the raw zone."""
     specs = inputs.specs(spark, data_dir)
     for _ in range(2):
-        run_together(spark, *(partial(s.raw_zone.land, s.source.lines(spark)) for s in specs))
+        run_together(spark, *(partial(spec.land, spark) for spec in specs))
     return stack("table_name", {spec.name: spec.raw_zone.manifest(spark) for spec in specs})
 
 
@@ -54,7 +67,7 @@ def delivered_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the landed files with no schema, and report their fields and JSON kinds."""
 
     def census(spec: ingest.TableSpec) -> DataFrame:
-        spec.raw_zone.land(spec.source.lines(spark))
+        spec.land(spark)
         return json_lines.field_census(spec.raw_zone.lines(spark))
 
     specs = inputs.specs(spark, data_dir)
@@ -129,6 +142,12 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.record_versions(lines, shop.CUSTOMER_MAPPING, "customer_id")
 
 
+def orders_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered order with the customer's details that had been delivered by its day."""
+    deliveries = (inputs.delivery(data_dir, table) for table in (shop.ORDERS, shop.CUSTOMERS))
+    return history.orders_as_known(*(delivery.numbered_lines(spark) for delivery in deliveries))
+
+
 def merged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the orders by month, then merge the delivery into the months that it touches."""
     database = inputs.new_database(spark, "sales_by_month")

@@ -182,3 +182,19 @@ REFRESHED_CUSTOMER_ORDERS = f"""
     JOIN (FROM warehouse_customers ANTI JOIN updates USING (customer_id) UNION ALL FROM updates)
     USING (customer_id)
 """
+
+_FILE_DAY = day(r"regexp_extract(file_name, '\d{4}-\d\d-\d\d')")
+
+ORDERS_AS_KNOWN = f"""
+    WITH orders AS (
+        SELECT file_name, line_no, order_id, customer_id, {day("order_date")} AS order_day
+        FROM {ORDER_RECORDS}
+    ), details AS (
+        SELECT *, {_FILE_DAY} AS known_from FROM {CUSTOMER_RECORDS}
+    )
+    SELECT o.*, name AS customer_name, email, country, known_from
+    FROM orders o LEFT JOIN details d ON o.customer_id = d.customer_id AND known_from <= order_day
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY o.file_name, o.line_no
+        ORDER BY known_from DESC, d.file_name DESC, d.line_no DESC)
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharfline.plans import inputs
-from wharfline.reports import events
+from wharfline.reports import events, workers
 from wharfline.scratch import new_folder
 from wharfline.search import messages
 from wharfline.sources.queues import Queues
@@ -42,6 +42,12 @@ def event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.new_database(spark, "events_db").publish("events", rows, "sent_day")
 
 
+def worker_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the workers' plain-text log lines as a table, and report errors and latencies."""
+    lines = workers.log_lines(inputs.message_archive(spark, data_dir))
+    return workers.worker_days(inputs.new_database(spark, "events_db").publish("log_lines", lines))
+
+
 def cart_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per item of each cart update."""
     return events.cart_items(inputs.messages(spark, data_dir))

@@ -106,3 +106,20 @@ REFERRAL_CHAINS = f"""
     )
     FROM signups LEFT JOIN descendants USING (customer_id)
 """
+
+WORKER_DAYS = rf"""
+    WITH logged AS (
+        SELECT split_part(body, ' ', 1) AS level, split_part(body, ' ', 2) AS worker,
+               split_part(body, ' ', 3) AS task, split_part(body, ' ', 5)::INT AS ms,
+               {utc_day("sent_at")} AS log_day
+        FROM (SELECT DISTINCT * FROM queue_messages)
+        WHERE regexp_full_match(body, '(INFO|WARN|ERROR)( [^ \t\r\n]+){{2}} took [0-9]{{1,9}} ms')
+    )
+    SELECT worker, log_day, count(*) AS lines, count(*) FILTER (level = 'WARN') AS warnings,
+           count(*) FILTER (level = 'ERROR') AS errors,
+           list_sort(list(ms))[(50 * count(*) + 99) // 100] AS p50_ms,
+           list_sort(list(ms))[(95 * count(*) + 99) // 100] AS p95_ms,
+           max(ms) AS max_ms, first(task ORDER BY ms DESC, task) AS slowest_task
+    FROM logged
+    GROUP BY worker, log_day
+"""

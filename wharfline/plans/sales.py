@@ -30,7 +30,7 @@ def orders_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any five joined orders, for a quick look."""
-    return sales.customer_orders(*orders_and_customers(spark, data_dir)).limit(5)
+    return sales.preview(*orders_and_customers(spark, data_dir))
 
 
 def mid_size_orders(spark: SparkSession, data_dir: str) -> DataFrame:

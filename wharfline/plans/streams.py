@@ -82,7 +82,7 @@ def arrived_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     early = F.col("file_name") < lines.agg(F.max("file_name")).first()[0]
     for arrived in (early, ~early):
         spec.raw_zone.land(lines.where(arrived))
-        file_ingest.ingest_files(spec.raw_zone.stream(spark), database, spec).drain()
+        file_ingest.ingest_files(database, spec).drain()
     return database.table(spec.name).drop(file_ingest.LOAD)
 
 

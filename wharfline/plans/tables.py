@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wharfline.lake import Lake
 from wharfline.operators.bags import stack
 from wharfline.operators.profiling import profile
 from wharfline.plans import inputs
@@ -38,10 +39,36 @@ CREDITS_BY_COUNTRY = """
     ORDER BY credited DESC
 """
 
+ORDERS_BY_COUNTRY = """
+    SELECT country, count(*) AS row_count, sum(orders) AS orders
+    FROM sales_db.customers JOIN sales_reports.order_counts USING (customer_id)
+    GROUP BY country
+"""
+
+ACCOUNTS_SCRIPT = [
+    "CREATE DATABASE marts LOCATION {marts}",
+    """CREATE TABLE marts.ledger USING parquet LOCATION {ledger}
+       AS SELECT order_id, customer_id, amount FROM orders WHERE amount > 0""",
+    """CREATE VIEW marts.accounts AS
+       SELECT customer_id, count(*) AS entries, sum(amount) FILTER (WHERE amount > 0) AS paid,
+              sum(amount) FILTER (WHERE amount < 0) AS credited
+       FROM marts.ledger
+       GROUP BY customer_id""",
+    """CREATE TABLE marts.credits USING parquet LOCATION {credits}
+       AS SELECT order_id, customer_id, amount FROM orders WHERE amount < 0""",
+    "INSERT INTO marts.ledger SELECT * FROM marts.credits",
+    "DROP TABLE marts.credits",
+    "SHOW TABLES IN marts",
+    "DESCRIBE marts.ledger",
+    "SELECT * FROM marts.accounts",
+]
+
 
 def customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the catalog's orders to its customers, publish the result and read it by name."""
-    return _with_joined_table(spark, data_dir).table(shop.CUSTOMER_ORDERS)
+    database = _with_joined_table(spark, data_dir)
+    sales.report_row_counts(database)
+    return database.table(shop.CUSTOMER_ORDERS)
 
 
 def tab_separated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +87,40 @@ def customer_activity_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_query(spark: SparkSession, data_dir: str, query: str = CREDITS_BY_COUNTRY) -> DataFrame:
-    """Run any query on the tables ``customers`` and ``orders``; by default, credits by country."""
-    return sql.select(spark, query, inputs.stocked_database(spark, data_dir).name)
+    """Run any query on the shop's three tables; by default, credits by country."""
+    return sql.select(spark, query, _with_joined_table(spark, data_dir).name)
+
+
+def accounts_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a ledger and a view by a script of SQL, and return its last three results."""
+    marts = inputs.new_database(spark, "marts")
+    marts.detach()
+    folders = {name: catalog.literal(marts.folder(name)) for name in ("ledger", "credits")}
+    script = [text.format(marts=catalog.literal(marts.root), **folders) for text in ACCOUNTS_SCRIPT]
+    database = inputs.stocked_database(spark, data_dir)
+    *_, listed, described, accounts = sql.run_script(spark, script, database.name)
+    results = {
+        "list": listed.selectExpr("tableName AS name"),
+        "describe": described.selectExpr("col_name AS name", "data_type"),
+        "select": accounts,
+    }
+    return stack("result", results)
+
+
+def reopened_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish three databases, find them again by the lake's path alone, and join across them."""
+    lake = Lake(spark, new_folder(spark, "lake"))
+    stored, reports, staging = map(lake.database, (shop.DATABASE, shop.REPORTS_DATABASE, "staging"))
+    stored.publish(shop.CUSTOMERS, inputs.customers(spark, data_dir))
+    orders = stored.publish(shop.ORDERS, inputs.orders(spark, data_dir))
+    per_customer = orders.where("customer_id IS NOT NULL").groupBy("customer_id")
+    reports.publish("order_counts", per_customer.agg(F.count("*").alias("orders")))
+    for database in (stored, reports, staging):
+        database.detach()
+
+    contents = Lake(spark, lake.path).contents()
+    results = stack("result", {"catalog": contents, "join": sql.select(spark, ORDERS_BY_COUNTRY)})
+    return results.select("result", "database_name", "table_name", "country", "row_count", "orders")
 
 
 def republished_customers(spark: SparkSession, data_dir: str) -> DataFrame:

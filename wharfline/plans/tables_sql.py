@@ -125,3 +125,34 @@ RECONCILED_ORDERS = f"""
     WHERE event = 'order_placed'
     GROUP BY message_id, e.order_id, e.amount
 """
+
+ACCOUNTS_SCRIPT = """
+    FROM (VALUES ('list', 'ledger', NULL), ('list', 'accounts', NULL),
+                 ('describe', 'order_id', 'string'), ('describe', 'customer_id', 'string'),
+                 ('describe', 'amount', 'double')) AS known(result, name, data_type)
+    UNION ALL BY NAME
+    SELECT 'select' AS result, customer_id, count(*) AS entries,
+           sum(amount) FILTER (amount > 0) AS paid, sum(amount) FILTER (amount < 0) AS credited
+    FROM warehouse_orders
+    WHERE amount <> 0
+    GROUP BY customer_id
+"""
+
+REOPENED_LAKE = """
+    WITH order_counts AS (
+        SELECT customer_id, count(*) AS orders
+        FROM warehouse_orders
+        WHERE customer_id IS NOT NULL
+        GROUP BY ALL
+    )
+    SELECT 'join' AS result, NULL::TEXT AS database_name, NULL::TEXT AS table_name, country,
+           count(*) AS row_count, sum(orders)::BIGINT AS orders
+    FROM warehouse_customers JOIN order_counts USING (customer_id)
+    GROUP BY country
+    UNION ALL BY NAME
+    SELECT 'catalog' AS result, *
+    FROM (VALUES ('sales_db', 'customers', (SELECT count(*) FROM warehouse_customers)),
+                 ('sales_db', 'orders', (SELECT count(*) FROM warehouse_orders)),
+                 ('sales_reports', 'order_counts', (SELECT count(*) FROM order_counts)),
+                 ('staging', NULL, NULL)) AS found(database_name, table_name, row_count)
+"""

@@ -179,6 +179,8 @@ def rfm_scores(orders: DataFrame) -> DataFrame:
     """Score each customer from 1 to 5 on recency, frequency and spend. Equal values score alike.
 
     A score is 1 plus the number of whole fifths of all customers that have a smaller value.
+    ``spend_cents`` is null where it does not fit a long, though the score is still right. An amount
+    of 10**24 or more stops the report rather than count as nothing.
     """
     customers = checkpoint(
         dated_purchases(orders)
@@ -186,7 +188,7 @@ def rfm_scores(orders: DataFrame) -> DataFrame:
         .agg(
             F.max("order_day").alias("last_day"),
             F.count("*").alias("orders"),
-            F.expr("coalesce(sum(try_cast(amount AS decimal(24, 2))), 0) * 100 AS cents"),
+            F.expr("coalesce(sum(cast(amount AS decimal(26, 2))), 0) * 100 AS cents"),
         )
     )
     measures = {

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wharfline.functions.dates import any_day, iso_day, iso_month
 from wharfline.functions.evaluation import once
-from wharfline.operators.joins import splittable
 from wharfline.operators.ordering import top_per_group, with_neighbours
+from wharfline.scratch import spool
 
 
 def dated(orders: DataFrame) -> DataFrame:
@@ -69,12 +69,15 @@ def unusually_large_orders(orders: DataFrame, margin: float = 1e-6) -> DataFrame
 
     The margin keeps an amount that equals a mean from passing by a floating-point error.
     """
-    means = orders.groupBy("customer_id").agg(F.avg("amount").alias("customer_mean"))
+    totals = orders.groupBy("customer_id").agg(
+        F.sum("amount").alias("total"), F.count("amount").alias("amounts")
+    )
+    means = spool(totals.withColumn("customer_mean", F.try_divide("total", "amounts")))
     return orders.sparkSession.sql(
         """
         WITH compared AS (
             SELECT order_id, customer_id, amount, customer_mean,
-                   (SELECT avg(amount) FROM {orders}) AS overall_mean
+                   (SELECT try_divide(sum(total), sum(amounts)) FROM {means}) AS overall_mean
             FROM {orders} JOIN {means} USING (customer_id)
         )
         SELECT * FROM compared
@@ -82,7 +85,7 @@ def unusually_large_orders(orders: DataFrame, margin: float = 1e-6) -> DataFrame
         """,
         args={"margin": margin},
         orders=orders,
-        means=splittable(means, "customer_id"),
+        means=means,
     )
 
 

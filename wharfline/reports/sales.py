@@ -15,6 +15,8 @@ from wharfline.operators.percentiles import exact_percentiles
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+_PROBE_SIZES = (100, 3000, 100_000)
+
 
 def customer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each order with its customer's details. Orders without a customer drop out."""
@@ -24,6 +26,24 @@ def customer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def preview(orders: DataFrame, customers: DataFrame, size: int = 5) -> DataFrame:
+    """Any ``size`` rows of ``customer_orders``, or all if there are fewer.
+
+    A probe of a few orders is broadcast against the customers, and widened while it gives too few
+    rows. The whole tables are joined only if even the widest probe does.
+    """
+    spark = orders.sparkSession
+    for probe_size in _PROBE_SIZES:
+        # Unlike a limit within a plan, ``take`` reads no more partitions than it needs.
+        probe = orders.where("customer_id IS NOT NULL").take(probe_size)
+        few = F.broadcast(spark.createDataFrame(probe, orders.schema))
+        joined = customer_orders(few, customers)
+        rows = joined.take(size)
+        if len(rows) == size or len(probe) < probe_size:
+            return spark.createDataFrame(rows, joined.schema)
+    return customer_orders(orders, customers).limit(size)
+
+
 def joined_totals(orders: DataFrame, customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each customer row with its number of ``orders`` and their ``amount``, per order columns."""
     totals = orders.groupBy("customer_id", *by).agg(

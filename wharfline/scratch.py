@@ -2,7 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,3 +55,13 @@ def spool_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[D
     count = F.count("*") if condition is None else F.count_if(condition)
     stored = spool(rows.observe(counter, count.alias("rows")))
     return stored, counter.get["rows"]
+
+
+@contextmanager
+def on_executors(rows: DataFrame) -> Iterator[None]:
+    """Within a block, keep the rows on the executors' disks. A lost part is computed again."""
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        rows.unpersist()

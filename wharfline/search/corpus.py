@@ -17,15 +17,18 @@ class Corpus:
     ``versions`` has the document key, ``seq``, ``written_at``, the text in ``source`` and the
     parsed object in ``json``. A search says what it wants to know of a version, and only that is
     shuffled to find the current one. The texts themselves stay where they were read.
+    ``unparsed`` may give the same texts, each version once, without the cost of parsing them.
     """
 
     versions: DataFrame
     only_current: bool = False
+    unparsed: DataFrame | None = None
 
     @classmethod
     def from_writes(cls, writes: DataFrame) -> "Corpus":
         """The documents that a log of writes leaves. A source that is no JSON object is ignored."""
-        return cls(json_values.with_json(writes, "source").where(json_values.is_object("json")))
+        parsed = json_values.with_json(writes, "source")
+        return cls(parsed.where(json_values.is_object("json")), unparsed=writes)
 
     def index(self, name: str) -> "Corpus":
         """The documents of one index."""
@@ -39,3 +42,10 @@ class Corpus:
         """One row per document: its key, its ``seq``, and these columns of its current version."""
         described = self.versions.select(*DOCUMENT_KEY, "seq", *columns)
         return described if self.only_current else latest(described, DOCUMENT_KEY, "seq")
+
+    def with_sources(self, chosen: DataFrame) -> DataFrame:
+        """Add the ``source`` to rows that name one version each by its key and ``seq``."""
+        version = [*DOCUMENT_KEY, "seq"]
+        if self.unparsed is not None:
+            return chosen.join(self.unparsed.select(*version, "source"), version)
+        return chosen.join(self.versions.select(*version, "source").distinct(), version)

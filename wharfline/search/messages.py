@@ -5,11 +5,16 @@ gave it; ``indexed_at``, a UTC time; and ``body``. A body that is valid JSON is
 value, and any other as ``{"raw": text}``, so nothing is lost.
 """
 
+import uuid
+from urllib.parse import quote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharfline.functions import json_values
 from wharfline.search.store import DocumentStore
+from wharfline.session import run_together
+from wharfline.sources.daily_table import DailyTable, seen_messages
 
 METADATA = "message_id string, queue_name string, sent_at timestamp, parsed boolean"
 
@@ -18,7 +23,6 @@ _ENVELOPE_FORMAT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
     "ignoreNullFields": "false",
 }
-_MEMBER_NAME = r'"(?=([^"]*+)"\s*+:)'
 _BODY_IN_ENVELOPE = r'(?s)\A\{"body":(.*),"sqs_message_id":'
 
 
@@ -27,6 +31,11 @@ def message_store(spark: SparkSession, path: str) -> DocumentStore:
     return DocumentStore(spark, path, METADATA)
 
 
+def indexed_ids(store: DocumentStore, index: str) -> DailyTable:
+    """The messages that an index holds under their ``stable_id``, for its consumers to look up."""
+    return seen_messages(store.spark, f"{store.path}/seen/index-{quote(index, safe='')}")
+
+
 def stable_id() -> Column:
     """A document id that is the same for every delivery of a message."""
     return F.sha2("message_id", 256)
@@ -38,24 +47,12 @@ def fresh_id() -> Column:
 
 
 def parse_bodies(messages: DataFrame) -> DataFrame:
-    """Add ``json`` (null unless ``parsed``) and ``body_json``, which is always valid JSON text.
-
-    A valid body keeps its spelling, unless it may repeat a member. Other readers might then take
-    the wrong one, so it is spelled anew from its parsed value.
-    """
-    names = F.regexp_extract_all("body", F.lit(_MEMBER_NAME))
-    may_repeat = F.expr(r"size(array_distinct(_names)) < size(_names) OR contains(body, r'\')")
-    # A number beyond a double's range would come out as a string, so such text stays as it is.
-    body_json = F.expr(
-        """CASE WHEN json IS NULL THEN to_json(named_struct('raw', body))
-                WHEN NOT contains(_respelled, 'Infinity"') THEN _respelled ELSE body END"""
-    )
+    """Add ``json`` (null unless ``parsed``) and ``body_json``, which is always valid JSON text."""
+    body_json = F.coalesce("json_text", F.to_json(F.struct(F.col("body").alias("raw"))))
     return (
-        json_values.with_json(messages, "body")
-        .withColumn("_names", names)
-        .withColumn("_respelled", F.when(may_repeat, F.to_json("json")))
+        json_values.with_json_and_text(messages, "body")
         .withColumns({"parsed": F.isnotnull("json"), "body_json": body_json})
-        .drop("_names", "_respelled")
+        .drop("json_text")
     )
 
 
@@ -94,7 +91,12 @@ def backfill(store: DocumentStore, index: str, messages: DataFrame, clock: Colum
     """Index archived messages in one batch, once each, skipping those that the index holds."""
     stored = store.documents().where(F.col("index_name") == index).select("doc_id")
     new = messages.distinct().join(stored, stable_id() == F.col("doc_id"), "left_anti")
-    store.insert(to_documents(new, index, stable_id(), clock))
+    seen = indexed_ids(store, index)
+    run_together(
+        store.spark,
+        lambda: store.insert(to_documents(new, index, stable_id(), clock)),
+        lambda: seen.write(messages, seen.days_of(messages), uuid.uuid4().hex),
+    )
 
 
 def opened_envelopes(store: DocumentStore, index: str) -> DataFrame:

@@ -1,11 +1,15 @@
 """Ranking documents against text by BM25 (Robertson and Zaragoza, 2009), per index."""
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharfline.functions.text import terms
-from wharfline.operators.ordering import top_per_group
-from wharfline.scratch import checkpoint
+from wharfline.operators.joins import lookup
+from wharfline.operators.ordering import PRESHUFFLE_RANK_LIMIT, top_per_group
+from wharfline.scratch import checkpoint, spool
 from wharfline.search.corpus import DOCUMENT_KEY, Corpus
 from wharfline.search.fields import CONTENT, Field
 
@@ -15,8 +19,9 @@ B = 0.75
 
 DEFAULT_HITS = 10
 
-# Up to this many different query terms are sent to the scan. More than that meet it in a join.
-MAX_SCAN_TERMS = 5000
+# A batch of searches sends its terms to the scan as a filter of this many bytes, whatever their
+# number. Other terms that pass it are dropped in the join.
+_FILTER_BYTES = 2**17
 
 
 def query_terms(spark: SparkSession, text: str) -> list[str]:
@@ -24,33 +29,37 @@ def query_terms(spark: SparkSession, text: str) -> list[str]:
     return spark.sql("VALUES (0)").select(terms(F.lit(text))).first()[0]
 
 
-def describe_terms(corpus: Corpus, wanted: list[str] | None, field: Field = CONTENT) -> Corpus:
+def describe_terms(corpus: Corpus, wanted: list[str], field: Field = CONTENT) -> Corpus:
     """Add each version's ``length`` in terms, and in ``terms`` its occurrences of wanted ones."""
-    corpus = corpus.derive("terms", terms(field.string())).derive("length", F.array_size("terms"))
-    if wanted is None:
-        return corpus
-    return corpus.derive("terms", F.filter("terms", lambda term: term.isin(wanted)))
+    return _describe(corpus, field, lambda term: term.isin(wanted))
 
 
-def term_scores(documents: DataFrame) -> DataFrame:
-    """What each term adds to each document's ``score``, given all documents' ``describe_terms``."""
+def term_scores(documents: DataFrame, strategy: str | None = "broadcast") -> DataFrame:
+    """What each term adds to each document's ``score``, given all documents' ``describe_terms``.
+
+    The statistics have a row per index and wanted term. For one query's terms they are broadcast.
+    For any number of terms, pass no ``strategy``, and Spark decides by their size.
+    """
     statistics = (
         documents.where("length > 0")
         .groupBy("index_name")
         .agg(F.count("*").alias("documents"), F.avg("length").alias("mean_length"))
     )
-    spread = (
-        documents.select("index_name", F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("index_name", "term")
-        .agg(F.count("*").alias("document_frequency"))
-    )
-    return (
-        documents.select(*DOCUMENT_KEY, "length", F.explode("terms").alias("term"))
-        .groupBy(*DOCUMENT_KEY, "length", "term")
-        .agg(F.count("*").alias("frequency"))
-        .join(spread.join(statistics, "index_name"), ["index_name", "term"])
-        .select(*DOCUMENT_KEY, "term", bm25().alias("score"))
+    # Sorting a document's terms puts equal ones side by side, so they are counted within the row.
+    starts = "filter(sequence(0, size(terms)), i -> NOT (get(terms, i) <=> get(terms, i - 1)))"
+    postings = (
+        documents.where("size(terms) > 0")
+        .withColumn("terms", F.sort_array("terms"))
+        .withColumn("starts", F.expr(starts))
+        .selectExpr("*", "posexplode(slice(starts, 2, size(starts))) AS (run, after)")
+        .selectExpr(
+            *DOCUMENT_KEY, "length", "terms[after - 1] AS term", "after - starts[run] AS frequency"
+        )
     )
+    spread = postings.groupBy("index_name", "term").agg(F.count("*").alias("document_frequency"))
+    weights = spread.join(statistics, "index_name")
+    weighed = lookup(postings, weights, ["index_name", "term"], strategy=strategy)
+    return weighed.select(*DOCUMENT_KEY, "term", bm25().alias("score"))
 
 
 def bm25() -> Column:
@@ -93,14 +102,37 @@ def rank_saved(corpus: Corpus, searches: DataFrame) -> DataFrame:
         F.coalesce("max_hits", F.lit(DEFAULT_HITS)).alias("max_hits"),
         F.explode(F.array_distinct(terms("query_text"))).alias("term"),
     ).where("max_hits > 0")
-    vocabulary = [row.term for row in wanted.select("term").distinct().take(MAX_SCAN_TERMS + 1)]
-    most_hits = wanted.agg(F.max("max_hits")).first()[0] or 0
-    described = describe_terms(corpus, vocabulary if len(vocabulary) <= MAX_SCAN_TERMS else None)
+    described = _describe(corpus, CONTENT, _term_filter(wanted))
     scores = (
-        term_scores(checkpoint(described.current("length", "terms")))
+        term_scores(checkpoint(described.current("length", "terms")), strategy=None)
         .join(wanted, ["index_name", "term"])
         .groupBy("search_id", "max_hits", "doc_id")
         .agg(F.sum("score").alias("score"))
     )
-    best = top_per_group(scores, ["search_id"], best_first(), most_hits)
+    # Searches for very many hits need a full sort of their candidates. The others are spared it.
+    is_deep = F.col("max_hits") >= PRESHUFFLE_RANK_LIMIT
+    limits = dict(wanted.groupBy(is_deep).agg(F.max("max_hits")).collect()) or {False: 0}
+    scores = spool(scores) if len(limits) > 1 else scores
+    ranked = (
+        top_per_group(scores.where(is_deep == deep), ["search_id"], best_first(), limit)
+        for deep, limit in limits.items()
+    )
+    best = reduce(DataFrame.unionByName, ranked)
     return best.where("place <= max_hits").select("search_id", "place", "doc_id", "score")
+
+
+def _describe(corpus: Corpus, field: Field, is_wanted: Callable[[Column], Column]) -> Corpus:
+    corpus = corpus.derive("terms", terms(field.string())).derive("length", F.array_size("terms"))
+    return corpus.derive("terms", F.filter("terms", is_wanted))
+
+
+def _term_filter(wanted: DataFrame) -> Callable[[Column], Column]:
+    """A test that every wanted ``term`` passes, and few others."""
+
+    def slot(term: Column | str) -> Column:
+        return F.pmod(F.crc32(term), F.lit(_FILTER_BYTES)).cast("int")
+
+    taken = bytearray(_FILTER_BYTES)
+    for (place,) in wanted.select(slot("term")).distinct().collect():
+        taken[place] = 1
+    return lambda term: F.substring(F.lit(taken), slot(term) + 1, 1) == F.lit(b"\1")

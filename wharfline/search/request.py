@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.operators.ordering import top_per_group, with_places
-from wharfline.scratch import checkpoint
+from wharfline.scratch import checkpoint, spool
 from wharfline.search import ranking
 from wharfline.search.corpus import DOCUMENT_KEY, Corpus
 from wharfline.search.fields import CONTENT, Field
@@ -38,8 +38,9 @@ class Search:
 
     def pages(self, corpus: Corpus, size: int = ranking.DEFAULT_HITS) -> DataFrame:
         """Every hit's ``source``, with its ``page`` in order of id and its index's ``total``."""
-        hits = self.hits(corpus, source=F.col("source"))
-        return with_places(hits, ["index_name"], ["doc_id"]).selectExpr(
+        # Only the keys are sorted and numbered. Each text is shuffled once, to meet its number.
+        numbered = with_places(spool(self.hits(corpus)), ["index_name"], ["doc_id"])
+        return corpus.with_sources(numbered).selectExpr(
             *DOCUMENT_KEY,
             "seq",
             f"(place - 1) DIV {size:d} + 1 AS page",

@@ -56,6 +56,12 @@ class DocumentStore:
         """``put`` documents whose ids are distinct and new, which spares searches a shuffle."""
         self._documents.insert(documents, label or uuid.uuid4().hex)
 
+    def replace_index(self, index: str, documents: DataFrame) -> None:
+        """Make valid documents with distinct ids all that an index holds. Others are compacted."""
+        others = self.documents().where(F.col("index_name") != index)
+        named = documents.withColumn("index_name", F.lit(index))
+        self._documents.replace(others.unionByName(named, allowMissingColumns=True))
+
     def compact(self) -> None:
         """Merge the recent writes into the stored documents, dropping the replaced versions."""
         self._documents.compact()

@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from wharfline.functions import json_values
 from wharfline.functions.dates import iso_day
+from wharfline.functions.json_fallback import VARIANT_DEPTH
 from wharfline.operators.mapping import convert, number_digits
 from wharfline.search.corpus import Corpus
 
-# Spark's JSON parser accepts no deeper nesting than this.
-_MAX_DEPTH = 1000
-
 
 def flat_documents(corpus: Corpus) -> DataFrame:
     """One typed row per document. A member that is missing or of another form gives null."""
@@ -43,7 +41,7 @@ def field_mapping(corpus: Corpus) -> DataFrame:
 def _fields() -> Column:
     """A document's different (path, kind) pairs, found by opening it up one level at a time."""
     brackets = F.regexp_count("source", F.lit(r"[\[{]"))
-    levels = F.sequence(F.lit(1), F.least(brackets, F.lit(_MAX_DEPTH)))
+    levels = F.sequence(F.lit(1), F.least(brackets, F.lit(VARIANT_DEPTH)))
     start = F.struct(F.array(_node(F.lit(None), F.col("json"))), F.array()).cast(
         "struct<open: array<struct<path: string, kind: string, value: variant>>,"
         " found: array<struct<path: string, kind: string>>>"

@@ -7,11 +7,12 @@ table may have one writer at a time.
 
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,7 +39,10 @@ class _Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table to which batches only add rows, laid out as ``batch=<number>/label=<label>/``."""
+    """A table to which batches only add rows, laid out as ``batch=<number>/label=<label>/``.
+
+    The empty folders ``labels/<label>/<number>`` let a writer find a label without a search.
+    """
 
     spark: SparkSession
     path: str
@@ -49,13 +53,16 @@ class BatchTable:
         """Store rows under a label, unless that has been done before, and read that batch."""
         if not re.fullmatch(r"[\w.-]+", label, re.ASCII):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        stored = self._batches()
-        batch = next((batch for batch in stored if batch.label == label), None)
+        marks = f"{self.path}/labels/{label}"
+        claimed = (int(files.base_name(mark)) for mark in files.glob(self.spark, marks, "*"))
+        found = (self._batch(number) for number in claimed)
+        batch = next((batch for batch in found if batch and batch.label == label), None)
         if batch:
             # A stateful stream saves its state only when its batch has been read to the end.
             rows.write.format("noop").mode("append").save()
         else:
-            batch = _Batch(stored[-1].number + 1 if stored else 1, label)
+            batch = _Batch(self._last_number() + 1, label)
+            files.make_folder(self.spark, f"{marks}/{batch.number}")
             declared = rows.select(*self._file_schema().names)
             parquet.write(declared, self._folder(batch), partition_by=self.partition_by)
         return self._scan([batch]).drop("batch")
@@ -64,10 +71,18 @@ class BatchTable:
         """The table's rows, optionally as they stood before the batch with a given label."""
         return self._scan(self._live_batches(before)).drop("batch")
 
-    def compact(self) -> None:
-        """Fold all batches into one, after which readers no longer open the earlier folders."""
-        if not all(batch.label.startswith(_COMPACTED) for batch in self._live_batches(None)):
-            self.write(self.read(), _COMPACTED + uuid.uuid4().hex)
+    def compact(self, beyond: int = 0) -> None:
+        """Fold all batches into one if more than ``beyond`` have been added since the last time.
+
+        Readers then no longer open the earlier folders.
+        """
+        live = self._live_batches(None)
+        if sum(not batch.label.startswith(_COMPACTED) for batch in live) > beyond:
+            self.replace(self.read())
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make the rows the table's whole content, at one stroke."""
+        self.write(rows, _COMPACTED + uuid.uuid4().hex)
 
     def _file_schema(self) -> StructType:
         return StructType.fromDDL(self.schema)
@@ -75,19 +90,26 @@ class BatchTable:
     def _folder(self, batch: _Batch) -> str:
         return f"{self.path}/batch={batch.number}/label={batch.label}"
 
-    def _batches(self) -> list[_Batch]:
-        folders = files.committed_folders(self.spark, self.path, "batch=*/label=*")
-        names = (re.search(r"batch=(\d+)/label=([^/]+)$", folder) for folder in folders)
-        return sorted(_Batch(int(name[1]), name[2]) for name in names)
+    def _batch(self, number: int) -> _Batch | None:
+        folders = files.committed_folders(self.spark, f"{self.path}/batch={number}", "label=*")
+        return _Batch(number, folders[0].rpartition("/label=")[2]) if folders else None
+
+    def _last_number(self) -> int:
+        """Batches are numbered from 1 without gaps, so a few probes find the last."""
+        beyond = 1
+        while self._batch(beyond):
+            beyond *= 2
+        numbers = range(1, beyond)
+        return bisect_left(numbers, True, beyond // 2, key=lambda number: not self._batch(number))
 
     def _live_batches(self, before: str | None) -> list[_Batch]:
+        """The batches from the last compaction on, found by going backwards."""
+        batches = map(self._batch, range(self._last_number(), 0, -1))
         live: list[_Batch] = []
-        for batch in self._batches():
-            if batch.label == before:
+        for batch in batches:
+            live = [] if batch.label == before else [batch, *live]
+            if live and batch.label.startswith(_COMPACTED):
                 break
-            if batch.label.startswith(_COMPACTED):
-                live.clear()
-            live.append(batch)
         return live
 
     def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
@@ -119,22 +141,17 @@ class KeyedTable(BatchTable):
         """Store rows whose keys are known to be distinct and new, so readers need not check."""
         return self.write(rows, _INSERTED + label)
 
-    def read(self, before: str | None = None, among: Column | None = None) -> DataFrame:
-        """The current row of each key.
-
-        The condition ``among`` is applied to the stored versions, so that files can be skipped.
-        Where it holds for one version of a row, it must hold for all later ones.
-        """
+    def read(self, before: str | None = None) -> DataFrame:
+        """The current row of each key."""
         batches = self._live_batches(before)
-        among = F.lit(True) if among is None else among
         settled = [batch for batch in batches if not batch.may_replace]
         changes = [batch for batch in batches if batch.may_replace]
         if not changes:
-            current = self._scan(settled).where(among)
+            current = self._scan(settled)
         elif not settled:
-            current = latest(self._scan(changes).where(among), self.keys, self.version)
+            current = latest(self._scan(changes), self.keys, self.version)
         else:
-            current = self._apply(*(self._scan(part).where(among) for part in (settled, changes)))
+            current = self._apply(self._scan(settled), self._scan(changes))
         return current.where(~F.col(DELETED)).drop(DELETED, "batch")
 
     def stored_versions(self) -> DataFrame:

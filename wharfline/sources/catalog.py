@@ -12,6 +12,7 @@ readers that still use them. Each table may have one writer at a time.
 """
 
 import re
+import uuid
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from urllib.parse import quote, unquote
@@ -42,9 +43,14 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def is_name(name: str) -> bool:
+    """Whether a name is safe both in the catalog, which ignores case, and as a folder's name."""
+    return re.fullmatch(r"[a-z0-9_]+", name) is not None
+
+
 def checked_name(name: str) -> str:
-    """The name, if it is safe both in the catalog, which ignores case, and as a folder's name."""
-    if not re.fullmatch(r"[a-z0-9_]+", name):
+    """The name, if ``is_name`` accepts it."""
+    if not is_name(name):
         raise ValueError(f"a database or table name may hold only a-z, 0-9 and '_': {name!r}")
     return name
 
@@ -60,6 +66,7 @@ class Database:
         self.name = checked_name(name)
         self.root = files.qualified(spark, root)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} LOCATION {literal(self.root)}")
+        files.make_folder(spark, self.root)
 
     def sql_name(self, table: str) -> str:
         """The table's qualified, quoted name."""
@@ -105,13 +112,31 @@ class Database:
         return self.table(table)
 
     def forget(self, table: str) -> None:
-        """Take an external table out of the catalog. Its files stay."""
+        """Take an external table or a view out of the catalog. Files stay."""
         self._refuse_managed(table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(table)}")
+        kind = "VIEW" if self._kind(table) == "VIEW" else "TABLE"
+        self.spark.sql(f"DROP {kind} IF EXISTS {self.sql_name(table)}")
 
     def publish(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Overwrite the table's folder and register it with the rows' own schema."""
-        return self._store(table, rows, self.folder(table), "overwrite", partition_by)
+        """Make the rows the table's whole content, and register it with their own schema.
+
+        A table that is already stored keeps its old rows until all new ones are written.
+        """
+        return self._store(table, rows, self._fresh_folder(table), "overwrite", partition_by)
+
+    def publish_query(self, table: str, query: str, **inputs: DataFrame) -> DataFrame:
+        """Like ``publish``, but by ``CREATE TABLE AS``. The query names its inputs in braces."""
+        self._refuse_managed(table)
+        draft, folder = f"{table}_draft", self._fresh_folder(table)
+        self.forget(draft)
+        self.spark.sql(
+            f"CREATE TABLE {self.sql_name(draft)} USING parquet LOCATION {literal(folder)} "
+            f"OPTIONS ({literal(parquet.MARK_SETTING)} 'true') AS {query}",
+            **inputs,
+        )
+        schema = self.table(draft).schema
+        self.forget(draft)
+        return self.register(table, folder, schema)
 
     def publish_split(self, table: str, rows: DataFrame, parts: Mapping[str, StructType]) -> None:
         """Fill several tables in one pass. Each row names its table, one of ``parts``, in ``part``.
@@ -136,6 +161,21 @@ class Database:
                 raise ValueError(f"{table} has the columns {columns}, not {rows.dtypes}")
         return self._store(table, rows, self.folder(table), "append", None)
 
+    def append_once(self, table: str, rows: DataFrame, label: str) -> DataFrame:
+        """Add files to an unpartitioned table, unless rows with this label are in it already.
+
+        They are written beside the table's files, out of readers' sight, and then moved in. So
+        after a stop, the same call adds only what is still missing.
+        """
+        folder = self.folder(table)
+        staged = f"{folder}/_additions/{checked_name(label)}"
+        if not files.any_match(self.spark, staged, files.SUCCESS_MARK):
+            parquet.write(rows.select(*self.table(table).columns), staged)
+        for part in files.glob(self.spark, staged, "part-*"):
+            files.move(self.spark, part, f"{folder}/{files.base_name(part)}")
+        self.spark.catalog.refreshTable(self.sql_name(table))
+        return self.table(table)
+
     def republish(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write the rows to a new folder, then switch the table's columns and location to it."""
         return self._store(table, rows, self._next_revision(table), "overwrite", partition_by)
@@ -165,10 +205,23 @@ class Database:
             for written in ("*", "*/*=*", f"*{_REVISIONS}/*")
             for folder in files.committed_folders(self.spark, self.root, written)
         }
-        for table in sorted(stored):
+        for table in sorted(filter(is_name, stored)):
             if not self.has(table) and self._has_files(table):
                 self._attach(table)
 
+    def table_names(self) -> list[str]:
+        """The tables and views that the catalog has in this database."""
+        return _table_names(self.spark, self.name)
+
+    def detach(self) -> None:
+        """Take the database out of the catalog, with its views and tables. All files stay."""
+        for table in self.table_names():
+            self.forget(table)
+        # Spark removes the folder of a database that it drops, so it is given a new, empty one.
+        name, empty = identifier(self.name), f"{self.root}/_{uuid.uuid4().hex}"
+        self.spark.sql(f"ALTER DATABASE {name} SET LOCATION {literal(empty)}")
+        self.spark.sql(f"DROP DATABASE {name}")
+
     def _has_files(self, table: str) -> bool:
         """A partitioned table without rows has no file from which to learn its columns."""
         folders = self._folders(table)
@@ -193,10 +246,13 @@ class Database:
 
     def _refuse_managed(self, table: str) -> None:
         """Spark owns the files of a table that is not external, and deletes them when it goes."""
-        name = self.sql_name(table)
-        if self.has(table) and self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+        if self._kind(table) == "MANAGED":
             raise ValueError(f"{table} is not an external table; redefining it could lose data")
 
+    def _kind(self, table: str) -> str | None:
+        name = self.sql_name(table)
+        return self.spark.catalog.getTable(name).tableType if self.has(table) else None
+
     def _is_flat_with(self, table: str, schema: StructType) -> bool:
         columns = [(field.name, field.dataType.simpleString()) for field in schema]
         # The description of a partitioned table has further lines, so it never compares equal.
@@ -209,8 +265,15 @@ class Database:
     def _revisions(self, table: str) -> list[str]:
         return files.committed_folders(self.spark, self._first_folder(table) + _REVISIONS, "*")
 
+    def _fresh_folder(self, table: str) -> str:
+        """Where the whole table can be written without touching any rows that it has."""
+        first = self._first_folder(table)
+        is_new = not files.any_match(self.spark, first, "*") and not self._revisions(table)
+        return first if is_new else self._next_revision(table)
+
     def _next_revision(self, table: str) -> str:
-        names = map(files.base_name, self._revisions(table))
+        begun = files.glob(self.spark, self._first_folder(table) + _REVISIONS, "*")
+        names = map(files.base_name, begun)
         latest = max((int(name.removesuffix(_PARTIAL)) for name in names), default=0)
         return f"{self._first_folder(table)}{_REVISIONS}/{latest + 1:06d}"
 
@@ -236,16 +299,17 @@ class Database:
 
 def inventory(spark: SparkSession, database: str) -> DataFrame:
     """One row per column of each table in a database, with the table's format and row count."""
-    tables = [
-        table.name
-        for table in spark.catalog.listTables(identifier(database))
-        if not table.isTemporary
-    ]
+    tables = _table_names(spark, database)
     if not tables:
         return spark.createDataFrame([], _INVENTORY_SCHEMA)
     return reduce(DataFrame.union, (_describe(spark, database, table) for table in tables))
 
 
+def _table_names(spark: SparkSession, database: str) -> list[str]:
+    listed = spark.sql(f"SHOW TABLES IN {identifier(database)}").collect()
+    return [table.tableName for table in listed if not table.isTemporary]
+
+
 def _describe(spark: SparkSession, database: str, table: str) -> DataFrame:
     name = identifier(database, table)
     rows = spark.table(name)

@@ -1,12 +1,17 @@
 """Deliveries of JSON Lines files, and the raw zone in which they are kept.
 
 A delivery consists of the files that lie directly in a source folder and end in ``.json``. It is
-read from the folder itself or from a Parquet archive of the folder's lines.
+read from the folder itself or from a Parquet archive of the folder's lines. Lines come through
+every route unchanged, so a byte-order mark stays part of its file's first line.
 """
 
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -18,53 +23,100 @@ from wharfline.sources.parquet import read_spread
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 SUFFIX = ".json"
 
+_BYTE_ORDER_MARK = "\ufeff"
+# Unicode reserves this character for a program's own use.
+_ESCAPE = "\ufdd0"
+_LINES_PER_TASK = 2**20
+# Spark may spell a byte of a folder's name with three characters, and a name can have 255.
+_LONGEST_FOLDER_KEY = 80
+_LONG_NAMES = "_long_names/names"
+
 
 @dataclass(frozen=True)
 class SourceFolder:
-    """A folder into which a supplier drops files. Spark skips names that start with _ or a dot."""
+    """A folder into which a supplier drops files. ``skip`` names files to leave out."""
 
     path: str
+    skip: frozenset[str] = frozenset()
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """``file_name`` and ``line``, each file's lines in order."""
-        return self._scan(spark, spark.read).drop("block")
-
-    def stream(self, spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-        """The lines of each file as it arrives."""
-        return self._scan(spark, bounded_stream(spark, batch_bytes)).drop("block")
+        return self._scan(spark).select("file_name", "line")
 
     def numbered_lines(self, spark: SparkSession) -> DataFrame:
         """``file_name``, ``line_no`` from 1, and ``line``. No file is brought into one task."""
-        lines = self._scan(spark, spark.read).withColumn("row", F.monotonically_increasing_id())
-        placed = with_places(lines, ["file_name"], ["block", "row"])
+        placed = with_places(self._scan(spark), ["file_name"], ["block", "row"])
         return placed.selectExpr("file_name", "place AS line_no", "line")
 
-    def _scan(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        # A recursive lookup keeps Spark from taking a subfolder named like a=b for a partition.
-        text = reader.options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True).text(self.path)
-        depth = len([part for part in files.qualified(spark, self.path).split("/") if part])
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        return text.where(F.regexp_count("_metadata.file_path", F.lit("/+")) == depth).select(
-            name.alias("file_name"),
+    def empty_files(self, spark: SparkSession) -> list[str]:
+        """The delivered files that have no line."""
+        return [name for name, size in self._sizes(spark).items() if size == 0]
+
+    def _sizes(self, spark: SparkSession) -> dict[str, int]:
+        sizes = files.file_sizes(spark, self.path, f"*{SUFFIX}")
+        return {name: size for name, size in sizes.items() if name not in self.skip}
+
+    def _scan(self, spark: SparkSession) -> DataFrame:
+        """Spark's readers pass over names that start with _ or a dot, and take others for patterns.
+
+        So they are shown each file under a number, by a view that exists for this scan alone.
+        """
+        names, folder = list(self._sizes(spark)), files.qualified(spark, self.path)
+        view = uuid.uuid4().hex
+        links = {
+            f"fs.viewfs.mounttable.{view}.link./{number}": quote(f"{folder}/{name}", safe="/:@")
+            for number, name in enumerate(names)
+        }
+        paths = [f"viewfs://{view}/{number}" for number in range(len(names))]
+        # Without files, reading none of the folder's still reports a folder that is missing.
+        reader = spark.read.options(**links or {"pathGlobFilter": "/", "recursiveFileLookup": True})
+        number = F.col("_metadata.file_name").cast("int")
+        lines = reader.text(paths or self.path).select(
+            F.get(F.lit(names).cast("array<string>"), number).alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("row"),
             F.col("value").alias("line"),
         )
+        mark = _BYTE_ORDER_MARK.encode()
+        marked = [name for name in names if files.first_bytes(spark, f"{folder}/{name}", 3) == mark]
+        return _with_byte_order_marks(lines, marked) if marked else lines
 
 
 @dataclass(frozen=True)
 class LineArchive:
-    """A Parquet copy of a source folder, with one row of ``LINE_SCHEMA`` per line."""
+    """A Parquet copy of a source folder, with one row of ``LINE_SCHEMA`` per line.
+
+    ``subfolder`` is empty for the folder itself, or else a path within it that ends in a slash.
+    """
 
     path: str
+    subfolder: str = ""
 
     def lines(self, spark: SparkSession) -> DataFrame:
-        """``file_name`` and ``line``, each file's lines in order."""
-        archive = spark.read.schema(LINE_SCHEMA).parquet(self.path)
-        return archive.where(_is_delivered()).orderBy("file_name", "line_no").drop("line_no")
+        """``file_name`` and ``line``, each file's lines in order.
+
+        A file's blocks of lines go to consecutive partitions, which needs no sample of the text.
+        """
+        lines = spark.read.schema(LINE_SCHEMA).parquet(self.path).where(self._is_delivered())
+        block = F.floor(F.col("line_no") / _LINES_PER_TASK)
+        count, last_block = lines.agg(F.count("*"), F.zeroifnull(F.max(block))).first()
+        spread = max(spark.sparkContext.defaultParallelism, count // _LINES_PER_TASK)
+        partition = (F.pmod(F.hash("file_name"), F.lit(spread)) + block).cast("int")
+        dealt = lines.repartitionById(spread + last_block, partition)
+        return dealt.sortWithinPartitions("file_name", "line_no").drop("line_no")
 
     def numbered_lines(self, spark: SparkSession) -> DataFrame:
         """``file_name``, ``line_no`` from 1, and ``line``."""
-        return read_spread(spark, self.path, LINE_SCHEMA).where(_is_delivered())
+        return read_spread(spark, self.path, LINE_SCHEMA).where(self._is_delivered())
+
+    def empty_files(self, spark: SparkSession) -> list[str]:
+        """An archive knows only files that have lines."""
+        return []
+
+    def _is_delivered(self) -> Column:
+        name = F.col("file_name")
+        rest = F.substr(name, F.lit(len(self.subfolder) + 1))
+        return name.startswith(self.subfolder) & name.endswith(SUFFIX) & ~rest.contains("/")
 
 
 Delivery = SourceFolder | LineArchive
@@ -72,14 +124,28 @@ Delivery = SourceFolder | LineArchive
 
 @dataclass(frozen=True)
 class RawZone:
-    """The unparsed copy of one table's files: ``file_name=<name>/part-*.txt``, parts in order."""
+    """The unparsed copy of one table's files: ``file_name=<name>/part-*.txt``, parts in order.
+
+    A name that is too long for a folder gives way to its digest, and is kept in ``_long_names``.
+    Spark drops a byte-order mark from the start of a part, so a line that starts with one is
+    stored behind the escape character U+FDD0. That character alone stands for an empty file.
+    """
 
     path: str
 
-    def land(self, lines: DataFrame) -> None:
+    def land(self, lines: DataFrame, empty_files: Sequence[str] = ()) -> None:
         """Copy files in. Each replaces its own earlier copy and leaves all others alone."""
+        spark, name, line = lines.sparkSession, F.col("file_name"), F.col("line")
+        needs_escape = line.startswith(_BYTE_ORDER_MARK) | line.startswith(_ESCAPE)
+        escaped = F.when(needs_escape, F.concat(F.lit(_ESCAPE), line)).otherwise(line)
+        stored = lines.select(name, escaped.alias("line"))
+        if empty_files:
+            stored = stored.union(_names(spark, empty_files).withColumn("line", F.lit(_ESCAPE)))
+        is_long, long_names = F.octet_length(name) > _LONGEST_FOLDER_KEY, Observation()
+        key = F.when(is_long, F.sha2(name, 256)).otherwise(name)
         (
-            lines.withColumn("row", F.monotonically_increasing_id())
+            stored.observe(long_names, F.collect_set(F.when(is_long, name)).alias("names"))
+            .withColumns({"file_name": key, "row": F.monotonically_increasing_id()})
             .sortWithinPartitions("file_name", "row")
             .select("file_name", "line")
             .write.mode("overwrite")
@@ -87,33 +153,77 @@ class RawZone:
             .partitionBy("file_name")
             .text(self.path)
         )
+        if names := long_names.get["names"]:
+            _names(spark, names).write.parquet(f"{self.path}/{_LONG_NAMES}", mode="append")
+
+    def file_names(self, spark: SparkSession) -> frozenset[str]:
+        """The names of the landed files."""
+        folders = map(files.base_name, files.glob(spark, self.path, f"file_name=*{SUFFIX}"))
+        short = (unquote(folder.removeprefix("file_name=")) for folder in folders)
+        return frozenset([*short, *(name for (name,) in self._long_names(spark).collect())])
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """``file_name`` and ``line`` of all landed files."""
-        if not files.any_match(spark, self.path, "file_name=*"):
-            return spark.range(0).selectExpr("'' AS file_name", "'' AS line")
-        return self._scan(spark.read)
+        lines = self._stored(spark).where("line IS NOT NULL").drop("landing")
+        return self.with_full_names(lines)
 
     def stream(self, spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-        """The lines of each file as it lands. Landing a file again delivers it again."""
+        """The lines of each file as it lands, with an id of that ``landing``.
+
+        Pass each batch through ``with_full_names``, since long names may be new as well.
+        """
         files.make_folder(spark, self.path)
-        return self._scan(bounded_stream(spark, batch_bytes))
+        return self._scan(bounded_stream(spark, batch_bytes)).where("line IS NOT NULL")
 
     def manifest(self, spark: SparkSession) -> DataFrame:
         """Each landed file with its number of lines and of bytes, not counting line ends."""
-        return (
-            self.lines(spark)
+        return self.with_full_names(
+            self._stored(spark)
             .groupBy("file_name")
             .agg(
-                F.count("*").alias("line_count"),
-                F.sum(F.octet_length("line")).alias("byte_count"),
+                F.count("line").alias("line_count"),
+                F.zeroifnull(F.sum(F.octet_length("line"))).alias("byte_count"),
             )
         )
 
+    def with_full_names(self, rows: DataFrame) -> DataFrame:
+        """Turn the digests in ``file_name`` back into the long names that they stand for."""
+        long_names = self._long_names(rows.sparkSession).selectExpr(
+            "sha2(file_name, 256) AS file_name", "file_name AS full_name"
+        )
+        named = rows.join(long_names, "file_name", "left")
+        return named.withColumn("file_name", F.coalesce("full_name", "file_name")).drop("full_name")
+
+    def _long_names(self, spark: SparkSession) -> DataFrame:
+        folder = f"{self.path}/{_LONG_NAMES}"
+        if not files.exists(spark, folder):
+            return _names(spark, [])
+        return spark.read.schema("file_name string").parquet(folder).distinct()
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        if not files.any_match(spark, self.path, "file_name=*"):
+            return _names(spark, []).selectExpr("file_name", "'' AS line", "'' AS landing")
+        return self._scan(spark.read)
+
     def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        text = reader.schema("line string, file_name string").text(self.path)
-        return text.select("file_name", "line")
+        """The stored lines, of which an empty file has a single null one."""
+        text, line = reader.schema("line string, file_name string").text(self.path), F.col("line")
+        unescaped = F.nullif(F.substr(line, F.lit(2)), F.lit(""))
+        return text.select(
+            "file_name",
+            F.when(line.startswith(_ESCAPE), unescaped).otherwise(line).alias("line"),
+            # The parts of one write differ only in their numbers.
+            F.substring_index("_metadata.file_name", "-", -5).substr(1, 36).alias("landing"),
+        )
+
+
+def _names(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
 
 
-def _is_delivered() -> Column:
-    return F.col("file_name").endswith(SUFFIX) & ~F.col("file_name").contains("/")
+def _with_byte_order_marks(lines: DataFrame, marked: list[str]) -> DataFrame:
+    """Give the first lines of these files back the mark that Spark's reader takes off."""
+    openings = lines.where(F.col("file_name").isin(marked) & (F.col("block") == 0))
+    firsts = [row for _, row in openings.groupBy("file_name").agg(F.min("row")).collect()]
+    mark = F.when(F.col("row").isin(firsts), _BYTE_ORDER_MARK).otherwise("")
+    return lines.withColumn("line", F.concat(mark, "line"))

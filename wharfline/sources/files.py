@@ -1,6 +1,7 @@
 """The few folder operations that DataFrames lack, on any file system that Spark can reach."""
 
 import re
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -36,6 +37,25 @@ def committed_folders(spark: SparkSession, folder: str, pattern: str) -> list[st
     return [mark.rpartition("/")[0] for mark in glob(spark, folder, f"{pattern}/{SUCCESS_MARK}")]
 
 
+def file_sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The names and sizes of a folder's files that match a pattern, hidden ones included."""
+    statuses = (status for status in _matches(spark, folder, pattern) if status.isFile())
+    return {status.getPath().getName(): status.getLen() for status in statuses}
+
+
+def first_bytes(spark: SparkSession, location: str, count: int) -> bytes:
+    """The start of a file."""
+    file_system, path = locate(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder of exactly this name."""
+    file_system, path = locate(spark, location)
+    return file_system.exists(path)
+
+
 def size(spark: SparkSession, location: str) -> int:
     """The bytes of a file, or of all files below a folder."""
     file_system, path = locate(spark, location)

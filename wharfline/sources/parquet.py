@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wharfline.sources import files
 
+MARK_SETTING = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 _LEAST_TASK_BYTES = 2**18
 _ROW_GROUP_BYTES = 2**25
 
@@ -15,10 +17,7 @@ def write(
 
     An overwrite replaces the whole folder, not just the partitions that have rows.
     """
-    options = {
-        "partitionOverwriteMode": "static",
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-    }
+    options = {"partitionOverwriteMode": "static", MARK_SETTING: "true"}
     rows.write.options(**options).parquet(folder, mode=mode, partitionBy=partition_by)
 
 

@@ -1,11 +1,17 @@
 """Loading JSON Lines files into a registered table as they arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wharfline.operators import json_lines
-from wharfline.session import run_together
+from wharfline.operators.joins import lookup
 from wharfline.sources import files
+from wharfline.sources.batch_table import BatchTable
 from wharfline.sources.catalog import Database
+from wharfline.sources.daily_table import MAX_OPEN_FOLDERS
+from wharfline.sources.inbox import BATCH_BYTES
 from wharfline.streaming.job import StreamJob
 from wharfline.warehouse.ingest import TableSpec
 
@@ -13,27 +19,36 @@ from wharfline.warehouse.ingest import TableSpec
 LOAD = "load"
 
 
-def ingest_files(lines: DataFrame, database: Database, spec: TableSpec) -> StreamJob:
-    """Append each file's records once, with their ``file_name``, and keep its unreadable lines.
+def land_new_files(database: Database, spec: TableSpec) -> None:
+    """Land those files of the spec's source folder that the raw zone does not have yet."""
+    unseen = replace(spec.source, skip=spec.raw_zone.file_names(database.spark))
+    spec.raw_zone.land(unseen.lines(database.spark))
+
 
-    ``lines`` is the ``stream`` of a source folder or of a raw zone.
+def ingest_files(database: Database, spec: TableSpec, batch_bytes: int = BATCH_BYTES) -> StreamJob:
+    """Append each landed file's records, with their ``file_name``, and keep its unreadable lines.
+
+    A file is loaded once. Its first landing counts, whichever batches its parts fall into, and
+    any later one is skipped.
     """
-    spark = database.spark
+    spark, lines = database.spark, spec.raw_zone.stream(database.spark, batch_bytes)
     if database.stores(spec.name):
         raise ValueError(f"{spec.name} was loaded as a whole; a stream needs a table of its own")
-
-    def records(batch: DataFrame) -> DataFrame:
-        return json_lines.mapped_records(batch, spec.mapping, ["file_name"])
+    home = f"{database.root}/{spec.name}"
+    loaded = BatchTable(spark, f"{home}.files", "file_name string, landing string")
 
     def store(batch: DataFrame, label: str) -> None:
-        rejects_path = f"{spec.rejects_path}/{LOAD}={label}"
-        run_together(
-            spark,
-            lambda: database.add_partition(spec.name, records(batch), LOAD, label),
-            lambda: json_lines.rejects(batch).write.parquet(rejects_path, mode="overwrite"),
-        )
+        offered = batch.groupBy("file_name").agg(F.min("landing").alias("landing"))
+        loaded.write(offered.join(loaded.read(), "file_name", "left_anti"), label)
+        loaded.compact(beyond=MAX_OPEN_FOLDERS)
+        first = lookup(batch, loaded.read(), ["file_name", "landing"], "left_semi").drop("landing")
+        named = spec.raw_zone.with_full_names(first)
+        with json_lines.sorted_out(named, spec.mapping, ["file_name"]) as (records, rejects):
+            database.add_partition(spec.name, records, LOAD, label)
+            rejects.write.parquet(f"{spec.rejects_path}/{LOAD}={label}", mode="overwrite")
 
     folder = database.folder(spec.name)
     files.make_folder(spark, folder)
-    database.register(spec.name, folder, records(lines).schema.add(LOAD, "string"), LOAD)
-    return StreamJob(lines, f"{database.root}/{spec.name}.progress", store)
+    schema = json_lines.mapped_records(lines, spec.mapping, ["file_name"]).schema
+    database.register(spec.name, folder, schema.add(LOAD, "string"), LOAD)
+    return StreamJob(lines, f"{home}.progress", store)

@@ -1,5 +1,7 @@
 """Streams that keep document indexes current, and alerts on the documents that come in."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from wharfline.search.matching import satisfied_searches
 from wharfline.search.store import DocumentStore
 from wharfline.sources.batch_table import BatchTable
 from wharfline.streaming.job import StreamJob
+from wharfline.streaming.redeliveries import once_per_message
 
 
 def index_deliveries(
@@ -29,13 +32,16 @@ def index_messages(
 ) -> StreamJob:
     """Store one document per message, however late or often it is delivered again.
 
-    The index itself recognises a redelivery, in any later batch or run: the document's id is the
-    hash of the message's, so it replaces its earlier self. The stream needs to remember no ids.
+    The document's id is the hash of the message's. Redeliveries are dropped before they are parsed
+    or stored, whichever consumer or backfill of this index first saw the message.
     """
-    documents = message_documents.to_documents(
-        messages, index, message_documents.stable_id(), F.current_timestamp()
-    )
-    return StreamJob(documents, _progress(store, "messages", consumer or index), store.put)
+
+    def insert(new: DataFrame, _: list[date], label: str) -> None:
+        doc_id, clock = message_documents.stable_id(), F.current_timestamp()
+        store.insert(message_documents.to_documents(new, index, doc_id, clock), label)
+
+    seen = message_documents.indexed_ids(store, index)
+    return once_per_message(messages, seen, _progress(store, "messages", consumer or index), insert)
 
 
 def apply_writes(writes: DataFrame, store: DocumentStore, consumer: str = "default") -> StreamJob:

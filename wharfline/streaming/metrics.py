@@ -1,13 +1,15 @@
 """Running totals over the queues, kept in tables that only their changed rows are written to."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharfline.functions import json_values
 from wharfline.functions.dates import utc_day
 from wharfline.reports.events import deliveries_of
-from wharfline.scratch import checkpoint
 from wharfline.sources.batch_table import KeyedTable
+from wharfline.sources.daily_table import DailyTable, seen_messages
 from wharfline.streaming.job import StreamJob
 from wharfline.streaming.redeliveries import once_per_message
 
@@ -54,29 +56,28 @@ class DailyRevenue:
     def __init__(self, spark: SparkSession, path: str, customers: DataFrame) -> None:
         self.path = path
         self.customers = customers.select("customer_id", "country")
-        self.table = KeyedTable(spark, f"{path}/days", self.SCHEMA, keys=["country", "order_day"])
+        self.table = DailyTable(spark, f"{path}/days", self.SCHEMA, F.col("order_day"), ["country"])
+        self._seen = seen_messages(spark, f"{path}/seen")
 
     def follow(self, messages: DataFrame) -> StreamJob:
         """The job that keeps the table current, counting each message once."""
         orders = deliveries_of(messages, ["order_placed"], "customer_id", "amount")
-        return once_per_message(orders, f"{self.path}/progress", self._store)
+        return once_per_message(orders, self._seen, f"{self.path}/progress", self._store)
 
-    def _store(self, orders: DataFrame, label: str) -> None:
+    def _store(self, orders: DataFrame, days: list[date], label: str) -> None:
         # Adding up first lets the join see one row per customer and day, whoever orders most.
-        per_customer = checkpoint(
-            orders.groupBy("customer_id", utc_day("sent_at").alias("order_day")).agg(
-                F.count("*").alias("orders"), F.sum("amount").alias("revenue")
-            )
+        per_customer = orders.groupBy("customer_id", utc_day("sent_at").alias("order_day")).agg(
+            F.count("*").alias("orders"), F.sum("amount").alias("revenue")
         )
         added = self.customers.join(per_customer, "customer_id").withColumn("is_new", F.lit(True))
         totals = (
-            self.table.read(before=label)
+            self.table.read(days, before=label)
             .unionByName(added, allowMissingColumns=True)
-            .groupBy(*self.table.keys)
+            .groupBy("country", "order_day")
             .agg(
                 F.sum("orders").alias("orders"),
                 F.sum("revenue").alias("revenue"),
                 F.bool_or("is_new").alias("changed"),
             )
         )
-        self.table.write(totals.where("changed"), label)
+        self.table.write(totals.where("changed"), days, label)

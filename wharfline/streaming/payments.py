@@ -5,13 +5,15 @@ orders. Here an order is stored as unpaid at once, and that row is withdrawn whe
 up, whichever of the two arrives first.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharfline.functions.dates import HOUR, period_number
-from wharfline.operators.series import time_span
+from wharfline.functions.dates import HOUR, days_around, period_number, utc_day
 from wharfline.reports.events import deliveries_of
-from wharfline.sources.batch_table import DELETED, BatchTable, KeyedTable
+from wharfline.sources.batch_table import DELETED
+from wharfline.sources.daily_table import DailyTable, seen_messages
 from wharfline.streaming.job import StreamJob
 from wharfline.streaming.redeliveries import once_per_message
 
@@ -23,26 +25,23 @@ class OrderPayments:
         "order_message_id string, order_id string, ordered_at timestamp, "
         "payment_message_id string, paid_at timestamp"
     )
-    _EVENT_SCHEMA = "message_id string, event string, order_id string, sent_at timestamp"
 
     def __init__(self, spark: SparkSession, path: str, wait_seconds: int = HOUR) -> None:
         self.path = path
         self.wait_seconds = wait_seconds
-        self.table = KeyedTable(
-            spark, f"{path}/matches", self.SCHEMA, keys=["order_message_id", "payment_message_id"]
-        )
-        self._events = BatchTable(spark, f"{path}/events", self._EVENT_SCHEMA)
+        day, keys = utc_day("ordered_at"), ["order_message_id", "payment_message_id"]
+        self.table = DailyTable(spark, f"{path}/matches", self.SCHEMA, day, keys)
+        self._events = seen_messages(spark, f"{path}/events", "event string, order_id string")
 
     def follow(self, messages: DataFrame) -> StreamJob:
         """The job that keeps the table current, counting each message once."""
         events = deliveries_of(messages, ["order_placed", "payment"], "order_id", "ok")
         events = events.where("order_id IS NOT NULL AND (event = 'order_placed' OR ok)").drop("ok")
-        return once_per_message(events, f"{self.path}/progress", self._store)
+        return once_per_message(events, self._events, f"{self.path}/progress", self._store)
 
-    def _store(self, events: DataFrame, label: str) -> None:
-        new = self._events.write(events, label)
-        in_reach = F.col("sent_at").between(*time_span(new, ["sent_at"], self.wait_seconds))
-        earlier = self._events.read(before=label).where(in_reach)
+    def _store(self, new: DataFrame, days: list[date], label: str) -> None:
+        in_reach = days_around(days, self.wait_seconds)
+        earlier = self._events.read(in_reach, before=label)
         of_new_orders = self._matches(new, earlier.unionByName(new), "left")
         # A payment for an earlier order adds its match and withdraws that order's unpaid row.
         of_earlier_orders = (
@@ -51,7 +50,7 @@ class OrderPayments:
             .withColumn("payment_message_id", F.when(~F.col(DELETED), F.col("payment_message_id")))
         )
         changes = of_new_orders.withColumn(DELETED, F.lit(False)).unionByName(of_earlier_orders)
-        self.table.write(changes, label)
+        self.table.write(changes, in_reach, label)
 
     def _matches(self, order_events: DataFrame, payment_events: DataFrame, how: str) -> DataFrame:
         """Join by id and period, so that a much used id meets only the payments near in time."""

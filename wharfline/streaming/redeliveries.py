@@ -1,29 +1,39 @@
 """Counting each message once, however often and however late the queue delivers it again."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from wharfline.scratch import checkpoint
+from wharfline.session import run_together
+from wharfline.sources.daily_table import DailyTable
 from wharfline.streaming.job import StreamJob
 
 
 def once_per_message(
-    deliveries: DataFrame, checkpoint: str, store: Callable[[DataFrame, str], object]
+    deliveries: DataFrame,
+    seen: DailyTable,
+    progress: str,
+    store: Callable[[DataFrame, list[date], str], object],
 ) -> StreamJob:
-    """A job that hands ``store`` each different row only in the batch that first brings it.
+    """A job that hands ``store`` each message only in the batch that first brings it.
 
-    ``dropDuplicates`` would shuffle every copy of a row to the same task, whereas an aggregation
-    merges the copies where they are read. A row is new while all its sightings have the time of
-    one batch, which Spark saves with its progress and so keeps when it repeats the batch.
-
-    Rows are remembered for good, unless the caller has put a watermark on the stream.
+    ``store`` also gets the UTC days of the batch, and its label. All deliveries of a message have
+    the same ``sent_at``, so the ids are remembered by that day in ``seen``, and a batch looks only
+    at its own days. The stream itself has no state, and needs no watermark.
     """
-    new = (
-        deliveries.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*deliveries.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
-    return StreamJob(new, checkpoint, store, "update")
+
+    def store_new(batch: DataFrame, label: str) -> None:
+        # Copies are merged where they are read, so even countless ones do not meet in one task.
+        arrived = checkpoint(batch.distinct())
+        if days := seen.days_of(arrived):
+            known = seen.read(days, before=label)
+            new = checkpoint(arrived.join(known, "message_id", "left_anti"))
+            run_together(
+                batch.sparkSession,
+                lambda: store(new, days, label),
+                lambda: seen.write(new, days, label),
+            )
+
+    return StreamJob(deliveries, progress, store_new)

@@ -2,17 +2,19 @@
 
 Spark's ``session_window`` either drops late events or rewrites all sessions with every batch, and
 it never shows a session that is still open unless it does the latter. Here each batch is merged
-into only those stored sessions that it can touch.
+into only those stored sessions that it can touch. They are filed by the day on which they end.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wharfline.functions.dates import MINUTE, period_number
-from wharfline.operators.series import time_span
+from wharfline.functions.dates import MINUTE, days_around, period_number, utc_day
 from wharfline.reports.events import with_fields
 from wharfline.scratch import checkpoint
-from wharfline.sources.batch_table import DELETED, KeyedTable
+from wharfline.sources.batch_table import DELETED
+from wharfline.sources.daily_table import DailyTable, seen_messages
 from wharfline.streaming.job import StreamJob
 from wharfline.streaming.redeliveries import once_per_message
 
@@ -28,20 +30,20 @@ class CustomerSessions:
     def __init__(self, spark: SparkSession, path: str, gap_seconds: int = 30 * MINUTE) -> None:
         self.path = path
         self.gap_seconds = gap_seconds
-        self.table = KeyedTable(
-            spark, f"{path}/sessions", self.SCHEMA, keys=["customer_id", "session_start"]
-        )
+        day, keys = utc_day("session_end"), ["customer_id", "session_start"]
+        self.table = DailyTable(spark, f"{path}/sessions", self.SCHEMA, day, keys)
+        self._seen = seen_messages(spark, f"{path}/seen")
 
     def follow(self, messages: DataFrame) -> StreamJob:
         """The job that keeps the table current. A late message may join two sessions into one."""
         events = with_fields(messages, "customer_id").where("customer_id IS NOT NULL")
-        return once_per_message(events, f"{self.path}/progress", self._store)
+        return once_per_message(events, self._seen, f"{self.path}/progress", self._store)
 
-    def _store(self, events: DataFrame, label: str) -> None:
+    def _store(self, events: DataFrame, days: list[date], label: str) -> None:
         # Events within one period of the gap's length always share a session. Reducing them to
         # one piece leaves even the busiest customer with a few rows per hour.
         period = period_number("sent_at", self.gap_seconds).alias("period")
-        new = checkpoint(
+        new = (
             events.groupBy("customer_id", period)
             .agg(
                 F.min("sent_at").alias("session_start"),
@@ -51,35 +53,42 @@ class CustomerSessions:
             )
             .drop("period")
         )
-        first, last = time_span(new, ["session_start", "session_end"], self.gap_seconds)
-        in_reach = (F.col("session_end") >= first) & (F.col("session_start") <= last)
-        stored = self.table.read(before=label, among=in_reach).join(new, "customer_id", "left_semi")
+        first = min(days_around(days, self.gap_seconds))
+        in_reach = self.table.read((day for day in self.table.days() if day >= first), before=label)
+        stored = in_reach.join(new, "customer_id", "left_semi")
         pieces = stored.withColumn("stored", F.lit(True)).unionByName(
             new.withColumn("stored", F.lit(False))
         )
-        self.table.write(self._changes(pieces), label)
+        changes = checkpoint(self._changes(pieces))
+        self.table.write(changes, self.table.days_of(changes), label)
 
     def _changes(self, pieces: DataFrame) -> DataFrame:
         """The sessions that have a new piece, and a deletion for each stored one they swallow."""
         in_order = Window.partitionBy("customer_id").orderBy("session_start", "stored")
         reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         silence = F.unix_micros("session_start") - F.unix_micros(reached)
+        span = F.struct("session_start", "session_end")
         sessions = (
             pieces.withColumn("opens", silence > self.gap_seconds * 1_000_000)
             .withColumn("session", F.count_if("opens").over(in_order))
             .groupBy("customer_id", "session")
             .agg(
-                F.min("session_start").alias("start"),
+                F.min("session_start").alias("session_start"),
                 F.max("session_end").alias("session_end"),
                 F.sum("messages").alias("messages"),
                 F.sum("orders").alias("orders"),
                 F.bool_and("stored").alias("unchanged"),
-                F.expr("collect_list(session_start) FILTER (WHERE stored) AS stored_starts"),
+                F.collect_list(F.when(F.col("stored"), span)).alias("stored_spans"),
             )
         )
-        starts = F.array_union("stored_starts", F.array("start"))
+
+        def is_filed_elsewhere(stored: Column) -> Column:
+            moved = utc_day(stored["session_end"]) != utc_day("session_end")
+            return moved | (stored["session_start"] != F.col("session_start"))
+
+        spans = F.array_prepend(F.filter("stored_spans", is_filed_elsewhere), span)
         return (
             sessions.where("NOT unchanged")
-            .withColumn("session_start", F.explode(starts))
-            .withColumn(DELETED, F.expr("session_start <> start"))
+            .select("customer_id", "messages", "orders", F.posexplode(spans).alias("place", "span"))
+            .selectExpr("customer_id", "messages", "orders", "span.*", f"place > 0 AS {DELETED}")
         )

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from wharfline.reports.orders import dated
-from wharfline.sources.catalog import Database, literal
+from wharfline.sources.catalog import Database
 
 TABLE = "daily_product_sales"
 
@@ -17,14 +17,9 @@ _SUMMARY = """
 
 
 def create(database: Database, orders: DataFrame, before: date) -> None:
-    """Create the table from the orders dated before a day. Its folder must still be empty."""
-    database.forget(TABLE)
-    database.spark.sql(
-        f"CREATE TABLE {database.sql_name(TABLE)} USING parquet "
-        f"LOCATION {literal(database.folder(TABLE))} "
-        f"TBLPROPERTIES ('classification' = 'parquet') AS {_SUMMARY}",
-        orders=dated(orders).where(f"order_day < DATE '{before}'"),
-    )
+    """Create the table from the orders dated before a day, in place of any earlier one."""
+    earlier = dated(orders).where(f"order_day < DATE '{before}'")
+    database.publish_query(TABLE, _SUMMARY, orders=earlier)
 
 
 def extend(database: Database, orders: DataFrame, since: date) -> None:

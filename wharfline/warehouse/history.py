@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wharfline.functions.dates import iso_day
 from wharfline.operators import json_lines
+from wharfline.operators.keys import latest
 from wharfline.operators.mapping import Mapping
 from wharfline.operators.ordering import with_neighbours
+from wharfline.operators.series import as_of
 from wharfline.scratch import spool
+from wharfline.warehouse import shop
 
 _DELIVERY_ORDER = ["file_name", "line_no"]
 
@@ -39,3 +43,21 @@ def record_versions(lines: DataFrame, mapping: Mapping, key: str) -> DataFrame:
         F.col("file_name").alias("from_file"),
         F.col("next_file_name").alias("until_file"),
     )
+
+
+def orders_as_known(order_lines: DataFrame, customer_lines: DataFrame) -> DataFrame:
+    """Each delivered order with its customer's details as they were known on the order's day.
+
+    Details are ``known_from`` the day in their file's name, and of one day the last record counts.
+    """
+    place = _DELIVERY_ORDER
+    orders = json_lines.mapped_records(order_lines, shop.ORDER_MAPPING, place).select(
+        *place, "order_id", "customer_id", iso_day("order_date").alias("order_day")
+    )
+    known_from = iso_day(F.regexp_substr("file_name", F.lit(r"\d{4}-\d\d-\d\d")))
+    dated = customer_lines.withColumn("known_from", known_from).where("known_from IS NOT NULL")
+    records = json_lines.mapped_records(dated, shop.CUSTOMER_MAPPING, [*place, "known_from"])
+    versions = latest(records, ["customer_id", "known_from"], F.struct(*place)).selectExpr(
+        "customer_id", "name AS customer_name", "email", "country", "known_from"
+    )
+    return as_of(orders, versions, "customer_id", "order_day", "known_from")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wharfline.operators import json_lines
@@ -31,6 +31,10 @@ class TableSpec:
     raw_zone: RawZone
     rejects_path: str
 
+    def land(self, spark: SparkSession) -> None:
+        """Copy the source's files to the raw zone, the empty ones too."""
+        self.raw_zone.land(self.source.lines(spark), self.source.empty_files(spark))
+
 
 @dataclass(frozen=True)
 class LoadCounts:
@@ -52,7 +56,7 @@ def ingest_table(database: Database, spec: TableSpec) -> LoadCounts:
 
     Every step replaces its own earlier output, so a rerun loads no row twice.
     """
-    spec.raw_zone.land(spec.source.lines(database.spark))
+    spec.land(database.spark)
     return _load(database, spec, spec.raw_zone.lines(database.spark), append=False)
 
 
@@ -78,15 +82,10 @@ def quarantine(database: Database, deliveries: dict[str, Delivery]) -> DataFrame
 
 def _load(database: Database, spec: TableSpec, lines: DataFrame, append: bool) -> LoadCounts:
     store, mode = (database.append, "append") if append else (database.publish, "overwrite")
-    loaded, rejected = Observation(), Observation()
-    count = F.count("*").alias("rows")
-    records = json_lines.mapped_records(lines, spec.mapping).observe(loaded, count)
-    rejects = json_lines.rejects(lines).observe(rejected, count)
-    run_together(
-        database.spark,
-        lambda: store(spec.name, records),
-        lambda: rejects.write.parquet(spec.rejects_path, mode=mode),
-    )
+    loaded, rejected, count = Observation(), Observation(), F.count("*").alias("rows")
+    with json_lines.sorted_out(lines, spec.mapping) as (records, rejects):
+        store(spec.name, records.observe(loaded, count))
+        rejects.observe(rejected, count).write.parquet(spec.rejects_path, mode=mode)
     counts = LoadCounts(loaded.get["rows"], rejected.get["rows"])
     log.info("%s: %d records loaded, %d lines rejected", spec.name, counts.loaded, counts.rejected)
     return counts

@@ -49,7 +49,12 @@ def run(specs: Sequence[TableSpec], database: Database, reports: Database) -> di
     if database.stores(DELIVERED_ORDERS):
         database.republish(DELIVERED_ORDERS, database.table(DELIVERED_ORDERS).limit(0))
     publish_customer_orders(database)
-    return publish_reports(database, reports)
+    stored, _ = run_together(
+        database.spark,
+        lambda: publish_reports(database, reports),
+        lambda: report_row_counts(database),
+    )
+    return stored
 
 
 def all_orders(database: Database) -> DataFrame:
@@ -61,12 +66,17 @@ def all_orders(database: Database) -> DataFrame:
     return orders.unionByName(delivered, allowMissingColumns=True)
 
 
-def publish_customer_orders(database: Database) -> dict[str, int]:
-    """Rebuild the joined table, and return the row counts of its inputs and of itself."""
-    orders, customers = all_orders(database), database.table(CUSTOMERS)
-    joined = database.publish(CUSTOMER_ORDERS, customer_orders(orders, customers))
+def publish_customer_orders(database: Database) -> DataFrame:
+    """Rebuild the joined table, and read it by name."""
+    joined = customer_orders(all_orders(database), database.table(CUSTOMERS))
+    return database.publish(CUSTOMER_ORDERS, joined)
+
+
+def report_row_counts(database: Database) -> dict[str, int]:
+    """Log and return the row counts of the joined table and of its inputs."""
     # Counting a Parquet table reads only its files' footers.
-    tables = {CUSTOMERS: customers, ORDERS: orders, CUSTOMER_ORDERS: joined}
+    tables = {name: database.table(name) for name in (CUSTOMERS, CUSTOMER_ORDERS)}
+    tables[ORDERS] = all_orders(database)
     sizes = run_together(database.spark, *(rows.count for rows in tables.values()))
     counts = dict(zip(tables, sizes))
     log.info("rows per table: %s", counts)

@@ -1,16 +1,17 @@
 """Running users' SQL against the registered tables."""
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
 from functools import partial
 from typing import Any, TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
-from pyspark.errors import PySparkException
+from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from wharfline.scratch import checkpoint
 from wharfline.sources import delimited
 from wharfline.sources.catalog import identifier
 
@@ -23,10 +24,14 @@ Result = TypeVar("Result")
 
 
 class StatementFailed(Exception):
-    """A statement could not be parsed, resolved or run in time. ``reason`` says why."""
+    """A statement could not be parsed, resolved or run in time. ``reason`` says why.
 
-    def __init__(self, statement: str, cause: Exception) -> None:
+    ``number`` is its place in its script, from 1.
+    """
+
+    def __init__(self, statement: str, cause: Exception, number: int = 1) -> None:
         self.statement = statement
+        self.number = number
         self.reason = (
             cause.java_exception.getMessage() if isinstance(cause, Py4JJavaError) else str(cause)
         )
@@ -45,14 +50,36 @@ def select(
     caller's catalog and settings, so the caller's current database stays as it is and none of the
     caller's temporary views can shadow a table. As in standard SQL, "x" names a column.
     """
-    # Spark's grammar allows only a query between parentheses.
-    enclosed = f"({query.strip().rstrip(';')}\n)"
+    session = _own_session(spark, database)
     try:
-        return _own_session(spark, database).sql(enclosed, args=dict(parameters or {}))
+        _parse_as_query(session, query)
+        return session.sql(query, args=dict(parameters or {}))
     except (PySparkException, Py4JJavaError) as error:
         raise StatementFailed(query, error) from error
 
 
+def run_script(
+    spark: SparkSession, statements: Sequence[str], database: str | None = None
+) -> list[DataFrame]:
+    """Run statements of any kind, once each and in order, and return the result of each.
+
+    They share one session like that of ``select``. A query's rows are computed when its turn
+    comes and kept on shared storage, so later statements cannot change them. The first statement
+    that fails ends the script.
+    """
+    session, results = _own_session(spark, database), []
+    try:
+        for statement in statements:
+            result = session.sql(statement)
+            results.append(checkpoint(result) if _is_query(session, statement) else result)
+    except (PySparkException, Py4JJavaError) as error:
+        raise StatementFailed(statements[len(results)], error, len(results) + 1) from error
+    finally:
+        # The caller's session remembers the files of the tables that it has read.
+        spark._jsparkSession.sessionState().catalog().invalidateAllCachedTables()
+    return results
+
+
 def export(
     spark: SparkSession,
     query: str,
@@ -82,6 +109,19 @@ def with_session_catalog(query: str, alias: str) -> str:
     return pattern.sub(lambda found: found[1] or SESSION_CATALOG, query)
 
 
+def _parse_as_query(session: SparkSession, statement: str) -> None:
+    """Have Spark's parser refuse anything but a query. Its rule for one allows no semicolon."""
+    session._jsparkSession.sessionState().sqlParser().parseQuery(statement.replace(";", " "))
+
+
+def _is_query(session: SparkSession, statement: str) -> bool:
+    try:
+        _parse_as_query(session, statement)
+    except ParseException:
+        return False
+    return True
+
+
 def _own_session(spark: SparkSession, database: str | None) -> SparkSession:
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "true")

@@ -3,17 +3,18 @@
 None of these jobs writes over the files that it reads, and each can be run again after a stop.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.functions.dates import iso_month
 from wharfline.operators import json_lines
 from wharfline.operators.bags import differing_rows
-from wharfline.operators.joins import lookup, splittable
+from wharfline.operators.joins import splittable
 from wharfline.operators.keys import latest, upsert
-from wharfline.operators.mapping import MappedColumn
 from wharfline.reports.sales import customer_orders
-from wharfline.scratch import spool
+from wharfline.scratch import spool, spool_and_count
 from wharfline.session import run_together
 from wharfline.sources.catalog import Database
 from wharfline.warehouse.ingest import TableSpec
@@ -27,16 +28,10 @@ def latest_records(database: Database, spec: TableSpec, key: str) -> DataFrame:
 
     Unreadable lines and records without the key go to the spec's rejects.
     """
-    lines = spec.source.numbered_lines(database.spark)
-    records = json_lines.mapped_records(lines, spec.mapping, ["file_name", "line_no"])
-    winners = latest(records, [key], F.struct("file_name", "line_no")).where(F.isnotnull(key))
-    required = [entry for entry in spec.mapping if MappedColumn(*entry).target == key]
-    rejected = json_lines.rejects(lines, required)
-    winners, _ = run_together(
-        database.spark,
-        lambda: spool(winners.drop("file_name", "line_no")),
-        lambda: rejected.write.parquet(spec.rejects_path, mode="overwrite"),
-    )
+    lines, place = spec.source.numbered_lines(database.spark), ["file_name", "line_no"]
+    with json_lines.sorted_out(lines, spec.mapping, place, required=[key]) as (records, rejects):
+        winners = spool(latest(records, [key], F.struct(*place)).drop(*place))
+        rejects.write.parquet(spec.rejects_path, mode="overwrite")
     return winners
 
 
@@ -95,39 +90,32 @@ def refresh_customer_orders(
 ) -> DataFrame:
     """Apply a delivery to the published joined table, with the result of a full rebuild.
 
-    Only the customers that the delivery changes or brings orders for are joined again. A file
-    that was applied before replaces its earlier orders, so repeating a delivery adds nothing.
-    The inputs are stored last: after a stop, the rerun still finds the same changes.
+    New orders are joined on their own and appended, which leaves the table's files as they are.
+    Only if stored rows go stale, because a customer with orders changes or a file that was applied
+    before comes with other content, is the table written anew, and even then only those customers
+    are joined again. Repeating a delivery writes nothing, and a rerun after a stop finishes it.
     """
-    lines = orders_spec.source.numbered_lines(database.spark)
-    updates, new_orders, _ = run_together(
+    updates, (new_orders, file_names) = run_together(
         database.spark,
         lambda: latest_records(database, customers_spec, "customer_id"),
-        lambda: spool(json_lines.mapped_records(lines, orders_spec.mapping, ["file_name"])),
-        lambda: json_lines.rejects(lines).write.parquet(orders_spec.rejects_path, mode="overwrite"),
+        lambda: _delivered_orders(database, orders_spec),
     )
-    stored = database.table(CUSTOMERS).select(*updates.columns)
-    customers = upsert(stored, updates, "customer_id")
-    changed = differing_rows(stored.join(updates, "customer_id", "left_semi"), updates)
-    affected = changed.select("customer_id").union(new_orders.select("customer_id"))
-    delivered = new_orders
-    if database.stores(DELIVERED_ORDERS):
-        earlier, names = database.table(DELIVERED_ORDERS), lines.select("file_name").distinct()
-        affected = affected.union(lookup(earlier, names, ["file_name"]).select("customer_id"))
-        delivered = delivered.unionByName(lookup(earlier, names, ["file_name"], "left_anti"))
-    affected = spool(affected.distinct())
-
-    orders = database.table(ORDERS).unionByName(delivered, allowMissingColumns=True)
-    details = customers.join(affected, "customer_id", "left_semi")
-    rejoined = customer_orders(orders, splittable(details, "customer_id"))
-    unaffected = database.table(CUSTOMER_ORDERS).join(affected, "customer_id", "left_anti")
-    refreshed = database.republish(CUSTOMER_ORDERS, rejoined.unionByName(unaffected))
-    run_together(
-        database.spark,
-        lambda: database.republish(DELIVERED_ORDERS, delivered),
-        lambda: database.republish(CUSTOMERS, customers),
-    )
-    return refreshed
+    if not database.stores(DELIVERED_ORDERS):
+        database.publish(DELIVERED_ORDERS, new_orders.limit(0))
+    earlier = database.table(DELIVERED_ORDERS).where(F.col("file_name").isin(file_names))
+    applied = _file_names(earlier)
+    resent = new_orders.where(F.col("file_name").isin(applied))
+    replaced = _file_names(differing_rows(earlier, resent)) if applied else []
+    _withdraw_stale_rows(database, updates, replaced)
+
+    due = sorted(set(file_names) - set(applied) | set(replaced))
+    additions = new_orders.where(F.col("file_name").isin(due))
+    if not additions.isEmpty():
+        label = hashlib.sha256(repr(due).encode()).hexdigest()
+        joined = customer_orders(additions, database.table(CUSTOMERS))
+        database.append_once(CUSTOMER_ORDERS, joined, label)
+        database.append_once(DELIVERED_ORDERS, additions, label)
+    return database.table(CUSTOMER_ORDERS)
 
 
 def compact(database: Database, table: str) -> DataFrame:
@@ -138,6 +126,44 @@ def compact(database: Database, table: str) -> DataFrame:
     return database.republish(table, rows.groupBy(*values).agg(F.sum(copies).alias("copies")))
 
 
+def _delivered_orders(database: Database, spec: TableSpec) -> tuple[DataFrame, list[str]]:
+    """The delivery's records with their ``file_name``, and the names of all its files."""
+    lines = spec.source.numbered_lines(database.spark)
+    with json_lines.sorted_out(lines, spec.mapping, ["file_name"]) as (records, rejects):
+        orders = spool(records)
+        rejects.write.parquet(spec.rejects_path, mode="overwrite")
+    return orders, _file_names(lines) + spec.source.empty_files(database.spark)
+
+
+def _file_names(rows: DataFrame) -> list[str]:
+    """The files of one delivery bound this list."""
+    return [name for (name,) in rows.select("file_name").distinct().collect()]
+
+
+def _withdraw_stale_rows(database: Database, updates: DataFrame, replaced: list[str]) -> None:
+    """Apply the customers' updates, and take the orders of the replaced files out.
+
+    The joined table is stored first, so that a rerun after a stop still finds the same changes.
+    """
+    stored = database.table(CUSTOMERS).select(*updates.columns)
+    differing = differing_rows(stored.join(updates, "customer_id", "left_semi"), updates)
+    delivered, is_replaced = database.table(DELIVERED_ORDERS), F.col("file_name").isin(replaced)
+    ids = differing.select("customer_id").union(delivered.where(is_replaced).select("customer_id"))
+    affected, count = spool_and_count(ids.distinct())
+    if not count:
+        return
+    customers, remaining = upsert(stored, updates, "customer_id"), delivered.where(~is_replaced)
+    orders = database.table(ORDERS).unionByName(remaining, allowMissingColumns=True)
+    if replaced or not orders.join(affected, "customer_id", "left_semi").isEmpty():
+        details = customers.join(affected, "customer_id", "left_semi")
+        rejoined = customer_orders(orders, splittable(details, "customer_id"))
+        unaffected = database.table(CUSTOMER_ORDERS).join(affected, "customer_id", "left_anti")
+        database.republish(CUSTOMER_ORDERS, rejoined.unionByName(unaffected))
+    if replaced:
+        database.republish(DELIVERED_ORDERS, remaining)
+    database.republish(CUSTOMERS, customers)
+
+
 def _with_month(orders: DataFrame) -> DataFrame:
     return orders.withColumn(ORDER_MONTH, F.coalesce(iso_month("order_date"), F.lit("unknown")))
 
