@@ -6,7 +6,9 @@ most of even a huge class. Then only members that are still apart meet, in tiles
 and behind a cheap test. No pair that shares a bucket is skipped unless it is already connected.
 """
 
+import operator
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from wharfline.llm.workspace import Workspace
 from wharfline.operators.joins import lookup
 
 TILE_SIZE = 512
+BITMAP_WORDS = 16
 
 
 def shared_buckets(banded: DataFrame, workspace: Workspace) -> DataFrame:
@@ -24,7 +27,7 @@ def shared_buckets(banded: DataFrame, workspace: Workspace) -> DataFrame:
     The columns are ``bucket``, ``node``, ``size``, ``pivot`` and the pivot's ``rank``. The pivot
     is the member that meets the most nodes over all its bands, and so is the most typical.
     """
-    members = banded.select("node", F.explode("bands").alias("bucket"))
+    members = banded.select("node", F.explode("bands").alias("bucket")).where("bucket IS NOT NULL")
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     tie_break = F.pmod(F.xxhash64("node"), F.lit(2**20)) / 2**20
     rank = F.sum("size").over(Window.partitionBy("node")) + tie_break
@@ -107,7 +110,18 @@ def remaining_pairs(
     )
 
 
-def differing_bits(bitmap_a: Column, bitmap_b: Column, words: int) -> Column:
-    """The population count of the XOR of two bitmaps, each an array of ``words`` longs."""
-    counts = [F.bit_count(bitmap_a[word].bitwiseXOR(bitmap_b[word])) for word in range(words)]
-    return sum(counts[1:], counts[0])
+def differing_bits(bitmap_a: Column, bitmap_b: Column) -> Column:
+    """The population count of the XOR of two bitmaps, each an array of ``BITMAP_WORDS`` longs."""
+    words = (bitmap_a[word].bitwiseXOR(bitmap_b[word]) for word in range(BITMAP_WORDS))
+    return reduce(operator.add, map(F.bit_count, words))
+
+
+def may_be_similar(profile_a: Column, profile_b: Column, threshold: float) -> Column:
+    """False only if two sets cannot have this Jaccard similarity.
+
+    A profile has the set's ``size``, and the bitmap ``parity`` in which each member flips one bit.
+    Every bit in which two bitmaps differ needs a member that only one of the sets has.
+    """
+    lone = differing_bits(profile_a["parity"], profile_b["parity"])
+    sizes = profile_a["size"] + profile_b["size"]
+    return lone <= sizes * ((1 - threshold) / (1 + threshold)) + 1e-6

@@ -6,26 +6,31 @@ union-find joins the links into components. The first line of each component sta
 """
 
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.functions.evaluation import once
 from wharfline.llm import buckets, union_find
+from wharfline.llm.buckets import BITMAP_WORDS
 from wharfline.llm.documents import KEY, keyed, unpack, with_findings
 from wharfline.llm.workspace import Workspace, store
 from wharfline.operators.joins import lookup
+from wharfline.session import changed_settings, shuffle_partitions
 
-# With 16 bands of 4 rows, two lines of similarity 0.8 share no band once in 4,600 times.
-_BAND_BITS = 4
-_BANDS = 2**_BAND_BITS
+# With 12 bands of 4 rows, lines of similarity 0.8 share a band 99.8% of the time, and lines of
+# similarity 0.9 all but once in 360,000 times. The bands are computed in sections.
+_SECTIONS = 3
+_BAND_BITS = 2
+_BANDS_PER_SECTION = 2**_BAND_BITS
 _ROWS_PER_BAND = 4
-# Of a long line, about this many shingles per signature value have a hash low enough to matter.
-_CONTENDERS = 2
-_BITMAP_WORDS = 16
+_SHINGLES_PER_ROW = 16
 
 _PLACE = ("doc_number", "doc_digest", "line_number")
-_NOT_BLANK = r"\S"
+
+# A task has twelve groups per line. Spark's quick first-level table holds 65,536 by default.
+_MANY_GROUPS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
 
 
 @dataclass(frozen=True)
@@ -35,21 +40,23 @@ class _Similarity:
     threshold: float
     shingle_size: int
 
-    def starts(self, characters: Column) -> Column:
-        last = F.greatest(F.length(characters) - 4 * self.shingle_size, F.lit(0)) + 1
-        return F.sequence(F.lit(1), last, F.lit(4))
-
-    def shingle(self, characters: Column, start: Column) -> Column:
-        return F.xxhash64(F.substring(characters, start, 4 * self.shingle_size))
-
-    def shingles(self, characters: Column) -> Column:
-        return F.transform(self.starts(characters), lambda start: self.shingle(characters, start))
+    def starts(self, lines: DataFrame, stride: int = 1) -> DataFrame:
+        """Each row once for every ``stride`` shingles of its ``line``, ready for ``shingle``."""
+        # Four bytes for each character let a shingle be cut out without scanning up to it.
+        last = F.greatest(F.length("characters") - 4 * self.shingle_size, F.lit(0)) + 1
+        return (
+            lines.withColumn("characters", F.encode("line", "UTF-32"))
+            .withColumn("last", last)
+            .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(4 * stride))))
+        )
+
+    def shingle(self, further: int = 0) -> Column:
+        """The hash of the shingle at ``start``, or of one further on but within the line."""
+        start = F.least(F.col("start") + 4 * further, "last") if further else F.col("start")
+        return F.xxhash64(F.substring("characters", start, 4 * self.shingle_size))
 
     def plausible(self, profile_a: Column, profile_b: Column) -> Column:
-        """False only if the lines cannot be similar: each differing bit needs a lone shingle."""
-        lone = buckets.differing_bits(profile_a["parity"], profile_b["parity"], _BITMAP_WORDS)
-        sizes = profile_a["size"] + profile_b["size"]
-        return lone <= sizes * ((1 - self.threshold) / (1 + self.threshold)) + 1e-6
+        return buckets.may_be_similar(profile_a, profile_b, self.threshold)
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_size: int = 8) -> DataFrame:
@@ -74,13 +81,14 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """Like ``dedup_lines``, but add no columns, and drop the documents that lose every line."""
     rewritten = _rewritten(docs, _Similarity(threshold, shingle_size))
-    emptied = F.isnull("kept") & F.coalesce(F.col("row.text").rlike(_NOT_BLANK), F.lit(False))
+    emptied = F.isnull("kept") & F.coalesce(_is_filled(F.col("row.text")), F.lit(False))
     return unpack(rewritten.where(~emptied), {"text": F.col("text")})
 
 
 def _first_lines(docs: DataFrame, similarity: _Similarity, workspace: Workspace) -> DataFrame:
     """The place of the first line of every component."""
-    lines = workspace.keep(_banded(_distinct_lines(docs), similarity))
+    with changed_settings(docs.sparkSession, _MANY_GROUPS):
+        lines = workspace.keep(_banded(_distinct_lines(docs), similarity))
     places = lines.select("node", *_PLACE)
     shared = buckets.shared_buckets(lines, workspace)
     texts = workspace.keep(_texts(docs, places.join(shared.select("node").distinct(), "node")))
@@ -99,9 +107,9 @@ def _first_lines(docs: DataFrame, similarity: _Similarity, workspace: Workspace)
     return places.join(members, "node", "left_anti").select(*_PLACE).union(firsts.select("first.*"))
 
 
-def _characters(line: str) -> Column:
-    # Four bytes for each character let a shingle be cut out without scanning up to it.
-    return F.encode(line, "UTF-32")
+def _is_filled(text: Column) -> Column:
+    # The first character nearly always decides, which spares decoding the text for the pattern.
+    return (F.ascii(text) > ord(" ")) | text.rlike(r"\S")
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
@@ -109,7 +117,7 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     occurrences = (
         keyed(docs, "text")
         .select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
-        .where(F.col("line").rlike(_NOT_BLANK))
+        .where(_is_filled(F.col("line")))
         .withColumn("line", F.trim("line"))
     )
     return (
@@ -122,34 +130,30 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 def _banded(lines: DataFrame, similarity: _Similarity) -> DataFrame:
     """Number the lines as ``node`` and give each the bucket of every band.
 
-    This is one-permutation hashing: a shingle is hashed once. The low bits choose a row of the
-    signature and the high bits a band, and the bits between compete for that cell. XOR with the
-    band's number puts the band's own shingles first, and lets an empty cell borrow from the
-    nearest band. Both groupings extend the key that the lines were merged by, so neither shuffles.
+    This is one-permutation hashing: a shingle is hashed once. The low bits choose a section and a
+    row of the signature, the high bits a band of that section, and the bits between compete for
+    that cell. XOR with a band's number puts the band's own shingles first, and lets an empty cell
+    borrow from the nearest band. The groupings extend the key that the lines were merged by, so
+    none of them shuffles.
     """
     contest_bits = 63 - _BAND_BITS
-    chance = F.least(F.lit(1.0), _CONTENDERS * _BANDS * _ROWS_PER_BAND / F.length("line"))
-    shingles = (
-        lines.withColumn("limit", (chance * 2.0**contest_bits).cast("long"))
-        .withColumn("characters", _characters("line"))
-        .withColumn("start", F.explode(similarity.starts(F.col("characters"))))
-        .withColumn("shingle", similarity.shingle(F.col("characters"), F.col("start")))
-        .withColumn("shingle", once(F.shiftrightunsigned("shingle", 1)))
-        .where(F.col("shingle").bitwiseAND(2**contest_bits - 1) <= F.col("limit"))
-    )
-    bands = [f"band_{band}" for band in range(_BANDS)]
-    place = [F.max(name).alias(name) for name in _PLACE]
+    hashed = F.shiftrightunsigned(similarity.shingle(), 1)
+    shingles = similarity.starts(lines).withColumn("shingle", hashed)
     minima = (
-        F.min(F.col("shingle").bitwiseXOR(band << contest_bits)).alias(name)
-        for band, name in enumerate(bands)
+        F.min(F.col("shingle").bitwiseXOR(band << contest_bits)).alias(f"band_{band}")
+        for band in range(_BANDS_PER_SECTION)
+    )
+    bands = (
+        F.expr(f"bit_xor(if(row % {_SECTIONS} = {section}, xxhash64({band}, band_{band}), NULL))")
+        for section, band in product(range(_SECTIONS), range(_BANDS_PER_SECTION))
     )
+    line = ("digest", "check", *_PLACE)
     return (
-        shingles.groupBy("digest", "check", F.col("shingle").bitwiseAND(_ROWS_PER_BAND - 1))
-        .agg(*place, *minima)
-        .groupBy("digest", "check")
-        .agg(*place, *(F.bit_xor(F.xxhash64(F.lit(name), name)).alias(name) for name in bands))
-        .select(*_PLACE, F.array(*bands).alias("bands"))
-        .withColumn("node", F.monotonically_increasing_id())
+        shingles.groupBy(*line, (F.col("shingle") % (_SECTIONS * _ROWS_PER_BAND)).alias("row"))
+        .agg(*minima)
+        .groupBy(*line)
+        .agg(F.array(*bands).alias("bands"))
+        .select(*_PLACE, "bands", F.monotonically_increasing_id().alias("node"))
     )
 
 
@@ -157,40 +161,66 @@ def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The ``line`` of each of these nodes, read from its document."""
     wanted = places.groupBy(*KEY).agg(F.collect_list(F.struct("node", "line_number")).alias("at"))
     return (
-        keyed(docs, "text")
-        .dropDuplicates(list(KEY))
-        .join(wanted, list(KEY))
+        lookup(keyed(docs, "text"), wanted, KEY, strategy="shuffle_hash")
         .select(F.split("text", "\n").alias("lines"), "at")
         .select("lines", F.inline("at"))
         .selectExpr("node", "trim(lines[line_number]) AS line")
+        .distinct()
     )
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: _Similarity) -> DataFrame:
     """The pairs whose whole sets of shingles are similar enough."""
-    compared = pairs
-    for end in "ab":
-        compared = lookup(compared, texts.toDF(end, f"line_{end}"), [end])
+    both = pairs
     for end in "ab":
-        compared = compared.withColumn("characters", _characters(f"line_{end}"))
-        compared = compared.withColumn(f"set_{end}", similarity.shingles(F.col("characters")))
-    jaccard = F.size(F.array_intersect("set_a", "set_b")) / F.size(F.array_union("set_a", "set_b"))
-    scored = compared.select(*pairs.columns, once(jaccard).alias("jaccard"))
-    return scored.where(F.col("jaccard") >= similarity.threshold).drop("jaccard")
+        both = lookup(both, texts.toDF(end, f"line_{end}"), [end])
+    sides = both.select(*pairs.columns, F.expr("posexplode(array(line_a, line_b)) AS (side, line)"))
+    in_both = F.count_if(F.expr("shingle ^ previous = 1"))
+    return (
+        _distinct_shingles(sides, pairs.columns, similarity)
+        .groupBy(*pairs.columns)
+        .agg((in_both / (F.count("*") - in_both)).alias("jaccard"))
+        .where(F.col("jaccard") >= similarity.threshold)
+        .drop("jaccard")
+    )
 
 
 def _profiles(texts: DataFrame, similarity: _Similarity) -> DataFrame:
     """Each line's number of distinct shingles, and a bitmap in which each of them flips one bit."""
-    flips = [
-        F.expr(f"bit_xor(if(word = {word}, shiftleft(1L, bit), 0L))")
-        for word in range(_BITMAP_WORDS)
-    ]
+    words = [F.expr(f"bit_or(if(word = {word}, flips, 0L))") for word in range(BITMAP_WORDS)]
+    profile = F.struct(F.sum("count").alias("size"), F.array(*words).alias("parity"))
     return (
-        texts.withColumn("characters", _characters("line"))
-        .select("node", F.explode(F.array_distinct(similarity.shingles(F.col("characters")))))
-        .selectExpr("node", "int(col & 63) AS bit", f"(col >> 6) & {_BITMAP_WORDS - 1} AS word")
+        _distinct_shingles(texts.withColumn("side", F.lit(0)), ["node"], similarity)
+        .groupBy("node", F.expr(f"(shingle >> 7) & {BITMAP_WORDS - 1} AS word"))
+        .agg(
+            F.expr("bit_xor(shiftleft(1L, int((shingle >> 1) & 63))) AS flips"),
+            F.count("*").alias("count"),
+        )
         .groupBy("node")
-        .agg(F.struct(F.count("*").alias("size"), F.array(*flips).alias("parity")).alias("profile"))
+        .agg(profile.alias("profile"))
+    )
+
+
+def _distinct_shingles(lines: DataFrame, group: list[str], similarity: _Similarity) -> DataFrame:
+    """Each ``shingle`` of a group's one or two lines once per line, with the ``previous`` in order.
+
+    The lowest bit of a hash is the ``side`` of its line, so a shingle of both gives neighbours.
+    Hashing in rows and collecting them is many times faster than in a higher-order function,
+    which Spark does not compile.
+    """
+    hashes = [
+        F.shiftleft(similarity.shingle(further), 1).bitwiseOR(F.col("side"))
+        for further in range(_SHINGLES_PER_ROW)
+    ]
+    spread = lines.repartition(shuffle_partitions(lines.sparkSession), group[0])
+    return (
+        similarity.starts(spread, _SHINGLES_PER_ROW)
+        .select(*group, once(F.array(*hashes)).alias("hashes"))
+        .groupBy(*group)
+        .agg(F.sort_array(F.flatten(F.collect_list("hashes"))).alias("hashes"))
+        .selectExpr(*group, "hashes", "posexplode(hashes) AS (place, shingle)")
+        .selectExpr(*group, "shingle", "get(hashes, place - 1) AS previous")
+        .where("previous IS DISTINCT FROM shingle")
     )
 
 
@@ -200,13 +230,13 @@ def _rewritten(docs: DataFrame, similarity: _Similarity) -> DataFrame:
         kept = _first_lines(docs, similarity, workspace)
         kept = store(kept.groupBy(*KEY).agg(F.collect_list("line_number").alias("kept")))
     lines, numbers = F.col("lines"), F.coalesce("kept", F.array())
-    blank = F.transform(lines, lambda line, at: F.when(~line.rlike(_NOT_BLANK), at))
+    blank = F.transform(lines, lambda line, at: F.when(~_is_filled(line), at))
     staying = F.transform(F.sort_array(F.concat(numbers, "blank")), lambda at: lines[at])
     return (
         with_findings(docs, kept, merge_repeats=True)
         .withColumn("lines", F.split("row.text", "\n"))
         .withColumn("blank", F.array_compact(blank))
         .withColumn("text", F.array_join(staying, "\n"))
-        .withColumn("n_lines", F.expr("long(zeroifnull(array_size(lines) - array_size(blank)))"))
+        .withColumn("n_lines", F.expr("coalesce(array_size(lines) - array_size(blank), 0L)"))
         .withColumn("n_removed", F.col("n_lines") - F.array_size(numbers))
     )

@@ -102,7 +102,7 @@ class MinHash:
 
 def estimated_similarity(sketch_a: Column, sketch_b: Column) -> Column:
     """The Jaccard similarity of two documents, as their odd sketches estimate it."""
-    odd = buckets.differing_bits(sketch_a, sketch_b, _SKETCH_WORDS)
+    odd = buckets.differing_bits(sketch_a, sketch_b)
     surplus_of_even = F.greatest(1 - 2 * odd / _SKETCH_BITS, F.lit(1 / _SKETCH_BITS))
     return F.greatest(1 + _SKETCH_BITS / (4 * _SAMPLES) * F.ln(surplus_of_even), F.lit(0.0))
 
