@@ -5,9 +5,9 @@ The operators take and return DataFrames. A corpus has the columns ``doc_id`` (a
 Nothing else in the library depends on this package.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Sending this code along with the tasks spares installing the package on every executor.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import wharfline
+
+# Sending the code that tasks use along with them spares installing the package on every executor.
+cloudpickle.register_pickle_by_value(wharfline)
