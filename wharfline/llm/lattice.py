@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from wharfline.llm.piece_table import PieceTable
 from wharfline.llm.workspace import Workspace
-from wharfline.session import shuffle_partitions
 
+# The edges of this many characters take about 100 MB while they are grouped.
+_CHARACTERS_PER_TASK = 200_000
 _FOLD_BLOCK = 512
 # Far below any log probability, so that bytes are the last resort.
 _FALLBACK_SCORE = -1e6
@@ -27,9 +28,11 @@ def segment(words: DataFrame, table: PieceTable, workspace: Workspace) -> DataFr
     pieces, reach = workspace.keep(table.frame(words.sparkSession)), table.longest()
     viterbi = _only_possible_choices if table.by_merges else _likeliest_choices
     # A word makes dozens of edges, so the words are spread wider than their size would suggest.
-    spread = words.repartition(shuffle_partitions(words.sparkSession), "word_id")
+    characters = words.agg(F.zeroifnull(F.sum(F.length("word")))).first()[0]
+    cores = words.sparkSession.sparkContext.defaultParallelism
+    spread = words.repartition(max(cores, characters // _CHARACTERS_PER_TASK), "word_id")
     return (
-        _edges(spread.sortWithinPartitions("word_id"), pieces, reach)
+        _edges(spread, pieces, reach)
         .groupBy("word_id")
         .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
         .withColumn("firsts", _first_edges(F.col("edges")))

@@ -94,10 +94,8 @@ def encoded_documents(
 ) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     table = PieceTable.read(tokenizer_path(PIECE_MODEL, tokenizer_dir))
-    encoded = sentence_pieces.encode(_texts(spark, data_dir), table)
-    decoded = sentence_pieces.decode(F.col("token_ids"), table)
-    round_trip = F.equal_null(decoded, "text").alias("round_trip")
-    return encoded.select("doc_id", "n_tokens", "token_ids", round_trip)
+    encoded = sentence_pieces.encode(_texts(spark, data_dir), table, verify=True)
+    return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
 
 
 def chat_examples(

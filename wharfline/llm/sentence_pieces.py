@@ -7,9 +7,9 @@ most frequent words are then broadcast, up to a fixed number, and those of the o
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -20,12 +20,14 @@ from wharfline.llm import arrays, lattice
 from wharfline.llm.documents import KEY, KEY_SCHEMA, keyed, unpack, with_findings
 from wharfline.llm.frequent import is_frequent
 from wharfline.llm.piece_table import CONTROL, NORMAL, SPACE_MARK, PieceTable
+from wharfline.llm.words import span_hashes
 from wharfline.llm.workspace import Workspace, store
 from wharfline.operators.joins import lookup
 
 # Longer words are never broadcast, so that a bound on their number is one on their size too.
 _BROADCAST_WORD_BYTES = 64
-_SLICE_BYTES = 4 * arrays.SLICE_BYTES
+_SLICE_BYTES = 2 * arrays.SLICE_BYTES
+_IDS = pa.list_(pa.int32())
 
 
 @dataclass(frozen=True)
@@ -47,37 +49,81 @@ class _WordCutter:
         return words.dictionary, words.indices.to_numpy(), borders.searchsorted(offsets)
 
 
-def encode(docs: DataFrame, table: PieceTable, broadcast_words: int = 2**19) -> DataFrame:
+class _CommonWords(NamedTuple):
+    """The broadcast words and their ids, in the order of their hashes."""
+
+    hashes: np.ndarray
+    words: pa.StringArray
+    ids: pa.ListArray
+
+    @classmethod
+    def collect(cls, spelled: DataFrame) -> Self:
+        words, ids = (part.combine_chunks() for part in spelled.select("word", "ids").toArrow())
+        hashes = _hashes(words)
+        order = hashes.argsort()
+        return cls(hashes[order], words.take(order), ids.take(order).cast(_IDS))
+
+    def find(self, words: pa.StringArray) -> pa.Array:
+        """The place of each word among these, or null."""
+        places = self.hashes.searchsorted(_hashes(words))
+        places = pa.array(places, mask=places == len(self.hashes))
+        return pc.if_else(pc.equal(self.words.take(places), words), places, None)
+
+
+class _Decoder:
+    def __init__(self, table: PieceTable) -> None:
+        self._invalid = len(table.pieces)
+        self._spellings = pa.concat_arrays([table.spellings(), pa.array(["\ufffd".encode()])])
+        self._is_silent = np.array([piece.kind == CONTROL for piece in table.pieces] + [False])
+        opens_with_space = [kind == NORMAL and text[0] == " " for text, _, kind in table.pieces]
+        self._has_added_space = np.array([*opens_with_space, False]) & table.leading_space
+
+    def __call__(self, rows: pa.ListArray) -> pa.StringArray:
+        texts = [self._text(row.values) if row.is_valid else None for row in rows]
+        return pa.array(texts, pa.string())
+
+    def _text(self, row: pa.Array) -> str:
+        ids = row.fill_null(self._invalid).to_numpy()
+        ids = np.where((ids < 0) | (ids > self._invalid), self._invalid, ids)
+        ids = ids[~self._is_silent[ids]]
+        data, _ = arrays.text_bytes(self._spellings.take(ids))
+        return data[int(self._has_added_space[ids[:1]].any()) :].tobytes().decode(errors="replace")
+
+
+def encode(
+    docs: DataFrame, table: PieceTable, verify: bool = False, broadcast_words: int = 2**20
+) -> DataFrame:
     """Add to every row the ``token_ids`` of its text, and their number as ``n_tokens``.
 
-    The two replace columns of those names. An empty text has no ids, and a null text has null.
-    Texts and words of any length are encoded whole. Where a unigram model rates two paths alike,
-    that with the longer last piece wins. Repeated rows and null ids are encoded like any others,
-    and an empty table stays empty. ``broadcast_words`` bounds the broadcast and changes no result.
+    With ``verify``, ``round_trip`` says whether decoding the ids gives the text back. The new
+    columns replace any of those names. An empty text has no ids, and a null text has null. Texts
+    and words of any length are encoded whole. Where a unigram model rates two paths alike, that
+    with the longer last piece wins. Repeated rows and null ids are encoded like any others, and
+    an empty table stays empty. ``broadcast_words`` bounds the broadcast and changes no result.
     """
-    cut = _WordCutter(table.breaks(), table.leading_space)
+    cut, decoder = _WordCutter(table.breaks(), table.leading_space), _Decoder(table)
     with Workspace(docs.sparkSession) as workspace:
         words = workspace.keep(_word_counts(docs, cut))
         spelled = workspace.keep(words.join(lattice.segment(words, table, workspace), "word_id"))
         is_short = F.octet_length("word") <= _BROADCAST_WORD_BYTES
-        is_common = is_frequent(words, broadcast_words) & is_short
-        common = spelled.where(is_common).select("word", "ids").toArrow().combine_chunks()
-        common = docs.sparkSession.sparkContext.broadcast(common)
-        uses = _rare_words(docs, cut, common).distinct()
-        spellings = F.collect_list(F.struct("word", "ids")).alias("rare")
-        rare = store(lookup(uses, spelled.where(~is_common), ["word"]).groupBy(*KEY).agg(spellings))
-
-    @F.arrow_udf("array<int>")
+        common = _CommonWords.collect(spelled.where(is_frequent(words, broadcast_words) & is_short))
+        common = docs.sparkSession.sparkContext.broadcast(tuple(common))
+        uses = lookup(_rare_words(docs, cut, common).distinct(), spelled, ["word"])
+        in_order = F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"]
+        rare = store(uses.groupBy(*KEY).agg(in_order.alias("rare")))
+
+    @F.arrow_udf("token_ids array<int>, round_trip boolean")
     def assemble(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        known = _Spellings(common.value)
         for texts, brought in batches:
             for rows in arrays.text_slices(texts, _SLICE_BYTES):
-                distinct, which, offsets = cut(texts[rows])
-                ids, bounds = arrays.from_lists(known.ids(distinct, brought[rows]).take(which))
-                yield arrays.null_like(texts[rows], arrays.to_lists(ids, bounds[offsets]))
+                ids = _token_ids(texts[rows], brought[rows], cut, _CommonWords(*common.value))
+                is_same = pc.equal(decoder(ids), texts[rows]) if verify else ids.is_valid()
+                yield arrays.struct(token_ids=ids, round_trip=is_same.fill_null(True))
 
-    found = with_findings(docs, rare).withColumn("ids", assemble("row.text", "rare"))
-    return unpack(found, {"token_ids": F.col("ids"), "n_tokens": F.array_size("ids").cast("long")})
+    found = with_findings(docs, rare).withColumn("encoded", assemble("row.text", "rare"))
+    ids = F.col("encoded.token_ids")
+    checks = {"round_trip": F.col("encoded.round_trip")} if verify else {}
+    return unpack(found, {"token_ids": ids, "n_tokens": F.array_size(ids).cast("long"), **checks})
 
 
 def decode(token_ids: Column, table: PieceTable) -> Column:
@@ -87,45 +133,31 @@ def decode(token_ids: Column, table: PieceTable) -> Column:
     as a space. Control pieces spell nothing. Bytes that are no UTF-8, null ids and ids outside the
     vocabulary give U+FFFD.
     """
-    invalid = len(table.pieces)
-    spellings = pa.concat_arrays([table.spellings(), pa.array(["�".encode()])])
-    is_silent = np.array([piece.kind == CONTROL for piece in table.pieces] + [False])
-    opens_with_space = [kind == NORMAL and text.startswith(" ") for text, _, kind in table.pieces]
-    has_added_space = np.array([*opens_with_space, False]) & table.leading_space
-
-    def spell_row(row: pa.ListScalar) -> str | None:
-        if not row.is_valid:
-            return None
-        ids = row.values.fill_null(invalid).to_numpy()
-        ids = np.where((ids < 0) | (ids > invalid), invalid, ids)
-        ids = ids[~is_silent[ids]]
-        data, _ = arrays.text_bytes(spellings.take(ids))
-        return data[int(has_added_space[ids[:1]].any()) :].tobytes().decode(errors="replace")
+    decoder = _Decoder(table)
 
     @F.arrow_udf("string")
     def spell(rows: pa.Array) -> pa.Array:
-        return pa.array(map(spell_row, rows), pa.string())
+        return decoder(rows)
 
     return spell(token_ids)
 
 
-class _Spellings:
-    """The ids of the broadcast words."""
-
-    def __init__(self, common: pa.Table) -> None:
-        self._words = pd.Index(common["word"].to_numpy(), dtype=object)
-        self._ids = common["ids"].combine_chunks().cast(pa.list_(pa.int32()))
+def _token_ids(
+    texts: pa.Array, brought: pa.ListArray, cut: _WordCutter, common: _CommonWords
+) -> pa.ListArray:
+    """Line up the ids of the common words with those that each text brought for its others."""
+    distinct, which, offsets = cut(texts)
+    known, which = common.ids.take(common.find(distinct)), which.copy()
+    is_rare = known.is_null().to_numpy(zero_copy_only=False)[which]
+    spellings = pa.concat_arrays([known, brought.flatten().cast(_IDS)])
+    which[is_rare] = np.arange(len(known), len(spellings))
+    ids, bounds = arrays.from_lists(spellings.take(which))
+    return arrays.null_like(texts, arrays.to_lists(ids, bounds[offsets]))
 
-    def find(self, words: pa.StringArray) -> np.ndarray:
-        """The place of each word among the broadcast ones, or -1."""
-        return self._words.get_indexer(words.to_numpy(zero_copy_only=False))
 
-    def ids(self, words: pa.StringArray, brought: pa.ListArray) -> pa.ListArray:
-        """The ids of each word, from the broadcast or else from what its rows brought along."""
-        places, rare = self.find(words), brought.flatten()
-        rare_ids = rare.field("ids").take(pc.index_in(words, rare.field("word").cast(words.type)))
-        common_ids = self._ids.take(pa.array(places, mask=places < 0))
-        return pc.coalesce(common_ids, rare_ids.cast(common_ids.type))
+def _hashes(words: pa.StringArray) -> np.ndarray:
+    data, offsets = arrays.text_bytes(words)
+    return span_hashes(data, offsets[:-1], offsets[1:], seed=0)
 
 
 def _word_counts(docs: DataFrame, cut: _WordCutter) -> DataFrame:
@@ -140,14 +172,15 @@ def _word_counts(docs: DataFrame, cut: _WordCutter) -> DataFrame:
 
 
 def _rare_words(docs: DataFrame, cut: _WordCutter, common: Broadcast) -> DataFrame:
-    """Each use of a word that is not broadcast, with the ``KEY`` of its document."""
+    """Each use of a word that is not broadcast, with its document's ``KEY`` and its ``place``."""
 
     def list_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Spellings(common.value)
         for batch in arrays.small_batches(batches, _SLICE_BYTES):
             distinct, which, offsets = cut(batch["text"])
-            places = np.flatnonzero((known.find(distinct) < 0)[which])
-            owners = batch.select(KEY).take(arrays.rows_at(offsets, places))
-            yield owners.append_column("word", distinct.take(which[places]))
+            is_rare = _CommonWords(*common.value).find(distinct).is_null()
+            places = np.flatnonzero(is_rare.to_numpy(zero_copy_only=False)[which])
+            rows = arrays.rows_at(offsets, places)
+            uses = {"place": places - offsets[rows], "word": distinct.take(which[places])}
+            yield pa.record_batch({name: batch[name].take(rows) for name in KEY} | uses)
 
-    return keyed(docs, "text").mapInArrow(list_rare, f"{KEY_SCHEMA}, word string")
+    return keyed(docs, "text").mapInArrow(list_rare, f"{KEY_SCHEMA}, place long, word string")

@@ -60,19 +60,7 @@ class Words:
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of all bytes of each word. Different seeds give unrelated hashes."""
-        eights, lengths = arrays.eight_byte_view(self.data), self.ends - self.starts
-
-        def hashed(starts: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-            salt = (remaining + (seed << 40)).view(np.uint64) * arrays.GOLDEN
-            return arrays.mix((eights[starts] & _LOW_BYTES[np.minimum(remaining, 8)]) ^ salt)
-
-        hashes = hashed(self.starts, lengths)
-        long = np.flatnonzero(lengths > 8)
-        further = (lengths[long] - 1) // 8
-        word, skipped = np.repeat(long, further), 8 * arrays.ranges(np.ones_like(long), further)
-        rest = hashed(self.starts[word] + skipped, lengths[word] - skipped)
-        hashes[long] += arrays.row_sums(rest, arrays.offsets_of(further))
-        return hashes
+        return span_hashes(self.data, self.starts, self.ends, seed)
 
     def character_places(self, byte_places: np.ndarray) -> np.ndarray:
         """For places in ``data``, the number of characters before them in their own text."""
@@ -80,3 +68,20 @@ class Words:
         origins = self.text_offsets[arrays.rows_at(self.text_offsets, byte_places)]
         extra = continuations.searchsorted(byte_places) - continuations.searchsorted(origins)
         return byte_places - origins - extra
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
+    """A 64-bit hash of each stretch of bytes, which are taken eight at a time."""
+    eights, lengths = arrays.eight_byte_view(data), ends - starts
+
+    def hashed(places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        salt = (remaining + (seed << 40)).view(np.uint64) * arrays.GOLDEN
+        return arrays.mix((eights[places] & _LOW_BYTES[np.minimum(remaining, 8)]) ^ salt)
+
+    hashes = hashed(starts, lengths)
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    span, skipped = np.repeat(long, further), 8 * arrays.ranges(np.ones_like(long), further)
+    rest = hashed(starts[span] + skipped, lengths[span] - skipped)
+    hashes[long] += arrays.row_sums(rest, arrays.offsets_of(further))
+    return hashes
