@@ -39,8 +39,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's SentencePiece ``token_ids`` and ``n_tokens``."""
-    return sentence_pieces.encode(docs, PieceTable.read(tokenizer_path(PIECE_MODEL)))
+    """Add each document's SentencePiece ids, their number, and whether they decode to its text."""
+    return sentence_pieces.encode(docs, PieceTable.read(tokenizer_path(PIECE_MODEL)), verify=True)
 
 
 STAGES = [
