@@ -66,7 +66,7 @@ def test_odd_sketches_estimate_high_similarities_closely(spark):
     writer = Writer(3)
     base = writer.text(1000)
     texts = [writer.edited(base, edits) for edits in range(20)]
-    sketches = near_dedup.MinHash().sketches(documents(spark, enumerate(texts)))
+    sketches = near_dedup.sketches(documents(spark, enumerate(texts)), near_dedup.MinHash())
     of_base = F.lit(sketches.where("doc_id = 0").first().sketch)
 
     estimates = sketches.select("doc_id", near_dedup.estimated_similarity(of_base, F.col("sketch")))

@@ -3,13 +3,15 @@
 An odd sketch (Mitzenmacher, Pagh and Pham, 2014) is a bitmap in which every MinHash sample flips
 one bit. Samples that two documents share cancel in the XOR of their sketches, so its population
 count measures just their difference, and most precisely where that is small. Here 128 bytes stand
-for 512 samples. They screen the candidates of the bands, and only pairs that pass are confirmed
-on their full sets of shingles.
+for 512 samples. A second sketch, of the shingles themselves, bounds the difference with certainty,
+and tightly for short texts. Both screen the candidates of the bands, and only pairs that pass are
+confirmed on their full sets of shingles.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.llm import arrays, buckets, union_find
+from wharfline.llm.buckets import BITMAP_WORDS
 from wharfline.llm.documents import KEY, KEY_SCHEMA, keyed, with_findings
 from wharfline.llm.words import Words
 from wharfline.llm.workspace import Workspace, store
@@ -26,8 +29,7 @@ from wharfline.operators.joins import lookup
 
 _SAMPLES = 512
 _BANDS = 36
-_SKETCH_WORDS = 16
-_SKETCH_BITS = 64 * _SKETCH_WORDS
+_SKETCH_BITS = 64 * BITMAP_WORDS
 
 # A pair right at the threshold slips through the bands less often than this, and fails the
 # screening only if its estimate is off by this many standard deviations.
@@ -41,7 +43,7 @@ _SHINGLES_AT_A_TIME = 256
 
 _SKETCH_SCHEMA = (
     f"{KEY_SCHEMA}, doc_id long, n_shingles long, set_digest long, set_check long, "
-    "bands array<long>, sketch array<long>"
+    "bands array<long>, sketch array<long>, parity array<long>"
 )
 _SET = ("set_digest", "set_check")
 
@@ -72,32 +74,37 @@ class MinHash:
         shingles = arrays.window_hashes(padded, self.shingle_size)[arrays.ranges(origins, counts)]
         return arrays.distinct_per_row(shingles, arrays.offsets_of(counts))
 
-    def sketches(self, docs: DataFrame) -> DataFrame:
-        """For each row: the size and 128-bit digest of its set, its ``bands`` and ``sketch``."""
-
-        def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in arrays.small_batches(batches):
-                shingles, offsets = self.shingle_sets(batch["text"])
-                samples = _samples(shingles, offsets)
-                banded = samples[:, : _BANDS * self.rows_per_band]
-                computed = {
-                    "n_shingles": np.diff(offsets),
-                    "set_digest": arrays.row_sums(shingles, offsets).view(np.int64),
-                    "set_check": arrays.row_sums(arrays.mix(shingles), offsets).view(np.int64),
-                    "bands": _rows(banded.reshape(-1, _BANDS, self.rows_per_band).sum(axis=2)),
-                    "sketch": _rows(_odd_sketches(samples)),
-                }
-                yield pa.record_batch({name: batch[name] for name in (*KEY, "doc_id")} | computed)
-
-        return keyed(docs, F.col("doc_id").cast("long"), "text").mapInArrow(sketch, _SKETCH_SCHEMA)
-
-    def plausible(self, sketch_a: Column, sketch_b: Column) -> Column:
-        """Whether the estimate from two odd sketches is within reach of the threshold."""
-        flips = 2 * _SAMPLES * (1 - self.threshold)
-        sampling = self.threshold * (1 - self.threshold) / _SAMPLES
-        folding = (_SKETCH_BITS / 4 * math.expm1(4 * flips / _SKETCH_BITS) - flips) / 4
-        deviation = math.sqrt(sampling + folding / _SAMPLES**2)
-        return estimated_similarity(sketch_a, sketch_b) >= self.threshold - _MARGIN * deviation
+
+def sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
+    """For each row: the size and 128-bit digest of its set, its bands and its sketches."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.small_batches(batches):
+            shingles, offsets = minhash.shingle_sets(batch["text"])
+            samples = _samples(shingles, offsets)
+            banded = samples[:, : _BANDS * minhash.rows_per_band]
+            computed = {
+                "n_shingles": np.diff(offsets),
+                "set_digest": arrays.row_sums(shingles, offsets).view(np.int64),
+                "set_check": arrays.row_sums(arrays.mix(shingles), offsets).view(np.int64),
+                "bands": _rows(banded.reshape(-1, _BANDS, minhash.rows_per_band).sum(axis=2)),
+                "sketch": _odd_sketches(samples.ravel(), _SAMPLES * np.arange(len(offsets))),
+                "parity": _odd_sketches(shingles, offsets),
+            }
+            yield pa.record_batch({name: batch[name] for name in (*KEY, "doc_id")} | computed)
+
+    return keyed(docs, F.col("doc_id").cast("long"), "text").mapInArrow(sketch, _SKETCH_SCHEMA)
+
+
+def plausible(profile_a: Column, profile_b: Column, threshold: float) -> Column:
+    """Whether two documents' odd sketches leave the threshold within reach."""
+    flips = 2 * _SAMPLES * (1 - threshold)
+    sampling = threshold * (1 - threshold) / _SAMPLES
+    folding = (_SKETCH_BITS / 4 * math.expm1(4 * flips / _SKETCH_BITS) - flips) / 4
+    deviation = math.sqrt(sampling + folding / _SAMPLES**2)
+    estimate = estimated_similarity(profile_a["sketch"], profile_b["sketch"])
+    is_close = estimate >= threshold - _MARGIN * deviation
+    return is_close & buckets.may_be_similar(profile_a, profile_b, threshold)
 
 
 def estimated_similarity(sketch_a: Column, sketch_b: Column) -> Column:
@@ -142,14 +149,15 @@ def _classify(docs: DataFrame, minhash: MinHash) -> DataFrame:
     """Each row's ``KEY``, id and set size, and the ``first`` document of its class."""
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *KEY)
     with Workspace(docs.sparkSession) as workspace:
-        rows = workspace.keep(minhash.sketches(docs))
+        rows = workspace.keep(sketches(docs, minhash))
         # Equal sets become one node, so that a text with countless copies is compared once.
         sets = workspace.keep(
             rows.where("n_shingles > 0")
             .groupBy(*_SET)
             .agg(
                 F.min(identity).alias("first"),
-                *(F.first(name).alias(name) for name in ("n_shingles", "bands", "sketch")),
+                F.first("bands").alias("bands"),
+                F.expr("first(struct(n_shingles AS size, sketch, parity)) AS profile"),
             )
             .withColumn("node", F.monotonically_increasing_id())
         )
@@ -169,19 +177,20 @@ def _components(
     blocks = workspace.keep(_blocks(shared, sets))
     texts = keyed(docs, "text").dropDuplicates(list(KEY)).join(blocks, list(KEY))
     texts = workspace.keep(texts.select("node", "text"))
-    sketches = sets.selectExpr("node", "sketch AS profile")
+    profiles = sets.select("node", "profile")
+    screen = partial(plausible, threshold=minhash.threshold)
 
     def confirm(pairs: DataFrame) -> DataFrame:
         return _confirm(pairs, blocks.select("node", "block"), texts, minhash)
 
     pairs = buckets.pivot_pairs(shared)
     for end in "ab":
-        pairs = lookup(pairs, sketches.toDF(end, f"sketch_{end}"), [end])
-    pairs = pairs.where(minhash.plausible(F.col("sketch_a"), F.col("sketch_b")))
+        pairs = lookup(pairs, profiles.toDF(end, f"profile_{end}"), [end])
+    pairs = pairs.where(screen(F.col("profile_a"), F.col("profile_b")))
     links = workspace.keep(confirm(pairs))
     roots = workspace.keep(union_find.hook(links))
     divided = workspace.keep(buckets.divided_buckets(shared, roots))
-    remaining = buckets.remaining_pairs(divided, sketches, minhash.plausible)
+    remaining = buckets.remaining_pairs(divided, profiles, screen)
     further_links = workspace.keep(confirm(remaining.withColumn("rank", F.lit(0.0))))
     return union_find.unite(roots, links.union(further_links))
 
@@ -191,9 +200,9 @@ def _blocks(shared: DataFrame, sets: DataFrame) -> DataFrame:
     followers = (
         shared.groupBy("node")
         .agg(F.max(F.struct("rank", "pivot"))["pivot"].alias("hub"))
-        .join(sets.select("node", "n_shingles", "first.*"), "node")
+        .join(sets.select("node", "profile.size", "first.*"), "node")
     )
-    weight = F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT)
+    weight = F.sum(F.col("size") + _DOCUMENT_WEIGHT)
     slots = followers.groupBy("hub").agg(F.ceil(weight / _BLOCK_WEIGHT).alias("slots"))
     block = F.xxhash64("hub", F.pmod(F.xxhash64("node"), "slots"))
     return lookup(followers, slots, ["hub"]).select("node", *KEY, block.alias("block"))
@@ -256,11 +265,11 @@ def _samples(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return arrays.mix((numbers << np.uint64(32)) | minima)
 
 
-def _odd_sketches(samples: np.ndarray) -> np.ndarray:
-    bits = (samples % np.uint64(_SKETCH_BITS)).view(np.int64)
-    bits += _SKETCH_BITS * np.arange(len(samples))[:, None]
-    odd = (np.bincount(bits.ravel(), minlength=len(samples) * _SKETCH_BITS) & 1).astype(bool)
-    return np.packbits(odd).view(np.uint64).reshape(-1, _SKETCH_WORDS)
+def _odd_sketches(hashes: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """For each row, the bitmap in which each of its hashes flips one bit."""
+    bits = (hashes.view(np.int64) & (_SKETCH_BITS - 1)) + _SKETCH_BITS * arrays.owners(offsets)
+    odd = (np.bincount(bits, minlength=(len(offsets) - 1) * _SKETCH_BITS) & 1).astype(bool)
+    return _rows(np.packbits(odd).view(np.uint64).reshape(-1, BITMAP_WORDS))
 
 
 def _rows(matrix: np.ndarray) -> pa.ListArray:
