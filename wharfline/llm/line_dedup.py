@@ -98,8 +98,8 @@ def _first_lines(docs: DataFrame, similarity: _Similarity, workspace: Workspace)
     divided = workspace.keep(buckets.divided_buckets(shared, roots))
     undecided = texts.join(divided.select("node").distinct(), "node")
     profiles = workspace.keep(_profiles(undecided, similarity))
-    remaining = buckets.remaining_pairs(divided, profiles, similarity.plausible)
-    further_links = workspace.keep(_confirm(remaining, texts, similarity))
+    remaining = workspace.keep(buckets.remaining_pairs(divided, profiles, similarity.plausible))
+    further_links = workspace.keep(_confirm_by_sets(remaining, texts, similarity))
 
     components = union_find.unite(roots, links.select("a", "b").union(further_links))
     members = workspace.keep(components.join(places, "node"))
@@ -170,7 +170,7 @@ def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: _Similarity) -> DataFrame:
-    """The pairs whose whole sets of shingles are similar enough."""
+    """The pairs whose whole sets of shingles are similar enough. Only their lines travel."""
     both = pairs
     for end in "ab":
         both = lookup(both, texts.toDF(end, f"line_{end}"), [end])
@@ -185,6 +185,18 @@ def _confirm(pairs: DataFrame, texts: DataFrame, similarity: _Similarity) -> Dat
     )
 
 
+def _confirm_by_sets(pairs: DataFrame, texts: DataFrame, similarity: _Similarity) -> DataFrame:
+    """Like ``_confirm``, for few lines with many partners each: a line is shingled only once."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    lines = texts.join(nodes, "node").withColumn("side", F.lit(0))
+    sets = _sorted_shingles(lines, ["node"], similarity).select("node", F.array_distinct("hashes"))
+    for end in "ab":
+        pairs = lookup(pairs, sets.toDF(end, f"set_{end}"), [end])
+    jaccard = F.col("shared") / (F.size("set_a") + F.size("set_b") - F.col("shared"))
+    compared = pairs.withColumn("shared", once(F.size(F.array_intersect("set_a", "set_b"))))
+    return compared.where(jaccard >= similarity.threshold).select("a", "b")
+
+
 def _profiles(texts: DataFrame, similarity: _Similarity) -> DataFrame:
     """Each line's number of distinct shingles, and a bitmap in which each of them flips one bit."""
     words = [F.expr(f"bit_or(if(word = {word}, flips, 0L))") for word in range(BITMAP_WORDS)]
@@ -202,7 +214,17 @@ def _profiles(texts: DataFrame, similarity: _Similarity) -> DataFrame:
 
 
 def _distinct_shingles(lines: DataFrame, group: list[str], similarity: _Similarity) -> DataFrame:
-    """Each ``shingle`` of a group's one or two lines once per line, with the ``previous`` in order.
+    """Each ``shingle`` of a group's lines once per line, with the ``previous`` one in order."""
+    return (
+        _sorted_shingles(lines, group, similarity)
+        .selectExpr(*group, "hashes", "posexplode(hashes) AS (place, shingle)")
+        .selectExpr(*group, "shingle", "get(hashes, place - 1) AS previous")
+        .where("previous IS DISTINCT FROM shingle")
+    )
+
+
+def _sorted_shingles(lines: DataFrame, group: list[str], similarity: _Similarity) -> DataFrame:
+    """The ``hashes`` of all shingles of each group's one or two lines, repeats included.
 
     The lowest bit of a hash is the ``side`` of its line, so a shingle of both gives neighbours.
     Hashing in rows and collecting them is many times faster than in a higher-order function,
@@ -218,9 +240,6 @@ def _distinct_shingles(lines: DataFrame, group: list[str], similarity: _Similari
         .select(*group, once(F.array(*hashes)).alias("hashes"))
         .groupBy(*group)
         .agg(F.sort_array(F.flatten(F.collect_list("hashes"))).alias("hashes"))
-        .selectExpr(*group, "hashes", "posexplode(hashes) AS (place, shingle)")
-        .selectExpr(*group, "shingle", "get(hashes, place - 1) AS previous")
-        .where("previous IS DISTINCT FROM shingle")
     )
 
 
