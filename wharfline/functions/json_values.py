@@ -58,9 +58,8 @@ def with_valid_json(rows: DataFrame, text: str) -> DataFrame:
 
 def with_json_and_spelling(rows: DataFrame, text: str) -> DataFrame:
     """Like ``with_json``, with a working column that lets ``numbers_as_written`` read any text."""
-    parsed = _first_reading(rows, text)
     spelled = _second_reading(text, numbers_as_strings=True)
-    return _completed(parsed.withColumn("_spelled", spelled), text)
+    return _completed(_first_reading(rows, text), text, _spelled=spelled)
 
 
 def with_json_and_text(rows: DataFrame, text: str) -> DataFrame:
@@ -81,9 +80,9 @@ def with_json_and_text(rows: DataFrame, text: str) -> DataFrame:
         _first_reading(rows, text)
         .withColumn("_names", F.regexp_extract_all(text, F.lit(_MEMBER_NAME)))
         .withColumn("_unclear", once(F.when(repeats | _may_be_too_large(text), F.col(text))))
-        .withColumn("json_text", F.coalesce(rewritten("_unclear"), text))
     )
-    completed = _completed(parsed.drop("_names", "_unclear"), text)
+    json_text = F.coalesce(rewritten("_unclear"), text)
+    completed = _completed(parsed, text, json_text=json_text).drop("_names", "_unclear")
     return completed.withColumn("json_text", F.when(F.isnotnull("json"), F.col("json_text")))
 
 
@@ -157,8 +156,10 @@ def _first_reading(rows: DataFrame, text: str) -> DataFrame:
     )
 
 
-def _completed(parsed: DataFrame, text: str) -> DataFrame:
-    return parsed.withColumn("json", once(F.coalesce("json", _second_reading(text))))
+def _completed(parsed: DataFrame, text: str, **others: Column) -> DataFrame:
+    """Fill in ``json`` by a second reading. The other columns share its one trip to Python."""
+    read_again = parsed.withColumns({"_second": _second_reading(text), **others})
+    return read_again.withColumn("json", once(F.coalesce("json", "_second"))).drop("_second")
 
 
 def _may_be_too_large(text: str) -> Column:
