@@ -139,10 +139,14 @@ def eight_byte_view(data: np.ndarray) -> np.ndarray:
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     """Cut a column into runs of whole texts of about ``size`` bytes."""
-    lengths = pc.binary_length(texts).fill_null(0).to_numpy()
-    ends = np.cumsum(np.maximum(lengths, _LEAST_ROW_BYTES), dtype=np.int64)
+    return slices(pc.binary_length(texts), size)
+
+
+def slices(lengths: pa.Array, size: int) -> list[slice]:
+    """Cut rows with these numbers of bytes into runs of about ``size`` bytes."""
+    ends = np.cumsum(np.maximum(lengths.fill_null(0).to_numpy(), _LEAST_ROW_BYTES), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // size)) + 1
-    return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)])]
+    return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(lengths)])]
 
 
 def small_batches(

@@ -6,52 +6,70 @@ the edges of the word's lattice, and a Viterbi fold picks the best path through
 For a unigram model, best means the highest sum of scores. A BPE model has no such score, but its
 result is the only path on which no merge could have joined two neighbours across their border
 (Berglund and van der Merwe, 2023). The fold allows only such steps, so it reproduces BPE exactly.
+
+Edges and best paths depend only on the characters up to them. So words are taken in sorted runs,
+and each takes over the work for the beginning that it shares with the word before it.
 """
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wharfline.llm.piece_table import PieceTable
 from wharfline.llm.workspace import Workspace
 
-# The edges of this many characters take about 100 MB while they are grouped.
-_CHARACTERS_PER_TASK = 200_000
+# Even if no word shared its beginning, this many characters would have only 200 MB of edges.
+_CHARACTERS_PER_TASK = 400_000
+_WORDS_PER_RUN = 32
+_LONGEST_IN_RUN = 64
 _FOLD_BLOCK = 512
 # Far below any log probability, so that bytes are the last resort.
 _FALLBACK_SCORE = -1e6
 
 
 def segment(words: DataFrame, table: PieceTable, workspace: Workspace) -> DataFrame:
-    """The piece ``ids`` for each row of ``word_id``, which is unique, and a non-empty ``word``."""
-    pieces, reach = workspace.keep(table.frame(words.sparkSession)), table.longest()
-    viterbi = _only_possible_choices if table.by_merges else _likeliest_choices
-    # A word makes dozens of edges, so the words are spread wider than their size would suggest.
-    characters = words.agg(F.zeroifnull(F.sum(F.length("word")))).first()[0]
-    cores = words.sparkSession.sparkContext.defaultParallelism
-    spread = words.repartition(max(cores, characters // _CHARACTERS_PER_TASK), "word_id")
+    """The piece ``ids`` of each distinct, non-empty ``word``. ``word_id`` numbers them in order."""
+    pieces = workspace.keep(table.frame(words.sparkSession))
     return (
-        _edges(spread, pieces, reach)
-        .groupBy("word_id")
+        _edges(_in_runs(words), pieces, table.longest())
+        .groupBy("run", "word_id", "shared")
         .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
         .withColumn("firsts", _first_edges(F.col("edges")))
-        .select("word_id", _by_end(F.col("edges"), F.col("firsts")).alias("lattice"))
-        .withColumn("choices", viterbi(F.col("lattice"), reach))
-        .withColumn("last_edges", F.zip_with("lattice", "choices", lambda edges, at: edges[at]))
-        .withColumn("backwards", F.reverse("last_edges"))
-        .withColumn("countdown", _countdown(F.col("backwards")))
-        .select("word_id", _path(F.col("backwards"), F.col("countdown")).alias("path"))
+        .withColumn("ending", _by_end(F.col("edges"), F.col("firsts")))
+        .groupBy("run")
+        .agg(F.sort_array(F.collect_list(F.struct("word_id", "shared", "ending"))).alias("words"))
+        .select(F.inline(_best_paths(F.col("words"), table)))
         .select("word_id", _with_bytes(F.col("path"), table.byte_ids()).alias("ids"))
     )
 
 
+def _in_runs(words: DataFrame) -> DataFrame:
+    """Add each word's ``run``, and how many characters it has ``shared`` with the one before."""
+    run = F.expr(f"if(length(word) > {_LONGEST_IN_RUN}, ~word_id, word_id DIV {_WORDS_PER_RUN})")
+    # A word makes many edges, so the words are spread wider than their size would suggest.
+    characters = words.agg(F.zeroifnull(F.sum(F.length("word")))).first()[0]
+    cores = words.sparkSession.sparkContext.defaultParallelism
+    shared = f"""size(filter(sequence(1, least(length(word), {_LONGEST_IN_RUN})),
+                             count -> startswith(previous, left(word, count))))"""
+    return (
+        words.withColumn("run", run)
+        .repartition(max(cores, characters // _CHARACTERS_PER_TASK), "run")
+        .withColumn("previous", F.lag("word").over(Window.partitionBy("run").orderBy("word_id")))
+        .withColumn("shared", F.least(F.expr(shared), F.length("word") - 1))
+    )
+
+
 def _edges(words: DataFrame, pieces: DataFrame, reach: int) -> DataFrame:
-    """Each substring that is a piece, and each other character, as the complement of its code."""
+    """Each substring that is a piece and ends after the shared part.
+
+    A character that is no piece is an edge too, with the complement of its code for an id.
+    """
     # Four bytes for each character let a substring be cut out without scanning up to it.
     substrings = (
-        words.select("word_id", F.encode("word", "UTF-32").alias("characters"))
-        .withColumn("end", F.expr("explode(sequence(1, int(length(characters) / 4)))"))
+        words.withColumn("characters", F.encode("word", "UTF-32"))
+        .withColumn("end", F.expr("explode(sequence(shared + 1, int(length(characters) / 4)))"))
         .withColumn("length", F.expr(f"explode(sequence(1, least(`end`, {reach:d})))"))
         .withColumn("piece", F.expr("substring(characters, 4 * (`end` - length) + 1, 4 * length)"))
     )
@@ -65,7 +83,7 @@ def _edges(words: DataFrame, pieces: DataFrame, reach: int) -> DataFrame:
     # The model's vocabulary bounds this broadcast.
     known = F.broadcast(pieces.withColumn("piece", F.encode("piece", "UTF-32")))
     matches = substrings.join(known, "piece", "left").where("id IS NOT NULL OR length = 1")
-    return matches.select("word_id", edge.alias("edge"))
+    return matches.select("run", "word_id", "shared", edge.alias("edge"))
 
 
 def _first_edges(edges: Column) -> Column:
@@ -76,45 +94,72 @@ def _first_edges(edges: Column) -> Column:
 
 
 def _by_end(edges: Column, firsts: Column) -> Column:
-    """For each character of the word, the edges that end with it, the shortest first."""
+    """For each of the word's own characters, the edges that end with it, the shortest first."""
     return F.transform(
         F.slice(firsts, 2, F.size(firsts)),
         lambda after, place: F.slice(edges, firsts[place] + 1, after - firsts[place]),
     )
 
 
-def _likeliest_choices(lattice: Column, reach: int) -> Column:
-    """For each character, which of its edges ends the best path. In a tie the longer one does."""
+def _best_paths(words: Column, table: PieceTable) -> Column:
+    """The ``word_id`` and best ``path`` of each word of a run.
+
+    For each character, ``lattice`` has the edges that end with it, and ``steps`` the Viterbi
+    recursion's choice among them. The steps begin with padding as long as the longest piece.
+    """
+    reach = table.longest()
+    step = _only_possible_step if table.by_merges else _likeliest_step
+    padding = F.lit(0) if table.by_merges else _scored(F.lit(0.0), F.lit(0))
+
+    def state(lattice: Column, steps: Column, paths: Column) -> Column:
+        return F.struct(lattice.alias("lattice"), steps.alias("steps"), paths.alias("paths"))
+
+    def add_word(before: Column, word: Column) -> Column:
+        def search(lattice: Column) -> Column:
+            known = F.slice(before["steps"], 1, word["shared"] + reach)
+            steps = _scan(word["ending"], known, reach, partial(step, lattice=lattice))
+            return _let(steps, lambda steps: finish(lattice, steps))
+
+        def finish(lattice: Column, steps: Column) -> Column:
+            choices = steps if table.by_merges else steps["choice"]
+            path = _path(lattice, F.slice(choices, reach + 1, F.size(lattice)))
+            found = F.struct(word["word_id"].alias("word_id"), path.alias("path"))
+            return state(lattice, steps, F.array_append(before["paths"], found))
+
+        return _let(F.concat(F.slice(before["lattice"], 1, word["shared"]), word["ending"]), search)
+
+    no_paths = F.array().cast("array<struct<word_id: long, path: array<int>>>")
+    start = state(F.slice(words[0]["ending"], 1, 0), F.array_repeat(padding, reach), no_paths)
+    return F.aggregate(words, start, add_word)["paths"]
 
-    def step(total: Column, choice: Column) -> Column:
-        return F.struct(total.alias("total"), choice.alias("choice"))
 
-    def choose(steps: Column, edges: Column) -> Column:
-        def extend(edge: Column, choice: Column) -> Column:
-            return step(F.element_at(steps, -edge["length"])["total"] + edge["score"], choice)
+def _scored(total: Column, choice: Column) -> Column:
+    return F.struct(total.alias("total"), choice.alias("choice"))
 
-        return F.array_max(F.transform(edges, extend))
 
-    return _scan(lattice, step(F.lit(0.0), F.lit(0)), reach, choose)["choice"]
+def _likeliest_step(steps: Column, edges: Column, lattice: Column) -> Column:
+    """Which of a character's edges ends the best path. In a tie the longer one does."""
 
+    def extend(edge: Column, choice: Column) -> Column:
+        return _scored(F.element_at(steps, -edge["length"])["total"] + edge["score"], choice)
 
-def _only_possible_choices(lattice: Column, reach: int) -> Column:
-    """For each character, which of its edges can follow the path before it. Exactly one can.
+    return F.array_max(F.transform(edges, extend))
+
+
+def _only_possible_step(choices: Column, edges: Column, lattice: Column) -> Column:
+    """Which of a character's edges can follow the path before it. Exactly one can.
 
     The longest is the likeliest and is tried first. The single character needs no test.
     """
 
-    def choose(choices: Column, edges: Column) -> Column:
-        def try_edge(chosen: Column, choice: Column) -> Column:
-            edge = edges[choice]
-            border = edge["end"] - edge["length"]
-            previous = lattice[border - 1][F.element_at(choices, -edge["length"])]
-            fits = (border == 0) | ~_would_merge(previous, edge, lattice)
-            return F.when((choice > chosen) & fits, choice).otherwise(chosen)
-
-        return F.aggregate(F.sequence(F.size(edges) - 1, F.lit(0)), F.lit(0), try_edge)
+    def try_edge(chosen: Column, choice: Column) -> Column:
+        edge = edges[choice]
+        border = edge["end"] - edge["length"]
+        previous = lattice[border - 1][F.element_at(choices, -edge["length"])]
+        fits = (border == 0) | ~_would_merge(previous, edge, lattice)
+        return F.when((choice > chosen) & fits, choice).otherwise(chosen)
 
-    return _scan(lattice, F.lit(0), reach, choose)
+    return F.aggregate(F.sequence(F.size(edges) - 1, F.lit(0)), F.lit(0), try_edge)
 
 
 def _would_merge(previous: Column, edge: Column, lattice: Column) -> Column:
@@ -131,19 +176,20 @@ def _would_merge(previous: Column, edge: Column, lattice: Column) -> Column:
     return F.size(F.filter(edge["prefix_until"], joins_prefix)) > 0
 
 
-def _countdown(backwards: Column) -> Column:
-    """Going back from the word's end: how many characters of the current piece are still ahead."""
+def _path(lattice: Column, choices: Column) -> Column:
+    """Follow the chosen edges from the word's end to its start, and list their ids in order."""
 
-    def visit(visited: Column, edge: Column) -> Column:
-        ahead = F.element_at(visited, -1)
+    def count_down(counts: Column, edge: Column) -> Column:
+        ahead = F.element_at(counts, -1)
         return F.when(ahead > 0, ahead).otherwise(edge["length"]) - 1
 
-    return _scan(backwards, F.lit(0), 1, visit)
+    def follow(backwards: Column) -> Column:
+        # How many characters of the piece that was last entered are still ahead at each character.
+        counts = _scan(backwards, F.lit([0]), 1, count_down)
+        return _let(counts, lambda ahead: F.filter(backwards, lambda _, place: ahead[place] == 0))
 
-
-def _path(backwards: Column, countdown: Column) -> Column:
-    on_path = F.filter(backwards, lambda _, place: (place == 0) | (countdown[place - 1] == 0))
-    return F.reverse(on_path["id"])
+    last_edges = F.zip_with(lattice, choices, lambda edges, choice: edges[choice])
+    return F.reverse(_let(F.reverse(last_edges), follow)["id"])
 
 
 def _with_bytes(path: Column, byte_ids: list[int]) -> Column:
@@ -161,9 +207,9 @@ def _with_bytes(path: Column, byte_ids: list[int]) -> Column:
 
 
 def _scan(
-    items: Column, start: Column, reach: int, step: Callable[[Column, Column], Column]
+    items: Column, earlier: Column, reach: int, step: Callable[[Column, Column], Column]
 ) -> Column:
-    """One result per item, each made by ``step`` from the item and the last ``reach`` results.
+    """Extend the earlier results by one per item, made from it and the last ``reach`` results.
 
     Spark copies a fold's state at every step. So results should be small, and the items are folded
     block by block, lest a long word take quadratic time.
@@ -176,6 +222,9 @@ def _scan(
         block, recent = F.slice(items, first, _FOLD_BLOCK), F.slice(done, -reach, reach)
         return F.concat(done, F.slice(F.aggregate(block, recent, advance), reach + 1, _FOLD_BLOCK))
 
-    firsts = F.sequence(F.lit(1), F.size(items), F.lit(_FOLD_BLOCK))
-    results = F.aggregate(firsts, F.array_repeat(start, reach), add_block)
-    return F.slice(results, reach + 1, F.size(items))
+    return F.aggregate(F.sequence(F.lit(1), F.size(items), F.lit(_FOLD_BLOCK)), earlier, add_block)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once for all its uses. Within a fold, Spark shares nothing by itself."""
+    return F.transform(F.array(value), use)[0]

@@ -3,10 +3,13 @@
 Texts are cut into words at the places that no piece can span, so a word has the same pieces
 wherever it stands. Each distinct word goes through the relational lattice once. The ids of the
 most frequent words are then broadcast, up to a fixed number, and those of the others are joined.
+That join is the one time that the texts move, and they do so compressed.
 """
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -17,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.llm import arrays, lattice
-from wharfline.llm.documents import KEY, KEY_SCHEMA, keyed, unpack, with_findings
+from wharfline.llm.documents import KEY, KEY_SCHEMA, keyed, unpack
 from wharfline.llm.frequent import is_frequent
-from wharfline.llm.piece_table import CONTROL, NORMAL, SPACE_MARK, PieceTable
+from wharfline.llm.piece_table import NORMAL, SPACE_MARK, PieceTable
 from wharfline.llm.words import span_hashes
 from wharfline.llm.workspace import Workspace, store
 from wharfline.operators.joins import lookup
@@ -65,7 +68,9 @@ class _CommonWords(NamedTuple):
 
     def find(self, words: pa.StringArray) -> pa.Array:
         """The place of each word among these, or null."""
-        places = self.hashes.searchsorted(_hashes(words))
+        # Searching in ascending order stays within the CPU's cache.
+        wanted, which = np.unique(_hashes(words), return_inverse=True)
+        places = self.hashes.searchsorted(wanted)[which]
         places = pa.array(places, mask=places == len(self.hashes))
         return pc.if_else(pc.equal(self.words.take(places), words), places, None)
 
@@ -74,24 +79,23 @@ class _Decoder:
     def __init__(self, table: PieceTable) -> None:
         self._invalid = len(table.pieces)
         self._spellings = pa.concat_arrays([table.spellings(), pa.array(["\ufffd".encode()])])
-        self._is_silent = np.array([piece.kind == CONTROL for piece in table.pieces] + [False])
         opens_with_space = [kind == NORMAL and text[0] == " " for text, _, kind in table.pieces]
         self._has_added_space = np.array([*opens_with_space, False]) & table.leading_space
 
     def __call__(self, rows: pa.ListArray) -> pa.StringArray:
-        texts = [self._text(row.values) if row.is_valid else None for row in rows]
-        return pa.array(texts, pa.string())
-
-    def _text(self, row: pa.Array) -> str:
-        ids = row.fill_null(self._invalid).to_numpy()
+        ids, offsets = arrays.from_lists(rows)
+        ids = ids.fill_null(self._invalid).to_numpy()
         ids = np.where((ids < 0) | (ids > self._invalid), self._invalid, ids)
-        ids = ids[~self._is_silent[ids]]
-        data, _ = arrays.text_bytes(self._spellings.take(ids))
-        return data[int(self._has_added_space[ids[:1]].any()) :].tobytes().decode(errors="replace")
+        data, bounds = arrays.text_bytes(self._spellings.take(ids))
+        starts, ends = bounds[offsets[:-1]], bounds[offsets[1:]]
+        filled = starts < ends
+        starts[filled] += self._has_added_space[ids[arrays.rows_at(bounds, starts[filled])]]
+        texts = [str(data[start:end], "utf-8", "replace") for start, end in zip(starts, ends)]
+        return arrays.null_like(rows, pa.array(texts, pa.string()))
 
 
 def encode(
-    docs: DataFrame, table: PieceTable, verify: bool = False, broadcast_words: int = 2**20
+    docs: DataFrame, table: PieceTable, verify: bool = False, broadcast_words: int = 2**19
 ) -> DataFrame:
     """Add to every row the ``token_ids`` of its text, and their number as ``n_tokens``.
 
@@ -103,27 +107,35 @@ def encode(
     """
     cut, decoder = _WordCutter(table.breaks(), table.leading_space), _Decoder(table)
     with Workspace(docs.sparkSession) as workspace:
-        words = workspace.keep(_word_counts(docs, cut))
+        words = workspace.keep(_word_counts(docs, cut)).orderBy("word")
+        words = workspace.keep(words.withColumn("word_id", F.monotonically_increasing_id()))
         spelled = workspace.keep(words.join(lattice.segment(words, table, workspace), "word_id"))
         is_short = F.octet_length("word") <= _BROADCAST_WORD_BYTES
         common = _CommonWords.collect(spelled.where(is_frequent(words, broadcast_words) & is_short))
         common = docs.sparkSession.sparkContext.broadcast(tuple(common))
-        uses = lookup(_rare_words(docs, cut, common).distinct(), spelled, ["word"])
-        in_order = F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"]
+        uses = lookup(_rare_words(docs, cut, common), spelled, ["word"])
+        in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"]
         rare = store(uses.groupBy(*KEY).agg(in_order.alias("rare")))
 
-    @F.arrow_udf("token_ids array<int>, round_trip boolean")
-    def assemble(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, brought in batches:
-            for rows in arrays.text_slices(texts, _SLICE_BYTES):
-                ids = _token_ids(texts[rows], brought[rows], cut, _CommonWords(*common.value))
-                is_same = pc.equal(decoder(ids), texts[rows]) if verify else ids.is_valid()
-                yield arrays.struct(token_ids=ids, round_trip=is_same.fill_null(True))
+    @F.arrow_udf("text string, token_ids array<int>, round_trip boolean")
+    def assemble(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for packed, sizes, brought in batches:
+            for rows in arrays.slices(sizes, _SLICE_BYTES):
+                texts = _each(zlib.decompress, packed[rows]).view(pa.string())
+                ids = _token_ids(texts, brought[rows], cut, _CommonWords(*common.value))
+                is_same = pc.equal(decoder(ids), texts) if verify else ids.is_valid()
+                yield arrays.struct(text=texts, token_ids=ids, round_trip=is_same.fill_null(True))
+
+    @F.arrow_udf("binary")
+    def pack(texts: pa.Array) -> pa.Array:
+        return _each(partial(zlib.compress, level=1), texts)
 
-    found = with_findings(docs, rare).withColumn("encoded", assemble("row.text", "rare"))
-    ids = F.col("encoded.token_ids")
-    checks = {"round_trip": F.col("encoded.round_trip")} if verify else {}
-    return unpack(found, {"token_ids": ids, "n_tokens": F.array_size(ids).cast("long"), **checks})
+    row = F.struct("*").withField("text", pack("text")).alias("row")
+    found = lookup(keyed(docs, row, F.octet_length("text").alias("size")), rare, KEY, "left")
+    found = found.withColumn("encoded", assemble("row.text", "size", "rare"))
+    results = {name: F.col("encoded")[name] for name in ("text", "token_ids")}
+    results["n_tokens"] = F.array_size("encoded.token_ids").cast("long")
+    return unpack(found, results | ({"round_trip": F.col("encoded.round_trip")} if verify else {}))
 
 
 def decode(token_ids: Column, table: PieceTable) -> Column:
@@ -155,6 +167,11 @@ def _token_ids(
     return arrays.null_like(texts, arrays.to_lists(ids, bounds[offsets]))
 
 
+def _each(convert: Callable[[bytes], bytes], values: pa.Array) -> pa.BinaryArray:
+    plain = values.cast(pa.binary()).to_pylist()
+    return pa.array([None if value is None else convert(value) for value in plain], pa.binary())
+
+
 def _hashes(words: pa.StringArray) -> np.ndarray:
     data, offsets = arrays.text_bytes(words)
     return span_hashes(data, offsets[:-1], offsets[1:], seed=0)
@@ -166,9 +183,8 @@ def _word_counts(docs: DataFrame, cut: _WordCutter) -> DataFrame:
             distinct, which, _ = cut(batch["text"])
             yield pa.record_batch({"word": distinct, "count": np.bincount(which)})
 
-    partial = docs.select("text").mapInArrow(count, "word string, count long")
-    counts = partial.groupBy("word").agg(F.sum("count").alias("count"))
-    return counts.withColumn("word_id", F.monotonically_increasing_id())
+    per_batch = docs.select("text").mapInArrow(count, "word string, count long")
+    return per_batch.groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def _rare_words(docs: DataFrame, cut: _WordCutter, common: Broadcast) -> DataFrame:
