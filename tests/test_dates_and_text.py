@@ -39,11 +39,12 @@ def test_the_utc_day_does_not_depend_on_the_time_zone(spark):
 
 
 def test_terms_are_lower_cased_runs_of_letters_and_digits(spark):
-    texts = ["Don't re-use_IT, 2x📦Café", "ΟΔΟΣ 東京 İz", "?!", None]
+    texts = ["Don't re-use_IT, 2x📦Café", "ΟΔΟΣ 東京 İz", "refund² ½", "?!", None]
 
     assert evaluate(spark, text.terms, texts) == [
         ["don", "t", "re", "use", "it", "2x", "café"],
         ["οδος", "東京", "İz".lower()],
+        ["refund²", "½"],
         [],
         [],
     ]

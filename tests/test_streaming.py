@@ -143,6 +143,12 @@ def test_a_busy_day_is_compacted_on_the_way(spark, folder, monkeypatch):
     assert len(table.read().inputFiles()) == 1
     assert tuples(table.read(before="stream-4")) == [("a", 2)]
 
+    for key in ("a", None):
+        rows = frame(spark, "id string, n int, deleted boolean", [(key, 0, True)])
+        table.write(rows, [day], f"without-{key}")
+
+    assert table.read().isEmpty()
+
 
 def test_a_crash_neither_loses_nor_repeats_a_delivery(lake, inbox):
     store, started = lake.messages(), datetime.now(UTC)
@@ -272,6 +278,15 @@ def test_a_late_message_joins_two_sessions(spark, inbox, folder, monkeypatch):
     ]
 
 
+def test_a_session_that_runs_past_midnight_moves_to_the_next_day(spark, inbox, folder):
+    sessions = CustomerSessions(spark, folder)
+    for minute in (710, 730, 690):
+        deliver(inbox, message(str(minute), minute, "page_view"))
+        sessions.follow(inbox.stream()).drain()
+
+    assert tuples(sessions.table.read()) == [("c", at(690), at(730), 3, 0)]
+
+
 def test_orders_and_payments_meet_whichever_arrives_first(spark, inbox, folder):
     def order(order_id):
         return message(f"order {order_id}", 10, "order_placed", order_id=order_id)

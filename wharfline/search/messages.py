@@ -91,11 +91,11 @@ def backfill(store: DocumentStore, index: str, messages: DataFrame, clock: Colum
     """Index archived messages in one batch, once each, skipping those that the index holds."""
     stored = store.documents().where(F.col("index_name") == index).select("doc_id")
     new = messages.distinct().join(stored, stable_id() == F.col("doc_id"), "left_anti")
-    seen = indexed_ids(store, index)
+    seen, ids = indexed_ids(store, index), messages.select("message_id", "sent_at").distinct()
     run_together(
         store.spark,
         lambda: store.insert(to_documents(new, index, stable_id(), clock)),
-        lambda: seen.write(messages, seen.days_of(messages), uuid.uuid4().hex),
+        lambda: seen.write(ids, seen.days_of(messages), uuid.uuid4().hex),
     )
 
 

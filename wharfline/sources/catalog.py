@@ -26,6 +26,7 @@ from wharfline.sources import files, parquet
 
 _REVISIONS = ".revisions"
 _PARTIAL = "-partial"
+_ADDITIONS = "_additions"
 
 _INVENTORY_SCHEMA = (
     "table_name string, column_name string, ordinal int, data_type string, "
@@ -167,12 +168,18 @@ class Database:
         They are written beside the table's files, out of readers' sight, and then moved in. So
         after a stop, the same call adds only what is still missing.
         """
-        folder = self.folder(table)
-        staged = f"{folder}/_additions/{checked_name(label)}"
+        staged = f"{self.folder(table)}/{_ADDITIONS}/{checked_name(label)}"
         if not files.any_match(self.spark, staged, files.SUCCESS_MARK):
             parquet.write(rows.select(*self.table(table).columns), staged)
-        for part in files.glob(self.spark, staged, "part-*"):
-            files.move(self.spark, part, f"{folder}/{files.base_name(part)}")
+        return self.finish_appends(table)
+
+    def finish_appends(self, table: str) -> DataFrame:
+        """Move in all files that ``append_once`` has written in full, and read the table."""
+        folder = self.folder(table)
+        for part in files.glob(self.spark, folder, f"{_ADDITIONS}/*/part-*"):
+            staged, _, name = part.rpartition("/")
+            if files.any_match(self.spark, staged, files.SUCCESS_MARK):
+                files.move(self.spark, part, f"{folder}/{name}")
         self.spark.catalog.refreshTable(self.sql_name(table))
         return self.table(table)
 

@@ -56,7 +56,7 @@ class DailyTable:
         """The rows of some or all days, optionally without those of the batch with this label."""
         days = self.days() if days is None else set(days)
         folders = [folder for day in days for folder in _open(self._folders(day), before)]
-        return self._current(self._scan(folders)).select(*self._columns())
+        return self._latest(self._scan(folders)).where(~F.col(DELETED)).select(*self._columns())
 
     def write(self, rows: DataFrame, days: Iterable[date], label: str) -> None:
         """Store a batch, all of whose rows belong to the given days."""
@@ -75,7 +75,9 @@ class DailyTable:
         if crowded:
             earlier = self._scan([folder for day in crowded for folder in _open(due[day])])
             newest = changes.where(F.col("day").isin(crowded)).withColumn("batch", F.lit("new"))
-            batch = batch.unionByName(self._current(earlier.unionByName(newest)).drop("batch"))
+            # The batch's own deletions stay, so that even a day without rows gets its folder.
+            whole = self._latest(earlier.unionByName(newest))
+            batch = batch.unionByName(whole.where(f"batch = 'new' OR NOT {DELETED}").drop("batch"))
         names = (
             f"{len(folders):06d}-{'whole' if day in crowded else 'changes'}-{label}"
             for day, folders in due.items()
@@ -98,9 +100,8 @@ class DailyTable:
             reader = reader.option("basePath", self.path)
         return reader.parquet(*(folder.path for folder in folders))
 
-    def _current(self, versions: DataFrame) -> DataFrame:
-        current = latest(versions, ["day", *self.keys], "batch") if self.keys else versions
-        return current.where(~F.col(DELETED))
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return latest(versions, ["day", *self.keys], "batch") if self.keys else versions
 
 
 def seen_messages(spark: SparkSession, path: str, further_columns: str = "") -> DailyTable:

@@ -57,26 +57,12 @@ class SourceFolder:
         return {name: size for name, size in sizes.items() if name not in self.skip}
 
     def _scan(self, spark: SparkSession) -> DataFrame:
-        """Spark's readers pass over names that start with _ or a dot, and take others for patterns.
-
-        So they are shown each file under a number, by a view that exists for this scan alone.
-        """
+        """Each ``line`` with its ``file_name``, and the ``block`` and ``row`` that order it."""
         names, folder = list(self._sizes(spark)), files.qualified(spark, self.path)
-        view = uuid.uuid4().hex
-        links = {
-            f"fs.viewfs.mounttable.{view}.link./{number}": quote(f"{folder}/{name}", safe="/:@")
-            for number, name in enumerate(names)
-        }
-        paths = [f"viewfs://{view}/{number}" for number in range(len(names))]
-        # Without files, reading none of the folder's still reports a folder that is missing.
-        reader = spark.read.options(**links or {"pathGlobFilter": "/", "recursiveFileLookup": True})
-        number = F.col("_metadata.file_name").cast("int")
-        lines = reader.text(paths or self.path).select(
-            F.get(F.lit(names).cast("array<string>"), number).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("row"),
-            F.col("value").alias("line"),
-        )
+        lines = _visible_lines(spark, folder).where(~F.col("file_name").isin(*self.skip))
+        if hidden := [name for name in names if name.startswith(("_", "."))]:
+            lines = lines.union(_hidden_lines(spark, folder, hidden))
+        lines = lines.withColumn("row", F.monotonically_increasing_id())
         mark = _BYTE_ORDER_MARK.encode()
         marked = [name for name in names if files.first_bytes(spark, f"{folder}/{name}", 3) == mark]
         return _with_byte_order_marks(lines, marked) if marked else lines
@@ -221,6 +207,31 @@ def _names(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
 
 
+def _visible_lines(spark: SparkSession, folder: str) -> DataFrame:
+    # A recursive lookup keeps Spark from taking a subfolder named like a=b for a partition.
+    text = spark.read.options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True).text(folder)
+    depth = len([part for part in folder.split("/") if part])
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return _named(text.where(F.regexp_count("_metadata.file_path", F.lit("/+")) == depth), name)
+
+
+def _hidden_lines(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+    """Spark's readers pass over these files, so a view for this one scan shows them by number."""
+    view = uuid.uuid4().hex
+    links = {
+        f"fs.viewfs.mounttable.{view}.link./{number}": quote(f"{folder}/{name}", safe="/:@")
+        for number, name in enumerate(names)
+    }
+    paths = [f"viewfs://{view}/{number}" for number in range(len(names))]
+    name = F.lit(names)[F.col("_metadata.file_name").cast("int")]
+    return _named(spark.read.options(**links).text(paths), name)
+
+
+def _named(text: DataFrame, file_name: Column) -> DataFrame:
+    block = F.col("_metadata.file_block_start").alias("block")
+    return text.select(file_name.alias("file_name"), block, F.col("value").alias("line"))
+
+
 def _with_byte_order_marks(lines: DataFrame, marked: list[str]) -> DataFrame:
     """Give the first lines of these files back the mark that Spark's reader takes off."""
     openings = lines.where(F.col("file_name").isin(marked) & (F.col("block") == 0))

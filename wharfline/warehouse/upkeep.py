@@ -102,7 +102,7 @@ def refresh_customer_orders(
     )
     if not database.stores(DELIVERED_ORDERS):
         database.publish(DELIVERED_ORDERS, new_orders.limit(0))
-    earlier = database.table(DELIVERED_ORDERS).where(F.col("file_name").isin(file_names))
+    earlier = database.finish_appends(DELIVERED_ORDERS).where(F.col("file_name").isin(file_names))
     applied = _file_names(earlier)
     resent = new_orders.where(F.col("file_name").isin(applied))
     replaced = _file_names(differing_rows(earlier, resent)) if applied else []
