@@ -71,6 +71,14 @@ def test_a_unigram_model_takes_the_likeliest_path(spark, unigram):
     assert all(row["token_ids"] == max(paths(row["text"]), key=merit) for row in result)
 
 
+def test_an_endless_word_is_encoded_in_parts_that_decode_exactly(spark, unigram):
+    word = "a" * (sentence_pieces.LONGEST_WORD + 3)
+
+    (row,) = records(sentence_pieces.encode(documents(spark, [(1, word)]), unigram, verify=True))
+
+    assert row["round_trip"] and row["n_tokens"] == sum(divmod(len(word), 3))
+
+
 def test_decoding_ids_that_no_text_gives(spark, table, library):
     hello, lone_byte = library.encode("Hello"), library.piece_to_id("<0xC3>")
     rows = [[1, *hello, 2], [0], [*hello, lone_byte], library.encode("a▁b"), [-1, None, 10**6]]

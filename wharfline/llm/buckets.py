@@ -1,7 +1,7 @@
 """From the buckets of a banded MinHash to candidate pairs, without listing all pairs of a bucket.
 
 Classes of near copies need enough links to connect them, not all links. So candidates come in two
-rounds. First every member of a bucket meets the bucket's pivot, which takes linear work and unites
+passes. First every member of a bucket meets the bucket's pivot, which takes linear work and unites
 most of even a huge class. Then only members that are still apart meet, in tiles of bounded size
 and behind a cheap test. No pair that shares a bucket is skipped unless it is already connected.
 """
@@ -40,7 +40,7 @@ def shared_buckets(banded: DataFrame, workspace: Workspace) -> DataFrame:
 
 
 def pivot_pairs(buckets: DataFrame) -> DataFrame:
-    """The first round: each node ``a`` with each of its pivots ``b``, and the ``rank`` of ``b``."""
+    """The first pass: each node ``a`` with each of its pivots ``b``, and the ``rank`` of ``b``."""
     return buckets.where("node <> pivot").selectExpr("node AS a", "pivot AS b", "rank").distinct()
 
 
@@ -73,7 +73,7 @@ def remaining_pairs(
     plausible: Callable[[Column, Column], Column],
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
-    """The second round: the pairs ``(a, b)`` of one bucket and two classes that may be similar.
+    """The second pass: the pairs ``(a, b)`` of one bucket and two classes that may be similar.
 
     ``profiles`` gives each ``node`` a small ``profile``, and ``plausible`` judges two of them.
     Outsiders are the rows of a bucket's tiles and all its members the columns.

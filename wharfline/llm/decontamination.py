@@ -62,15 +62,24 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def _overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     with Workspace(docs.sparkSession) as workspace:
         items = workspace.keep(_items(benchmark))
-        item_seeds = items.select("item", F.inline("seeds").alias("seed", "item_place"))
+        item_seeds = items.selectExpr(
+            "item", "size(words) AS item_words", "inline(seeds) AS (seed, item_place)"
+        )
         excerpts = workspace.keep(_excerpts(docs, _seed_filter(item_seeds)))
         alignments = (
             excerpts.select(*_EXCERPT, F.inline("seeds"))
             .join(item_seeds, "seed")
-            .selectExpr(*_EXCERPT, "item", "int(place - item_place) AS shift")
+            .selectExpr(*_EXCERPT, "item", "item_words", "int(place - item_place) AS shift")
             .distinct()
         )
-        aligned = lookup(alignments, excerpts.drop("seeds"), _EXCERPT)
+        # An excerpt may hold a whole benchmark, so each alignment takes only its own words along.
+        aligned = lookup(alignments, excerpts.drop("seeds"), _EXCERPT).selectExpr(
+            *KEY,
+            "item",
+            "slice(words, greatest(shift, 0) + 1, item_words) AS words",
+            "origin + greatest(shift, 0) AS origin",
+            "least(shift, 0) AS shift",
+        )
         aligned = lookup(aligned, items.selectExpr("item", "item_id", "words AS wanted"), ["item"])
         overlaps = F.sort_array(F.collect_list("overlap")).alias("overlaps")
         return store(_verified(aligned).groupBy(*KEY).agg(overlaps))

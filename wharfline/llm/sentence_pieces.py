@@ -29,6 +29,8 @@ from wharfline.operators.joins import lookup
 
 # Longer words are never broadcast, so that a bound on their number is one on their size too.
 _BROADCAST_WORD_BYTES = 64
+# A word's lattice is a single row, of up to a few kilobytes for each character.
+LONGEST_WORD = 2**17
 _SLICE_BYTES = 2 * arrays.SLICE_BYTES
 _IDS = pa.list_(pa.int32())
 
@@ -48,6 +50,10 @@ class _WordCutter:
         is_border[1:-1] = self.breaks[(data[:-1].astype(np.uint16) << 8) | data[1:]]
         is_border[offsets] = True
         borders = np.flatnonzero(is_border)
+        overlong = np.flatnonzero(np.diff(borders) > LONGEST_WORD)
+        for start, end in zip(borders[overlong], borders[overlong + 1]):
+            characters = start + np.flatnonzero((data[start:end] & 0xC0) != 0x80)
+            borders = np.union1d(borders, characters[::LONGEST_WORD])
         words = arrays.to_texts(data, borders).dictionary_encode()
         return words.dictionary, words.indices.to_numpy(), borders.searchsorted(offsets)
 
@@ -100,10 +106,13 @@ def encode(
     """Add to every row the ``token_ids`` of its text, and their number as ``n_tokens``.
 
     With ``verify``, ``round_trip`` says whether decoding the ids gives the text back. The new
-    columns replace any of those names. An empty text has no ids, and a null text has null. Texts
-    and words of any length are encoded whole. Where a unigram model rates two paths alike, that
-    with the longer last piece wins. Repeated rows and null ids are encoded like any others, and
-    an empty table stays empty. ``broadcast_words`` bounds the broadcast and changes no result.
+    columns replace any of those names. An empty text has no ids, and a null text has null. Where a
+    unigram model rates two paths alike, that with the longer last piece wins. Repeated rows and
+    null ids are encoded like any others, and an empty table stays empty. ``broadcast_words``
+    bounds the broadcast and changes no result.
+
+    Texts of any length are encoded whole. A single word of more than ``LONGEST_WORD`` characters is
+    encoded in parts of that length, so no piece spans their borders. It still decodes exactly.
     """
     cut, decoder = _WordCutter(table.breaks(), table.leading_space), _Decoder(table)
     with Workspace(docs.sparkSession) as workspace:
