@@ -1,6 +1,7 @@
 """Near-duplicate classes against comparing every pair of documents."""
 
 from collections import Counter
+from operator import eq
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import Writer, components, documents, keeps_clashing_columns, records
 from tests.support import bag, frame, tuples
 from wharfline.llm import buckets, near_dedup
+from wharfline.llm.workspace import Workspace
 
 
 def shingles(text):
@@ -83,7 +85,8 @@ def test_tiles_offer_every_pair_of_two_classes_and_no_other(spark):
     divided = buckets.divided_buckets(shared, frame(spark, "node long, root long", root.items()))
     profiles = shared.selectExpr("node", "0 AS profile")
 
-    pairs = buckets.remaining_pairs(divided, profiles, lambda a, b: a == b, tile_size=4)
+    with Workspace(spark) as workspace:
+        pairs = tuples(buckets.remaining_pairs(divided, profiles, eq, workspace, tile_size=4))
 
     expected = [(a, b) for a in root for b in root if a < b and root[a] != root[b]]
-    assert sorted(tuples(pairs)) == expected
+    assert sorted(pairs) == expected

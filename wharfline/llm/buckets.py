@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 from wharfline.llm.union_find import find
 from wharfline.llm.workspace import Workspace
 from wharfline.operators.joins import lookup
+from wharfline.session import changed_settings
 
 TILE_SIZE = 512
 BITMAP_WORDS = 16
 
+# Java does not compile a longer method, and the tiles' join would be one if Spark fused it.
+_SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def shared_buckets(banded: DataFrame, workspace: Workspace) -> DataFrame:
     """From ``(node, bands)``, one row per member of each bucket that has several.
@@ -71,6 +75,7 @@ def remaining_pairs(
     divided: DataFrame,
     profiles: DataFrame,
     plausible: Callable[[Column, Column], Column],
+    workspace: Workspace,
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """The second pass: the pairs ``(a, b)`` of one bucket and two classes that may be similar.
@@ -101,13 +106,14 @@ def remaining_pairs(
         f"{own_block('members')} AS tile_column",
         *(f"{name} AS {name}_b" for name in ("node", "root", "profile", "outsider")),
     )
-    return (
+    pairs = (
         rows.join(columns, ["bucket", "tile_row", "tile_column"])
         .where("root_a <> root_b AND (node_a < node_b OR NOT outsider_b)")
         .where(plausible(F.col("profile_a"), F.col("profile_b")))
         .selectExpr("least(node_a, node_b) AS a", "greatest(node_a, node_b) AS b")
-        .distinct()
     )
+    with changed_settings(divided.sparkSession, _SHORT_METHODS):
+        return workspace.keep(pairs.distinct())
 
 
 def differing_bits(bitmap_a: Column, bitmap_b: Column) -> Column:

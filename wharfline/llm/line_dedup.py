@@ -98,7 +98,7 @@ def _first_lines(docs: DataFrame, similarity: _Similarity, workspace: Workspace)
     divided = workspace.keep(buckets.divided_buckets(shared, roots))
     undecided = texts.join(divided.select("node").distinct(), "node")
     profiles = workspace.keep(_profiles(undecided, similarity))
-    remaining = workspace.keep(buckets.remaining_pairs(divided, profiles, similarity.plausible))
+    remaining = buckets.remaining_pairs(divided, profiles, similarity.plausible, workspace)
     further_links = workspace.keep(_confirm_by_sets(remaining, texts, similarity))
 
     components = union_find.unite(roots, links.select("a", "b").union(further_links))

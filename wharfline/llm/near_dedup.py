@@ -190,7 +190,7 @@ def _components(
     links = workspace.keep(confirm(pairs))
     roots = workspace.keep(union_find.hook(links))
     divided = workspace.keep(buckets.divided_buckets(shared, roots))
-    remaining = buckets.remaining_pairs(divided, profiles, screen)
+    remaining = buckets.remaining_pairs(divided, profiles, screen, workspace)
     further_links = workspace.keep(confirm(remaining.withColumn("rank", F.lit(0.0))))
     return union_find.unite(roots, links.union(further_links))
 
