@@ -47,7 +47,10 @@ def window_anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarr
     merit = (lengths << (np.uint64(64) - length_bits)) | (symbols.name >> length_bits)
     symbols = symbols.take(np.lexsort((symbols.start, merit)))
     first, last = np.maximum(symbols.high - window, 0), np.minimum(symbols.low, windows - 1)
-    return symbols.name, _last_range_over(first, last, windows, window)
+    # Equal windows share the context too. Adding its words keeps more unequal ones apart.
+    sums = np.append(np.uint64(0), np.cumsum(words))
+    names = symbols.name + sums[symbols.high] - sums[symbols.low]
+    return names, _last_range_over(first, last, windows, window)
 
 
 def _interior_symbols(words: np.ndarray, window: int) -> Symbols:

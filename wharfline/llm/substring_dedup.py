@@ -1,8 +1,9 @@
 """Removing long passages that occur more than once in a corpus, found by recompression.
 
 Recompression gives each window of words a high-level symbol as its anchor, and equal windows the
-same one. An anchor that occurs once in the corpus proves all its windows unique. Only windows
-with a shared anchor are verified one by one, by a 128-bit fingerprint of their words.
+same one. An anchor that occurs once in the corpus proves all its windows unique. The passages
+with shared anchors are cut out, equal ones are merged, and only their windows are verified one by
+one, by a 128-bit fingerprint of their words.
 
 Both steps look for what is unique rather than for what repeats. That takes a count and no join,
 so a passage with any number of copies leaves each task as a single row.
@@ -40,10 +41,11 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     with Workspace(docs.sparkSession) as workspace:
         texts = keyed(docs, "text")
-        proven = workspace.keep(_per_document(_lone(_anchors(texts, window), "name")))
-        suspects = _suspect_windows(lookup(texts, proven, KEY, "left"), window)
-        verified = _lone(suspects, "digest", "check").withColumn("windows", F.lit(1))
-        both = proven.union(_per_document(verified)).groupBy(*KEY)
+        anchors = _anchors(texts, window).withColumn("copies", F.lit(1))
+        proven = workspace.keep(_per_document(_lone(anchors, "name")))
+        suspects = workspace.keep(_suspect_passages(lookup(texts, proven, KEY, "left"), window))
+        verified = _lone(_fingerprints(suspects, window), "digest", "check")
+        both = proven.union(_per_document(verified.withColumn("windows", F.lit(1)))).groupBy(*KEY)
         unique = store(both.agg(F.flatten(F.collect_list("unique")).alias("unique")))
 
     @F.arrow_udf(_CUT_SCHEMA)
@@ -56,9 +58,9 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 
 
 def _lone(rows: DataFrame, *identity: str) -> DataFrame:
-    """The other columns of the rows whose identity occurs exactly once."""
-    others = [F.max(name).alias(name) for name in rows.columns if name not in identity]
-    counted = rows.groupBy(*identity).agg(F.count("*").alias("copies"), *others)
+    """The other columns of the rows whose identity has a single one of ``copies`` in all."""
+    others = [F.max(name).alias(name) for name in rows.drop("copies", *identity).columns]
+    counted = rows.groupBy(*identity).agg(F.sum("copies").alias("copies"), *others)
     return counted.where("copies = 1").drop("copies", *identity)
 
 
@@ -88,21 +90,42 @@ def _anchors(texts: DataFrame, window: int) -> DataFrame:
     return texts.mapInArrow(recompress, f"{KEY_SCHEMA}, start int, name long, windows int")
 
 
-def _suspect_windows(texts: DataFrame, window: int) -> DataFrame:
-    """The fingerprint of each window that is not among those known to be ``unique``."""
+def _suspect_passages(texts: DataFrame, window: int) -> DataFrame:
+    """The ``text`` of each run of windows not known to be ``unique``, once, with its ``copies``."""
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.small_batches(batches):
+            words = Words.between_spaces(batch["text"])
+            is_suspect = _other_windows(words, batch["unique"], window)
+            starts, ends = arrays.runs(is_suspect, words.offsets)
+            bounds = zip(words.starts[starts], words.ends[ends + window - 2])
+            passages = pa.array([words.data[low:high].tobytes() for low, high in bounds], "string")
+            rows = arrays.rows_at(words.offsets, starts)
+            yield pa.record_batch(_located(batch, words, rows, starts) | {"text": passages})
+
+    passages = texts.mapInArrow(cut_out, f"{KEY_SCHEMA}, start int, text string")
+    first = F.min(F.struct(*passages.columns)).alias("first")
+    merged = passages.groupBy(F.md5("text")).agg(first, F.count("*").alias("copies"))
+    return merged.select("first.*", "copies")
+
+
+def _fingerprints(passages: DataFrame, window: int) -> DataFrame:
+    """One row per window of each passage, with its ``start`` in the passage's document."""
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
             words = Words.between_spaces(batch["text"])
-            places = _other_windows(words, batch["unique"], window)
-            halves = {
-                name: arrays.window_hashes(words.hashes(seed), window)[places].view(np.int64)
-                for seed, name in enumerate(("digest", "check"))
-            }
+            places = np.flatnonzero(_starts_window(words, window))
             rows = arrays.rows_at(words.offsets, places)
-            yield pa.record_batch(_located(batch, words, rows, places) | halves)
+            columns = _located(batch, words, rows, places) | {"copies": batch["copies"].take(rows)}
+            columns["start"] += batch["start"].to_numpy()[rows]
+            for seed, name in enumerate(("digest", "check")):
+                hashes = arrays.window_hashes(words.hashes(seed), window)
+                columns[name] = hashes[places].view(np.int64)
+            yield pa.record_batch(columns)
 
-    return texts.mapInArrow(fingerprint, f"{KEY_SCHEMA}, start int, digest long, check long")
+    schema = f"{KEY_SCHEMA}, start int, copies long, digest long, check long"
+    return passages.mapInArrow(fingerprint, schema)
 
 
 def _located(batch: pa.RecordBatch, words: Words, rows: np.ndarray, places: np.ndarray) -> dict:
@@ -116,17 +139,17 @@ def _starts_window(words: Words, window: int) -> np.ndarray:
 
 
 def _other_windows(words: Words, known: pa.ListArray, window: int) -> np.ndarray:
-    """Where the windows start that lie in none of each text's known stretches."""
+    """Which words start a window that lies in none of its text's known stretches."""
     stretches, offsets = arrays.from_lists(known)
     starts = stretches.field("start").to_numpy() + words.offsets[arrays.owners(offsets)]
     ends = starts + stretches.field("windows").to_numpy()
     is_known = arrays.covered(starts, ends, len(words.starts))
-    return np.flatnonzero(_starts_window(words, window) & ~is_known)
+    return _starts_window(words, window) & ~is_known
 
 
 def _cut(texts: pa.Array, unique: pa.ListArray, window: int) -> pa.StructArray:
     words = Words.between_spaces(texts)
-    repeated = _other_windows(words, unique, window)
+    repeated = np.flatnonzero(_other_windows(words, unique, window))
     removed = arrays.covered(repeated, repeated + window, len(words.starts))
     starts, ends = arrays.runs(removed, words.offsets)
     rows = arrays.rows_at(words.offsets, starts)
