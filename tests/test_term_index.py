@@ -6,8 +6,8 @@ from unittest.mock import Mock
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import final_plan, frame, tuples
-from wharfline.search import term_index
+from tests.support import assert_same_rows, final_plan, frame, tuples
+from wharfline.search import ranking, term_index
 from wharfline.search.corpus import Corpus
 from wharfline.search.term_index import TermIndex
 
@@ -55,3 +55,13 @@ def test_more_postings_are_sorted_by_more_tasks(database, large_corpus):
     in_file_order = [term for part in parts for term in part]
     assert max(map(len, parts)) <= 150
     assert len(in_file_order) == 1200 and in_file_order == sorted(in_file_order)
+
+
+def test_a_search_finds_a_term_that_several_tasks_have_stored(database, large_corpus):
+    index = TermIndex(database)
+    index.build(large_corpus)
+
+    best = index.rank("late a3")
+
+    assert sum("late" in part for part in stored_terms(database)) >= 4
+    assert_same_rows(best.toArrow(), ranking.rank(large_corpus, "late a3").toArrow())
