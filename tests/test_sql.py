@@ -1,5 +1,7 @@
 """Users' SQL on the registered tables."""
 
+import gzip
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -98,6 +100,27 @@ def test_an_export_keeps_the_statements_order_across_its_files(spark, numbers, t
     assert [int(cell) for _, *cells in parts for cell in cells] == list(reversed(range(300)))
 
 
+def test_a_compressed_export_holds_the_same_text_in_less_space(spark, numbers, tmp_path):
+    query = """SELECT id, ' a\t"b"\r\nc ' AS note, NULL AS gap FROM numbers ORDER BY id DESC"""
+    plain, packed = tmp_path / "plain", tmp_path / "packed"
+
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        expected = sql.export(spark, query, str(plain), numbers, "\t")
+        cells = sql.export(spark, query, str(packed), numbers, "\t", compressed=True)
+
+    texts = [path.read_bytes() for path in sorted(plain.glob("part-*"))]
+    archives = [path.read_bytes() for path in sorted(packed.glob("part-*.gz"))]
+    assert len(texts) > 1 and list(map(gzip.decompress, archives)) == texts
+    assert sum(map(len, archives)) < sum(map(len, texts)) / 2
+    assert sorted(tuples(cells)) == sorted(tuples(expected))
+
+
+def test_the_whole_joined_table_is_exported_compressed(spark, data_dir):
+    exported = tables.tab_separated_orders(spark, data_dir).inputFiles()
+
+    assert exported and all(path.endswith(".gz") for path in exported)
+
+
 def test_each_statement_of_a_script_sees_only_the_earlier_ones(spark, numbers):
     count, insert = "SELECT count(*) FROM numbers", "INSERT INTO numbers VALUES (-1)"
     script = [count, insert, count, "SHOW TABLES", "DESCRIBE numbers", f"EXPLAIN {insert}"]

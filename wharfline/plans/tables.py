@@ -72,11 +72,11 @@ def customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tab_separated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the joined table, named with catalog and database, and read the text back."""
+    """Export the joined table, named with catalog and database, as gzipped text and read it."""
     database = _with_joined_table(spark, data_dir)
     table = f"{sql.SESSION_CATALOG}.{database.sql_name(shop.CUSTOMER_ORDERS)}"
     query = sales.REPORTS["orders_by_date"].format(table=table)
-    cells = sql.export(spark, query, _new_export(spark), separator=delimited.TSV)
+    cells = sql.export(spark, query, _new_export(spark), separator=delimited.TSV, compressed=True)
     return cells.withColumn("amount", F.col("amount").try_cast("double"))
 
 

@@ -20,6 +20,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Nearly every reader of delimited text opens gzip, and its fastest level gives most of the saving.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def as_text(rows: DataFrame) -> DataFrame:
     """Every cell as a string, with the empty string for null."""
@@ -28,17 +31,21 @@ def as_text(rows: DataFrame) -> DataFrame:
     return rows.toDF(*cells).selectExpr(*texts).toDF(*rows.columns)
 
 
-def write_export(rows: DataFrame, location: str, separator: str = CSV) -> list[str]:
+def write_export(
+    rows: DataFrame, location: str, separator: str = CSV, compressed: bool = False
+) -> list[str]:
     """Write rows as text files to a location that must not exist yet, and return the header.
 
     Each file starts with a header, and the files' names sort in the order of the rows. A column
-    name that is already taken gets a numbered suffix.
+    name that is already taken gets a numbered suffix. ``compressed`` files hold the same text as
+    gzip, and their names end in ``.gz``.
     """
     cells = as_text(rows).toDF(*_distinct_names(rows.columns))
     # An unquoted empty cell on its own would be a blank line, which readers skip.
     empty = '""' if len(cells.columns) == 1 else ""
+    codec = _GZIP if compressed else {}
     cells.write.options(
-        **_DIALECT, sep=separator, emptyValue=empty, maxRecordsPerFile=ROWS_PER_FILE
+        **_DIALECT, **codec, sep=separator, emptyValue=empty, maxRecordsPerFile=ROWS_PER_FILE
     ).csv(location)
     return cells.columns
 

@@ -87,13 +87,15 @@ def export(
     database: str | None = None,
     separator: str = delimited.CSV,
     timeout_seconds: float | None = None,
+    compressed: bool = False,
 ) -> DataFrame:
     """Store a query's whole result as delimited text, and return the stored cells as strings.
 
     A query that outlasts the timeout is cancelled, so it does not go on holding the cluster.
+    Plain text is many times the size of a stored table, so have a large result ``compressed``.
     """
     rows = select(spark, query, database)
-    write = partial(delimited.write_export, rows, location, separator)
+    write = partial(delimited.write_export, rows, location, separator, compressed)
     try:
         columns = _within(timeout_seconds, rows.sparkSession, write)
     except (PySparkException, Py4JJavaError, TimeoutError) as error:
