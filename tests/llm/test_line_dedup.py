@@ -3,7 +3,7 @@
 from collections import Counter
 
 from tests.llm.corpus import Writer, components, documents, keeps_clashing_columns, records
-from tests.support import bag, tuples
+from tests.support import bag, final_plan, tuples
 from wharfline.llm import line_dedup
 
 RESULT = ("doc_id", "text", "n_lines", "n_removed")
@@ -68,5 +68,17 @@ def test_only_documents_that_lose_every_line_are_dropped(spark):
     assert dict(tuples(result.select("doc_id", "text"))) == {1: "a\nb", 3: None, 4: "\n", 5: "c"}
 
 
+def test_signatures_take_one_grouping_and_short_lines_share_no_bucket(spark):
+    docs = documents(spark, enumerate(["ok", "no", "yes", Writer(2).text(200)]))
+
+    banded = line_dedup._banded(line_dedup._distinct_lines(docs), line_dedup._Similarity(0.8, 8))
+
+    plan = final_plan(banded)
+    assert (plan.count("HashAggregate"), plan.count("Exchange hashpartitioning")) == (2, 1)
+    found = [set(bands) - {None} for (bands,) in tuples(banded.select("bands"))]
+    assert sorted(map(len, found)) == [4, 4, 4, 12]
+    assert len(set().union(*found)) == 24
+
+
 def test_an_empty_table(spark):
     assert line_dedup.dedup_lines(documents(spark, [])).isEmpty()
