@@ -5,6 +5,7 @@ from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, final_plan, frame, tuples
 from wharfline.search import ranking, term_index
@@ -57,6 +58,23 @@ def test_more_postings_are_sorted_by_more_tasks(database, large_corpus):
     assert len(in_file_order) == 1200 and in_file_order == sorted(in_file_order)
 
 
+def test_more_postings_are_sent_to_the_sort_by_more_tasks(database, large_corpus, monkeypatch):
+    frame_type = type(large_corpus.versions)
+    deal_out = frame_type.repartitionByRange
+    sent = []
+
+    def count_and_deal_out(rows, *arguments):
+        sent.extend(count for _, count in tuples(rows.groupBy(F.spark_partition_id()).count()))
+        return deal_out(rows, *arguments)
+
+    monkeypatch.setattr(frame_type, "repartitionByRange", count_and_deal_out)
+
+    TermIndex(database).build(large_corpus)
+
+    assert sum(sent) == 1200
+    assert max(sent) <= term_index.POSTINGS_PER_TASK
+
+
 def test_a_search_finds_a_term_that_several_tasks_have_stored(database, large_corpus):
     index = TermIndex(database)
     index.build(large_corpus)
