@@ -1,10 +1,12 @@
 """Fuzzy line dedup against comparing every pair of lines."""
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 from tests.llm.corpus import Writer, components, documents, keeps_clashing_columns, records
 from tests.support import bag, final_plan, tuples
 from wharfline.llm import line_dedup
+from wharfline.session import changed_settings
 
 RESULT = ("doc_id", "text", "n_lines", "n_removed")
 
@@ -80,5 +82,29 @@ def test_signatures_take_one_grouping_and_short_lines_share_no_bucket(spark):
     assert len(set().union(*found)) == 24
 
 
+def test_java_can_compile_every_method_that_makes_signatures(spark, capsys):
+    lines = line_dedup._distinct_lines(documents(spark, [(1, "one line")]))
+
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        line_dedup._banded(lines, line_dedup._Similarity(0.8, 8)).explain("codegen")
+
+    longest = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, longest)) < 8000
+
+
+def test_every_shingle_competes_for_its_own_cell(spark):
+    text = Writer(3).text(300).replace(" ", "\u00e9")
+    docs = documents(spark, [(length, text[:length]) for length in (*range(6, 18), 100, 900)])
+    lines, similarity = line_dedup._distinct_lines(docs), line_dedup._Similarity(0.8, 8)
+
+    signatures = line_dedup._signatures(lines, similarity).select("doc_number", *line_dedup._CELLS)
+
+    expected = defaultdict(lambda: [None] * 48)
+    hashes = tuples(similarity.starts(lines).select("doc_number", similarity.shingle()))
+    for shingle, number in sorted(((h % 2**64 >> 1, number) for number, h in hashes), reverse=True):
+        expected[number][shingle % 12 * 4 + (shingle >> 61)] = shingle % 2**61 >> 4
+    assert {number: cells for number, *cells in tuples(signatures)} == expected
+
+
 def test_an_empty_table(spark):
     assert line_dedup.dedup_lines(documents(spark, [])).isEmpty()
